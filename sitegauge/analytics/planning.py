@@ -10,6 +10,7 @@ from sitegauge.functions.urls import page_key, section
 from sitegauge.metrics import MODES
 from sitegauge.operators.joins import lookup
 from sitegauge.operators.reports import flatten_reports, with_fetched_at
+from sitegauge.operators.sitemaps import with_modified_on
 
 # The auditor's time limit for one audit, and its pause after each, in seconds.
 TIME_LIMIT = 120
@@ -21,8 +22,8 @@ def pages_due(page_entries: DataFrame, reports: DataFrame) -> DataFrame:
 
     `page_entries` comes from `sitemap_page_urls`. Both sides go through one aggregation.
     """
-    listed = page_entries.select("url", "modified_on", F.lit(True).alias("listed"))
-    audited = with_fetched_at(flatten_reports(reports)).select(
+    listed = with_modified_on(page_entries).select("url", "modified_on", F.lit(True).alias("listed"))
+    audited = with_fetched_at(flatten_reports(reports, ["requested_url", "fetch_time"])).select(
         F.col("requested_url").alias("url"), F.to_date("fetched_at").alias("audited_on")
     )
     reason = F.when(F.col("audited_on").isNull(), "never_audited").when(

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitegauge.functions import report_json
-from sitegauge.functions.numbers import display_number, settled
-from sitegauge.metrics import DISPLAY_METRICS, METRICS
+from sitegauge.functions.numbers import settled
+from sitegauge.functions.report_json import Field
+from sitegauge.metrics import DISPLAY_METRICS, METRICS, audit_id
 from sitegauge.operators.frames import aggregate_each
-from sitegauge.operators.reports import PAGE_KEY, flatten_reports, of_known_pages
+from sitegauge.operators.reports import PAGE_KEY, display_text, flatten_reports, of_known_pages
 
 # How each display metric is shown: raw units per displayed unit, and the smallest displayed step.
 _DISPLAY_SCALES = {
@@ -37,32 +37,31 @@ def completeness(results: DataFrame) -> DataFrame:
 
 def misread_display_values(reports: DataFrame) -> DataFrame:
     """Display metrics whose text does not come within one step of the report's raw number."""
-    readings = F.array(*map(_reading, DISPLAY_METRICS))
+    fields, readings = {}, []
+    for metric, (scale, step) in _DISPLAY_SCALES.items():
+        fields[f"{metric}_text"] = display_text(metric)
+        fields[f"{metric}_raw"] = Field(("audits", audit_id(metric), "numericValue"), json_type="double")
+        readings.append(
+            F.struct(
+                F.lit(metric).alias("metric"),
+                F.col(f"{metric}_text").alias("display_value"),
+                F.col(metric).alias("parsed"),
+                (F.col(f"{metric}_raw") / scale).alias("expected"),
+                F.lit(step).alias("step"),
+            )
+        )
     error = F.abs(F.col("parsed") - F.col("expected"))
     # The plain comparison comes first because it is far cheaper and settles nearly every row.
     too_far = (error > F.col("step")) & (settled(error) > F.col("step"))
     return (
-        flatten_reports(reports, readings=readings)
-        .select("report_id", F.inline_outer("readings"))
-        .withColumn("parsed", display_number(F.col("display_value")))
+        flatten_reports(reports, DISPLAY_METRICS, **fields)
+        .select("report_id", F.inline(F.array(*readings)))
         .where(F.col("expected").isNotNull() & (F.col("parsed").isNull() | too_far))
-        .select("report_id", "metric", "display_value", "parsed", "expected")
+        .drop("step")
         .distinct()
     )
 
 
-def _reading(metric: str) -> Column:
-    scale, step = _DISPLAY_SCALES[metric]
-    audit = report_json.audit_id(metric)
-    raw = report_json.value_at("audits", audit, "numericValue", as_type="variant")
-    return F.struct(
-        F.lit(metric).alias("metric"),
-        F.coalesce(report_json.display_text(metric), F.lit("")).alias("display_value"),
-        (report_json.strict_number(raw) / scale).alias("expected"),
-        F.lit(step).alias("step"),
-    )
-
-
 def version_shifts(results: DataFrame) -> DataFrame:
     """For every two auditor versions, the mean performance of the pages that both measured.
 

@@ -8,17 +8,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitegauge.folders import materialize_measuring
-from sitegauge.functions.report_json import network_requests
+from sitegauge.functions.report_json import list_field
 from sitegauge.functions.urls import UNKNOWN_DOMAIN, host, is_web_url
 from sitegauge.operators.reports import flatten_reports, unique_results, with_site
 
+# Everything that a page loaded while it was audited.
+REQUESTS = list_field(
+    ("audits", "network-requests", "details", "items"), "struct<url: string, transferSize: double>"
+)
+
 # The most items that Spark's frequent-items sketch can track.
 _MAX_SKETCH_ITEMS = 1_000_000
 
 
 def web_requests() -> Column:
-    """A report's network requests without those for inline `data:` and similar URLs."""
-    return F.filter(network_requests(), lambda request: is_web_url(request["url"]))
+    """The column `requests` without those for inline `data:` and similar URLs."""
+    return F.filter("requests", lambda request: is_web_url(request["url"]))
 
 
 def third_party_hosts(reports: DataFrame) -> DataFrame:
@@ -26,14 +31,15 @@ def third_party_hosts(reports: DataFrame) -> DataFrame:
     loads = F.transform(
         web_requests(),
         lambda request: F.struct(
-            host(request["url"]).alias("host"), F.zeroifnull(request["transferSize"]).alias("bytes")
+            host(request["url"]).alias("host"),
+            F.zeroifnull(request["transferSize"].try_cast("long")).alias("bytes"),
         ),
     )
-    foreign = F.filter("loads", lambda load: load["host"] != F.col("site"))
+    foreign = F.filter(loads, lambda load: load["host"] != F.col("site"))
     # Rows are still partitioned by report after the copies are dropped, so the first grouping
     # needs no shuffle.
     per_report = (
-        with_site(flatten_reports(reports, loads=loads))
+        with_site(flatten_reports(reports, ["requested_url"], requests=REQUESTS))
         .where(F.col("site") != UNKNOWN_DOMAIN)
         .select("report_id", "site", foreign.alias("loads"))
         .dropDuplicates(["report_id"])
@@ -57,7 +63,7 @@ def common_resources(reports: DataFrame, min_share: float = 0.01) -> DataFrame:
     """
     resources = F.array_distinct(web_requests()["url"])
     loaded, (total, loads) = materialize_measuring(
-        unique_results(reports, resources=resources).select("resources"),
+        unique_results(reports, [], requests=REQUESTS).select(resources.alias("resources")),
         F.array(F.count("*"), F.zeroifnull(F.sum(F.array_size("resources")))),
     )
     uses = loaded.select(F.explode("resources").alias("resource_url"))

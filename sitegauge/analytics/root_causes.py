@@ -6,16 +6,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitegauge.analytics.pages import PAGE_IN_SCAN, regressions
-from sitegauge.analytics.resources import web_requests
+from sitegauge.analytics.resources import REQUESTS, web_requests
 from sitegauge.folders import materialize
-from sitegauge.functions import report_json
 from sitegauge.functions.numbers import decimal_number, settled
-from sitegauge.metrics import DISPLAY_METRICS, GOOD_SCORE
+from sitegauge.functions.report_json import Field, members_field
+from sitegauge.metrics import DISPLAY_METRICS, GOOD_SCORE, audit_id
 from sitegauge.operators.joins import lookup
-from sitegauge.operators.reports import PAGE_KEY, unique_results
+from sitegauge.operators.reports import PAGE_KEY, drop_copies, flatten_reports
 
 _RESOURCE, _AUDIT, _VERSION, _MACHINE = "resource", "audit", "version", "machine"
 
+_AUDITS = members_field(
+    ("audits",), f"struct<score: double, details: struct<items: {REQUESTS.json_type}>>"
+)
+_MACHINE_SPEED = Field(("environment", "benchmarkIndex"), decimal_number)
+
+# The loading metrics are what is to be explained, so they are not offered as causes.
+_SYMPTOMS = [audit_id(metric) for metric in DISPLAY_METRICS]
+
+# Builds stamp a hash into file names and queries; "app.1f3a9c.js" is still "app.js".
+_BUILD_STAMP = r"[?#].*|[.-](?=[a-f]*[0-9])[0-9a-f]{6,}(?=\.\w+(?:[?#]|\z))"
+
 # Sizes and machine speed wander from run to run. A smaller relative change is no evidence.
 MIN_CHANGE = 0.1
 
@@ -33,11 +44,14 @@ def rank_causes(reports: DataFrame, scans: DataFrame, count: int = 5) -> DataFra
     resource, audit or version, and `before` and `after` give its mean bytes, failure rate, share of
     runs or benchmark index. A regression without any evidence gets the one cause "unexplained".
     """
-    weight = F.aggregate(web_requests()["transferSize"], F.lit(0.0), lambda a, b: a + F.zeroifnull(b))
+    fields = ["requested_url", "performance_score", "auditor_version"]
     results = materialize(
-        unique_results(reports, facts=_facts(), weight=weight)
-        .where(F.col("performance_score").isNotNull())
-        .select(*PAGE_IN_SCAN, "performance_score", "auditor_version", "weight", "facts")
+        drop_copies(
+            flatten_reports(reports, fields, audits=_AUDITS, speed=_MACHINE_SPEED)
+            .where(F.col("performance_score").isNotNull())
+            .transform(_with_facts)
+            .select("report_id", "scan_id", "mode", *fields, "weight", "facts")
+        )
     )
     slower = materialize(regressions(results, scans))
     evidence = _with_evidence(_compare_facts(results, slower)).where(F.col("evidence") > 0)
@@ -69,23 +83,31 @@ def _fact(kind: str, subject: Column, value: Column) -> Column:
     )
 
 
-def _facts() -> Column:
-    """What a report says about its resources, its pass-or-fail audits and its test machine."""
-    # Builds stamp a hash into file names and queries; "app.1f3a9c.js" is still "app.js".
-    stamp = r"[?#].*|[.-](?=[a-f]*[0-9])[0-9a-f]{6,}(?=\.\w+(?:[?#]|\z))"
-    resources = F.transform(
-        web_requests(),
-        lambda item: _fact(_RESOURCE, F.regexp_replace(item["url"], stamp, ""), item["transferSize"]),
+def _with_facts(results: DataFrame) -> DataFrame:
+    """Add a page's `weight`, and `facts` on its resources, pass-or-fail audits and test machine."""
+    network = F.filter("audits", lambda audit: audit["key"] == "network-requests")
+    sizes = web_requests()["transferSize"]
+    weight = F.aggregate(sizes, F.lit(0.0), lambda total, size: total + F.zeroifnull(size))
+
+    def resource_fact(request: Column) -> Column:
+        name = F.regexp_replace(request["url"], _BUILD_STAMP, "")
+        return _fact(_RESOURCE, name, request["transferSize"])
+
+    def is_check(audit: Column) -> Column:
+        return audit["value"]["score"].isNotNull() & ~audit["key"].isin(_SYMPTOMS)
+
+    def check_fact(audit: Column) -> Column:
+        return _fact(_AUDIT, audit["key"], audit["value"]["score"] < GOOD_SCORE)
+
+    facts = F.array(
+        F.transform(web_requests(), resource_fact),
+        F.transform(F.filter("audits", is_check), check_fact),
+        F.array(_fact(_MACHINE, F.lit("benchmarkIndex"), F.col("speed"))),
     )
-    # The loading metrics are the symptom, so they are not offered as causes.
-    symptoms = [report_json.audit_id(metric) for metric in DISPLAY_METRICS]
-    checks = F.map_filter(report_json.audit_scores(), lambda name, _: ~name.isin(symptoms))
-    audits = F.transform(
-        F.map_entries(checks), lambda audit: _fact(_AUDIT, audit["key"], audit["value"] < GOOD_SCORE)
+    requests = F.get(network, 0)["value"]["details"]["items"]
+    return results.withColumn("requests", requests).withColumns(
+        {"weight": weight, "facts": F.flatten(F.array_compact(facts))}
     )
-    speed = decimal_number(report_json.value_at("environment", "benchmarkIndex"))
-    machine = F.array(_fact(_MACHINE, F.lit("benchmarkIndex"), speed))
-    return F.flatten(F.array_compact(F.array(resources, audits, machine)))
 
 
 def _compare_facts(results: DataFrame, slower: DataFrame) -> DataFrame:

@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
 from typing import Any
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -37,11 +39,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_measuring(rows: DataFrame, figure: Column) -> tuple[DataFrame, Any]:
-    """Materialize `rows` and compute one small aggregate of them in the same job."""
+def write_out(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as a Parquet table, whose real size the optimizer can see.
+
+    A checkpoint keeps the size that was estimated for its plan. In a loop of self-joins that
+    estimate is squared in every pass, until just multiplying it takes longer than the job.
+    """
+    path = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measuring(
+    rows: DataFrame, figure: Column, keep: Callable[[DataFrame], DataFrame] = materialize
+) -> tuple[DataFrame, Any]:
+    """`keep` the rows, and compute one small aggregate of them in the same job."""
     seen = Observation()
-    stored = materialize(rows.observe(seen, figure.alias("figure")))
-    return stored, seen.get["figure"]
+    kept = keep(rows.observe(seen, figure.alias("figure")))
+    return kept, seen.get["figure"]
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -56,6 +71,12 @@ def split_location(spark: SparkSession, path: str) -> tuple[str, str]:
     return f"{uri.getScheme()}://{uri.getAuthority() or ''}", uri.getPath()
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """`path` as the URI under which PyArrow finds it from inside a task."""
+    file_system, absolute = split_location(spark, path)
+    return file_system.replace("s3a:", "s3:") + quote(absolute)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder `path` unless it exists."""
     file_system, location = _locate(spark, path)

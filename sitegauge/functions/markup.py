@@ -1,13 +1,15 @@
 """Forgiving XML expressions.
 
 Real sitemaps are often cut off or hold a bare "&". Spark's `from_xml` and `xpath` lose such a
-document or fail the job, so elements are matched by pattern instead, inside the JVM. All
-repetition is possessive: a pattern neither backtracks nor grows the stack on a large document.
+document or fail the job, so elements are matched by pattern instead, inside the JVM. Repeated
+groups are possessive, so that they neither backtrack nor grow the stack on a large document.
 Tag prefixes are ignored and tag case matters.
 """
 
 from __future__ import annotations
 
+from functools import cache
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,24 +17,24 @@ from pyspark.sql import functions as F
 # The entities that XML defines itself. The ampersand is last, so that nothing is decoded twice.
 _ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'", "&amp;": "&"}
 
-_ANY_NAME = r"[^\s<>/!?]++"
-_ATTRIBUTES = r"""(?:[^<>"']++|"[^"<]*+"|'[^'<]*+')*+"""
+_ANY_NAME = r"(?>[^\s<>/!?]+)"
+_ATTRIBUTES = r"""(?:[^<>"']+|"[^"<]*"|'[^'<]*')*+"""
 
 # Stretches in which angle brackets are not tags: CDATA, comments and processing instructions.
 _OPAQUE = r"<(?>!\[CDATA\[.*?(?:\]\]>|\z)|!--.*?(?:-->|\z)|\?.*?(?:\?>|\z))"
 
 # Everything up to the end of the root's start tag. Control characters mark binary data.
-_ROOT_START = rf"\A(?:[^<\x00-\x08\x0e-\x1f]++|{_OPAQUE}|<!)*+<{_ANY_NAME}{_ATTRIBUTES}(?<!/)>"
+_ROOT_START = rf"\A(?:[^<\x00-\x08\x0e-\x1f]+|{_OPAQUE}|<!)*+<{_ANY_NAME}{_ATTRIBUTES}(?<!/)>"
 
 
 def _named(name: str) -> str:
-    return rf"(?:[^\s<>/:!?]++:)?{name}(?=[\s/>])"
+    return rf"(?:[^\s<>/:!?]+:)??{name}(?=[>\s/])"
 
 
 def _content(tag: str, nesting: int) -> str:
     """What stands inside the element whose name the group `tag` captured."""
     same = rf"\k<{tag}>(?=[\s/>])"
-    pieces = ["[^<]++", _OPAQUE, f"<(?!/?{same})", f"<{same}{_ATTRIBUTES}(?<=/)>"]
+    pieces = [f"<(?![!?]|/?{same})[^<]*", "[^<]+", _OPAQUE, "<!", f"<{same}{_ATTRIBUTES}(?<=/)>"]
     if nesting:
         pieces.append(rf"<{same}{_ATTRIBUTES}>{_content(tag, nesting - 1)}</{same}\s*+>")
     return f"(?:{'|'.join(pieces)})*+"
@@ -45,7 +47,7 @@ def _element(tag: str, name: str) -> str:
 
 def has_tag(document: Column, name: str) -> Column:
     """Whether a tag `name` opens anywhere outside comments and CDATA. False for a null."""
-    pattern = rf"(?s)\A(?:[^<]++|{_OPAQUE}|<(?!{_named(name)}))*+<"
+    pattern = rf"(?s)\A(?:[^<]+|{_OPAQUE}|<(?!{_named(name)}))*+<"
     return document.isNotNull() & document.contains(name) & document.rlike(pattern)
 
 
@@ -59,16 +61,18 @@ def root_children(document: Column, name: str) -> Column:
 def first_child(content: Column | str, name: str) -> Column:
     """The raw content of the first direct child called `name`; empty if there is none."""
     wanted, other = _element("wanted", _named(name)), _element("other", _ANY_NAME)
-    before = rf"(?:[^<]++|{_OPAQUE}|(?!<{_named(name)})(?:{other}|<))*+"
+    before = rf"(?:(?!<{_named(name)})(?:[^<]+|{_OPAQUE}|{other}|<))*+"
     return F.regexp_extract(content, rf"(?s)\A{before}{wanted}", 4)
 
 
-def decoded_text(content: Column) -> Column:
-    """The text of raw content, with CDATA, entities and character codes decoded.
+@cache
+def decoded_text(column: str) -> Column:
+    """The text of a column of raw content, with CDATA, entities and character codes decoded.
 
     An ampersand that starts nothing valid stays as written.
     """
-    pieces = F.regexp_extract_all(content, F.lit(rf"(?s){_OPAQUE}|<[^<>]*+>|&#?\w++;|.[^<&]*+"), 0)
+    content = F.col(column)
+    pieces = F.regexp_extract_all(content, F.lit(rf"(?s){_OPAQUE}|<[^<>]*>|&#?\w+;|.[^<&]*"), 0)
     return (
         F.when(
             content.contains("<") | content.contains("&#"),

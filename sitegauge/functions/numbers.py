@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL = r"\A\s*[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*\z"
+_NO_PART_OF_A_NUMBER = r"[^0-9.eE+\s-]"
 
 
 def decimal_number(text: Column) -> Column:
@@ -13,7 +13,7 @@ def decimal_number(text: Column) -> Column:
 
     A bare cast would also let "NaN", "Infinity" and "1d" through.
     """
-    return F.regexp_extract(text, _DECIMAL, 0).try_cast("double")
+    return F.when(~text.rlike(_NO_PART_OF_A_NUMBER), text.try_cast("double"))
 
 
 def display_number(text: Column) -> Column:

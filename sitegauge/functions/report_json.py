@@ -1,75 +1,121 @@
-"""Expressions over the JSON text of an audit report.
+"""Taking fields out of the JSON text of an audit report.
 
-A report is parsed once into a VARIANT, in the column named by `DOCUMENT`. Unlike a fixed struct,
-a variant tells a null from an absent key and a number from a string, and a value of the wrong
-type spoils only itself.
+Parsing is the main cost of nearly every job. So a job names the fields that it needs, and one pass
+over the text reads just those and skips the rest.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
+from functools import cache, cached_property, reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The column with a report's text, and the one that holds what `parse` made of it.
+TEXT = "report_json"
 DOCUMENT = "report_document"
 
-# Spark's parser stops after the first JSON value and ignores what follows. So the text is parsed
-# as the first item of an array, and is one whole value only if this marker is the second.
-_END_MARKER = "end of report text"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "flaw",
+}
 
 
-def parse(text: Column | str) -> Column:
-    """The value of the `DOCUMENT` column for a report's text."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]')))
+@dataclass(frozen=True)
+class Field:
+    """The value under a chain of keys, and how to `convert` it into a column.
 
+    The value is null if it is absent, if a parent is no object, or if it does not fit `json_type`.
+    Any value fits "string"; only a JSON number fits "double".
+    """
 
-def is_json() -> Column:
-    """Whether the text was exactly one valid JSON value."""
-    return F.try_variant_get(DOCUMENT, "$[1]", "string").eqNullSafe(_END_MARKER)
+    path: tuple[str, ...]
+    convert: Callable[[Column], Column] = lambda value: value
+    json_type: str = "string"
 
+    @cached_property
+    def column(self) -> Column:
+        """The converted value, from a `DOCUMENT` that was parsed for this field."""
+        return self.convert(_value_at(F.col(DOCUMENT), self.path))
 
-def is_object() -> Column:
-    """Whether the text was exactly one valid JSON object."""
-    return is_json() & value_at(as_type="struct<>").isNotNull()
 
+def list_field(path: tuple[str, ...], item: str) -> Field:
+    """An array of objects with the schema `item`. An item that is no object is null."""
+
+    def items(parsed: Column) -> Column:
+        return F.coalesce(parsed, F.transform(_again(path, "array<string>"), _reader(item)))
+
+    return Field(path, items, f"array<{item}>")
+
+
+def members_field(path: tuple[str, ...], item: str) -> Field:
+    """An object whose keys are not known beforehand, as an array of (key, value) entries."""
+
+    def entry(member: Column) -> Column:
+        return F.struct(member["key"].alias("key"), _reader(item)(member["value"]).alias("value"))
+
+    def entries(parsed: Column) -> Column:
+        one_by_one = F.transform(F.map_entries(_again(path, "map<string, string>")), entry)
+        return F.coalesce(F.map_entries(parsed), one_by_one)
 
-def value_at(*keys: str, as_type: str = "string") -> Column:
-    """The value under a chain of keys; null if it is absent or does not fit `as_type`."""
-    return F.try_variant_get(DOCUMENT, "$[0]" + "".join(f"['{key}']" for key in keys), as_type)
+    return Field(path, entries, f"map<string, {item}>")
 
 
-def has_key(*keys: str) -> Column:
-    """Whether the chain of keys exists, even if its value is null."""
-    return value_at(*keys, as_type="variant").isNotNull()
+def parse(fields: Iterable[Field]) -> Column:
+    """The value of the `DOCUMENT` column, holding `fields`."""
+    tree: dict = {}
+    for field in fields:
+        parent = tree
+        for key in field.path[:-1]:
+            parent = parent.setdefault(key, {})
+        parent[field.path[-1]] = field.json_type
+    return _parse_as(_type_of(tree))
+
+
+@cache
+def is_json() -> Column:
+    """Whether the text is exactly one valid JSON value."""
+
+    def is_flawless(parsed: Column) -> Column:
+        is_single = F.array_size(parsed["values"]).eqNullSafe(1)
+        return is_single & parsed["reached_end"].isNotNull() & parsed["flaw"].isNull()
+
+    # A flaw is either bad syntax or a value of another type than expected. A second parse that
+    # expects no type tells which. Inside `exists` it runs only for the few flawed reports.
+    return is_flawless(F.col(DOCUMENT)) | F.exists(F.array(_parse_as("string")), is_flawless)
+
+
+def is_object() -> Column:
+    """Whether the text is exactly one valid JSON object."""
+    return _value_at(F.col(DOCUMENT), ()).isNotNull() & is_json()
 
 
-def strict_number(variant: Column) -> Column:
-    """The value of a JSON number; null for anything else, numbers in quotes included."""
-    return F.to_json(variant).try_cast("double")
+def _parse_as(json_type: str) -> Column:
+    # Spark stops after the first JSON value and ignores what follows. Inside an envelope, trailing
+    # text shows as a second value or keeps the parser from reaching the last key.
+    envelope = F.concat(F.lit('{"values":['), TEXT, F.lit('],"reached_end":true}'))
+    schema = f"values array<{json_type}>, reached_end boolean, flaw string"
+    return F.from_json(envelope, schema, _STRICT)
 
 
-def audit_id(metric: str) -> str:
-    """The key under which a report files the display metric `metric`."""
-    return metric.replace("_", "-")
+def _value_at(parsed: Column, path: tuple[str, ...]) -> Column:
+    return reduce(lambda parent, key: parent[key], path, F.get(parsed["values"], 0))
 
 
-def display_text(metric: str) -> Column:
-    """A display metric as the report shows it, such as "1,230 ms"."""
-    return value_at("audits", audit_id(metric), "displayValue")
+def _again(path: tuple[str, ...], json_type: str) -> Column:
+    """A collection read once more, as texts. One odd item makes the first parse drop all of it."""
+    parsed = parse([Field(path, json_type=json_type)])
+    return F.when(F.col(DOCUMENT)["flaw"].isNotNull(), _value_at(parsed, path))
 
 
-def audit_scores() -> Column:
-    """A map from audit id to score, for the audits whose score is a JSON number."""
-    audits = value_at("audits", as_type="map<string, struct<score: variant>>")
-    scores = F.transform_values(audits, lambda _, audit: strict_number(audit["score"]))
-    return F.map_filter(scores, lambda _, score: score.isNotNull())
+def _reader(schema: str) -> Callable[[Column], Column]:
+    return lambda text: F.from_json(text, schema, _STRICT)
 
 
-def network_requests() -> Column:
-    """What the page loaded, as an array of (url, transferSize)."""
-    return value_at(
-        "audits",
-        "network-requests",
-        "details",
-        "items",
-        as_type="array<struct<url: string, transferSize: bigint>>",
-    )
+def _type_of(tree: dict | str) -> str:
+    if isinstance(tree, str):
+        return tree
+    return "struct<" + ", ".join(f"`{key}`: {_type_of(part)}" for key, part in tree.items()) + ">"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,7 +23,8 @@ def _epoch() -> Column:
 
 def micros(time: Column | str) -> Column:
     """Microseconds since 1970."""
-    return F.timestamp_diff("MICROSECOND", _epoch(), time)
+    # `timestamp_diff` would pass through the session's zone and its skipped hours.
+    return F.call_function("div", F.try_subtract(time, _epoch()), F.lit(timedelta(microseconds=1)))
 
 
 def period_number(time: Column | str, length: int) -> Column:

@@ -16,7 +16,7 @@ ASSET_EXTENSIONS = (
     "mp3 mp4 avi mov flv wmv mkv ogg ogv webm mpg mpeg"
 ).split()
 
-_SCHEME = r"[A-Za-z][A-Za-z0-9+.-]*+:"
+_SCHEME = r"[A-Za-z][A-Za-z0-9+.-]*:"
 
 # The five parts of a URL (RFC 3986, appendix B), each with its delimiter, so that an absent part
 # differs from an empty one: scheme, authority, path, query and fragment.
@@ -70,7 +70,7 @@ def page_key(url: Column | str) -> Column:
 def file_slug(url: Column | str) -> Column:
     """The part of a report's file name that stands for its page. Different URLs may share it."""
     bare = F.replace(F.replace(url, F.lit("https://")), F.lit("http://"))
-    return F.translate(bare, "/?&:", "____")
+    return F.regexp_replace(bare, "[/?&:]", "_")
 
 
 def url_parts(url: Column | str) -> tuple[Column, ...]:

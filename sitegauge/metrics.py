@@ -19,9 +19,10 @@ DISPLAY_METRICS = (
 
 METRICS = (*SCORES, *DISPLAY_METRICS, "timing_total")
 TEXT_FIELDS = ("url", "requested_url", "auditor_version", "fetch_time")
+REPORT_FIELDS = (*TEXT_FIELDS, *METRICS)
 
 # The columns of a result, in the order of a summary file.
-RESULT_COLUMNS = ("mode", *TEXT_FIELDS, *METRICS, "run_iteration")
+RESULT_COLUMNS = ("mode", *REPORT_FIELDS, "run_iteration")
 
 # Appended to the mode in the two rows that head a summary.
 AVERAGE_SUFFIX = "-AVERAGE"
@@ -36,6 +37,11 @@ EVERY = "*"
 _TYPES = {"run_iteration": "int", **dict.fromkeys(METRICS, "double")}
 
 
+def audit_id(metric: str) -> str:
+    """The key under which a report files the display metric `metric`."""
+    return metric.replace("_", "-")
+
+
 def typed(columns: tuple[str, ...]) -> str:
     """The schema of some of a result's columns, as DDL."""
     return ", ".join(f"{name} {_TYPES.get(name, 'string')}" for name in columns)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sitegauge.folders import materialize
 from sitegauge.functions.numbers import settled
 from sitegauge.metrics import DISPLAY_METRICS
+from sitegauge.operators.frames import spread
 from sitegauge.operators.reports import PAGE_KEY, of_known_pages
 from sitegauge.session import side_by_side
 
@@ -25,7 +26,6 @@ def cluster_pages(results: DataFrame, clusters: int = 5) -> DataFrame:
     Each mode is clustered apart, on the standardized logarithms of the means. Pages that lack one
     of the means are left out.
     """
-    spark = results.sparkSession
     # K-means samples its starts per partition. A fixed layout of the rows makes reruns agree.
     profiles = materialize(
         of_known_pages(results)
@@ -33,11 +33,12 @@ def cluster_pages(results: DataFrame, clusters: int = 5) -> DataFrame:
         .agg(F.count("*").alias("results"), *(F.avg(name).alias(name) for name in DISPLAY_METRICS))
         .dropna()
         .withColumn("logs", F.array(*(settled(F.log1p(name)) for name in DISPLAY_METRICS)))
-        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "requested_url")
+        .transform(spread, "requested_url")
         .sortWithinPartitions(*PAGE_KEY)
     )
     logs = [F.col("logs")[axis] for axis in range(len(DISPLAY_METRICS))]
     modes = profiles.groupBy("mode").agg(
+        F.count_distinct("logs").alias("different"),
         F.array(*(settled(F.avg(log)) for log in logs)).alias("means"),
         F.array(*(settled(F.stddev_pop(log)) for log in logs)).alias("spreads"),
     )
@@ -57,10 +58,15 @@ def _cluster_mode(profiles: DataFrame, mode: Row, clusters: int) -> DataFrame:
         spread = mode.spreads[axis]
         return (F.col("logs")[axis] - mode.means[axis]) / spread if spread else F.lit(0.0)
 
+    in_mode = profiles.where(F.col("mode") == mode.mode)
+    if mode.different == 1:
+        return in_mode.withColumn("cluster", F.lit(0))
     features = array_to_vector(F.array(*map(standardized, range(len(DISPLAY_METRICS)))))
-    points = profiles.where(F.col("mode") == mode.mode).withColumn("features", features)
+    points = in_mode.withColumn("features", features)
+    # Spark fails if it finds fewer starting points than clusters. Each step finds at least one.
+    k = min(clusters, mode.different)
     starts = (
-        KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster")
+        KMeans(k=k, initSteps=k - 1, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster")
         for seed in SEEDS
     )
     models = side_by_side(points.sparkSession, *(partial(start.fit, points) for start in starts))

@@ -14,10 +14,16 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column that is computed only once per row.
+def spread(rows: DataFrame, by: str) -> DataFrame:
+    """Deal rows out over all shuffle partitions, which Spark then does not merge however small."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), by)
 
-    Catalyst copies a plain projection into every filter on it. It never copies a generator.
+
+def with_pinned_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed once per row, right here in the plan.
+
+    Catalyst copies a plain projection into every filter on it and pushes those filters down. It
+    does neither with a generator.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
 

@@ -1,48 +1,64 @@
 """Walks over link tables with the columns `source` and `target`.
 
-Each is a loop of joins whose state is checkpointed, so that the plan stays short and a lost
-executor costs at most one pass. They end on any graph and set no limit on depth.
+Each is a loop of joins whose state is written to shared storage, so that the plan stays short and
+a lost executor costs at most one pass. They end on any graph and set no limit on depth.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitegauge.folders import materialize, materialize_measuring
+from sitegauge.folders import materialize_measuring, write_out
 from sitegauge.operators.joins import lookup
 
-# Hops that share one checkpoint. Nested sitemaps rarely go deeper than two such passes.
+# Hops that share one write of the state.
 HOPS_PER_PASS = 4
 
+# Links up to this measured size are broadcast. Larger ones are joined by shuffling.
+MAX_BROADCAST_BYTES = 32 << 20
+_BYTES_PER_LINK = 64
+
 
-def shortest_depths(starts: DataFrame, links: DataFrame) -> DataFrame:
+def shortest_depths(
+    starts: DataFrame, links: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
     """Breadth-first search from many places at once.
 
     `starts` has the columns `walk` and `node`. The result holds every node that a walk reaches,
     once, with the fewest links that lead to it as `depth`.
     """
-    links = materialize(links.select(F.col("source").alias("node"), "target"))
-    reached = starts.select("walk", "node", F.lit(0).alias("depth"))
-    depth, frontier = 0, 1
+    link_bytes = F.octet_length("source") + F.octet_length("target") + _BYTES_PER_LINK
+    links, size = materialize_measuring(links, F.zeroifnull(F.sum(link_bytes)))
+    are_few = size <= max_broadcast_bytes
+    one_hop = _hop_along(F.broadcast(links) if are_few else links)
+    reached = starts.select("walk", "node", F.lit(0).alias("depth"), F.lit(True).alias("is_new"))
+    frontier = 1
     while frontier:
+        if are_few:
+            # A walk gains at most one node per link, so it fits one task, and hops need no shuffle.
+            reached = reached.repartition("walk")
         for _ in range(HOPS_PER_PASS):
-            reached = _one_hop_further(reached, links, depth)
-            depth += 1
-        reached, frontier = materialize_measuring(reached, F.count_if(F.col("depth") == depth))
-    return reached
-
-
-def _one_hop_further(reached: DataFrame, links: DataFrame, depth: int) -> DataFrame:
-    stay = F.struct("node", "depth")
-    move = F.struct(F.col("target").alias("node"), (F.col("depth") + 1).alias("depth"))
-    from_frontier = (F.col("node") == F.col("source")) & (F.col("depth") == depth)
-    return (
-        reached.join(links.withColumnRenamed("node", "source"), from_frontier, "left")
-        .select("walk", F.inline(F.array(stay, move)))
-        .where(F.col("node").isNotNull())
+            reached = one_hop(reached)
+        reached, frontier = _end_pass(reached, F.col("is_new"))
+    return reached.drop("is_new")
+
+
+def _hop_along(links: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """The step that adds the unseen neighbours of the nodes that the step before found."""
+    from_frontier = (F.col("node") == F.col("source")) & F.col("is_new")
+    stay_or_move = F.posexplode(F.array("node", "target")).alias("moves", "node")
+    exists = F.col("node").isNotNull()
+    depth = F.min(F.col("depth") + F.col("moves")).alias("depth")
+    is_new = (F.min("moves") == 1).alias("is_new")
+    return lambda reached: (
+        reached.join(links, from_frontier, "left")
+        .select("walk", "depth", stay_or_move)
+        .where(exists)
         .groupBy("walk", "node")
-        .agg(F.min("depth").alias("depth"))
+        .agg(depth, is_new)
     )
 
 
@@ -53,9 +69,7 @@ def chain_ends(links: DataFrame) -> DataFrame:
     covered, so a chain of n links takes log2(n) passes. Once a pass finishes no further chain,
     those that are left can only be loops.
     """
-    chains = materialize(
-        links.select("source", "target", F.lit(1).cast("long").alias("hops"), F.lit(False).alias("ended"))
-    )
+    chains = write_out(links.withColumns({"hops": F.lit(1).cast("long"), "ended": F.lit(False)}))
     newly_ended = 1
     while newly_ended:
         onward = chains.select(
@@ -69,7 +83,7 @@ def chain_ends(links: DataFrame) -> DataFrame:
             ended.alias("ended"),
             (ended & ~F.col("ended")).alias("newly_ended"),
         )
-        chains, newly_ended = materialize_measuring(longer, F.count_if("newly_ended"))
+        chains, newly_ended = _end_pass(longer, F.col("newly_ended"))
     return chains.select(
         "source",
         F.when(F.col("ended"), F.col("target")).alias("end"),
@@ -85,14 +99,14 @@ def cyclic_groups(links: DataFrame) -> DataFrame:
     is its leader. Links between nodes that learnt different things lie on no cycle and are
     dropped before the next pass. The state is two rows per node, never a row per pair of nodes.
     """
-    links, remaining = materialize_measuring(_between_inner_nodes(links), F.count("*"))
-    members = links.select(F.col("source").alias("node"), F.col("target").alias("leader")).limit(0)
+    links, remaining = _end_pass(_between_inner_nodes(links), F.lit(True))
+    members = links.toDF("node", "leader").limit(0)
     while remaining:
         labels = _first_nodes_both_ways(links)
         alike = lookup(links, labels.toDF("source", "labels"), ["source"], "inner")
         alike = lookup(alike, labels.toDF("target", "labels"), ["target", "labels"], "left_semi")
         has_leader = F.col("labels.reached") == F.col("labels.reaching")
-        alike, remaining = materialize_measuring(alike, F.count_if(~has_leader))
+        alike, remaining = _end_pass(alike, ~has_leader)
         members = members.union(alike.where(has_leader).select("source", "labels.reached"))
         links = alike.where(~has_leader).select("source", "target")
     return members.distinct()
@@ -108,16 +122,15 @@ def _between_inner_nodes(links: DataFrame) -> DataFrame:
 
 def _first_nodes_both_ways(links: DataFrame) -> DataFrame:
     """Per node the first node that it reaches and the first that reaches it, itself included."""
-    neighbours = links.select(F.lit(True).alias("forward"), F.col("source").alias("node"), F.col("target").alias("other")).union(
-        links.select(F.lit(False), "target", "source")
+    neighbours = (
+        links.select(F.lit(True), "source", "target")
+        .union(links.select(F.lit(False), "target", "source"))
+        .toDF("forward", "node", "other")
     )
-    own_label = F.struct(F.xxhash64("node").alias("rank"), "node")
-    labels = materialize(
-        neighbours.select("node")
-        .distinct()
-        .select(F.explode(F.lit([True, False])).alias("forward"), "node", own_label.alias("label"))
-    )
-    changed = 1
+    own_label = F.struct(F.xxhash64("node").alias("rank"), "node").alias("label")
+    both_ways = F.explode(F.lit([True, False])).alias("forward")
+    labels = write_out(neighbours.select("node").distinct().select(both_ways, "node", own_label))
+    best, changed = F.min("label"), 1
     while changed:
         # A node asks its neighbours and also its current label, which skips along long paths.
         asked = neighbours.union(labels.select("forward", "node", "label.node"))
@@ -126,11 +139,16 @@ def _first_nodes_both_ways(links: DataFrame) -> DataFrame:
             labels.withColumn("before", F.col("label"))
             .unionByName(offers.drop("other"), allowMissingColumns=True)
             .groupBy("forward", "node")
-            .agg(F.min("label").alias("label"), (F.min("label") != F.min("before")).alias("changed"))
+            .agg(best.alias("label"), (best != F.min("before")).alias("changed"))
         )
-        improved, changed = materialize_measuring(improved, F.count_if("changed"))
+        improved, changed = _end_pass(improved, F.col("changed"))
         labels = improved.drop("changed")
     first = F.col("label.node")
     reached = F.max(F.when(F.col("forward"), first)).alias("reached")
     reaching = F.max(F.when(~F.col("forward"), first)).alias("reaching")
     return labels.groupBy("node").agg(F.struct(reached, reaching).alias("labels"))
+
+
+def _end_pass(state: DataFrame, unfinished: Column) -> tuple[DataFrame, int]:
+    """Write a loop's state to shared storage, and count the rows that call for another pass."""
+    return materialize_measuring(state, F.count_if(unfinished), keep=write_out)

@@ -22,7 +22,7 @@ def with_best_report(tasks: DataFrame, reports: DataFrame) -> DataFrame:
     """Add `report_id`, the last readable report or else the last one, and `done` if readable."""
     best = F.max(F.when(F.col("reason").isNull(), F.col("report_id")))
     files = (
-        triage_reports(reports)
+        triage_reports(reports, [])
         .groupBy(*REPORT_KEY)
         .agg(F.coalesce(best, F.max("report_id")).alias("report_id"), best.isNotNull().alias("done"))
     )

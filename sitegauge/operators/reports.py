@@ -1,17 +1,25 @@
-"""From the raw JSON text of audit reports to flat, typed results."""
+"""From the raw JSON text of audit reports to flat, typed results.
+
+`columns` names the result columns to extract, by default all; fewer are faster. `details` are
+further fields to take from the same parse. Other input columns pass through, and everything here
+works on streams as well.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitegauge.functions import report_json
 from sitegauge.functions.numbers import decimal_number, display_number
-from sitegauge.functions.report_json import DOCUMENT, value_at
+from sitegauge.functions.report_json import DOCUMENT, TEXT, Field
 from sitegauge.functions.times import iso_instant
 from sitegauge.functions.urls import site
-from sitegauge.metrics import DISPLAY_METRICS
-from sitegauge.operators.frames import with_costly_column
+from sitegauge.metrics import DISPLAY_METRICS, REPORT_FIELDS, audit_id
+from sitegauge.operators.frames import with_pinned_column
 
 # Auditors file their version under different keys. This session setting names the one to read.
 VERSION_KEY_SETTING = "spark.sitegauge.versionKey"
@@ -22,44 +30,45 @@ PAGE_KEY = ("requested_url", "mode")
 # Results from the oldest audit to the newest. Those without a valid time come first.
 AUDIT_ORDER = ("fetched_at", "report_id")
 
-# The report's category behind each score.
-_CATEGORIES = {
-    "performance_score": "performance",
-    "accessibility_score": "accessibility",
-    "best_practices_score": "best-practices",
-    "seo_score": "seo",
-}
-
 
-def flatten_reports(reports: DataFrame, **details: Column) -> DataFrame:
-    """One result per row whose `report_json` is a JSON object; other columns pass through.
-
-    `details` are further columns to take from the same parse, built with
-    `sitegauge.functions.report_json`. Works on batches and streams.
-    """
+def flatten_reports(
+    reports: DataFrame, columns: Sequence[str] = REPORT_FIELDS, **details: Field
+) -> DataFrame:
+    """One result per row whose `report_json` is a JSON object."""
+    fields = _result_fields(reports, columns) | details
     return (
-        _parsed(reports)
+        _parsed(reports, fields)
         .where(report_json.is_object())
-        .withColumns({**_result_columns(reports), **details})
-        .drop(DOCUMENT, "report_json")
+        .withColumns({name: field.column for name, field in fields.items()})
+        .drop(DOCUMENT, TEXT)
     )
 
 
-def unique_results(reports: DataFrame, **details: Column) -> DataFrame:
+def unique_results(
+    reports: DataFrame, columns: Sequence[str] = REPORT_FIELDS, **details: Field
+) -> DataFrame:
     """`flatten_reports` with each `report_id` once, however often it was delivered.
 
     Copies are dropped after parsing, so only the fields in use are shuffled, never the raw text.
     """
-    return flatten_reports(reports, **details).dropDuplicates(["report_id"])
+    return drop_copies(flatten_reports(reports, columns, **details))
 
 
-def triage_reports(reports: DataFrame) -> DataFrame:
+def drop_copies(parsed: DataFrame, identity: str = "report_id") -> DataFrame:
+    """Keep one of the rows that agree in `identity`. Each task drops its own copies first."""
+    fields = [name for name in REPORT_FIELDS if name in parsed.columns]
+    # One struct passes through the aggregate much faster than many single columns.
+    packed = parsed.withColumn("packed", F.struct(*fields)).drop(*fields)
+    return packed.dropDuplicates([identity]).select("*", "packed.*").select(*parsed.columns)
+
+
+def triage_reports(reports: DataFrame, columns: Sequence[str] = REPORT_FIELDS) -> DataFrame:
     """Flatten good reports and diagnose bad ones in one parse.
 
     Bad reports have a `reason` and keep their `report_json`; for good ones both are null. Take
     the two apart with `readable` and `unreadable`.
     """
-    text = F.col("report_json")
+    fields, text = _result_fields(reports, columns), F.col(TEXT)
     reason = (
         F.when(report_json.is_object(), None)
         .when(text.isNull() | text.rlike(r"\A[ \t\r\n]*+\z"), "empty")
@@ -67,28 +76,27 @@ def triage_reports(reports: DataFrame) -> DataFrame:
         .otherwise("invalid_json")
     )
     return (
-        _parsed(reports)
-        .withColumns({**_result_columns(reports), "reason": reason})
-        .withColumn("report_json", F.when(F.col("reason").isNotNull(), text))
+        _parsed(reports, fields)
+        .withColumns({name: field.column for name, field in fields.items()} | {"reason": reason})
+        .withColumn(TEXT, F.when(F.col("reason").isNotNull(), text))
         .drop(DOCUMENT)
     )
 
 
 def readable(triaged: DataFrame) -> DataFrame:
     """The results among triaged reports."""
-    return triaged.where(F.col("reason").isNull()).drop("reason", "report_json")
+    return triaged.where(F.col("reason").isNull()).drop("reason", TEXT)
 
 
 def unreadable(triaged: DataFrame) -> DataFrame:
     """The quarantine records among triaged reports: which report, why, and its raw text."""
-    return triaged.where(F.col("reason").isNotNull()).select(
-        "report_id", "scan_id", "report_path", "reason", "report_json"
-    )
+    rejected = triaged.where(F.col("reason").isNotNull())
+    return rejected.select("report_id", "scan_id", "report_path", "reason", TEXT)
 
 
 def quarantine_reports(reports: DataFrame) -> DataFrame:
     """Each unreadable report once. `reason` is "empty", "not_object" or "invalid_json"."""
-    return unreadable(triage_reports(reports)).dropDuplicates(["report_id"])
+    return drop_copies(unreadable(triage_reports(reports, [])))
 
 
 def of_known_pages(results: DataFrame) -> DataFrame:
@@ -106,26 +114,45 @@ def with_site(results: DataFrame) -> DataFrame:
     return results.withColumn("site", site("requested_url"))
 
 
-def _parsed(reports: DataFrame) -> DataFrame:
-    # JSON may repeat a key, and the last value counts. Spark offers this only per session.
-    reports.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return with_costly_column(reports, DOCUMENT, report_json.parse("report_json"))
+def display_text(metric: str) -> Field:
+    """A display metric as the report shows it, such as "1,230 ms"; empty if it is absent."""
+    return Field(("audits", audit_id(metric), "displayValue"), _or_empty)
 
 
-def _result_columns(reports: DataFrame) -> dict[str, Column]:
-    text_keys = {
-        "url": "finalDisplayedUrl",
-        "requested_url": "requestedUrl",
-        "auditor_version": reports.sparkSession.conf.get(VERSION_KEY_SETTING, "auditorVersion"),
-        "fetch_time": "fetchTime",
-    }
-    texts = {name: F.coalesce(value_at(key), F.lit("")) for name, key in text_keys.items()}
-    scores = {
-        name: decimal_number(value_at("categories", category, "score"))
-        for name, category in _CATEGORIES.items()
+def _parsed(reports: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
+    return with_pinned_column(reports, DOCUMENT, report_json.parse(fields.values()))
+
+
+def _result_fields(reports: DataFrame, columns: Sequence[str]) -> dict[str, Field]:
+    fields = _report_format(reports.sparkSession.conf.get(VERSION_KEY_SETTING, "auditorVersion"))
+    return {name: fields[name] for name in columns}
+
+
+@cache
+def _report_format(version_key: str) -> dict[str, Field]:
+    """Where the auditor's report format keeps each column."""
+    return {
+        "url": Field(("finalDisplayedUrl",), _or_empty),
+        "requested_url": Field(("requestedUrl",), _or_empty),
+        "auditor_version": Field((version_key,), _or_empty),
+        "fetch_time": Field(("fetchTime",), _or_empty),
+        "performance_score": _score("performance"),
+        "accessibility_score": _score("accessibility"),
+        "best_practices_score": _score("best-practices"),
+        "seo_score": _score("seo"),
+        **{name: Field(display_text(name).path, display_number) for name in DISPLAY_METRICS},
+        "timing_total": Field(("timing",), _total, "map<string, string>"),
     }
-    displayed = {name: display_number(report_json.display_text(name)) for name in DISPLAY_METRICS}
-    # An absent total counts as 0 and enters the means; an explicit null does not.
-    total = decimal_number(value_at("timing", "total"))
-    timing_total = F.coalesce(total, F.when(~report_json.has_key("timing", "total"), 0.0))
-    return {**texts, **scores, **displayed, "timing_total": timing_total}
+
+
+def _score(category: str) -> Field:
+    return Field(("categories", category, "score"), decimal_number)
+
+
+def _or_empty(text: Column) -> Column:
+    return F.coalesce(text, F.lit(""))
+
+
+def _total(timing: Column) -> Column:
+    """An absent total counts as 0 and enters the means; an explicit null does not."""
+    return F.when(F.map_contains_key(timing, "total"), decimal_number(timing["total"])).otherwise(0.0)

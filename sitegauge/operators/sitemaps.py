@@ -10,7 +10,7 @@ from sitegauge.functions import markup
 from sitegauge.functions.text import strip
 from sitegauge.functions.times import leading_date
 from sitegauge.functions.urls import is_asset
-from sitegauge.operators.frames import with_costly_column
+from sitegauge.operators.frames import with_pinned_column
 from sitegauge.operators.graphs import cyclic_groups
 from sitegauge.operators.joins import lookup
 from sitegauge.operators.ordering import OrderedGroups
@@ -32,7 +32,7 @@ def classify_sitemaps(documents: DataFrame) -> DataFrame:
 
 
 def parse_sitemaps(documents: DataFrame) -> DataFrame:
-    """One row per entry of each `body`, with `kind`, `loc` and the date `modified_on`.
+    """One row per entry of each `body`, with its `kind`, its `loc` and the raw `entry`.
 
     Other columns pass through. A broken document gives the entries that are complete, and one
     that is no XML gives none. Works on batches and streams.
@@ -41,17 +41,14 @@ def parse_sitemaps(documents: DataFrame) -> DataFrame:
     entries = F.when(F.col("kind") == INDEX, markup.root_children(body, "sitemap")).otherwise(
         markup.root_children(body, "url")
     )
-    raw = (
-        classify_sitemaps(documents)
-        .withColumn("entry", F.explode(entries))
-        .withColumns({name: markup.first_child("entry", name) for name in ("loc", "lastmod")})
-    )
-    return (
-        with_costly_column(raw, "loc", strip(markup.decoded_text(F.col("loc"))))
-        .where(F.col("loc") != "")
-        .withColumn("modified_on", leading_date(strip(markup.decoded_text(F.col("lastmod")))))
-        .drop("body", "entry", "lastmod")
-    )
+    raw = classify_sitemaps(documents).withColumn("entry", F.explode(entries)).drop("body")
+    return _with_child_text(raw, "loc").where(F.col("loc") != "")
+
+
+def with_modified_on(entries: DataFrame) -> DataFrame:
+    """Add `modified_on`, the day that an entry's `lastmod` starts with; null if there is none."""
+    dated = _with_child_text(entries, "lastmod").withColumn("modified_on", leading_date("lastmod"))
+    return dated.drop("lastmod")
 
 
 def count_entries(sitemaps: DataFrame) -> DataFrame:
@@ -151,3 +148,8 @@ def url_changes(responses: DataFrame) -> DataFrame:
         "loc",
         F.when(F.col("added"), "added").otherwise("removed").alias("change"),
     )
+
+
+def _with_child_text(entries: DataFrame, name: str) -> DataFrame:
+    raw = entries.withColumn(name, markup.first_child("entry", name))
+    return with_pinned_column(raw, name, strip(markup.decoded_text(name)))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitegauge.functions.text import strip
@@ -24,10 +24,11 @@ URLS_PER_BLOCK = 1024
 def select_urls(
     scans: DataFrame, listed: DataFrame | None = None, pages: DataFrame | None = None
 ) -> DataFrame:
-    """(scan_id, source, pos, url): the work list of each accepted scan, from its one source.
+    """(scan_id, source, pos, url): the work list of each scan, from its one source.
 
     `listed` URLs keep their list's order, a site's `pages` are taken in URL order, and a single
     target is never capped. Lists and sites are numbered once, however many scans draw on them.
+    A scan that `validate_scans` would reject finds nothing to draw.
     """
     source = F.col("source")
     targets = scans.where(source == SINGLE).select(
@@ -72,6 +73,7 @@ def audit_matrix(urls: DataFrame, run_ranges: DataFrame, scans: DataFrame) -> Da
     """(scan_id, pos, url, run_iteration, mode, report_path): every audit that the scans order.
 
     Each URL is audited in every run of its scan, on desktop and, unless disabled, on mobile.
+    `report_path` is the file that the auditor is to write.
     """
     options = (
         scans.select("scan_id", "output_dir", "disable_mobile")
@@ -80,19 +82,13 @@ def audit_matrix(urls: DataFrame, run_ranges: DataFrame, scans: DataFrame) -> Da
     )
     runs = F.sequence(F.col("start_run").cast("int"), F.col("end_run").cast("int"))
     modes = F.when(F.col("disable_mobile"), F.lit([DESKTOP])).otherwise(F.lit(list(MODES)))
-    tasks = (
+    return (
         lookup(urls, options, ["scan_id"], "inner")
+        .withColumn("slug", file_slug("url"))
         .withColumn("run_iteration", F.explode(runs))
         .withColumn("mode", F.explode(modes))
+        .select("scan_id", "pos", "url", "run_iteration", "mode", _report_path())
     )
-    return report_paths(tasks).select("scan_id", "pos", "url", "run_iteration", "mode", "report_path")
-
-
-def report_paths(tasks: DataFrame) -> DataFrame:
-    """Add `report_path`, the file that the auditor is to write for each task."""
-    run_folder = F.concat(F.lit("run_"), F.col("run_iteration").cast("string"))
-    file_name = F.concat(file_slug("url"), F.lit("_"), "mode", F.lit(".json"))
-    return tasks.withColumn("report_path", F.concat_ws("/", "output_dir", run_folder, file_name))
 
 
 def flag_collisions(tasks: DataFrame) -> DataFrame:
@@ -100,3 +96,9 @@ def flag_collisions(tasks: DataFrame) -> DataFrame:
     shared = tasks.groupBy("report_path").agg((F.count("*") > 1).alias("path_collides"))
     flagged = lookup(tasks, shared.where("path_collides"), ["report_path"])
     return flagged.select(*tasks.columns, F.col("path_collides").isNotNull().alias("path_collides"))
+
+
+def _report_path() -> Column:
+    run_folder = F.concat(F.lit("run_"), F.col("run_iteration").cast("string"))
+    file_name = F.concat("slug", F.lit("_"), "mode", F.lit(".json"))
+    return F.concat_ws("/", "output_dir", run_folder, file_name).alias("report_path")

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitegauge.folders import materialize
+from sitegauge.metrics import REPORT_FIELDS
 from sitegauge.operators import discovery, scans, sitemaps, tasks, url_lists
 from sitegauge.operators.frames import no_rows
 from sitegauge.operators.reports import unique_results
@@ -20,27 +20,29 @@ class AuditData:
     """Each step is built when it is first needed, and only once.
 
     `source` keeps only the scans that take their URLs from that source, and the tables that serve
-    the other sources are then never opened. `tables` puts frames in place of stored tables.
+    the other sources are then never opened. Without a `data_dir`, tables are empty unless given.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        data_dir: str,
-        source: str | None = None,
-        tables: Mapping[str, DataFrame] | None = None,
-    ):
+    def __init__(self, spark: SparkSession, data_dir: str | None, source: str | None = None):
         self.spark = tune(spark)
         self.data_dir = data_dir
         self.source = source
-        self._tables = dict(tables or {})
+        self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         """One of the input tables."""
         if name not in self._tables:
-            self._tables[name] = read_table(self.spark, self.data_dir, name)
+            self._tables[name] = (
+                read_table(self.spark, self.data_dir, name)
+                if self.data_dir
+                else no_rows(self.spark, SCHEMAS[name])
+            )
         return self._tables[name]
 
+    def use_table(self, name: str, rows: DataFrame) -> None:
+        """Put `rows` in place of a stored table, before asking for any step that reads it."""
+        self._tables[name] = rows
+
     def covers(self, source: str) -> bool:
         """Whether scans with this source of URLs are included."""
         return self.source in (None, source)
@@ -73,10 +75,9 @@ class AuditData:
             return self.table("url_list_lines")
         return no_rows(self.spark, SCHEMAS["url_list_lines"])
 
-    @cached_property
-    def results(self) -> DataFrame:
-        """Each readable report once, flattened."""
-        return unique_results(self.reports)
+    def results(self, *columns: str) -> DataFrame:
+        """Each readable report once, flattened to `columns`, or to all if none is named."""
+        return unique_results(self.reports, columns or REPORT_FIELDS)
 
     @cached_property
     def validated(self) -> DataFrame:
@@ -115,8 +116,13 @@ class AuditData:
 
     @cached_property
     def pages(self) -> DataFrame:
-        """The pages of each base, materialized so that no sitemap is parsed twice."""
-        return materialize(discovery.distinct_urls(self.tree, self.responses))
+        """The pages of each base."""
+        return discovery.distinct_urls(self.tree, self.responses)
+
+    @cached_property
+    def scan_pages(self) -> DataFrame:
+        """The pages of each sitemap scan, before any cap."""
+        return discovery.for_each_scan(materialize(self.pages), self.bases, "url")
 
     @cached_property
     def fetch_errors(self) -> DataFrame:
@@ -128,7 +134,7 @@ class AuditData:
     def selected_urls(self) -> DataFrame:
         """The work list of each accepted scan."""
         return tasks.select_urls(
-            scans.accepted(self.validated),
+            self.scans,
             self.listed_urls if self.covers(scans.LIST) else None,
             self.pages if self.covers(scans.SITEMAP) else None,
         )

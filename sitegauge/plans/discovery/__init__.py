@@ -16,7 +16,7 @@ def discover_site_urls(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = out_dir or scratch_folder(spark, "discovery")
     data = AuditData(spark, data_dir)
     save(data.fetch_errors, f"{out_dir}/fetch_errors")
-    return discovery.for_each_scan(data.pages, data.bases, "url")
+    return data.scan_pages
 
 
 def sitemap_roots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,8 +72,7 @@ def stale_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def section_page_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Five random pages from every section of each scanned site: fairer than cutting at a cap."""
     data = AuditData(spark, data_dir)
-    scan_pages = discovery.for_each_scan(data.pages, data.bases, "url")
-    return planning.sample_sections(scan_pages, seed=seed)
+    return planning.sample_sections(data.scan_pages, seed=seed)
 
 
 def url_template_mining(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,8 +23,8 @@ def summary_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Write each scan's summary as one CSV file, and return a digest of every record read back."""
     out_dir = out_dir or scratch_folder(spark, "summary-csv")
     data = AuditData(spark, data_dir)
-    write_summary_csv(materialize(summary_table(data.results)), data.labels, out_dir)
-    records = with_row_numbers(read_summary_cells(spark, out_dir))
+    write_summary_csv(materialize(summary_table(data.results())), data.labels, out_dir)
+    records = with_row_numbers(read_summary_cells(spark, out_dir), out_dir)
     return records.join(summary_index(spark, out_dir).read(), "file").select(
         "scan_id",
         "row_no",
@@ -45,9 +45,10 @@ def import_summary_files(spark: SparkSession, root: str, out_dir: str | None = N
     `root` is not a data folder: it holds the files as `<layout>/<scan_id>.csv`.
     """
     out_dir = out_dir or scratch_folder(spark, "summary-import")
-    layout, scan_id = (F.regexp_extract("file", r"([^/]+)/(-?[0-9]+)\.csv\z", n) for n in (1, 2))
+    layout, name = (F.split_part("file_uri", F.lit("/"), F.lit(place)) for place in (-2, -1))
+    scan_id = F.substring_index(name, ".", 1).try_cast("long")
     results = typed_results(read_summary_cells(tune(spark), root)).withColumns(
-        {"scan_id": scan_id.try_cast("long"), "layout": layout}
+        {"scan_id": scan_id, "layout": layout}
     )
     return mode_averages(save(results, f"{out_dir}/history"), by=["scan_id", "layout"])
 
@@ -60,7 +61,7 @@ def summary_sql_append(
     Without `database` they go to a new embedded one, which only works in local mode.
     """
     database = database or SqlTable(embedded_database(spark))
-    summary = materialize(summary_table(AuditData(spark, data_dir).results))
+    summary = materialize(summary_table(AuditData(spark, data_dir).results()))
     for load in in_batches(summary, "scan_id"):
         database.append(load)
     return database.read_scans_of(summary)

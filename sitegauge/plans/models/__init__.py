@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitegauge.folders import materialize, scratch_folder
+from sitegauge.metrics import DISPLAY_METRICS
 from sitegauge.models.failure_risk import FailureRiskModel, audit_attempts
 from sitegauge.models.holdout import mark_held_out
 from sitegauge.models.mobile_score import MobileScoreModel, desktop_profiles
@@ -18,7 +19,8 @@ from sitegauge.stores.tables import save
 
 def score_driver_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each loading metric moves the performance score, on desktop and on mobile."""
-    return fit_score_factors(AuditData(spark, data_dir).results)
+    results = AuditData(spark, data_dir).results("performance_score", *DISPLAY_METRICS)
+    return fit_score_factors(results)
 
 
 def mobile_score_prediction(
@@ -27,7 +29,8 @@ def mobile_score_prediction(
     """Each page's mobile score as predicted from its desktop audit. Saves `mobile_score_model`."""
     out_dir = out_dir or scratch_folder(spark, "models")
     data = AuditData(spark, data_dir)
-    pages = materialize(desktop_profiles(data.results).join(mark_held_out(data.scans), "scan_id"))
+    results = data.results("requested_url", "performance_score", *DISPLAY_METRICS)
+    pages = materialize(desktop_profiles(results).join(mark_held_out(data.scans), "scan_id"))
     model = MobileScoreModel.fit(pages.where(~F.col("held_out")))
     model.save(spark, f"{out_dir}/mobile_score_model")
     return model.predict(pages).select(
@@ -39,7 +42,7 @@ def audit_failure_risk(spark: SparkSession, data_dir: str, out_dir: str | None =
     """The predicted risk and real outcome of the newest scans' audits. Saves `failure_model`."""
     path = f"{out_dir or scratch_folder(spark, 'models')}/failure_model"
     data = AuditData(spark, data_dir)
-    attempts = audit_attempts(flatten_reports(data.reports), data.failures)
+    attempts = audit_attempts(flatten_reports(data.reports, ["requested_url"]), data.failures)
     attempts = materialize(attempts.join(mark_held_out(data.scans), "scan_id"))
     FailureRiskModel.fit(attempts.where(~F.col("held_out"))).save(spark, path)
     return FailureRiskModel.load(spark, path).predict(attempts.where("held_out").drop("held_out"))
@@ -50,6 +53,6 @@ def page_profile_clusters(
 ) -> DataFrame:
     """Pages grouped by how they are slow. Each group's size and means go to `page_clusters`."""
     out_dir = out_dir or scratch_folder(spark, "models")
-    clustered = cluster_pages(AuditData(spark, data_dir).results)
+    clustered = cluster_pages(AuditData(spark, data_dir).results("requested_url", *DISPLAY_METRICS))
     save(describe_clusters(clustered), f"{out_dir}/page_clusters")
     return clustered.select("requested_url", "mode", "results", "cluster")

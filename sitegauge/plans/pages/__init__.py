@@ -5,28 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sitegauge.analytics import pages, redirects, root_causes
+from sitegauge.metrics import METRICS, SCORES
 from sitegauge.plans.data import AuditData
 
 
 def page_run_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How steady each page's measurements are over a scan's repeated runs."""
-    return pages.run_statistics(AuditData(spark, data_dir).results)
+    return pages.run_statistics(AuditData(spark, data_dir).results("requested_url", *METRICS))
 
 
 def median_run_per_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """One representative real run per scan, page and mode, instead of a mean of noisy runs."""
-    return pages.median_runs(AuditData(spark, data_dir).results)
+    return pages.median_runs(AuditData(spark, data_dir).results("requested_url", *METRICS))
 
 
 def mobile_desktop_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's desktop and mobile figures side by side, and how far mobile lags."""
-    return pages.mode_gaps(AuditData(spark, data_dir).results)
+    data = AuditData(spark, data_dir)
+    results = data.results("requested_url", "performance_score", "largest_contentful_paint")
+    return pages.mode_gaps(results)
 
 
 def page_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages whose performance score fell by 0.1 or more since they were last measured."""
     data = AuditData(spark, data_dir)
-    return pages.regressions(data.results, data.scans)
+    return pages.regressions(data.results("requested_url", "performance_score"), data.scans)
 
 
 def regression_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,19 +40,21 @@ def regression_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def worst_pages_per_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scan's fix-first list: its ten lowest-scoring pages per mode and category."""
-    return pages.worst_pages(AuditData(spark, data_dir).results)
+    return pages.worst_pages(AuditData(spark, data_dir).results("requested_url", *SCORES))
 
 
 def slow_audit_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audits that were far slower than is usual in their scan, and distort its averages."""
-    return pages.slow_outliers(AuditData(spark, data_dir).results)
+    results = AuditData(spark, data_dir).results("requested_url", "largest_contentful_paint")
+    return pages.slow_outliers(results)
 
 
 def redirected_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audited URLs that ended on another address, so that sitemaps and lists can be fixed."""
-    return redirects.redirect_pairs(AuditData(spark, data_dir).results)
+    return redirects.redirect_pairs(AuditData(spark, data_dir).results("requested_url", "url"))
 
 
 def redirect_chain_ends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final address of every redirecting page, or that it runs into a loop."""
-    return redirects.follow_redirects(AuditData(spark, data_dir).results)
+    results = AuditData(spark, data_dir).results("requested_url", "url", "fetch_time")
+    return redirects.follow_redirects(results)

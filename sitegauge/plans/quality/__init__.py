@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sitegauge.analytics import quality
+from sitegauge.metrics import METRICS
 from sitegauge.plans.data import AuditData
 
 
 def metric_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How complete and plausible the metrics are per auditor version, to catch format changes."""
-    return quality.completeness(AuditData(spark, data_dir).results)
+    return quality.completeness(AuditData(spark, data_dir).results("auditor_version", *METRICS))
 
 
 def display_value_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,4 +21,6 @@ def display_value_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def auditor_version_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Auditor versions compared on the same pages, to see whether their scores are comparable."""
-    return quality.version_shifts(AuditData(spark, data_dir).results)
+    data = AuditData(spark, data_dir)
+    results = data.results("requested_url", "auditor_version", "performance_score")
+    return quality.version_shifts(results)

@@ -5,8 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sitegauge.folders import materialize, scratch_folder
-from sitegauge.metrics import RESULT_COLUMNS
-from sitegauge.operators.reports import quarantine_reports, readable, triage_reports, unreadable
+from sitegauge.metrics import METRICS, RESULT_COLUMNS
+from sitegauge.operators.reports import (
+    drop_copies,
+    quarantine_reports,
+    readable,
+    triage_reports,
+    unreadable,
+)
 from sitegauge.operators.summary import SUMMARY_COLUMNS, mode_averages, summary_table
 from sitegauge.plans.data import AuditData
 from sitegauge.session import side_by_side, tune
@@ -16,7 +22,7 @@ from sitegauge.stores.tables import save
 
 def report_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every readable report as one typed row: four scores, six loading metrics and its run time."""
-    return AuditData(spark, data_dir).results.select("report_id", "scan_id", *RESULT_COLUMNS)
+    return AuditData(spark, data_dir).results().select("report_id", "scan_id", *RESULT_COLUMNS)
 
 
 def report_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -28,7 +34,7 @@ def report_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def overall_mode_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The average desktop and mobile scores and timings over all audited pages."""
-    return mode_averages(AuditData(spark, data_dir).results, by=[])
+    return mode_averages(AuditData(spark, data_dir).results(*METRICS), by=[])
 
 
 def summarize_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -38,7 +44,7 @@ def summarize_reports(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     out_dir = out_dir or scratch_folder(spark, "summaries")
     reports = AuditData(spark, data_dir).reports
-    triaged = materialize(triage_reports(reports).dropDuplicates(["report_id"]))
+    triaged = materialize(drop_copies(triage_reports(reports)))
     summary, _ = side_by_side(
         spark,
         lambda: save(summary_table(readable(triaged)), f"{out_dir}/summaries"),

@@ -12,9 +12,9 @@ from sitegauge.folders import materialize
 from sitegauge.metrics import MODES
 from sitegauge.operators import scans
 from sitegauge.operators.outcomes import planned_results
-from sitegauge.operators.reports import readable, triage_reports, unreadable
+from sitegauge.operators.reports import drop_copies, readable, triage_reports, unreadable
 from sitegauge.operators.summary import SUMMARY_COLUMNS, summary_table
-from sitegauge.operators.tasks import audit_matrix
+from sitegauge.operators.tasks import audit_matrix, flag_collisions
 from sitegauge.plans.data import AuditData
 from sitegauge.session import side_by_side
 from sitegauge.sinks.summary_csv import write_summary_csv
@@ -32,6 +32,12 @@ class ScanOutput:
     ledger: DataFrame
 
 
+def write_plan(data: AuditData, out_dir: str) -> DataFrame:
+    """Store the auditors' work in `tasks` and return it. Scans that cannot run: `rejected_scans`."""
+    save(scans.rejected(data.validated), f"{out_dir}/rejected_scans")
+    return save(flag_collisions(materialize(data.tasks)), f"{out_dir}/tasks")
+
+
 def run_scans(data: AuditData, out_dir: str, database: SqlTable | None = None) -> ScanOutput:
     """Plan the scans of `data`, match their reports to the plan and write their summaries.
 
@@ -46,7 +52,7 @@ def run_scans(data: AuditData, out_dir: str, database: SqlTable | None = None) -
     urls, triaged = side_by_side(
         data.spark,
         lambda: materialize(data.selected_urls),
-        lambda: materialize(triage_reports(data.reports).dropDuplicates(["report_id"])),
+        lambda: materialize(drop_copies(triage_reports(data.reports))),
     )
     log.info("Summarizing results and recording bad input")
     summary, *_ = side_by_side(

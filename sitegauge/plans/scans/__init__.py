@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sitegauge.analytics import planning
 from sitegauge.folders import materialize, scratch_folder
-from sitegauge.operators import outcomes, scans, tasks, url_lists
+from sitegauge.operators import outcomes, scans, url_lists
 from sitegauge.operators.discovery import site_base
 from sitegauge.plans.data import AuditData
+from sitegauge.plans.scan_job import write_plan
 from sitegauge.stores.tables import save
 
 
@@ -49,10 +50,7 @@ def plan_audit_tasks(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     Stores the list for the auditors in `tasks`, and the scans that cannot run in `rejected_scans`.
     """
-    out_dir = out_dir or scratch_folder(spark, "plan")
-    data = AuditData(spark, data_dir)
-    save(scans.rejected(data.validated), f"{out_dir}/rejected_scans")
-    return save(tasks.flag_collisions(materialize(data.tasks)), f"{out_dir}/tasks")
+    return write_plan(AuditData(spark, data_dir), out_dir or scratch_folder(spark, "plan"))
 
 
 def audit_task_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +82,7 @@ def sitemap_audit_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of its site each sitemap scan covered: discovered, selected and tested pages."""
     data = AuditData(spark, data_dir, scans.SITEMAP)
     bases = scans.accepted(data.validated).select("scan_id", "max_urls", site_base().alias("base"))
+    data.pages = materialize(data.pages)
     progress = outcomes.url_progress(data.tasks, data.reports)
     return planning.audit_coverage(bases, data.pages, progress)
 
@@ -91,7 +90,7 @@ def sitemap_audit_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_time_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The auditor time that each scan's plan costs, going by how long its pages have taken."""
     data = AuditData(spark, data_dir)
-    return planning.estimate_time(data.tasks, data.results)
+    return planning.estimate_time(data.tasks, data.results("requested_url", "timing_total"))
 
 
 def _outcomes(data: AuditData) -> DataFrame:

@@ -6,28 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sitegauge.analytics import audits, resources, sites, sketches
 from sitegauge.folders import scratch_folder
+from sitegauge.metrics import DISPLAY_METRICS, METRICS, SCORES
 from sitegauge.plans.data import AuditData
 from sitegauge.stores.tables import save
 
 
 def site_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's performance week by week, with the change and a four-week average."""
-    return sites.weekly_trend(AuditData(spark, data_dir).results)
+    results = AuditData(spark, data_dir).results("requested_url", "fetch_time", "performance_score")
+    return sites.weekly_trend(results)
 
 
 def site_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sites ranked against each other by the current state of their pages."""
-    return sites.ranking(AuditData(spark, data_dir).results)
+    return sites.ranking(AuditData(spark, data_dir).results("requested_url", "fetch_time", *SCORES))
 
 
 def site_section_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Averages and counts of good and poor audits, from all sites down to a site's sections."""
-    return sites.section_rollup(AuditData(spark, data_dir).results)
+    return sites.section_rollup(AuditData(spark, data_dir).results("requested_url", *SCORES))
 
 
 def site_metric_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's exact typical and tail loading metrics, which averages hide."""
-    return sites.metric_percentiles(AuditData(spark, data_dir).results)
+    results = AuditData(spark, data_dir).results("requested_url", *DISPLAY_METRICS)
+    return sites.metric_percentiles(results)
 
 
 def failing_audits_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +55,7 @@ def approx_common_resources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_metric_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated monthly and all-time percentiles of every metric over all sites."""
-    return sketches.period_percentiles(AuditData(spark, data_dir).results)
+    return sketches.period_percentiles(AuditData(spark, data_dir).results(*METRICS))
 
 
 def approx_distinct_pages(
@@ -60,5 +63,5 @@ def approx_distinct_pages(
 ) -> DataFrame:
     """Estimated distinct pages per site and month, rolled up from the stored `page_sketches`."""
     out_dir = out_dir or scratch_folder(spark, "page-sketches")
-    monthly = sketches.page_sketches(AuditData(spark, data_dir).results)
+    monthly = sketches.page_sketches(AuditData(spark, data_dir).results("requested_url"))
     return sketches.distinct_page_totals(save(monthly, f"{out_dir}/page_sketches"))

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitegauge.folders import scratch_folder
-from sitegauge.operators.reports import flatten_reports
 from sitegauge.operators.responses import is_usable
 from sitegauge.plans.data import AuditData
 from sitegauge.sources.batches import in_batches
@@ -50,7 +49,7 @@ def latest_page_results_upsert(
 ) -> DataFrame:
     """Keep the newest result of every page and device mode in `latest_results`."""
     store = LatestResults(spark, _place(spark, out_dir, "latest_results"))
-    return _merge_results(AuditData(spark, data_dir), store)
+    return _merge_reports(AuditData(spark, data_dir), store)
 
 
 def daily_site_metrics_refresh(
@@ -58,20 +57,20 @@ def daily_site_metrics_refresh(
 ) -> DataFrame:
     """Keep each site's daily averages in `daily_metrics`; late reports correct their own day."""
     store = DailySiteMetrics(spark, _place(spark, out_dir, "daily_metrics"))
-    return _merge_results(AuditData(spark, data_dir), store)
+    return _merge_reports(AuditData(spark, data_dir), store)
 
 
 def page_score_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep in `score_history` how each page's accessibility, best-practice and SEO scores changed."""
     store = ScoreHistory(spark, _place(spark, out_dir, "score_history"))
-    return _merge_results(AuditData(spark, data_dir), store)
+    return _merge_reports(AuditData(spark, data_dir), store)
 
 
-def _merge_results(
+def _merge_reports(
     data: AuditData, store: LatestResults | DailySiteMetrics | ScoreHistory
 ) -> DataFrame:
     for batch in in_batches(data.reports, "arrived_at"):
-        store.merge(flatten_reports(batch))
+        store.merge(batch)
     return store.read()
 
 

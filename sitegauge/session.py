@@ -15,7 +15,12 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Reports and sitemaps compress about fifteenfold and are costly to parse, so a few
     # megabytes of them are already worth several tasks.
-    "spark.sql.files.openCostInBytes": "262144",
+    "spark.sql.files.openCostInBytes": "131072",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "262144",
+    # A sitemap can run to megabytes, and a batch of rows must fit into one buffer.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Lets the passes of a loop and the batches of a merge reuse each other's compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 # Settings that only take effect while the session starts.
@@ -23,13 +28,21 @@ STARTUP = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the library's tuning wherever the session has no value of its own."""
-    for key, value in TUNING.items():
+    # A few tasks per core keep all cores busy even when a filter skips most of a file.
+    tasks = str(3 * spark.sparkContext.defaultParallelism)
+    by_cluster_size = {
+        "spark.sql.files.minPartitionNum": tasks,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
+    }
+    for key, value in (TUNING | by_cluster_size).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

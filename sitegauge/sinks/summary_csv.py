@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ _MAX_NAME_BYTES = 4 * _SAFE_CHARACTERS
 _MAX_PATH_BYTES = 800
 
 
+@cache
 def summary_record() -> Column:
     """A row of `summary_table` as a CSV record. Nulls are empty cells."""
     is_average = F.col("averaged").isNotNull()

@@ -17,10 +17,10 @@ CSV_DIALECT = {
 }
 
 
-def path_below(spark: SparkSession, root: str) -> Column:
+def path_below(spark: SparkSession, root: str, uri: str = "_metadata.file_path") -> Column:
     """The path of the file that a row was read from, relative to `root` and as written on disk."""
     # Spark gives the path as a percent-encoded URI, in which a plus sign is no blank.
-    encoded = F.regexp_replace("_metadata.file_path", r"\A[^:/]+:(?://[^/]*)?", "")
+    encoded = F.regexp_replace(uri, r"\A[^:/]+:(?://[^/]*)?", "")
     decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
     _, root_path = split_location(spark, root)
     return F.substr(decoded, F.lit(len(root_path.rstrip("/")) + 2))

@@ -2,44 +2,64 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitegauge.folders import materialize
 from sitegauge.functions.numbers import decimal_number, display_number
 from sitegauge.metrics import AVERAGE_SUFFIX, DISPLAY_METRICS, METRICS, RESULT_COLUMNS
-from sitegauge.operators.joins import lookup
 from sitegauge.sources.files import CSV_DIALECT, path_below
 
+# Files above this size are read by several tasks.
+SPLIT_ABOVE_BYTES = 8 << 20
+
 _CELLS = ", ".join(f"{name} string" for name in RESULT_COLUMNS)
+_ALL_CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 
 
-def read_summary_cells(spark: SparkSession, root: str) -> DataFrame:
-    """The records of all CSV files below `root` as texts, with the relative path as `file`.
+def read_summary_cells(
+    spark: SparkSession, root: str, split_above: int = SPLIT_ABOVE_BYTES
+) -> DataFrame:
+    """The records of all CSV files below `root` as texts, with their `file_uri` and `block`.
 
     A file whose header is not that of a summary fails the job instead of shifting its columns.
+    Large files are split at line ends, once a check has shown that none of their cells spans lines.
     """
-    records = spark.read.schema(_CELLS).csv(
-        root,
-        header=True,
-        enforceSchema=False,
-        recursiveFileLookup=True,
-        pathGlobFilter="*.csv",
-        **CSV_DIALECT,
-    )
-    return records.select(path_below(spark, root).alias("file"), *RESULT_COLUMNS).fillna("")
-
-
-def with_row_numbers(records: DataFrame) -> DataFrame:
-    """Add `row_no`, the place in its `file`, to records that have not been shuffled yet."""
-    # A file is never split between tasks, so its records get consecutive ids.
-    tagged = materialize(records.withColumn("record_id", F.monotonically_increasing_id()))
-    starts = tagged.groupBy("file").agg(F.min("record_id").alias("first_id"))
-    return (
-        lookup(tagged, starts, ["file"])
-        .withColumn("row_no", F.col("record_id") - F.col("first_id") + 1)
-        .drop("record_id", "first_id")
+
+    def records(multi_line: bool) -> DataFrame:
+        reader = spark.read.schema(_CELLS).options(**CSV_DIALECT, **_ALL_CSV_FILES)
+        return reader.csv(root, header=True, enforceSchema=False, multiLine=multi_line)
+
+    def cells(rows: DataFrame) -> DataFrame:
+        file_uri, block = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+        return rows.select(file_uri.alias("file_uri"), block.alias("block"), "*").fillna("")
+
+    is_large = F.col("_metadata.file_size") > split_above
+    long_files = spark.read.options(**_ALL_CSV_FILES).text(root).where(is_large)
+    closes_its_quotes = F.regexp_count("value", F.lit('"')) % 2 == 0
+    if not long_files.agg(F.bool_and(closes_its_quotes)).first()[0]:
+        return cells(records(multi_line=True))
+    small = cells(records(multi_line=True).where(~is_large))
+    return small.union(cells(records(multi_line=False).where(is_large)))
+
+
+def with_row_numbers(cells: DataFrame, root: str) -> DataFrame:
+    """Add `file`, relative to `root`, and the place in it, `row_no`, to freshly read cells."""
+    # One task reads a block from start to end, so its records get consecutive ids.
+    tagged = materialize(cells.withColumn("record_id", F.monotonically_increasing_id()))
+    so_far = F.sum("records").over(Window.partitionBy("file_uri").orderBy("block"))
+    blocks = (
+        tagged.groupBy("file_uri", "block")
+        .agg(F.count("*").alias("records"), F.max("record_id").alias("last_id"))
+        .select(
+            "file_uri",
+            "block",
+            path_below(cells.sparkSession, root, "file_uri").alias("file"),
+            (so_far - F.col("last_id")).alias("shift"),
+        )
     )
+    row_no = (F.col("record_id") + F.col("shift")).alias("row_no")
+    return tagged.join(blocks, ["file_uri", "block"]).select("file", row_no, *RESULT_COLUMNS)
 
 
 def typed_results(cells: DataFrame) -> DataFrame:
@@ -52,6 +72,5 @@ def typed_results(cells: DataFrame) -> DataFrame:
         name: (display_number if name in DISPLAY_METRICS else decimal_number)(F.col(name))
         for name in METRICS
     }
-    return cells.where(~F.col("mode").endswith(AVERAGE_SUFFIX)).withColumns(
-        {**numbers, "run_iteration": F.col("run_iteration").try_cast("int")}
-    )
+    results = cells.where(~F.col("mode").endswith(AVERAGE_SUFFIX)).drop("block")
+    return results.withColumns({**numbers, "run_iteration": F.col("run_iteration").try_cast("int")})

@@ -2,27 +2,50 @@
 
 from __future__ import annotations
 
+import csv
+import io
+import itertools
+import posixpath
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitegauge.folders import arrow_uri
 from sitegauge.functions.cells import quoted_if_needed
-from sitegauge.sources.files import CSV_DIALECT, path_below
+from sitegauge.operators.frames import spread
+from sitegauge.sources.file_tree import list_files
+
+RECORDS_PER_BATCH = 10_000
 
 
 def read_url_lists(spark: SparkSession, root: str) -> DataFrame:
     """The files below `root` in the form of the `url_list_lines` table, named by relative path.
 
-    Records are cut down to their first cell. Cells may span lines, so one task reads a file from
-    start to end, record by record; that is why the row ids rise in record order.
+    Records are cut down to their first cell. A blank record comes first, so that even an empty
+    list exists. Files are streamed through Python's CSV reader, because after a stray quote in a
+    hand-made list Spark's own reader silently swallows the records that follow.
     """
-    records = spark.read.schema("cell string").csv(
-        root,
-        recursiveFileLookup=True,
-        unescapedQuoteHandling="STOP_AT_DELIMITER",
-        **CSV_DIALECT,
-    )
-    return records.select(
-        F.monotonically_increasing_id().alias("line_id"),
-        path_below(spark, root).alias("csv_input_file"),
-        quoted_if_needed(F.coalesce("cell", F.lit(""))).alias("line"),
-    )
+    uri = arrow_uri(spark, root)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, top = fs.FileSystem.from_uri(uri)
+        csv.field_size_limit(1 << 30)
+
+        def first_cells(name: str) -> Iterator[tuple[int, str, str]]:
+            yield 0, name, ""
+            raw = files.open_input_stream(posixpath.join(top, name))
+            with io.TextIOWrapper(raw, "utf-8-sig", errors="replace", newline="") as text:
+                for number, record in enumerate(filter(None, csv.reader(text)), start=1):
+                    yield number, name, record[0]
+
+        names = (name for batch in batches for name in batch["path"].to_pylist())
+        cells = itertools.chain.from_iterable(map(first_cells, names))
+        while some := list(itertools.islice(cells, RECORDS_PER_BATCH)):
+            yield pa.record_batch(list(zip(*some)), ["line_id", "csv_input_file", "line"])
+
+    lists = spread(list_files(spark, root).select("path"), "path")
+    records = lists.mapInArrow(read, "line_id bigint, csv_input_file string, line string")
+    return records.withColumn("line", quoted_if_needed(F.col("line")))

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sitegauge.functions.urls import site
 from sitegauge.metrics import METRICS, typed
-from sitegauge.operators.reports import AUDIT_ORDER, PAGE_KEY, of_known_pages, with_fetched_at
+from sitegauge.operators.reports import (
+    AUDIT_ORDER,
+    PAGE_KEY,
+    flatten_reports,
+    of_known_pages,
+    with_fetched_at,
+)
 from sitegauge.operators.responses import FETCH_ORDER
 from sitegauge.sources.tables import SCHEMAS
 from sitegauge.stores.tables import KeyedTable
@@ -37,8 +43,9 @@ class LatestResults:
     def __init__(self, spark: SparkSession, path: str):
         self._table = KeyedTable(spark, path, self.SCHEMA, PAGE_KEY, site("requested_url"))
 
-    def merge(self, results: DataFrame) -> None:
-        """Take in new results. A newer one replaces the stored one whole, gaps included."""
+    def merge(self, reports: DataFrame) -> None:
+        """Take in new reports. A newer result replaces the stored one whole, gaps included."""
+        results = flatten_reports(reports)
         self._table.keep_latest(with_fetched_at(of_known_pages(results)), AUDIT_ORDER)
 
     def read(self) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from sitegauge.folders import materialize_measuring
 from sitegauge.functions.times import iso_instant
-from sitegauge.functions.urls import site
 from sitegauge.metrics import METRICS, typed
+from sitegauge.operators.reports import flatten_reports, with_site
 from sitegauge.operators.summary import mode_averages
 from sitegauge.stores.tables import PartitionedTable, StoredTable
 
@@ -30,12 +30,11 @@ class DailySiteMetrics:
             spark, f"{path}/days", f"{_DAY}, results bigint, {typed(METRICS)}", "fetch_date"
         )
 
-    def merge(self, results: DataFrame) -> None:
-        """Count results toward the day of their audit, or of their arrival if that is unknown."""
+    def merge(self, reports: DataFrame) -> None:
+        """Count reports toward the day of their audit, or of their arrival if that is unknown."""
+        results = with_site(flatten_reports(reports, ["requested_url", "fetch_time", *METRICS]))
         day = F.to_date(F.coalesce(iso_instant("fetch_time"), "arrived_at"))
-        dated = results.select(
-            "report_id", site("requested_url").alias("site"), "mode", day.alias("fetch_date"), *METRICS
-        )
+        dated = results.select("report_id", "site", "mode", day.alias("fetch_date"), *METRICS)
         batch, days = materialize_measuring(
             dated.distinct(), F.collect_set(F.col("fetch_date").cast("string"))
         )

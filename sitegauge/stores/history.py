@@ -10,7 +10,13 @@ from sitegauge.functions.urls import site
 from sitegauge.metrics import typed
 from sitegauge.operators.joins import lookup
 from sitegauge.operators.ordering import OrderedGroups
-from sitegauge.operators.reports import AUDIT_ORDER, PAGE_KEY, of_known_pages, with_fetched_at
+from sitegauge.operators.reports import (
+    AUDIT_ORDER,
+    PAGE_KEY,
+    flatten_reports,
+    of_known_pages,
+    with_fetched_at,
+)
 from sitegauge.stores.tables import KeyedTable, StoredTable
 
 # Performance is left out: it differs a little in every run, while these change with the page.
@@ -64,8 +70,9 @@ class ScoreHistory:
             spark, f"{path}/versions", self.VERSIONS, PAGE_KEY, site("requested_url")
         )
 
-    def merge(self, results: DataFrame) -> None:
-        """Take in the results that have a valid time and all tracked scores."""
+    def merge(self, reports: DataFrame) -> None:
+        """Take in the reports that have a valid time and all tracked scores."""
+        results = flatten_reports(reports, ["requested_url", "fetch_time", *TRACKED])
         timed = with_fetched_at(of_known_pages(results))
         batch = materialize(timed.select(*self._observations.schema.names).distinct()).dropna()
         self._observations.append(batch.join(self._observations.read(), "report_id", "left_anti"))

@@ -8,6 +8,7 @@ deleted. A table has one writer at a time.
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ DEFAULT_BUCKETS = 8
 
 _PREFIX = "commit="
 _WHOLE = "whole"
+_WRITE_OPTIONS = {"compression": "zstd", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 class StoredTable:
@@ -41,7 +43,7 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as of now. Later writes do not change the frame."""
-        return self._read(self._live_commits())
+        return self._read(self._live_folders())
 
     def append(self, rows: DataFrame, once: str | None = None) -> None:
         """Add `rows`. A write labelled by `once` is skipped if it has completed before."""
@@ -49,9 +51,18 @@ class StoredTable:
             self._write(rows, once or "part")
 
     def replace(self, rows: DataFrame) -> None:
-        """Let `rows` take the place of everything. `replace(read())` compacts the table."""
+        """Let `rows` take the place of everything."""
         self._write(rows, _WHOLE)
 
+    def compact(self) -> None:
+        """Rewrite the table as one commit of evenly sized files."""
+        self.replace(self.read().hint("rebalance"))
+
+    def unused_folders(self) -> list[str]:
+        """The commits that a new reader no longer opens, for their owner to expire when idle."""
+        used = {folder.partition("/")[0] for folder in self._live_folders()}
+        return [f"{self.path}/{commit}" for commit in self._commits() if commit not in used]
+
     def has_write(self, label: str) -> bool:
         """Whether a write with this label has completed."""
         return any(_label(name) == label and self._is_complete(name) for name in self._commits())
@@ -62,7 +73,7 @@ class StoredTable:
     def _is_complete(self, commit: str) -> bool:
         return exists(self.spark, f"{self.path}/{commit}/_SUCCESS")
 
-    def _live_commits(self) -> list[str]:
+    def _live_folders(self) -> list[str]:
         """The complete commits back to the last replacement, newest first."""
         live = []
         for commit in filter(self._is_complete, reversed(self._commits())):
@@ -84,8 +95,8 @@ class StoredTable:
         if self.partition_by:
             # Gathers small partitions into few files and splits large ones over many tasks.
             rows = rows.hint("rebalance", *map(F.col, self.partition_by))
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(self.partition_by).parquet(f"{self.path}/{_PREFIX}{number:08d}-{label}")
+        writer = rows.write.options(**_WRITE_OPTIONS).partitionBy(self.partition_by)
+        writer.parquet(f"{self.path}/{_PREFIX}{number:08d}-{label}")
 
 
 class PartitionedTable(StoredTable):
@@ -95,23 +106,26 @@ class PartitionedTable(StoredTable):
         super().__init__(spark, path, schema, [column])
         self.column = column
 
-    def read(self, partitions: Collection[object] | None = None) -> DataFrame:
-        """The newest copy of every partition, or only of those with the given values."""
-        newest = {}
-        for commit in self._live_commits():
-            for name in child_names(self.spark, f"{self.path}/{commit}"):
-                column, is_partition, value = name.partition("=")
-                if is_partition and column != self.column:
-                    raise ValueError(f"{self.path} is split by {column}, not by {self.column}.")
-                if is_partition:
-                    newest.setdefault(value, f"{commit}/{name}")
-        wanted = newest if partitions is None else set(map(str, partitions))
-        return self._read([folder for value, folder in newest.items() if value in wanted])
+    def read_partitions(self, values: Collection[int | date]) -> DataFrame:
+        """Only the partitions with these values."""
+        wanted = tuple(f"/{self.column}={value}" for value in values)
+        return self._read([folder for folder in self._live_folders() if folder.endswith(wanted)])
 
     def replace_partitions(self, rows: DataFrame, once: str | None = None) -> None:
         """Write the full new content of some partitions."""
         self.append(rows, once)
 
+    def _live_folders(self) -> list[str]:
+        """The newest copy of every partition."""
+        newest = {}
+        for commit in super()._live_folders():
+            for name in child_names(self.spark, f"{self.path}/{commit}"):
+                if name.startswith(f"{self.column}="):
+                    newest.setdefault(name, f"{commit}/{name}")
+                elif "=" in name:
+                    raise ValueError(f"{self.path} holds {name} and is not split by {self.column}.")
+        return list(newest.values())
+
 
 class KeyedTable:
     """A table that is updated by key. An update rewrites only the hash buckets it touches.
@@ -143,7 +157,7 @@ class KeyedTable:
     def read_keys_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows whose key occurs in `rows`. Only their buckets are read."""
         buckets = rows.agg(F.collect_set(self._bucket)).first()[0]
-        stored = self._table.read(buckets).drop(self._column)
+        stored = self._table.read_partitions(buckets).drop(self._column)
         return stored.join(rows.select(*self.key).distinct(), self.key, "left_semi")
 
     def has_write(self, label: str) -> bool:
@@ -175,7 +189,7 @@ class KeyedTable:
     ) -> None:
         rows, buckets = materialize_measuring(rows, F.collect_set(self._bucket))
         if buckets:
-            merged = combine(self._table.read(buckets).drop(self._column), rows)
+            merged = combine(self._table.read_partitions(buckets).drop(self._column), rows)
             self._table.replace_partitions(merged.withColumn(self._column, self._bucket), once)
 
 
@@ -186,6 +200,14 @@ def save(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
+def load(spark: SparkSession, path: str) -> DataFrame:
+    """The content of a table that `save` wrote."""
+    for commit in reversed(child_names(spark, path)):
+        if _label(commit) == _WHOLE and exists(spark, f"{path}/{commit}/_SUCCESS"):
+            return spark.read.parquet(f"{path}/{commit}")
+    raise FileNotFoundError(f"No table has been saved at {path}.")
+
+
 def _number(commit: str) -> int:
     return int(commit.removeprefix(_PREFIX).partition("-")[0])
 

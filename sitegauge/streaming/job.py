@@ -7,11 +7,14 @@ from collections.abc import Sequence
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from sitegauge.folders import materialize, scratch_folder
+from sitegauge.folders import make_folder, materialize
 from sitegauge.operators.frames import no_rows
 
+# A row group is the least that a task can read, and rows of raw text are slow to parse.
+_SHORT_ROW_GROUPS = {"parquet.block.size": str(1 << 20)}
+
 
 class StreamJob(ABC):
     """A streaming query whose progress and published tables lie together in `folder`.
@@ -38,40 +41,47 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """What has been published so far. Safe to call while the job runs."""
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Go on from the saved progress: `every` so often, or else until nothing new is left."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.transform(*streams)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/progress")
-            .foreachBatch(self._take_batch)
-            .trigger(**trigger)
-            .start()
-        )
+    def start(self, *streams: DataFrame, every: str = "10 seconds") -> StreamingQuery:
+        """Go on from the saved progress and keep running, with a batch `every` so often."""
+        return self._writer(streams).trigger(processingTime=every).start()
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process everything that has arrived since the last run, then stop."""
-        self.start(*streams).awaitTermination()
+        _drain(self._writer(streams))
 
     def backfill(self, *histories: Sequence[DataFrame]) -> DataFrame:
-        """Run a new job over past data, given as a list of batches for each input stream.
+        """Run the job over past data, given as a list of batches for each input stream.
 
         The batches are delivered to inbox folders one at a time, and the job catches up after
         each, just as a scheduled job would have.
         """
-        inboxes = [scratch_folder(self.spark, "inbox") for _ in histories]
+        inboxes = [f"{self.folder}/inbox{number}" for number in range(len(histories))]
+        streams = []
+        for history, inbox in zip(histories, inboxes):
+            make_folder(self.spark, inbox)
+            streams.append(self.spark.readStream.schema(history[0].schema).parquet(inbox))
+        writer = self._writer(streams)
         for delivery in zip_longest(*histories):
-            streams = []
-            for batch, history, inbox in zip(delivery, histories, inboxes):
+            for batch, inbox in zip(delivery, inboxes):
                 if batch is not None:
-                    batch.write.mode("append").parquet(inbox)
-                streams.append(self.spark.readStream.schema(history[0].schema).parquet(inbox))
-            self.catch_up(*streams)
+                    batch.write.options(**_SHORT_ROW_GROUPS).mode("append").parquet(inbox)
+            _drain(writer)
         return self.read()
 
+    def _writer(self, streams: Sequence[DataFrame]) -> DataStreamWriter:
+        return (
+            self.transform(*streams)
+            .writeStream.outputMode(self.output_mode)
+            .option("checkpointLocation", f"{self.folder}/progress")
+            .foreachBatch(self._take_batch)
+        )
+
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
         # State is updated as the batch is computed, so that must happen once and in full. The
         # union then moves the rows to the job's own session, where adaptive execution is on.
         rows = no_rows(self.spark, batch.schema).union(materialize(batch))
         self.publish(rows, f"batch{batch_id}")
+
+
+def _drain(writer: DataStreamWriter) -> None:
+    writer.trigger(availableNow=True).start().awaitTermination()
