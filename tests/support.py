@@ -56,6 +56,26 @@ def write_tables(folder: Path, base: Path | None = None, **rows: list[dict]) ->
     return str(folder)
 
 
+def write_files(root: Path, texts: Mapping[str, str]) -> None:
+    """Write each text to its relative path below `root`."""
+    for name, text in texts.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(text.encode())
+
+
+def stop_once(monkeypatch, owner: type, method: str, after: bool = False) -> None:
+    """Make the next call of a method fail as if the job were stopped, before or `after` its work."""
+    original = getattr(owner, method)
+
+    def stop(*arguments, **keywords):
+        monkeypatch.setattr(owner, method, original)
+        if after:
+            original(*arguments, **keywords)
+        raise InterruptedError
+
+    monkeypatch.setattr(owner, method, stop)
+
+
 def scan(scan_id: int, **options) -> dict:
     return {"scan_id": scan_id, "output_dir": "out", "started_at": START, **options}
 
