@@ -22,7 +22,8 @@ def pages_due(page_entries: DataFrame, reports: DataFrame) -> DataFrame:
 
     `page_entries` comes from `sitemap_page_urls`. Both sides go through one aggregation.
     """
-    listed = with_modified_on(page_entries).select("url", "modified_on", F.lit(True).alias("listed"))
+    dated = with_modified_on(page_entries)
+    listed = dated.select("url", "modified_on", F.lit(True).alias("listed"))
     audited = with_fetched_at(flatten_reports(reports, ["requested_url", "fetch_time"])).select(
         F.col("requested_url").alias("url"), F.to_date("fetched_at").alias("audited_on")
     )

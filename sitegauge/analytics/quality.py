@@ -40,7 +40,8 @@ def misread_display_values(reports: DataFrame) -> DataFrame:
     fields, readings = {}, []
     for metric, (scale, step) in _DISPLAY_SCALES.items():
         fields[f"{metric}_text"] = display_text(metric)
-        fields[f"{metric}_raw"] = Field(("audits", audit_id(metric), "numericValue"), json_type="double")
+        raw_number = ("audits", audit_id(metric), "numericValue")
+        fields[f"{metric}_raw"] = Field(raw_number, json_type="double")
         readings.append(
             F.struct(
                 F.lit(metric).alias("metric"),

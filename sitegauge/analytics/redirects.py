@@ -29,7 +29,8 @@ def redirect_pairs(results: DataFrame) -> DataFrame:
 
 def follow_redirects(results: DataFrame) -> DataFrame:
     """Where each redirecting page finally leads, going by every page's newest result."""
-    seen = with_fetched_at(_with_both_addresses(results)).select("requested_url", "url", *AUDIT_ORDER)
+    timed = with_fetched_at(_with_both_addresses(results))
+    seen = timed.select("requested_url", "url", *AUDIT_ORDER)
     newest = last_per_key(seen, ["requested_url"], AUDIT_ORDER)
     links = newest.where(F.col("url") != F.col("requested_url")).select("requested_url", "url")
     return chain_ends(links.toDF("source", "target")).select(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sitegauge.folders import materialize_measuring
 from sitegauge.functions.report_json import list_field
+from sitegauge.functions.text import or_else
 from sitegauge.functions.urls import UNKNOWN_DOMAIN, host, is_web_url
 from sitegauge.operators.reports import flatten_reports, unique_results, with_site
 
@@ -55,6 +56,27 @@ def third_party_hosts(reports: DataFrame) -> DataFrame:
     )
 
 
+def weight_by_type(reports: DataFrame) -> DataFrame:
+    """Per site, mode and resource type: the requests, their bytes and that `share` of the site."""
+    typed_requests = list_field(REQUESTS.path, "struct<resourceType: string, transferSize: double>")
+    per_type = (
+        with_site(flatten_reports(reports, ["requested_url"], requests=typed_requests))
+        .dropDuplicates(["report_id"])
+        .select("site", "mode", F.explode("requests").alias("request"))
+        .where(F.col("request").isNotNull())
+        .groupBy("site", "mode", or_else(F.col("request.resourceType"), "Other").alias("type"))
+        .agg(
+            F.count("*").alias("requests"),
+            F.zeroifnull(F.sum(F.col("request.transferSize").try_cast("long"))).alias("bytes"),
+        )
+    )
+    # This window sees one row for each of the browser's dozen or so resource types.
+    site_bytes = F.sum("bytes").over(Window.partitionBy("site", "mode"))
+    return per_type.withColumn("share", F.try_divide("bytes", site_bytes)).withColumnsRenamed(
+        {"type": "resource_type", "bytes": "transfer_bytes"}
+    )
+
+
 def common_resources(reports: DataFrame, min_share: float = 0.01) -> DataFrame:
     """The resources that at least `min_share` of all reports load, with exact counts.
 
@@ -73,6 +95,7 @@ def common_resources(reports: DataFrame, min_share: float = 0.01) -> DataFrame:
     if tracked <= _MAX_SKETCH_ITEMS:
         top = F.call_function("approx_top_k", "resource_url", F.lit(tracked), F.lit(tracked))
         candidates = uses.agg(top.alias("top")).select(F.explode("top.item").alias("resource_url"))
+        # The broadcast holds at most `tracked` rows.
         uses = uses.join(F.broadcast(candidates), "resource_url", "left_semi")
     return (
         uses.groupBy("resource_url")

@@ -36,13 +36,14 @@ AUDIT_EVIDENCE = 0.02
 VERSION_EVIDENCE = 0.05
 
 
-def rank_causes(reports: DataFrame, scans: DataFrame, count: int = 5) -> DataFrame:
-    """The `count` likeliest causes of each regression that `pages.regressions` finds.
+def rank_causes(reports: DataFrame, scans: DataFrame) -> DataFrame:
+    """The likely causes of each regression that `pages.regressions` finds, strongest first.
 
     `evidence` is the relative extra load that a cause stands for: the added bytes as a share of
-    the page's earlier weight, or the extra time that the slower machine needs. `subject` names the
-    resource, audit or version, and `before` and `after` give its mean bytes, failure rate, share of
-    runs or benchmark index. A regression without any evidence gets the one cause "unexplained".
+    the page's earlier weight, or the extra time that the slower machine needs. It is summed over
+    the cause's `subjects`. `subject` is the weightiest resource, audit or version among them, with
+    its mean bytes, failure rate or benchmark index `before` and `after`. A regression without any
+    evidence gets the one cause "unexplained".
     """
     fields = ["requested_url", "performance_score", "auditor_version"]
     results = materialize(
@@ -54,26 +55,23 @@ def rank_causes(reports: DataFrame, scans: DataFrame, count: int = 5) -> DataFra
         )
     )
     slower = materialize(regressions(results, scans))
-    evidence = _with_evidence(_compare_facts(results, slower)).where(F.col("evidence") > 0)
-    strongest_first = Window.partitionBy(*PAGE_IN_SCAN).orderBy(
-        F.desc("evidence"), "cause", "subject"
+    weightiest = F.max(F.struct("evidence", "subject", "before", "after"))
+    causes = (
+        _with_evidence(_compare_facts(results, slower))
+        .where(F.col("evidence") > 0)
+        .groupBy(*PAGE_IN_SCAN, "cause")
+        .agg(
+            settled(F.sum("evidence")).alias("evidence"),
+            F.count("*").alias("subjects"),
+            *(weightiest[name].alias(name) for name in ("subject", "before", "after")),
+        )
     )
+    strongest_first = Window.partitionBy(*PAGE_IN_SCAN).orderBy(F.desc("evidence"), "cause")
     return (
-        slower.join(evidence, list(PAGE_IN_SCAN), "left")
-        .fillna({"cause": "unexplained", "subject": "", "evidence": 0.0})
+        slower.select(*PAGE_IN_SCAN, "previous_scan_id", "score_drop")
+        .join(causes, list(PAGE_IN_SCAN), "left")
+        .fillna({"cause": "unexplained", "evidence": 0.0, "subjects": 0, "subject": ""})
         .withColumn("place", F.row_number().over(strongest_first))
-        .where(F.col("place") <= count)
-        .select(
-            *PAGE_IN_SCAN,
-            "previous_scan_id",
-            "score_drop",
-            "place",
-            "cause",
-            "subject",
-            "before",
-            "after",
-            "evidence",
-        )
     )
 
 
@@ -115,9 +113,10 @@ def _compare_facts(results: DataFrame, slower: DataFrame) -> DataFrame:
     sides = slower.select(
         *PAGE_IN_SCAN, F.explode(F.array("previous_scan_id", "scan_id")).alias("measured_in")
     )
-    runs = results.withColumnRenamed("scan_id", "measured_in").join(sides, ["measured_in", *PAGE_KEY])
+    measured = results.withColumnRenamed("scan_id", "measured_in")
+    runs = measured.join(sides, ["measured_in", *PAGE_KEY])
     later = F.col("measured_in") == F.col("scan_id")
-    weights = runs.groupBy(*PAGE_IN_SCAN).agg(F.avg(F.when(~later, F.col("weight"))).alias("weight"))
+    weights = runs.where(~later).groupBy(*PAGE_IN_SCAN).agg(F.avg("weight").alias("weight"))
     version = _fact(_VERSION, F.col("auditor_version"), F.lit(1))
     compared = (
         runs.select(*PAGE_IN_SCAN, "measured_in", F.inline(F.array_append("facts", version)))

@@ -24,7 +24,7 @@ _TYPICAL = {
 
 
 def desktop_profiles(results: DataFrame) -> DataFrame:
-    """Per scan and page with a `desktop_score`: its desktop means, and its `mobile_score` if any."""
+    """Per scan and page with a `desktop_score`: its desktop means and any `mobile_score`."""
     return (
         of_known_pages(results)
         .groupBy("scan_id", "requested_url")

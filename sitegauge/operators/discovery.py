@@ -26,6 +26,9 @@ FALLBACK_PATHS = ("/sitemap.xml", "/sitemap_index.xml")
 # The forms under which a site may answer, in order of preference.
 ORIGIN_PREFIXES = ("https://", "http://", "https://www.", "http://www.")
 
+# A sitemap that more sites than this share is handed to them by several tasks.
+SITES_PER_SALT = 100
+
 
 def site_base() -> Column:
     """A scan's `base_url`, trimmed, and with http:// in front unless it has a web scheme."""
@@ -102,20 +105,16 @@ def distinct_urls(tree: DataFrame, responses: DataFrame) -> DataFrame:
     A sitemap that several sites share is parsed once.
     """
     listed = sitemap_page_urls(sitemaps_in_use(tree, responses)).select("sitemap_url", "url")
-    return (
-        listed.distinct()
-        .join(tree, "sitemap_url")
-        .groupBy("base", "url")
-        .agg(F.count("*").alias("sitemaps"))
-    )
+    per_site = salted_join(tree, listed.distinct(), ["sitemap_url"], "base", SITES_PER_SALT)
+    return per_site.groupBy("base", "url").agg(F.count("*").alias("sitemaps"))
 
 
 def fetch_errors(bases: DataFrame, tree: DataFrame, responses: DataFrame) -> DataFrame:
     """(base, role, url, error, status): the robots files and sitemaps that could not be had."""
     robots = _robots_urls(bases).withColumn("role", F.lit("robots"))
-    sitemaps = tree.select("base", F.col("sitemap_url").alias("url"), F.lit("sitemap").alias("role"))
+    sitemaps = tree.select("base", "sitemap_url", F.lit("sitemap"))
     return (
-        lookup_responses(robots.unionByName(sitemaps), responses)
+        lookup_responses(robots.union(sitemaps), responses)
         .where(F.col("error").isNotNull())
         .select("base", "role", "url", "error", "status")
     )

@@ -28,26 +28,15 @@ _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 class OrderedGroups:
     """Rows in groups, each in ascending `order`. Group columns must not be null.
 
-    By default the slices are Spark's sampled key ranges, which are even for any distribution; the
-    rows are then materialized, so that every reader sees the same cuts. Where the order has a
-    natural coarse form, such as the hour of a time, passing it as `slice_by` keeps the plan lazy.
+    The slices are Spark's sampled key ranges, which are even for any distribution as long as few
+    rows tie in `order`. The rows are materialized at once, so that every reader sees the same cuts.
 
     Each `with_` method adds a column and can be chained. `rows` gives the outcome.
     """
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        group: Sequence[str],
-        order: Sequence[str],
-        slice_by: Column | None = None,
-    ):
-        self._ranged = slice_by is None
-        if self._ranged:
-            in_ranges = rows.repartitionByRange(*group, *order)
-            self._sliced = materialize(in_ranges.withColumn(_SLICE, F.spark_partition_id()))
-        else:
-            self._sliced = rows.withColumn(_SLICE, slice_by)
+    def __init__(self, rows: DataFrame, group: Sequence[str], order: Sequence[str]):
+        in_ranges = rows.repartitionByRange(*group, *order)
+        self._sliced = materialize(in_ranges.withColumn(_SLICE, F.spark_partition_id()))
         self._order = list(order)
         self._keys = [*group, _SLICE]
         self._rows_of_slice = Window.partitionBy(*self._keys).orderBy(*order)
@@ -107,13 +96,10 @@ class OrderedGroups:
             .where(F.col("slices") > 1)
             .drop("slices")
         )
-        if self._ranged:
-            # Only the first and last group of a range can go on beyond it, so there are at most
-            # two rows per shuffle partition.
-            carries = F.broadcast(carries)
         rows = self._sliced.withColumns(inside)
+        # Only the first and last group of a range can go on beyond it, so the broadcast holds at
+        # most two rows per shuffle partition.
+        completed = rows.join(F.broadcast(carries), self._keys, "left").withColumns(combined)
         extended = copy.copy(self)
-        extended._sliced = (
-            rows.join(carries, self._keys, "left").withColumns(combined).select(*rows.columns)
-        )
+        extended._sliced = completed.select(*rows.columns)
         return extended

@@ -21,10 +21,11 @@ FAILURE_KEY = ("scan_id", "url", "run_iteration", "mode")
 def with_best_report(tasks: DataFrame, reports: DataFrame) -> DataFrame:
     """Add `report_id`, the last readable report or else the last one, and `done` if readable."""
     best = F.max(F.when(F.col("reason").isNull(), F.col("report_id")))
+    report_id = F.coalesce(best, F.max("report_id"))
     files = (
         triage_reports(reports, [])
         .groupBy(*REPORT_KEY)
-        .agg(F.coalesce(best, F.max("report_id")).alias("report_id"), best.isNotNull().alias("done"))
+        .agg(report_id.alias("report_id"), best.isNotNull().alias("done"))
     )
     return lookup(tasks, files, REPORT_KEY).fillna({"done": False})
 
@@ -74,7 +75,8 @@ def remaining_tasks(outcomes: DataFrame) -> DataFrame:
         .agg(F.min(F.struct(*TASK_ORDER, "url", "status")).alias("first"))
         .select(*REPORT_KEY, "first.*")
     )
-    stops = kept.where(F.col("status") != MISSING).groupBy("scan_id").agg(F.max(place).alias("stop"))
+    reached = kept.where(F.col("status") != MISSING)
+    stops = reached.groupBy("scan_id").agg(F.max(place).alias("stop"))
     unreached = (
         lookup(kept.where(F.col("status") == MISSING), stops, ["scan_id"])
         .where(F.col("stop").isNull() | (place > F.col("stop")))

@@ -155,4 +155,5 @@ def _or_empty(text: Column) -> Column:
 
 def _total(timing: Column) -> Column:
     """An absent total counts as 0 and enters the means; an explicit null does not."""
-    return F.when(F.map_contains_key(timing, "total"), decimal_number(timing["total"])).otherwise(0.0)
+    is_stated = F.map_contains_key(timing, "total")
+    return F.when(is_stated, decimal_number(timing["total"])).otherwise(0.0)

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitegauge.functions.text import is_set, strip
-from sitegauge.functions.times import HOUR, period_number
 from sitegauge.functions.urls import domain_as_written
 from sitegauge.operators.joins import lookup
 from sitegauge.operators.ordering import OrderedGroups
@@ -64,14 +63,10 @@ def runs_at_start(scans: DataFrame, run_folders: DataFrame) -> DataFrame:
     starts = scans.select(
         "output_dir", F.col("started_at").alias("time"), "scan_id", _runs_needed().alias("needed")
     )
-    folders = _numbered_runs(run_folders).withColumnRenamed("created_at", "time")
+    folders = _numbered_runs(run_folders).withColumnRenamed("created_at", "time").distinct()
+    events = starts.unionByName(folders, allowMissingColumns=True)
     # A scan has no `run` and so sorts before a folder that was created in the same instant.
-    time_line = OrderedGroups(
-        starts.unionByName(folders, allowMissingColumns=True),
-        ["output_dir"],
-        ["time", "run"],
-        slice_by=period_number("time", HOUR),
-    )
+    time_line = OrderedGroups(events, ["output_dir"], ["time", "run", "scan_id"])
     taken = F.zeroifnull("highest_run")
     return (
         time_line.with_running_max("highest_run", F.col("run"))

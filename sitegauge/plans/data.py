@@ -12,7 +12,7 @@ from sitegauge.metrics import REPORT_FIELDS
 from sitegauge.operators import discovery, scans, sitemaps, tasks, url_lists
 from sitegauge.operators.frames import no_rows
 from sitegauge.operators.reports import unique_results
-from sitegauge.session import tune
+from sitegauge.session import side_by_side, tune
 from sitegauge.sources.tables import SCHEMAS, read_table
 
 
@@ -142,4 +142,5 @@ class AuditData:
     @cached_property
     def tasks(self) -> DataFrame:
         """Every audit that the scans order."""
-        return tasks.audit_matrix(self.selected_urls, self.run_ranges, self.scans)
+        urls, runs = side_by_side(self.spark, lambda: self.selected_urls, lambda: self.run_ranges)
+        return tasks.audit_matrix(urls, runs, self.scans)

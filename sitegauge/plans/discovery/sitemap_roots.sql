@@ -7,8 +7,8 @@ WITH robots_lines AS (
 ),
 links AS (
     SELECT scan_id,
-           regexp_replace(line[9:], '^[\s\pZ\x0b\x1c-\x1f\x85]+|[\s\pZ\x0b\x1c-\x1f\x85]+$', '', 'g')
-               AS link,
+           regexp_replace(line[9:],
+                          '^[\s\pZ\x0b\x1c-\x1f\x85]+|[\s\pZ\x0b\x1c-\x1f\x85]+$', '', 'g') AS link,
            CASE WHEN link = '' THEN base
                 WHEN regexp_matches(link, '^[A-Za-z][A-Za-z0-9+.-]*:') THEN link
                 WHEN link LIKE '//%' THEN split_part(base, '//', 1) || link

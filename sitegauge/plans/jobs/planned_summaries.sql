@@ -7,7 +7,8 @@ WITH kept AS (
         USING (scan_id, report_path)
 ),
 wanted AS (SELECT DISTINCT scan_id, unnest(['desktop', 'mobile']) AS mode FROM kept)
-SELECT scan_id, 2 + row_number() OVER (PARTITION BY scan_id ORDER BY pos, run_iteration, mode, report_id)
+SELECT scan_id,
+       2 + row_number() OVER (PARTITION BY scan_id ORDER BY pos, run_iteration, mode, report_id)
            AS row_no,
        * EXCLUDE (scan_id, report_id, pos)
 FROM kept

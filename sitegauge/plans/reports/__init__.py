@@ -37,6 +37,11 @@ def overall_mode_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     return mode_averages(AuditData(spark, data_dir).results(*METRICS), by=[])
 
 
+def scan_mode_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scan's desktop and mobile averages alone, without ordering or storing its results."""
+    return mode_averages(AuditData(spark, data_dir).results(*METRICS))
+
+
 def summarize_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each scan's summary of all its reports, planned or not: two averages, then the results.
 

@@ -14,7 +14,7 @@ from sitegauge.operators import scans
 from sitegauge.operators.outcomes import planned_results
 from sitegauge.operators.reports import drop_copies, readable, triage_reports, unreadable
 from sitegauge.operators.summary import SUMMARY_COLUMNS, summary_table
-from sitegauge.operators.tasks import audit_matrix, flag_collisions
+from sitegauge.operators.tasks import TASK_ORDER, audit_matrix, flag_collisions
 from sitegauge.plans.data import AuditData
 from sitegauge.session import side_by_side
 from sitegauge.sinks.summary_csv import write_summary_csv
@@ -33,7 +33,7 @@ class ScanOutput:
 
 
 def write_plan(data: AuditData, out_dir: str) -> DataFrame:
-    """Store the auditors' work in `tasks` and return it. Scans that cannot run: `rejected_scans`."""
+    """Store the tables `rejected_scans` and `tasks` below `out_dir`, and return the tasks."""
     save(scans.rejected(data.validated), f"{out_dir}/rejected_scans")
     return save(flag_collisions(materialize(data.tasks)), f"{out_dir}/tasks")
 
@@ -49,31 +49,29 @@ def run_scans(data: AuditData, out_dir: str, database: SqlTable | None = None) -
     files stay as they are, and no row enters the database twice.
     """
     log.info("Planning audits and reading reports")
-    urls, triaged = side_by_side(
+    urls, runs, triaged = side_by_side(
         data.spark,
         lambda: materialize(data.selected_urls),
+        lambda: materialize(data.run_ranges),
         lambda: materialize(drop_copies(triage_reports(data.reports))),
     )
     log.info("Summarizing results and recording bad input")
-    summary, *_ = side_by_side(
+    results = planned_results(readable(triaged), audit_matrix(urls, runs, data.scans))
+    summary, labelled, _ = side_by_side(
         data.spark,
-        lambda: save(_summarize(data, urls, triaged), f"{out_dir}/summaries"),
+        lambda: save(summary_table(results, [*TASK_ORDER, "report_id"]), f"{out_dir}/summaries"),
+        lambda: materialize(scans.label_scans(data.validated, data.listed_urls)),
         lambda: _record_bad_input(data, triaged, out_dir),
     )
     log.info("Writing summaries to %s", out_dir)
-    write_summary_csv(summary, data.labels, f"{out_dir}/csv")
+    write_summary_csv(summary, labelled, f"{out_dir}/csv")
     if database:
         database.append_missing(summary)
     # The ledger comes last, so that "written" is never said of a summary that is not.
-    ledger = save(_ledger(data, urls, summary), f"{out_dir}/ledger")
+    ledger = save(_ledger(labelled, urls, summary), f"{out_dir}/ledger")
     return ScanOutput(summary.select(*SUMMARY_COLUMNS), ledger)
 
 
-def _summarize(data: AuditData, urls: DataFrame, triaged: DataFrame) -> DataFrame:
-    results = planned_results(readable(triaged), audit_matrix(urls, data.run_ranges, data.scans))
-    return summary_table(results, order=["pos", "run_iteration", "mode", "report_id"])
-
-
 def _record_bad_input(data: AuditData, triaged: DataFrame, out_dir: str) -> None:
     save(scans.rejected(data.validated), f"{out_dir}/rejected_scans")
     save(unreadable(triaged).join(data.scans, "scan_id", "left_semi"), f"{out_dir}/quarantine")
@@ -81,7 +79,7 @@ def _record_bad_input(data: AuditData, triaged: DataFrame, out_dir: str) -> None
         save(data.fetch_errors, f"{out_dir}/fetch_errors")
 
 
-def _ledger(data: AuditData, urls: DataFrame, summary: DataFrame) -> DataFrame:
+def _ledger(labelled: DataFrame, urls: DataFrame, summary: DataFrame) -> DataFrame:
     url_counts = urls.groupBy("scan_id").agg(F.count("*").alias("urls"))
     result_counts = summary.groupBy("scan_id").agg((F.count("*") - len(MODES)).alias("results"))
     modes = F.when(F.col("disable_mobile"), 1).otherwise(len(MODES))
@@ -89,8 +87,7 @@ def _ledger(data: AuditData, urls: DataFrame, summary: DataFrame) -> DataFrame:
     written = F.col("results") > 0
     outcome = F.coalesce("rejection", F.when(written, "written").otherwise("no_results"))
     return (
-        scans.label_scans(data.validated, data.listed_urls)
-        .join(url_counts, "scan_id", "left")
+        labelled.join(url_counts, "scan_id", "left")
         .join(result_counts, "scan_id", "left")
         .fillna(0, ["urls", "results"])
         .select(

@@ -10,6 +10,8 @@ from sitegauge.operators import outcomes, scans, url_lists
 from sitegauge.operators.discovery import site_base
 from sitegauge.plans.data import AuditData
 from sitegauge.plans.scan_job import write_plan
+from sitegauge.session import tune
+from sitegauge.sources.url_lists import read_url_lists
 from sitegauge.stores.tables import save
 
 
@@ -24,6 +26,11 @@ def url_list_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_lists.number_listed_urls(AuditData(spark, data_dir).listed_urls)
 
 
+def read_list_files(spark: SparkSession, root: str) -> DataFrame:
+    """`url_list_entries` for lists that lie as CSV files below `root`, which is no data folder."""
+    return url_lists.number_listed_urls(url_lists.listed_urls(read_url_lists(tune(spark), root)))
+
+
 def scan_url_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scan's work list, from exactly one source and cut to the scan's own cap."""
     return AuditData(spark, data_dir).selected_urls

@@ -48,6 +48,11 @@ def third_party_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     return resources.third_party_hosts(AuditData(spark, data_dir).reports)
 
 
+def site_weight_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each site's bytes go to: scripts, images, fonts or documents."""
+    return resources.weight_by_type(AuditData(spark, data_dir).reports)
+
+
 def approx_common_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scripts, fonts and images that turn up in at least one audit in a hundred."""
     return resources.common_resources(AuditData(spark, data_dir).reports)

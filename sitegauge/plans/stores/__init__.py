@@ -61,7 +61,7 @@ def daily_site_metrics_refresh(
 
 
 def page_score_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep in `score_history` how each page's accessibility, best-practice and SEO scores changed."""
+    """Keep the changes of each page's accessibility, best-practice and SEO in `score_history`."""
     store = ScoreHistory(spark, _place(spark, out_dir, "score_history"))
     return _merge_reports(AuditData(spark, data_dir), store)
 

@@ -5,7 +5,8 @@ WITH islands AS (
            row_number() OVER (PARTITION BY requested_url, mode ORDER BY fetched_at, report_id)
                AS place,
            row_number() OVER (
-               PARTITION BY requested_url, mode, accessibility_score, best_practices_score, seo_score
+               PARTITION BY requested_url, mode,
+                            accessibility_score, best_practices_score, seo_score
                ORDER BY fetched_at, report_id
            ) AS place_among_equals
     FROM result_details

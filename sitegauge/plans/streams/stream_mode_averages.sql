@@ -1,5 +1,2 @@
--- Each scan's averages per mode.
-SELECT scan_id, mode, count(*) AS results,
-       avg(COLUMNS('_score$|_paint$|^interactive|^speed_index|^total_blocking|_shift$|^timing'))
-FROM report_results
-GROUP BY scan_id, mode
+-- The drained stream holds the averages over all reports.
+SELECT * FROM scan_mode_averages

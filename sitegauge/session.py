@@ -9,6 +9,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from sitegauge.folders import is_local
+
 # Tuning only: no result depends on these, and a value that the user has set always wins.
 TUNING = {
     # Split a hot join key even where that costs the next operator another shuffle.
@@ -36,16 +38,24 @@ STARTUP = {
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the library's tuning wherever the session has no value of its own."""
-    # A few tasks per core keep all cores busy even when a filter skips most of a file.
-    tasks = str(3 * spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    # A few tasks per core keep all cores busy even when a filter skips most of a file. A cluster
+    # may still grow, so there the count never falls below Spark's own default.
+    tasks = 3 * cores if is_local(spark) else max(3 * cores, 200)
     by_cluster_size = {
+        "spark.sql.shuffle.partitions": cores if is_local(spark) else tasks,
         "spark.sql.files.minPartitionNum": tasks,
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
     }
-    for key, value in (TUNING | by_cluster_size).items():
+    set_defaults(spark, TUNING | by_cluster_size)
+    return spark
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str | int]) -> None:
+    """Apply those `settings` for which the session has no value of its own."""
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-    return spark
 
 
 def build_session(

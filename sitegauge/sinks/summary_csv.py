@@ -62,9 +62,9 @@ def write_summary_csv(summary: DataFrame, labels: DataFrame, root: str) -> None:
     wanted = labels.select("scan_id", "summary_path").dropna().join(with_results, "scan_id")
     index.append(_claim_files(wanted, index.read()))
 
-    record = summary_record()
-    line = F.when(F.col("row_no") == 1, F.lit(HEADER + "\n")).otherwise("")
-    lines = summary.select("scan_id", F.col("row_no").alias("line_no"), F.concat(line, record).alias("line"))
+    header = F.when(F.col("row_no") == 1, HEADER)
+    line = F.concat_ws("\n", header, summary_record())
+    lines = summary.select("scan_id", F.col("row_no").alias("line_no"), line.alias("line"))
     write_lines(lines.join(index.read(), "scan_id"), root)
 
 

@@ -27,7 +27,7 @@ class DailySiteMetrics:
             spark, f"{path}/counted", f"report_id bigint, {_DAY}, {typed(METRICS)}"
         )
         self._days = PartitionedTable(
-            spark, f"{path}/days", f"{_DAY}, results bigint, {typed(METRICS)}", "fetch_date"
+            spark, f"{path}/days", f"{_DAY}, results bigint, {typed(METRICS)}", ["fetch_date"]
         )
 
     def merge(self, reports: DataFrame) -> None:

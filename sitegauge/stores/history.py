@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from sitegauge.folders import materialize
 from sitegauge.functions.urls import site
 from sitegauge.metrics import typed
-from sitegauge.operators.joins import lookup
 from sitegauge.operators.ordering import OrderedGroups
 from sitegauge.operators.reports import (
     AUDIT_ORDER,
@@ -17,7 +16,7 @@ from sitegauge.operators.reports import (
     of_known_pages,
     with_fetched_at,
 )
-from sitegauge.stores.tables import KeyedTable, StoredTable
+from sitegauge.stores.tables import KeyedLog, KeyedTable
 
 # Performance is left out: it differs a little in every run, while these change with the page.
 TRACKED = ("accessibility_score", "best_practices_score", "seo_score")
@@ -37,8 +36,9 @@ def score_versions(observations: DataFrame) -> DataFrame:
     )
     # The result that opens a version is also listed under the one before, which it closes.
     is_member = F.col("version_no") == F.col("own")
+    versions = F.sequence(F.col("own") - opens_version, "own")
     return (
-        numbered.withColumn("version_no", F.explode(F.sequence(F.col("own") - opens_version, "own")))
+        numbered.withColumn("version_no", F.explode(versions))
         .where(F.col("version_no") > 0)
         .groupBy(*PAGE_KEY, "version_no")
         .agg(
@@ -65,20 +65,19 @@ class ScoreHistory:
         valid_from timestamp_ntz, valid_to timestamp_ntz, results bigint"""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._observations = StoredTable(spark, f"{path}/observations", self.OBSERVATIONS)
-        self._versions = KeyedTable(
-            spark, f"{path}/versions", self.VERSIONS, PAGE_KEY, site("requested_url")
-        )
+        by_page = (PAGE_KEY, site("requested_url"))
+        self._observations = KeyedLog(spark, f"{path}/observations", self.OBSERVATIONS, *by_page)
+        self._versions = KeyedTable(spark, f"{path}/versions", self.VERSIONS, *by_page)
 
     def merge(self, reports: DataFrame) -> None:
         """Take in the reports that have a valid time and all tracked scores."""
         results = flatten_reports(reports, ["requested_url", "fetch_time", *TRACKED])
         timed = with_fetched_at(of_known_pages(results))
-        batch = materialize(timed.select(*self._observations.schema.names).distinct()).dropna()
-        self._observations.append(batch.join(self._observations.read(), "report_id", "left_anti"))
-        touched = batch.select(*PAGE_KEY).distinct()
-        observations = lookup(self._observations.read(), touched, PAGE_KEY, "left_semi")
-        self._versions.replace_keys(score_versions(observations))
+        batch = materialize(timed.select(*self._observations.columns).distinct()).dropna()
+        known = self._observations.read_keys_of(batch)
+        new = batch.join(known, "report_id", "left_anti")
+        self._observations.append(new)
+        self._versions.replace_keys(score_versions(known.unionByName(new)))
 
     def read(self) -> DataFrame:
         """All versions. The current one of a page has no `valid_to`."""

@@ -7,7 +7,7 @@ deleted. A table has one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from sitegauge.folders import child_names, exists, materialize_measuring
 from sitegauge.operators.frames import last_per_key, no_rows
+from sitegauge.operators.joins import lookup
 
 # Choose about one bucket per gigabyte that a keyed table will hold, before its first write.
 BUCKETS_SETTING = "spark.sitegauge.buckets"
@@ -45,6 +46,11 @@ class StoredTable:
         """The table as of now. Later writes do not change the frame."""
         return self._read(self._live_folders())
 
+    def read_partitions(self, values: Collection[int | date]) -> DataFrame:
+        """The rows with these values in the first partition column. No other folder is opened."""
+        wanted = {f"{self.partition_by[0]}={value}" for value in values}
+        return self._read([f"{commit}/{name}" for commit, name in self._parts() if name in wanted])
+
     def append(self, rows: DataFrame, once: str | None = None) -> None:
         """Add `rows`. A write labelled by `once` is skipped if it has completed before."""
         if not (once and self.has_write(once)):
@@ -74,6 +80,18 @@ class StoredTable:
         return exists(self.spark, f"{self.path}/{commit}/_SUCCESS")
 
     def _live_folders(self) -> list[str]:
+        return self._live_commits()
+
+    def _parts(self) -> Iterator[tuple[str, str]]:
+        """(commit, partition folder) for all that make up the table, newest first."""
+        for commit in self._live_commits():
+            for name in child_names(self.spark, f"{self.path}/{commit}"):
+                if name.startswith(f"{self.partition_by[0]}="):
+                    yield commit, name
+                elif "=" in name:
+                    raise ValueError(f"{self.path} holds {name}, not {self.partition_by[0]}.")
+
+    def _live_commits(self) -> list[str]:
         """The complete commits back to the last replacement, newest first."""
         live = []
         for commit in filter(self._is_complete, reversed(self._commits())):
@@ -102,38 +120,30 @@ class StoredTable:
 class PartitionedTable(StoredTable):
     """A table in which a write replaces the partitions it holds rows for, and no others."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, column: str):
-        super().__init__(spark, path, schema, [column])
-        self.column = column
-
-    def read_partitions(self, values: Collection[int | date]) -> DataFrame:
-        """Only the partitions with these values."""
-        wanted = tuple(f"/{self.column}={value}" for value in values)
-        return self._read([folder for folder in self._live_folders() if folder.endswith(wanted)])
-
     def replace_partitions(self, rows: DataFrame, once: str | None = None) -> None:
         """Write the full new content of some partitions."""
         self.append(rows, once)
 
     def _live_folders(self) -> list[str]:
-        """The newest copy of every partition."""
-        newest = {}
-        for commit in super()._live_folders():
-            for name in child_names(self.spark, f"{self.path}/{commit}"):
-                if name.startswith(f"{self.column}="):
-                    newest.setdefault(name, f"{commit}/{name}")
-                elif "=" in name:
-                    raise ValueError(f"{self.path} holds {name} and is not split by {self.column}.")
-        return list(newest.values())
+        return [f"{commit}/{name}" for commit, name in self._parts()]
+
+    def _parts(self) -> Iterator[tuple[str, str]]:
+        seen = set()
+        for commit, name in super()._parts():
+            if name not in seen:
+                seen.add(name)
+                yield commit, name
 
 
-class KeyedTable:
-    """A table that is updated by key. An update rewrites only the hash buckets it touches.
+class _Bucketed:
+    """A table in hash buckets, so that the rows of some keys can be read alone.
 
     `bucket_by` must follow from the key. It should keep together the keys that change together,
     such as the pages of one site.
     """
 
+    _layout: type[StoredTable]
+
     def __init__(
         self,
         spark: SparkSession,
@@ -146,7 +156,7 @@ class KeyedTable:
         # The count is part of the name, so that opening a table with another count is an error.
         self._column = f"bucket_of_{buckets}"
         self._bucket = F.pmod(F.xxhash64(bucket_by), F.lit(buckets))
-        self._table = PartitionedTable(spark, path, f"{schema}, {self._column} int", self._column)
+        self._table = self._layout(spark, path, f"{schema}, {self._column} int", [self._column])
         self.key = list(key)
         self.columns = self._table.schema.names[:-1]
 
@@ -154,16 +164,38 @@ class KeyedTable:
         """The table as of now."""
         return self._table.read().drop(self._column)
 
+    def read_buckets_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the buckets that `rows` fall into."""
+        return self._read_buckets(rows.agg(F.collect_set(self._bucket)).first()[0])
+
     def read_keys_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows whose key occurs in `rows`. Only their buckets are read."""
-        buckets = rows.agg(F.collect_set(self._bucket)).first()[0]
-        stored = self._table.read_partitions(buckets).drop(self._column)
-        return stored.join(rows.select(*self.key).distinct(), self.key, "left_semi")
+        """The stored rows whose key occurs in `rows`."""
+        keys = rows.select(*self.key).distinct()
+        return lookup(self.read_buckets_of(rows), keys, self.key, "left_semi")
 
     def has_write(self, label: str) -> bool:
-        """Whether an update with this label has completed."""
+        """Whether a write with this label has completed."""
         return self._table.has_write(label)
 
+    def _read_buckets(self, buckets: Collection[int]) -> DataFrame:
+        return self._table.read_partitions(buckets).drop(self._column)
+
+
+class KeyedLog(_Bucketed):
+    """A table that is only appended to, and read back by key."""
+
+    _layout = StoredTable
+
+    def append(self, rows: DataFrame, once: str | None = None) -> None:
+        """Add `rows`. A write labelled by `once` is skipped if it has completed before."""
+        self._table.append(rows.withColumn(self._column, self._bucket), once)
+
+
+class KeyedTable(_Bucketed):
+    """A table that is updated by key. An update rewrites only the buckets it touches."""
+
+    _layout = PartitionedTable
+
     def keep_latest(self, rows: DataFrame, order: Sequence[str]) -> None:
         """Insert new keys, and update known ones unless the stored row is later in `order`."""
 
@@ -189,7 +221,7 @@ class KeyedTable:
     ) -> None:
         rows, buckets = materialize_measuring(rows, F.collect_set(self._bucket))
         if buckets:
-            merged = combine(self._table.read_partitions(buckets).drop(self._column), rows)
+            merged = combine(self._read_buckets(buckets), rows)
             self._table.replace_partitions(merged.withColumn(self._column, self._bucket), once)
 
 

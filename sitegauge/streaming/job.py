@@ -11,10 +11,19 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sitegauge.folders import make_folder, materialize
 from sitegauge.operators.frames import no_rows
+from sitegauge.session import set_defaults, tune
 
 # A row group is the least that a task can read, and rows of raw text are slow to parse.
 _SHORT_ROW_GROUPS = {"parquet.block.size": str(1 << 20)}
 
+# State grows with the history, so it is kept on disk and not on the executors' heap.
+_PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = {
+    _PROVIDER_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
 
 class StreamJob(ABC):
     """A streaming query whose progress and published tables lie together in `folder`.
@@ -26,8 +35,10 @@ class StreamJob(ABC):
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
+        self.spark = tune(spark)
         self.folder = folder
+        if spark.conf.get(_PROVIDER_SETTING, None) is None:
+            set_defaults(spark, _STATE_ON_DISK)
 
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:

@@ -26,14 +26,17 @@ SCANS = [
     scan(-14, base_url="é" * 300, output_dir=""),
 ]
 
+ROBOTS = "SITEMAP: maps/../i.xml\u2028sitemap:\r  Sitemap: /no"
+PAGES = [HOME, HOME, f"{HOME}😀", f"{HOME}ｗ", "HTTP://A.example#top", "x.PDF"]
+
 RESPONSES = [
-    response(1, "http://a.example/robots.txt", "SITEMAP: maps/../i.xml\u2028sitemap:\r  Sitemap: /no"),
+    response(1, "http://a.example/robots.txt", ROBOTS),
     response(2, "http://a.example/i.xml", sitemap_index("http://a.example/i.xml", "ring0", "gone")),
     *(response(10 + n, f"ring{n}", sitemap_index(f"ring{(n + 1) % 11}", "set")) for n in range(11)),
     response(30, "set", urlset(HOME, "https://a.example/old"), fetched_at=at(days=-1)),
     response(31, "set", None, status=503, fetched_at=at(hours=-1)),
     response(32, "set", None),
-    response(33, "set", urlset(HOME, HOME, f"{HOME}😀", f"{HOME}ｗ", "HTTP://A.example#top", "x.PDF")),
+    response(33, "set", urlset(*PAGES)),
     response(34, "gone", urlset("https://a.example/unseen"), status=404),
     response(35, "https://b.example/robots.txt", "Sitemap: /never", status=None),
     response(36, "https://b.example/shop/sitemap.xml", urlset("https://b.example/?a=1&b")[:-4]),
@@ -89,7 +92,8 @@ def _reports() -> list[dict]:
             report(number, text, report_path=path, run_iteration=run, mode=mode, arrived_at=arrival)
         )
     items = [{"url": "https://CDN.example/a.js", "transferSize": 5}, 7, {"url": "data:,x"}, None]
-    audits = {"odd": 5, "text": {"score": "0"}, "network-requests": {"details": {"items": items * 2}}}
+    audits = {"odd": 5, "text": {"score": "0"}, "x": {"score": 0}}
+    audits["network-requests"] = {"details": {"items": items * 2}}
     texts = [
         "{}",
         "[]",
@@ -99,8 +103,8 @@ def _reports() -> list[dict]:
         "{} {}",
         '{"requestedUrl": "cut',
         '{"timing": 5, "categories": {"seo": [1], "performance": {"score": "0.25"}}}',
-        report_text("no-scheme.example/x", timing={"total": None}, fetchTime="2025-02-30T00:00:00Z"),
-        report_text(HOME, fetchTime="2025-03-09T04:30:00+02:00", audits=audits | {"x": {"score": 0}}),
+        report_text("no-scheme/x", timing={"total": None}, fetchTime="2025-02-30T00:00:00Z"),
+        report_text(HOME, fetchTime="2025-03-09T04:30:00+02:00", audits=audits),
         *(report_text(f"{HOME}r{n}", finalDisplayedUrl=f"{HOME}r{n + 1}") for n in range(9)),
         *(report_text(f"{HOME}l{n}", finalDisplayedUrl=f"{HOME}l{n % 2 + 1}") for n in range(3)),
     ]
@@ -119,7 +123,7 @@ def _reports() -> list[dict]:
 AUDIT_FAILURES = [
     failure(1, HOME, run_iteration=38),
     failure(1, HOME, run_iteration=38),
-    failure(2, "https://A.example/x", failed_at=at(minutes=10), exit_code=1, stderr="[x] [A_B] [C]"),
+    failure(2, "https://A.example/x", failed_at=at(minutes=10), exit_code=1, stderr="[x][A_B][C]"),
     failure(3, HOME, failed_at=at(minutes=15, microseconds=1), exit_code=1),
     failure(4, "a.example", exit_code=2, stderr="[info]"),
     failure(20_000_000_000, HOME, failed_at=at(minutes=5)),

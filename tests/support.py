@@ -52,7 +52,8 @@ def write_tables(folder: Path, base: Path | None = None, **rows: list[dict]) ->
     folder.mkdir(exist_ok=True)
     for name, schema in SCHEMAS.items():
         earlier = pq.read_table(base / f"{name}.parquet").to_pylist() if base else []
-        pq.write_table(arrow_table(schema, earlier + rows.get(name, [])), folder / f"{name}.parquet")
+        table = arrow_table(schema, earlier + rows.get(name, []))
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -64,7 +65,7 @@ def write_files(root: Path, texts: Mapping[str, str]) -> None:
 
 
 def stop_once(monkeypatch, owner: type, method: str, after: bool = False) -> None:
-    """Make the next call of a method fail as if the job were stopped, before or `after` its work."""
+    """Make a method's next call fail as if the job were stopped, before or `after` its work."""
     original = getattr(owner, method)
 
     def stop(*arguments, **keywords):
@@ -139,12 +140,17 @@ def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
 
 
-def run_sql(data_dir: str, statement: str) -> pa.Table:
-    """Run a DuckDB statement that may read the input tables and the library's statements."""
+def with_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection that has the input tables as views."""
     connection = duckdb.connect()
     for name in SCHEMAS:
         connection.sql(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
-    return connection.sql(standalone_sql(statement)).to_arrow_table()
+    return connection
+
+
+def run_sql(data_dir: str, statement: str) -> pa.Table:
+    """Run a DuckDB statement that may read the input tables and the library's statements."""
+    return with_tables(data_dir).sql(standalone_sql(statement)).to_arrow_table()
 
 
 def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:

@@ -33,12 +33,12 @@ def largest_share(rows):
     return max(sizes) / sum(sizes)
 
 
-@pytest.mark.parametrize("slice_width", [None, 7])
-def test_sliced_windows_equal_plain_windows(rows, slice_width):
-    slice_by = F.floor(F.col("turn") / slice_width) if slice_width else None
+@pytest.mark.parametrize("slices", [1, 8, 50])
+def test_sliced_windows_equal_plain_windows(rows, settings, slices):
+    settings({"spark.sql.shuffle.partitions": slices})
     weight = F.zeroifnull("value")
     sliced = (
-        OrderedGroups(rows, ["key"], ["turn"], slice_by)
+        OrderedGroups(rows, ["key"], ["turn"])
         .with_numbers("place", total="size")
         .with_running_sum("so_far", weight)
         .with_running_max("highest", F.col("value"))
@@ -57,7 +57,8 @@ def test_sliced_windows_equal_plain_windows(rows, slice_width):
 
 def test_no_task_gets_a_whole_hot_group(rows, settings):
     settings({"spark.sql.shuffle.partitions": 64})
-    assert largest_share(OrderedGroups(rows, ["key"], ["turn"]).with_numbers("n").rows.where("n > 0")) < 0.2
+    numbered = OrderedGroups(rows, ["key"], ["turn"]).with_numbers("place").rows
+    assert largest_share(numbered.where("place > 0")) < 0.2
 
 
 def test_exact_percentiles_equal_numpy(rows):

@@ -76,7 +76,7 @@ def test_the_sample_takes_five_pages_of_every_section_fairly(spark, medium_data)
         FROM discover_site_urls
         GROUP BY ALL
     """
-    groups = {(scan, section): urls for scan, section, urls in tuples(run_sql(medium_data, statement))}
+    groups = {row[:2]: row[2] for row in tuples(run_sql(medium_data, statement))}
     sample = tuples(section_page_sample(spark, medium_data))
     assert [row[:3] for row in sample] == [
         (*key, draw) for key, urls in groups.items() for draw in range(1, min(5, len(urls)) + 1)
@@ -94,6 +94,7 @@ def test_the_sample_depends_on_the_seed_and_not_on_row_order(spark):
     rows = [(1, f"https://a.example/blog/{number}") for number in range(100)]
 
     def draw(ordered, seed):
-        return tuples(sample_sections(frame(spark, "scan_id bigint, url string", ordered), seed=seed))
+        pages = frame(spark, "scan_id bigint, url string", ordered)
+        return tuples(sample_sections(pages, seed=seed))
 
     assert draw(rows, 1) == draw(reversed(rows), 1) != draw(rows, 2)

@@ -84,4 +84,5 @@ def test_templates_cover_every_page_with_far_fewer_examples(spark, medium_data):
     assert list(templates.groupby("site").share.sum()) == pytest.approx([1] * found.site.nunique())
     assert set(found.example_url) <= {url for (url,) in pages}
     examples = Counter(zip(found.site, found.template))
-    assert all(examples[row.site, row.template] == min(3, row.pages) for row in templates.itertuples())
+    for row in templates.itertuples():
+        assert examples[row.site, row.template] == min(3, row.pages)

@@ -78,8 +78,8 @@ def test_site_and_section(spark):
 
 
 def test_page_key_and_file_slug(spark):
-    keys = {"HTTPS://A.example/Path//#x/": "a.example/Path", "A.example?Q=/": "a.example?Q=", "//": ""}
-    check(spark, urls.page_key, keys)
+    keys = {"HTTPS://A.example/Path//#x/": "a.example/Path", "A.example?Q=/": "a.example?Q="}
+    check(spark, urls.page_key, keys | {"//": ""})
     slugs = {
         "https://a.com:80/x?u=http://b.com&y=1#t": "a.com_80_x_u=b.com_y=1#t",
         "HTTP://a/": "HTTP___a_",
@@ -120,4 +120,5 @@ def test_first_cell_agrees_with_the_csv_module(spark):
 
 def test_a_quoted_cell_reads_back_unchanged(spark):
     samples = ["plain", "a,b", '"a"', "a\r\nb", " padded ", ""]
-    check(spark, lambda cell: cells.first_cell(cells.quoted_if_needed(cell)), {s: s for s in samples})
+    unchanged = {sample: sample for sample in samples}
+    check(spark, lambda cell: cells.first_cell(cells.quoted_if_needed(cell)), unchanged)

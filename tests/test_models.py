@@ -15,7 +15,17 @@ from sitegauge.models.score_factors import TERMS, fit_score_factors
 from sitegauge.plans import models
 from sitegauge.plans.data import AuditData
 from sitegauge.stores.tables import load
-from tests.support import at, failure, frame, report, report_text, run_sql, scan, tuples, write_tables
+from tests.support import (
+    at,
+    failure,
+    frame,
+    report,
+    report_text,
+    run_sql,
+    scan,
+    tuples,
+    write_tables,
+)
 
 RESULTS = "SELECT * FROM report_results"
 MEASURED = typed(("requested_url", "mode", "performance_score", *DISPLAY_METRICS))
@@ -26,7 +36,8 @@ def table_rows(data_dir, name):
 
 
 def held_out_scans(spark, data_dir):
-    return {scan_id for scan_id, held in tuples(mark_held_out(AuditData(spark, data_dir).scans)) if held}
+    marked = tuples(mark_held_out(AuditData(spark, data_dir).scans))
+    return {scan_id for scan_id, held_out in marked if held_out}
 
 
 def test_a_scan_exactly_thirty_days_old_is_not_held_out(spark):
@@ -38,7 +49,8 @@ def test_a_scan_exactly_thirty_days_old_is_not_held_out(spark):
 def test_score_factors_equal_least_squares(spark, awkward_data):
     results = run_sql(awkward_data, RESULTS).to_pandas()
     results = results.dropna(subset=["performance_score", *DISPLAY_METRICS])
-    found = models.score_driver_regression(spark, awkward_data).toPandas().set_index(["mode", "term"])
+    found = models.score_driver_regression(spark, awkward_data).toPandas()
+    found = found.set_index(["mode", "term"])
     assert len(found) == 2 * len(TERMS)
     for mode, rows in results.groupby("mode"):
         design = np.column_stack([np.ones(len(rows)), np.log1p(rows[list(DISPLAY_METRICS)])])
@@ -66,7 +78,7 @@ def test_a_mode_without_a_unique_fit_gives_no_rows(spark):
     assert set(tuples(fit_score_factors(frame(spark, MEASURED, made)), "mode")) == {("sound",)}
 
 
-def test_mobile_scores_beat_the_mean_and_ignore_held_out_mobile_results(spark, medium_data, tmp_path):
+def test_mobile_scores_beat_the_mean_and_ignore_held_out_answers(spark, medium_data, tmp_path):
     predicted = models.mobile_score_prediction(spark, medium_data, str(tmp_path))
     rows = predicted.toPandas()
     assert rows.predicted_score.between(0, 1).all()
@@ -84,7 +96,8 @@ def test_mobile_scores_beat_the_mean_and_ignore_held_out_mobile_results(spark, m
     reports = table_rows(medium_data, "reports")
     blind = [row for row in reports if row["mode"] == "desktop" or row["scan_id"] not in newest]
     folder = write_tables(tmp_path / "blind", scans=table_rows(medium_data, "scans"), reports=blind)
-    assert tuples(models.mobile_score_prediction(spark, folder), *columns) == tuples(predicted, *columns)
+    without_answers = models.mobile_score_prediction(spark, folder)
+    assert tuples(without_answers, *columns) == tuples(predicted, *columns)
 
 
 def test_failed_audits_rank_higher_and_held_out_outcomes_do_not_leak(spark, medium_data, tmp_path):
@@ -105,14 +118,16 @@ def test_failed_audits_rank_higher_and_held_out_outcomes_do_not_leak(spark, medi
     margins = np.subtract.outer(rows.risk[rows.failed].values, rows.risk[~rows.failed].values)
     assert np.mean(margins > 0) + np.mean(margins == 0) / 2 > 0.8
 
-    planned = frame(spark, "url string, mode string", [("x.pdf", "mobile"), ("https://new/", "mobile")])
+    unseen = [("x.pdf", "mobile"), ("https://new/", "mobile")]
+    planned = frame(spark, "url string, mode string", unseen)
     saved = FailureRiskModel.load(spark, f"{tmp_path}/failure_model")
     scored = dict(tuples(saved.predict(planned), "url", "risk"))
     assert scored["x.pdf"] > 0.5 > scored["https://new/"]
 
-    tables = {name: table_rows(medium_data, name) for name in ("scans", "reports", "audit_failures")}
+    tables = {name: table_rows(medium_data, name) for name in ("scans", "reports")}
+    failures = tables["audit_failures"] = table_rows(medium_data, "audit_failures")
     for number, (scan_id, url, run, mode, *_) in enumerate(tuples(risks)):
-        tables["audit_failures"].append(failure(number, url, scan_id=scan_id, run_iteration=run, mode=mode))
+        failures.append(failure(number, url, scan_id=scan_id, run_iteration=run, mode=mode))
     all_failed = models.audit_failure_risk(spark, write_tables(tmp_path / "failed", **tables))
     assert tuples(all_failed.drop("failed")) == tuples(risks.drop("failed"))
 
@@ -128,7 +143,8 @@ def test_predictions_exist_with_next_to_nothing_to_learn_from(spark, tmp_path, o
     folder = write_tables(tmp_path, scans=scans, reports=reports)
     predicted = tuples(models.mobile_score_prediction(spark, folder), "scan_id", "predicted_score")
     assert predicted[0] == (1, 0.25 if older_scans else 0.5)
-    assert tuples(models.audit_failure_risk(spark, folder), "risk") == [(0.25 if older_scans else 0.5,)]
+    risks = models.audit_failure_risk(spark, folder)
+    assert tuples(risks, "risk") == [(0.25 if older_scans else 0.5,)]
 
 
 def test_clusters_are_tight_and_the_same_in_every_run(spark, medium_data, tmp_path):

@@ -65,7 +65,8 @@ def test_the_base_url_names_a_scan_before_its_target_does(spark):
 
 
 def test_robots_files_name_the_roots_or_the_usual_paths_do(spark):
-    robots = "SITEMAP: /s.xml\r\n Sitemap: /indented\n#Sitemap: /x\rsitemap:\nSitemap: http://x # note"
+    robots = "SITEMAP: /s.xml\r\n Sitemap: /indented\n#Sitemap: /x\rsitemap:\n"
+    robots += "Sitemap: http://x # note"
     responses = [
         response(1, "http://a.example/robots.txt", robots),
         response(2, "http://b.example/robots.txt", "Sitemap: /old", fetched_at=at(days=-1)),
@@ -91,7 +92,8 @@ def test_the_cap_applies_after_assets_and_repeats_are_gone(spark, tmp_path):
     ]
     rows = [scan(1, base_url="a.example", max_urls=2, disable_mobile=True)]
     data = AuditData(spark, write_tables(tmp_path, scans=rows, responses=responses))
-    assert tuples(tasks.flag_collisions(data.tasks), "pos", "url", "report_path", "path_collides") == [
+    planned = tasks.flag_collisions(data.tasks)
+    assert tuples(planned, "pos", "url", "report_path", "path_collides") == [
         (1, "http://a/x/y", "out/run_1/a_x_y_desktop.json", True),
         (2, "http://a/x_y", "out/run_1/a_x_y_desktop.json", True),
     ]

@@ -60,8 +60,8 @@ def test_a_value_of_the_wrong_type_spoils_only_itself(spark):
 
 
 def test_every_report_is_either_a_result_or_quarantined(spark):
-    broken = ['{"a":', "prose", "{} x", "{}}", "{}{}", "{'a': 1}", '{"a": NaN}', '{"a": 1,}', "\xa0"]
-    broken += ['{"timing": {"total": 1,}}', '{"a": "\\q"}', '{}, "more": 1', "1 2"]
+    broken = ['{"a":', "prose", "{} x", "{}}", "{}{}", "{'a': 1}", '{"a": NaN}', '{"a": 1,}']
+    broken += ['{"timing": {"total": 1,}}', '{"a": "\\q"}', '{}, "more": 1', "1 2", "\xa0"]
     reasons = {
         **dict.fromkeys([None, "", " \r\n\t"], "empty"),
         **dict.fromkeys(["null", "[{}]", '"text"', '""', "3"], "not_object"),

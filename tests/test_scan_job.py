@@ -57,7 +57,8 @@ def test_a_restart_finishes_the_work_and_leaves_finished_summaries(
     assert database.read_scans_of(ledger).count() == 6
     assert tuples(load(spark, f"{out}/rejected_scans"), "scan_id") == [(4,)]
     assert tuples(load(spark, f"{out}/quarantine"), "report_id", "report_json") == [(2, "{")]
-    assert tuples(load(spark, f"{out}/fetch_errors"), "scan_id", "error") == [(3, "not_fetched")] * 3
+    fetch_errors = load(spark, f"{out}/fetch_errors")
+    assert tuples(fetch_errors, "scan_id", "error") == [(3, "not_fetched")] * 3
 
 
 @pytest.mark.parametrize("name", ["options.json", "options.yaml"])
@@ -65,12 +66,13 @@ def test_a_config_file_fills_only_absent_options(tmp_path, name):
     config = tmp_path / name
     config.write_text(json.dumps({"input": "in", "output": "out", "max-urls": 5, "db_table": "t"}))
     options = parse_options(["scan", "--config-file", str(config), "--output", "mine"])
-    assert (options.input, options.output, options.max_urls, options.db_table) == ("in", "mine", 5, "t")
+    assert (options.input, options.max_urls, options.db_table) == ("in", 5, "t")
+    assert options.output == "mine"
 
 
 @pytest.mark.parametrize(
     "arguments",
-    ["scan --input in", "plan --output out", "query unknown --input in", "list --config-file absent"],
+    ["scan --input in", "plan --output out", "query x --input in", "list --config-file absent"],
 )
 def test_incomplete_commands_are_refused(arguments):
     with pytest.raises(SystemExit):

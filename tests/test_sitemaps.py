@@ -1,7 +1,6 @@
 """Parsing and checking sitemaps. The damaged documents are made up for these tests."""
 
 import random
-from collections import Counter
 from datetime import date
 from xml.etree import ElementTree
 
@@ -19,7 +18,8 @@ def documents(spark, bodies):
 def locs_of(spark, bodies):
     bodies = list(bodies)
     found = {body: [] for body in bodies}
-    for number, loc in tuples(sitemaps.parse_sitemaps(documents(spark, bodies)), "sitemap_url", "loc"):
+    entries = sitemaps.parse_sitemaps(documents(spark, bodies))
+    for number, loc in tuples(entries, "sitemap_url", "loc"):
         found[bodies[number]].append(loc)
     return found
 
@@ -70,11 +70,11 @@ def test_text_is_decoded_exactly_once(spark):
 
 def test_random_documents_agree_with_a_strict_parser(spark):
     chance = random.Random(3)
+    texts = ["a", "b ", "&amp;", "&#65;", "<![CDATA[<url>]]>", "<!-- </url> -->", "<?x <a>?>"]
 
     def element(depth):
         name = chance.choice(["url", "url", "loc", "loc", "other"])
         if name == "loc" or depth == 0:
-            texts = ["a", "b ", "&amp;", "&#65;", "<![CDATA[<url>]]>", "<!-- </url> -->", "<?x <a>?>"]
             inside = "".join(chance.choices(texts, k=chance.randint(0, 3)))
         else:
             inside = "".join(element(depth - 1) for _ in range(chance.randint(0, 3)))
@@ -96,10 +96,12 @@ def test_a_large_sitemap_is_read_to_its_end(spark):
 
 
 def test_dates_come_from_the_first_lastmod(spark):
-    dates = ["<lastmod> 2025-01-02T23:00Z</lastmod><lastmod>2026-01-01</lastmod>", "<lastmod>x</lastmod>"]
-    bodies = [f"<urlset><url>{text}<loc>a</loc></url></urlset>" for text in [*dates, ""]]
+    dates = ["<lastmod> 2025-01-02T23:00Z</lastmod><lastmod>2026-01-01</lastmod>"]
+    dates += ["<lastmod>x</lastmod>", ""]
+    bodies = [f"<urlset><url>{text}<loc>a</loc></url></urlset>" for text in dates]
     entries = sitemaps.with_modified_on(sitemaps.parse_sitemaps(documents(spark, bodies)))
-    assert tuples(entries, "sitemap_url", "modified_on") == [(0, date(2025, 1, 2)), (1, None), (2, None)]
+    expected = [(0, date(2025, 1, 2)), (1, None), (2, None)]
+    assert tuples(entries, "sitemap_url", "modified_on") == expected
 
 
 def test_health_flags_and_counts(spark):
@@ -135,5 +137,5 @@ def test_health_of_the_sitemaps_in_use(spark, awkward_data):
         (url, "index" if "sitemapindex" in body else "urlset", is_malformed(body), *counts)
         for url, body, *counts in tuples(in_use)
     ]
-    assert len(Counter(row[2] for row in expected)) == 2
+    assert {row[2] for row in expected} == {False, True}
     assert tuples(sitemap_health(spark, awkward_data)) == expected
