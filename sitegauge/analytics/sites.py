@@ -13,7 +13,6 @@ from sitegauge.functions.numbers import settled
 from sitegauge.functions.urls import section
 from sitegauge.metrics import DISPLAY_METRICS, EVERY, GOOD_SCORE, POOR_SCORE, SCORES
 from sitegauge.operators.frames import aggregate_each, last_per_key
-from sitegauge.operators.joins import lookup
 from sitegauge.operators.ordering import OrderedGroups
 from sitegauge.operators.percentiles import exact_percentiles
 from sitegauge.operators.reports import (

@@ -120,7 +120,7 @@ def is_well_formed(document: Column) -> Column:
 
         def parses(text: str) -> bool:
             try:
-                expat.ParserCreate().Parse(text.removeprefix("﻿").lstrip(), True)
+                expat.ParserCreate().Parse(text.removeprefix("\ufeff").lstrip(), True)
             except expat.ExpatError:
                 return False
             return True

@@ -19,7 +19,7 @@ from sitegauge.functions.report_json import DOCUMENT, TEXT, Field
 from sitegauge.functions.times import iso_instant
 from sitegauge.functions.urls import site
 from sitegauge.metrics import DISPLAY_METRICS, REPORT_FIELDS, audit_id
-from sitegauge.operators.frames import with_pinned_column
+from sitegauge.operators.frames import one_per_key, with_pinned_column
 
 # Auditors file their version under different keys. This session setting names the one to read.
 VERSION_KEY_SETTING = "spark.sitegauge.versionKey"
@@ -57,9 +57,11 @@ def unique_results(
 def drop_copies(parsed: DataFrame, identity: str = "report_id") -> DataFrame:
     """Keep one of the rows that agree in `identity`. Each task drops its own copies first."""
     fields = [name for name in REPORT_FIELDS if name in parsed.columns]
+    if not fields:
+        return one_per_key(parsed, [identity])
     # One struct passes through the aggregate much faster than many single columns.
     packed = parsed.withColumn("packed", F.struct(*fields)).drop(*fields)
-    return packed.dropDuplicates([identity]).select("*", "packed.*").select(*parsed.columns)
+    return one_per_key(packed, [identity]).select("*", "packed.*").select(*parsed.columns)
 
 
 def triage_reports(reports: DataFrame, columns: Sequence[str] = REPORT_FIELDS) -> DataFrame:

@@ -4,31 +4,37 @@ from __future__ import annotations
 
 import importlib
 import inspect
+import pkgutil
 import re
 from collections.abc import Callable
 from functools import cache
-from pathlib import Path
+from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-_FOLDER = Path(__file__).parent
+from sitegauge import plans
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of every subpackage of `sitegauge.plans`."""
-    found = {}
-    for area in sorted(_FOLDER.glob("*/__init__.py")):
-        module = importlib.import_module(f"{__package__}.{area.parent.name}")
-        for name, query in inspect.getmembers(module, inspect.isfunction):
-            if query.__module__ == module.__name__ and not name.startswith("_"):
-                found[name] = query
-    return found
+    return {
+        name: query
+        for area in _areas()
+        for name, query in inspect.getmembers(area, inspect.isfunction)
+        if query.__module__ == area.__name__ and not name.startswith("_")
+    }
 
 
 @cache
 def sql_statements() -> dict[str, str]:
     """The text of every SQL file. A statement may read input tables and other statements."""
-    return {file.stem: file.read_text("utf-8") for file in sorted(_FOLDER.glob("*/*.sql"))}
+    return {
+        file.name.removesuffix(".sql"): file.read_text("utf-8")
+        for area in _areas()
+        for file in resources.files(area).iterdir()
+        if file.name.endswith(".sql")
+    }
 
 
 def statements_read_by(statement: str) -> dict[str, str]:
@@ -50,3 +56,8 @@ def standalone_sql(statement: str) -> str:
 def duckdb_sql(name: str) -> str:
     """The DuckDB query that states the result of the query `name`."""
     return standalone_sql(sql_statements()[name])
+
+
+def _areas() -> list[ModuleType]:
+    found = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+    return [importlib.import_module(module.name) for module in found if module.ispkg]
