@@ -22,7 +22,7 @@ from sitegauge.sinks.summary_sql import SqlTable
 from sitegauge.sources.report_tree import list_run_folders, read_planned_reports
 from sitegauge.sources.tables import SCHEMAS
 from sitegauge.sources.url_lists import read_url_lists
-from sitegauge.stores.tables import save
+from sitegauge.stores.tables import StoredTable, save
 
 log = logging.getLogger("sitegauge")
 
@@ -53,6 +53,8 @@ def parse_options(arguments: Sequence[str] | None = None) -> argparse.Namespace:
         parser.error("give --input, or one of --url-target, --csv-input-file and --base-url")
     if options.command == "query" and not (options.input and options.name in all_queries()):
         parser.error("query needs --input and a name from the command 'list'")
+    if options.command == "compact" and not options.name:
+        parser.error("compact needs the folder of a table")
     return options
 
 
@@ -60,7 +62,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sitegauge", description=__doc__)
     purposes = " ".join(f"{name}: {run.__doc__}" for name, run in _COMMANDS.items())
     parser.add_argument("command", choices=_COMMANDS, help=purposes)
-    parser.add_argument("name", nargs="?", help="the query to run")
+    parser.add_argument("name", nargs="?", help="the query to run, or the table folder to compact")
     parser.add_argument("--config-file", help="JSON or YAML file with values for absent options")
     parser.add_argument("--debug", action="store_true", help="log in more detail")
     parser.add_argument("--log-file", help="also write the log to this file")
@@ -175,10 +177,17 @@ def _query(options: argparse.Namespace) -> None:
     rows.show(truncate=60)
 
 
+def _compact(options: argparse.Namespace) -> None:
+    """rewrite a stored table in few files, and print the folders that it no longer needs."""
+    table = StoredTable.open(_session(options), options.name)
+    table.compact()
+    print(*table.unused_folders(), sep="\n")
+
+
 def _list(options: argparse.Namespace) -> None:
     """name all queries."""
     for name, query in all_queries().items():
         print(f"{name:28}{query.__doc__.splitlines()[0]}")
 
 
-_COMMANDS = {"plan": _plan, "scan": _scan, "query": _query, "list": _list}
+_COMMANDS = {"plan": _plan, "scan": _scan, "query": _query, "list": _list, "compact": _compact}

@@ -60,10 +60,15 @@ def materialize_measuring(
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in shared storage, for output that the caller gave no place."""
+    """An unused path in shared storage."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    """The folder `name` below `out_dir`, or a scratch folder if the caller gave none."""
+    return f"{out_dir}/{name}" if out_dir else scratch_folder(spark, name)
+
+
 def split_location(spark: SparkSession, path: str) -> tuple[str, str]:
     """`path` as its file system, such as "hdfs://host", and the absolute path in there."""
     file_system, location = _locate(spark, path)

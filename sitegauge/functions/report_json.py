@@ -112,7 +112,7 @@ def _again(path: tuple[str, ...], json_type: str) -> Column:
 
 
 def _reader(schema: str) -> Callable[[Column], Column]:
-    return lambda text: F.from_json(text, schema, _STRICT)
+    return lambda text: F.when(text.startswith("{"), F.from_json(text, schema, _STRICT))
 
 
 def _type_of(tree: dict | str) -> str:

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every white space character lies at or below the ideographic space, U+3000.
-WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+# Unicode's white space and the four ASCII separators, for use inside a character class.
+WHITE_SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
 
 
 def strip(text: Column | str) -> Column:
     """`text` without leading and trailing white space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_extract(text, rf"(?s)\A[{WHITE_SPACE}]*+(.*[^{WHITE_SPACE}])", 1)
 
 
 def is_set(text: Column | str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sitegauge.functions.text import or_else
+from sitegauge.functions.text import WHITE_SPACE, or_else
 
 UNKNOWN_DOMAIN = "unknown-domain"
 
@@ -50,7 +50,7 @@ def site(url: Column | str) -> Column:
 
 def domain_as_written(url: Column | str) -> Column:
     """The authority with its case, user and port, or "unknown-domain". Padding is ignored."""
-    pattern = rf"(?U)\A[\s\x1c-\x1f]*+(?:{_SCHEME})?//([^/?#]*)"
+    pattern = rf"\A[{WHITE_SPACE}]*+(?:{_SCHEME})?//([^/?#]*)"
     return or_else(F.regexp_extract(url, pattern, 1), UNKNOWN_DOMAIN)
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial, reduce
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
@@ -12,38 +14,40 @@ from pyspark.sql import functions as F
 from sitegauge.folders import materialize
 from sitegauge.functions.numbers import settled
 from sitegauge.metrics import DISPLAY_METRICS
-from sitegauge.operators.frames import spread
 from sitegauge.operators.reports import PAGE_KEY, of_known_pages
 from sitegauge.session import side_by_side
 
 # K-means can settle in a poor optimum, so the best of several seeded starts is kept.
 SEEDS = (1, 2, 3)
 
+_PAGES_PER_TASK = 50_000
+_MAX_TASKS = 20_000
+
 
 def cluster_pages(results: DataFrame, clusters: int = 5) -> DataFrame:
     """Per page and mode: its `results`, its mean display metrics and its k-means `cluster`.
 
     Each mode is clustered apart, on the standardized logarithms of the means. Pages that lack one
-    of the means are left out.
+    of the means are left out. Clusters are numbered from the fastest, 0, to the slowest.
     """
-    # K-means samples its starts per partition. A fixed layout of the rows makes reruns agree.
     profiles = materialize(
         of_known_pages(results)
         .groupBy(*PAGE_KEY)
         .agg(F.count("*").alias("results"), *(F.avg(name).alias(name) for name in DISPLAY_METRICS))
         .dropna()
         .withColumn("logs", F.array(*(settled(F.log1p(name)) for name in DISPLAY_METRICS)))
-        .transform(spread, "requested_url")
-        .sortWithinPartitions(*PAGE_KEY)
     )
     logs = [F.col("logs")[axis] for axis in range(len(DISPLAY_METRICS))]
+    # One small row per device mode, since each mode gets a model of its own.
     modes = profiles.groupBy("mode").agg(
-        F.count_distinct("logs").alias("different"),
+        F.count("*").alias("pages"),
+        F.count_distinct(F.xxhash64("logs")).alias("different"),
         F.array(*(settled(F.avg(log)) for log in logs)).alias("means"),
         F.array(*(settled(F.stddev_pop(log)) for log in logs)).alias("spreads"),
     )
-    clustered = [_cluster_mode(profiles, mode, clusters) for mode in modes.collect()]
+    steps = [partial(_cluster_mode, profiles, mode, clusters) for mode in modes.collect()]
     nothing = profiles.withColumn("cluster", F.lit(0)).limit(0)
+    clustered = side_by_side(results.sparkSession, *steps)
     return reduce(DataFrame.unionByName, clustered, nothing).drop("logs")
 
 
@@ -62,7 +66,11 @@ def _cluster_mode(profiles: DataFrame, mode: Row, clusters: int) -> DataFrame:
     if mode.different == 1:
         return in_mode.withColumn("cluster", F.lit(0))
     features = array_to_vector(F.array(*map(standardized, range(len(DISPLAY_METRICS)))))
-    points = in_mode.withColumn("features", features)
+    # K-means samples its starts per partition. A layout that follows from the data alone makes
+    # reruns agree, on any cluster.
+    partitions = min(math.ceil(mode.pages / _PAGES_PER_TASK), _MAX_TASKS)
+    laid_out = in_mode.repartition(partitions, "requested_url")
+    points = laid_out.sortWithinPartitions("requested_url").withColumn("features", features)
     # Spark fails if it finds fewer starting points than clusters. Each step finds at least one.
     k = min(clusters, mode.different)
     starts = (
@@ -71,4 +79,7 @@ def _cluster_mode(profiles: DataFrame, mode: Row, clusters: int) -> DataFrame:
     )
     models = side_by_side(points.sparkSession, *(partial(start.fit, points) for start in starts))
     best = min(models, key=lambda model: round(model.summary.trainingCost, 3))
-    return best.transform(points).drop("features")
+    slowness = [centre.sum() for centre in best.clusterCenters()]
+    places = F.lit(np.argsort(np.argsort(slowness)).tolist())
+    assigned = best.transform(in_mode.withColumn("features", features))
+    return assigned.withColumn("cluster", places[F.col("cluster")]).drop("features")

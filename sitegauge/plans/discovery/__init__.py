@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sitegauge.analytics import planning, templates
-from sitegauge.folders import materialize, scratch_folder
+from sitegauge.folders import materialize, output_folder
 from sitegauge.operators import discovery, sitemaps
 from sitegauge.plans.data import AuditData
 from sitegauge.stores.tables import save
@@ -13,9 +13,9 @@ from sitegauge.stores.tables import save
 
 def discover_site_urls(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every page that each sitemap scan can find. Failed fetches are stored in `fetch_errors`."""
-    out_dir = out_dir or scratch_folder(spark, "discovery")
+    path = output_folder(spark, out_dir, "fetch_errors")
     data = AuditData(spark, data_dir)
-    save(data.fetch_errors, f"{out_dir}/fetch_errors")
+    save(data.fetch_errors, path)
     return data.scan_pages
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitegauge.folders import materialize, scratch_folder
+from sitegauge.folders import materialize, output_folder, scratch_folder
 from sitegauge.metrics import RESULT_COLUMNS
 from sitegauge.operators.outcomes import tested_urls
 from sitegauge.operators.summary import mode_averages, summary_table
@@ -44,13 +44,13 @@ def import_summary_files(spark: SparkSession, root: str, out_dir: str | None = N
 
     `root` is not a data folder: it holds the files as `<layout>/<scan_id>.csv`.
     """
-    out_dir = out_dir or scratch_folder(spark, "summary-import")
+    path = output_folder(spark, out_dir, "history")
     layout, name = (F.split_part("file_uri", F.lit("/"), F.lit(place)) for place in (-2, -1))
     scan_id = F.substring_index(name, ".", 1).try_cast("long")
     results = typed_results(read_summary_cells(tune(spark), root)).withColumns(
         {"scan_id": scan_id, "layout": layout}
     )
-    return mode_averages(save(results, f"{out_dir}/history"), by=["scan_id", "layout"])
+    return mode_averages(save(results, path), by=["scan_id", "layout"])
 
 
 def summary_sql_append(

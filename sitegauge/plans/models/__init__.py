@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitegauge.folders import materialize, scratch_folder
+from sitegauge.folders import materialize, output_folder
 from sitegauge.metrics import DISPLAY_METRICS
 from sitegauge.models.failure_risk import FailureRiskModel, audit_attempts
 from sitegauge.models.holdout import mark_held_out
@@ -27,12 +27,12 @@ def mobile_score_prediction(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Each page's mobile score as predicted from its desktop audit. Saves `mobile_score_model`."""
-    out_dir = out_dir or scratch_folder(spark, "models")
+    path = output_folder(spark, out_dir, "mobile_score_model")
     data = AuditData(spark, data_dir)
     results = data.results("requested_url", "performance_score", *DISPLAY_METRICS)
     pages = materialize(desktop_profiles(results).join(mark_held_out(data.scans), "scan_id"))
     model = MobileScoreModel.fit(pages.where(~F.col("held_out")))
-    model.save(spark, f"{out_dir}/mobile_score_model")
+    model.save(spark, path)
     return model.predict(pages).select(
         "scan_id", "requested_url", "held_out", "desktop_score", "mobile_score", "predicted_score"
     )
@@ -40,7 +40,7 @@ def mobile_score_prediction(
 
 def audit_failure_risk(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The predicted risk and real outcome of the newest scans' audits. Saves `failure_model`."""
-    path = f"{out_dir or scratch_folder(spark, 'models')}/failure_model"
+    path = output_folder(spark, out_dir, "failure_model")
     data = AuditData(spark, data_dir)
     attempts = audit_attempts(flatten_reports(data.reports, ["requested_url"]), data.failures)
     attempts = materialize(attempts.join(mark_held_out(data.scans), "scan_id"))
@@ -52,7 +52,7 @@ def page_profile_clusters(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Pages grouped by how they are slow. Each group's size and means go to `page_clusters`."""
-    out_dir = out_dir or scratch_folder(spark, "models")
+    path = output_folder(spark, out_dir, "page_clusters")
     clustered = cluster_pages(AuditData(spark, data_dir).results("requested_url", *DISPLAY_METRICS))
-    save(describe_clusters(clustered), f"{out_dir}/page_clusters")
+    save(describe_clusters(clustered), path)
     return clustered.select("requested_url", "mode", "results", "cluster")

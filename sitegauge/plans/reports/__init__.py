@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitegauge.folders import materialize, scratch_folder
+from sitegauge.folders import materialize, output_folder, scratch_folder
 from sitegauge.metrics import METRICS, RESULT_COLUMNS
 from sitegauge.operators.reports import (
     drop_copies,
@@ -27,9 +27,9 @@ def report_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The unreadable reports and why. They are stored with their raw text in `quarantine`."""
-    out_dir = out_dir or scratch_folder(spark, "quarantine")
+    path = output_folder(spark, out_dir, "quarantine")
     rejected = quarantine_reports(AuditData(spark, data_dir).reports)
-    return save(rejected, f"{out_dir}/quarantine").drop("report_json")
+    return save(rejected, path).drop("report_json")
 
 
 def overall_mode_averages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,15 +45,19 @@ def scan_mode_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 def summarize_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each scan's summary of all its reports, planned or not: two averages, then the results.
 
-    Stores the rows in `summaries`, clustered by scan, and unreadable reports in `quarantine`.
+    Stores the rows in `summaries`, sorted by scan, so that reading one scan skips all other files.
+    Unreadable reports go to `quarantine`.
     """
     out_dir = out_dir or scratch_folder(spark, "summaries")
     reports = AuditData(spark, data_dir).reports
     triaged = materialize(drop_copies(triage_reports(reports)))
+
+    def store_summaries() -> DataFrame:
+        summary = summary_table(readable(triaged)).repartitionByRange("scan_id", "row_no")
+        return save(summary.sortWithinPartitions("scan_id", "row_no"), f"{out_dir}/summaries")
+
     summary, _ = side_by_side(
-        spark,
-        lambda: save(summary_table(readable(triaged)), f"{out_dir}/summaries"),
-        lambda: save(unreadable(triaged), f"{out_dir}/quarantine"),
+        spark, store_summaries, lambda: save(unreadable(triaged), f"{out_dir}/quarantine")
     )
     return summary.select(*SUMMARY_COLUMNS)
 
@@ -63,7 +67,7 @@ def summarize_report_tree(spark: SparkSession, root: str, out_dir: str | None =
 
     `root` is the top of the tree, not a data folder. Unreadable files are stored in `quarantine`.
     """
-    out_dir = out_dir or scratch_folder(spark, "tree-summary")
+    path = output_folder(spark, out_dir, "quarantine")
     triaged = materialize(triage_reports(read_reports(tune(spark), root)))
-    save(unreadable(triaged), f"{out_dir}/quarantine")
+    save(unreadable(triaged), path)
     return mode_averages(readable(triaged), by=["output_dir", "run_iteration"])

@@ -46,7 +46,7 @@ def run_scans(data: AuditData, out_dir: str, database: SqlTable | None = None) -
     last three and affects no other scan. The summaries also go to `database`, if one is given.
 
     Running the job again with the same `out_dir` finishes what a stop left undone. Finished CSV
-    files stay as they are, and no row enters the database twice.
+    files stay as they are, and rows that the database holds already are not sent again.
     """
     log.info("Planning audits and reading reports")
     urls, runs, triaged = side_by_side(

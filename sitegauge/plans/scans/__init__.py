@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sitegauge.analytics import planning
-from sitegauge.folders import materialize, scratch_folder
+from sitegauge.folders import materialize, output_folder, scratch_folder
 from sitegauge.operators import outcomes, scans, url_lists
 from sitegauge.operators.discovery import site_base
 from sitegauge.plans.data import AuditData
@@ -69,9 +69,9 @@ def resume_stopped_scans(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """The audits that stopped scans never reached, in order. Stored in `remaining_tasks`."""
-    out_dir = out_dir or scratch_folder(spark, "resume")
+    path = output_folder(spark, out_dir, "remaining_tasks")
     remaining = outcomes.remaining_tasks(_outcomes(AuditData(spark, data_dir)))
-    return save(remaining, f"{out_dir}/remaining_tasks")
+    return save(remaining, path)
 
 
 def unplanned_reports(spark: SparkSession, data_dir: str) -> DataFrame:

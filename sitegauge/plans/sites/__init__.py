@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sitegauge.analytics import audits, resources, sites, sketches
-from sitegauge.folders import scratch_folder
+from sitegauge.folders import output_folder
 from sitegauge.metrics import DISPLAY_METRICS, METRICS, SCORES
 from sitegauge.plans.data import AuditData
 from sitegauge.stores.tables import save
@@ -67,6 +67,6 @@ def approx_distinct_pages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Estimated distinct pages per site and month, rolled up from the stored `page_sketches`."""
-    out_dir = out_dir or scratch_folder(spark, "page-sketches")
+    path = output_folder(spark, out_dir, "page_sketches")
     monthly = sketches.page_sketches(AuditData(spark, data_dir).results("requested_url"))
-    return sketches.distinct_page_totals(save(monthly, f"{out_dir}/page_sketches"))
+    return sketches.distinct_page_totals(save(monthly, path))

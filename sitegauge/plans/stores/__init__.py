@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitegauge.folders import scratch_folder
+from sitegauge.folders import output_folder
 from sitegauge.operators.responses import is_usable
 from sitegauge.plans.data import AuditData
 from sitegauge.sources.batches import in_batches
@@ -21,7 +21,7 @@ from sitegauge.stores.history import ScoreHistory
 
 def archive_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the raw reports to the append-only `archive`, and return its inventory."""
-    archive = ReportArchive(spark, _place(spark, out_dir, "archive"))
+    archive = ReportArchive(spark, output_folder(spark, out_dir, "archive"))
     for batch in in_batches(AuditData(spark, data_dir).reports, "report_id"):
         archive.merge(batch)
     return archive.inventory()
@@ -31,7 +31,7 @@ def response_store_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Merge the fetch log into `current_responses`, and return what it holds for each URL."""
-    store = ResponseStore(spark, _place(spark, out_dir, "current_responses"))
+    store = ResponseStore(spark, output_folder(spark, out_dir, "current_responses"))
     for batch in in_batches(AuditData(spark, data_dir).responses, "response_id"):
         store.merge(batch)
     return store.read().select(
@@ -48,7 +48,7 @@ def latest_page_results_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep the newest result of every page and device mode in `latest_results`."""
-    store = LatestResults(spark, _place(spark, out_dir, "latest_results"))
+    store = LatestResults(spark, output_folder(spark, out_dir, "latest_results"))
     return _merge_reports(AuditData(spark, data_dir), store)
 
 
@@ -56,13 +56,13 @@ def daily_site_metrics_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep each site's daily averages in `daily_metrics`; late reports correct their own day."""
-    store = DailySiteMetrics(spark, _place(spark, out_dir, "daily_metrics"))
+    store = DailySiteMetrics(spark, output_folder(spark, out_dir, "daily_metrics"))
     return _merge_reports(AuditData(spark, data_dir), store)
 
 
 def page_score_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the changes of each page's accessibility, best-practice and SEO in `score_history`."""
-    store = ScoreHistory(spark, _place(spark, out_dir, "score_history"))
+    store = ScoreHistory(spark, output_folder(spark, out_dir, "score_history"))
     return _merge_reports(AuditData(spark, data_dir), store)
 
 
@@ -72,7 +72,3 @@ def _merge_reports(
     for batch in in_batches(data.reports, "arrived_at"):
         store.merge(batch)
     return store.read()
-
-
-def _place(spark: SparkSession, out_dir: str | None, name: str) -> str:
-    return f"{out_dir}/{name}" if out_dir else scratch_folder(spark, name)

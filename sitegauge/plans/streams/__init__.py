@@ -1,14 +1,14 @@
 """The streaming jobs, run over a data folder's history as if it were arriving.
 
-Each returns what its job has published once all batches are through. `out_dir` must be new. For a
-live feed, create the job itself and call its `start`.
+Each returns what its job has published once all batches are through. For a live feed, create the
+job itself and call its `start`.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitegauge.folders import scratch_folder
+from sitegauge.folders import output_folder
 from sitegauge.plans.data import AuditData
 from sitegauge.sources.batches import in_batches
 from sitegauge.streaming.alerts import FailureBurstStream, ScoreDropStream
@@ -22,7 +22,7 @@ def stream_report_results(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Flatten each report as it arrives and append it to the results table."""
-    job = ResultStream(spark, out_dir or scratch_folder(spark, "results"))
+    job = ResultStream(spark, output_folder(spark, out_dir, "live_results"))
     return job.backfill(_arriving_reports(spark, data_dir)).drop("report_path")
 
 
@@ -30,7 +30,7 @@ def stream_mode_averages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Running desktop and mobile averages per scan."""
-    job = ModeAverageStream(spark, out_dir or scratch_folder(spark, "averages"))
+    job = ModeAverageStream(spark, output_folder(spark, out_dir, "live_averages"))
     return job.backfill(_arriving_reports(spark, data_dir))
 
 
@@ -38,7 +38,7 @@ def stream_hourly_metrics(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Audit throughput, lateness and performance per hour of audit time."""
-    job = HourlyMetricStream(spark, out_dir or scratch_folder(spark, "hours"))
+    job = HourlyMetricStream(spark, output_folder(spark, out_dir, "live_hours"))
     return job.backfill(_arriving_reports(spark, data_dir))
 
 
@@ -47,19 +47,19 @@ def stream_scan_progress(
 ) -> DataFrame:
     """How far each scan has got, by matching arriving reports and failures to its plan."""
     data = AuditData(spark, data_dir)
-    job = ScanProgressStream(spark, out_dir or scratch_folder(spark, "progress"), data.tasks)
+    job = ScanProgressStream(spark, output_folder(spark, out_dir, "live_progress"), data.tasks)
     return job.backfill(_arriving_reports(spark, data_dir), in_batches(data.failures, "failure_id"))
 
 
 def stream_mode_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The desktop and mobile audit of a page and run, paired if they arrive within 24 hours."""
-    job = ModePairStream(spark, out_dir or scratch_folder(spark, "pairs"))
+    job = ModePairStream(spark, output_folder(spark, out_dir, "live_pairs"))
     return job.backfill(_arriving_reports(spark, data_dir))
 
 
 def stream_score_drops(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Alerts for fresh audits that score 0.15 or more below their page's last three."""
-    job = ScoreDropStream(spark, out_dir or scratch_folder(spark, "score-drops"))
+    job = ScoreDropStream(spark, output_folder(spark, out_dir, "live_score_drops"))
     return job.backfill(_arriving_reports(spark, data_dir))
 
 
@@ -67,7 +67,7 @@ def stream_failure_bursts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Site outages: three or more failed audits, each within five minutes of the one before."""
-    job = FailureBurstStream(spark, out_dir or scratch_folder(spark, "bursts"))
+    job = FailureBurstStream(spark, output_folder(spark, out_dir, "live_bursts"))
     return job.backfill(in_batches(AuditData(spark, data_dir).failures, "failure_id"))
 
 
@@ -75,7 +75,7 @@ def stream_new_page_urls(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """The audit queue: each page, from the first time that any fetched sitemap lists it."""
-    job = NewPageStream(spark, out_dir or scratch_folder(spark, "new-pages"))
+    job = NewPageStream(spark, output_folder(spark, out_dir, "live_new_pages"))
     return job.backfill(in_batches(AuditData(spark, data_dir).responses, "response_id"))
 
 

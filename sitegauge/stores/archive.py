@@ -27,7 +27,8 @@ class ReportArchive:
 
     def read(self) -> DataFrame:
         """The archived reports. A filter on run and mode opens only their folders."""
-        return self._table.read()
+        # An empty text cannot name a folder, and comes back as a null.
+        return self._table.read().fillna({"mode": ""})
 
     def inventory(self) -> DataFrame:
         """The size and SHA-256 of each archived text, to check the archive against its source."""

@@ -15,7 +15,7 @@ from sitegauge.operators.reports import (
 )
 from sitegauge.operators.responses import FETCH_ORDER
 from sitegauge.sources.tables import SCHEMAS
-from sitegauge.stores.tables import KeyedTable
+from sitegauge.stores.keyed import KeyedTable
 
 
 class ResponseStore:

@@ -10,7 +10,7 @@ from sitegauge.functions.times import iso_instant
 from sitegauge.metrics import METRICS, typed
 from sitegauge.operators.reports import flatten_reports, with_site
 from sitegauge.operators.summary import mode_averages
-from sitegauge.stores.tables import PartitionedTable, StoredTable
+from sitegauge.stores.tables import StoredTable
 
 _DAY = "site string, mode string, fetch_date date"
 
@@ -26,7 +26,7 @@ class DailySiteMetrics:
         self._counted = StoredTable(
             spark, f"{path}/counted", f"report_id bigint, {_DAY}, {typed(METRICS)}"
         )
-        self._days = PartitionedTable(
+        self._days = StoredTable(
             spark, f"{path}/days", f"{_DAY}, results bigint, {typed(METRICS)}", ["fetch_date"]
         )
 

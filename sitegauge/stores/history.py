@@ -16,7 +16,8 @@ from sitegauge.operators.reports import (
     of_known_pages,
     with_fetched_at,
 )
-from sitegauge.stores.tables import KeyedLog, KeyedTable
+from sitegauge.session import side_by_side
+from sitegauge.stores.keyed import KeyedTable
 
 # Performance is left out: it differs a little in every run, while these change with the page.
 TRACKED = ("accessibility_score", "best_practices_score", "seo_score")
@@ -66,7 +67,7 @@ class ScoreHistory:
 
     def __init__(self, spark: SparkSession, path: str):
         by_page = (PAGE_KEY, site("requested_url"))
-        self._observations = KeyedLog(spark, f"{path}/observations", self.OBSERVATIONS, *by_page)
+        self._observations = KeyedTable(spark, f"{path}/observations", self.OBSERVATIONS, *by_page)
         self._versions = KeyedTable(spark, f"{path}/versions", self.VERSIONS, *by_page)
 
     def merge(self, reports: DataFrame) -> None:
@@ -76,8 +77,12 @@ class ScoreHistory:
         batch = materialize(timed.select(*self._observations.columns).distinct()).dropna()
         known = self._observations.read_keys_of(batch)
         new = batch.join(known, "report_id", "left_anti")
-        self._observations.append(new)
-        self._versions.replace_keys(score_versions(known.unionByName(new)))
+        # Whichever write a stop cuts short, sending the batch again completes it.
+        side_by_side(
+            reports.sparkSession,
+            lambda: self._observations.append(new),
+            lambda: self._versions.replace_keys(score_versions(known.unionByName(new))),
+        )
 
     def read(self) -> DataFrame:
         """All versions. The current one of a page has no `valid_to`."""

@@ -1,34 +1,39 @@
 """Parquet tables that change by adding a folder, never by rewriting one.
 
-Every write goes to a new numbered folder, `commit=00000007-<label>`, and counts only once Spark
-has marked it complete. So a stop leaves the last complete state readable, and nothing is ever
+Every write goes to a new numbered folder, such as `commit=00000007-append`, and counts only once
+Spark has marked it complete. So a stop leaves the last complete state readable, and nothing is ever
 deleted. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sitegauge.folders import child_names, exists, materialize_measuring
-from sitegauge.operators.frames import last_per_key, no_rows
-from sitegauge.operators.joins import lookup
+from sitegauge.folders import child_names, exists
+from sitegauge.operators.frames import no_rows
 
-# Choose about one bucket per gigabyte that a keyed table will hold, before its first write.
-BUCKETS_SETTING = "spark.sitegauge.buckets"
-DEFAULT_BUCKETS = 8
+# What a commit does to the rows before it: adds to them, or replaces some partitions or all.
+_APPEND, _PARTITIONS, _WHOLE = "append", "partitions", "whole"
 
 _PREFIX = "commit="
-_WHOLE = "whole"
 _WRITE_OPTIONS = {"compression": "zstd", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
+class _Commit(NamedTuple):
+    folder: str
+    number: str
+    kind: str
+    label: str = ""
+
+
 class StoredTable:
-    """A table that is appended to or replaced as a whole."""
+    """A table with a declared schema. A write labelled by `once` is skipped if it is repeated."""
 
     def __init__(
         self,
@@ -42,187 +47,98 @@ class StoredTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = list(partition_by)
 
-    def read(self) -> DataFrame:
-        """The table as of now. Later writes do not change the frame."""
-        return self._read(self._live_folders())
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> StoredTable:
+        """An existing table, with the schema and partition columns that its files show."""
+        for commit in cls(spark, path, StructType())._live_commits():
+            folder, columns = commit.folder, []
+            while partitions := _partitions_in(spark, folder):
+                folder = f"{folder}/{partitions[0]}"
+                columns.append(partitions[0].partition("=")[0])
+            if any(name.endswith(".parquet") for name in child_names(spark, folder)):
+                sample = spark.read.option("basePath", commit.folder).parquet(folder)
+                return cls(spark, path, sample.schema, columns)
+        raise FileNotFoundError(f"No table has been saved at {path}.")
+
+    def read(self, partitions: Collection[int | date] | None = None) -> DataFrame:
+        """The table as of now, or only the rows with these values of its first partition column."""
+        folders = self._live_folders()
+        if partitions is not None:
+            wanted = {f"{self.partition_by[0]}={value}" for value in partitions}
+            folders = [folder for folder in folders if folder.rpartition("/")[2] in wanted]
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(*self.schema.names)
 
-    def read_partitions(self, values: Collection[int | date]) -> DataFrame:
-        """The rows with these values in the first partition column. No other folder is opened."""
-        wanted = {f"{self.partition_by[0]}={value}" for value in values}
-        return self._read([f"{commit}/{name}" for commit, name in self._parts() if name in wanted])
+    def append(self, rows: DataFrame, once: str = "") -> None:
+        """Add `rows`."""
+        self._write(rows, _APPEND, once)
 
-    def append(self, rows: DataFrame, once: str | None = None) -> None:
-        """Add `rows`. A write labelled by `once` is skipped if it has completed before."""
-        if not (once and self.has_write(once)):
-            self._write(rows, once or "part")
+    def replace_partitions(self, rows: DataFrame, once: str = "") -> None:
+        """Let `rows` take the place of the partitions that they fall into, and of no others."""
+        self._write(rows, _PARTITIONS, once)
 
     def replace(self, rows: DataFrame) -> None:
         """Let `rows` take the place of everything."""
         self._write(rows, _WHOLE)
 
+    def has_write(self, label: str) -> bool:
+        """Whether a write with this label has completed."""
+        return any(self._is_complete(commit) for commit in self._commits() if commit.label == label)
+
     def compact(self) -> None:
         """Rewrite the table as one commit of evenly sized files."""
         self.replace(self.read().hint("rebalance"))
 
     def unused_folders(self) -> list[str]:
         """The commits that a new reader no longer opens, for their owner to expire when idle."""
-        used = {folder.partition("/")[0] for folder in self._live_folders()}
-        return [f"{self.path}/{commit}" for commit in self._commits() if commit not in used]
-
-    def has_write(self, label: str) -> bool:
-        """Whether a write with this label has completed."""
-        return any(_label(name) == label and self._is_complete(name) for name in self._commits())
-
-    def _commits(self) -> list[str]:
-        return [name for name in child_names(self.spark, self.path) if name.startswith(_PREFIX)]
+        live = self._live_folders()
+        used = {*live, *(folder.rpartition("/")[0] for folder in live)}
+        return [commit.folder for commit in self._commits() if commit.folder not in used]
+
+    def _write(self, rows: DataFrame, kind: str, label: str = "") -> None:
+        if label and self.has_write(label):
+            return
+        number = max((int(commit.number) for commit in self._commits()), default=0) + 1
+        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        if self.partition_by:
+            # Gathers small partitions into few files and splits large ones over many tasks.
+            rows = rows.hint("rebalance", *map(F.col, self.partition_by))
+        folder = f"{self.path}/{_PREFIX}{number:08d}-{kind}-{label}".removesuffix("-")
+        rows.write.options(**_WRITE_OPTIONS).partitionBy(self.partition_by).parquet(folder)
 
-    def _is_complete(self, commit: str) -> bool:
-        return exists(self.spark, f"{self.path}/{commit}/_SUCCESS")
+    def _commits(self) -> list[_Commit]:
+        return [
+            _Commit(f"{self.path}/{name}", *name.removeprefix(_PREFIX).split("-", 2))
+            for name in child_names(self.spark, self.path)
+            if name.startswith(_PREFIX)
+        ]
 
-    def _live_folders(self) -> list[str]:
-        return self._live_commits()
+    def _is_complete(self, commit: _Commit) -> bool:
+        return exists(self.spark, f"{commit.folder}/_SUCCESS")
 
-    def _parts(self) -> Iterator[tuple[str, str]]:
-        """(commit, partition folder) for all that make up the table, newest first."""
-        for commit in self._live_commits():
-            for name in child_names(self.spark, f"{self.path}/{commit}"):
-                if name.startswith(f"{self.partition_by[0]}="):
-                    yield commit, name
-                elif "=" in name:
-                    raise ValueError(f"{self.path} holds {name}, not {self.partition_by[0]}.")
-
-    def _live_commits(self) -> list[str]:
-        """The complete commits back to the last replacement, newest first."""
+    def _live_commits(self) -> list[_Commit]:
+        """The complete commits back to the last one that replaced everything, newest first."""
         live = []
         for commit in filter(self._is_complete, reversed(self._commits())):
             live.append(commit)
-            if _label(commit) == _WHOLE:
+            if commit.kind == _WHOLE:
                 break
         return live
 
-    def _read(self, folders: Collection[str]) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
-        return rows.select(*self.schema.names)
-
-    def _write(self, rows: DataFrame, label: str) -> None:
-        number = max(map(_number, self._commits()), default=0) + 1
-        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        if self.partition_by:
-            # Gathers small partitions into few files and splits large ones over many tasks.
-            rows = rows.hint("rebalance", *map(F.col, self.partition_by))
-        writer = rows.write.options(**_WRITE_OPTIONS).partitionBy(self.partition_by)
-        writer.parquet(f"{self.path}/{_PREFIX}{number:08d}-{label}")
-
-
-class PartitionedTable(StoredTable):
-    """A table in which a write replaces the partitions it holds rows for, and no others."""
-
-    def replace_partitions(self, rows: DataFrame, once: str | None = None) -> None:
-        """Write the full new content of some partitions."""
-        self.append(rows, once)
-
     def _live_folders(self) -> list[str]:
-        return [f"{commit}/{name}" for commit, name in self._parts()]
-
-    def _parts(self) -> Iterator[tuple[str, str]]:
-        seen = set()
-        for commit, name in super()._parts():
-            if name not in seen:
-                seen.add(name)
-                yield commit, name
-
-
-class _Bucketed:
-    """A table in hash buckets, so that the rows of some keys can be read alone.
-
-    `bucket_by` must follow from the key. It should keep together the keys that change together,
-    such as the pages of one site.
-    """
-
-    _layout: type[StoredTable]
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        key: Sequence[str],
-        bucket_by: Column | str,
-    ):
-        buckets = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
-        # The count is part of the name, so that opening a table with another count is an error.
-        self._column = f"bucket_of_{buckets}"
-        self._bucket = F.pmod(F.xxhash64(bucket_by), F.lit(buckets))
-        self._table = self._layout(spark, path, f"{schema}, {self._column} int", [self._column])
-        self.key = list(key)
-        self.columns = self._table.schema.names[:-1]
-
-    def read(self) -> DataFrame:
-        """The table as of now."""
-        return self._table.read().drop(self._column)
-
-    def read_buckets_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the buckets that `rows` fall into."""
-        return self._read_buckets(rows.agg(F.collect_set(self._bucket)).first()[0])
-
-    def read_keys_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows whose key occurs in `rows`."""
-        keys = rows.select(*self.key).distinct()
-        return lookup(self.read_buckets_of(rows), keys, self.key, "left_semi")
-
-    def has_write(self, label: str) -> bool:
-        """Whether a write with this label has completed."""
-        return self._table.has_write(label)
-
-    def _read_buckets(self, buckets: Collection[int]) -> DataFrame:
-        return self._table.read_partitions(buckets).drop(self._column)
-
-
-class KeyedLog(_Bucketed):
-    """A table that is only appended to, and read back by key."""
-
-    _layout = StoredTable
-
-    def append(self, rows: DataFrame, once: str | None = None) -> None:
-        """Add `rows`. A write labelled by `once` is skipped if it has completed before."""
-        self._table.append(rows.withColumn(self._column, self._bucket), once)
-
-
-class KeyedTable(_Bucketed):
-    """A table that is updated by key. An update rewrites only the buckets it touches."""
-
-    _layout = PartitionedTable
-
-    def keep_latest(self, rows: DataFrame, order: Sequence[str]) -> None:
-        """Insert new keys, and update known ones unless the stored row is later in `order`."""
-
-        def latest(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return last_per_key(stored.unionByName(new), self.key, order)
-
-        self._merge(last_per_key(rows.select(*self.columns), self.key, order), latest)
-
-    def replace_keys(self, rows: DataFrame, once: str | None = None) -> None:
-        """Let `rows` take the place of all stored rows that have one of their keys."""
-
-        def replaced(stored: DataFrame, new: DataFrame) -> DataFrame:
-            keys = new.select(*self.key).distinct()
-            return stored.join(keys, self.key, "left_anti").unionByName(new)
-
-        self._merge(rows.select(*self.columns), replaced, once)
-
-    def _merge(
-        self,
-        rows: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        once: str | None = None,
-    ) -> None:
-        rows, buckets = materialize_measuring(rows, F.collect_set(self._bucket))
-        if buckets:
-            merged = combine(self._read_buckets(buckets), rows)
-            self._table.replace_partitions(merged.withColumn(self._column, self._bucket), once)
+        if not self.partition_by:
+            return [commit.folder for commit in self._live_commits()]
+        folders, replaced = [], set()
+        for commit in self._live_commits():
+            names = _partitions_in(self.spark, commit.folder)
+            if names and not names[0].startswith(f"{self.partition_by[0]}="):
+                raise ValueError(f"{self.path} holds {names[0]}, not {self.partition_by[0]}.")
+            folders += [f"{commit.folder}/{name}" for name in names if name not in replaced]
+            if commit.kind == _PARTITIONS:
+                replaced.update(names)
+        return folders
 
 
 def save(rows: DataFrame, path: str) -> DataFrame:
@@ -233,16 +149,9 @@ def save(rows: DataFrame, path: str) -> DataFrame:
 
 
 def load(spark: SparkSession, path: str) -> DataFrame:
-    """The content of a table that `save` wrote."""
-    for commit in reversed(child_names(spark, path)):
-        if _label(commit) == _WHOLE and exists(spark, f"{path}/{commit}/_SUCCESS"):
-            return spark.read.parquet(f"{path}/{commit}")
-    raise FileNotFoundError(f"No table has been saved at {path}.")
-
-
-def _number(commit: str) -> int:
-    return int(commit.removeprefix(_PREFIX).partition("-")[0])
+    """The current content of any table that the library wrote."""
+    return StoredTable.open(spark, path).read()
 
 
-def _label(commit: str) -> str:
-    return commit.partition("-")[2]
+def _partitions_in(spark: SparkSession, folder: str) -> list[str]:
+    return [name for name in child_names(spark, folder) if "=" in name]

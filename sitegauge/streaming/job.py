@@ -14,7 +14,7 @@ from sitegauge.operators.frames import no_rows
 from sitegauge.session import set_defaults, tune
 
 # A row group is the least that a task can read, and rows of raw text are slow to parse.
-_SHORT_ROW_GROUPS = {"parquet.block.size": str(1 << 20)}
+_SHORT_ROW_GROUPS = {"parquet.block.size": str(1 << 20), "compression": "zstd"}
 
 # State grows with the history, so it is kept on disk and not on the executors' heap.
 _PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"

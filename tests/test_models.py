@@ -147,7 +147,7 @@ def test_predictions_exist_with_next_to_nothing_to_learn_from(spark, tmp_path, o
     assert tuples(risks, "risk") == [(0.25 if older_scans else 0.5,)]
 
 
-def test_clusters_are_tight_and_the_same_in_every_run(spark, medium_data, tmp_path):
+def test_clusters_are_tight_and_the_same_in_every_run(spark, medium_data, tmp_path, settings):
     clustered = models.page_profile_clusters(spark, medium_data, str(tmp_path))
     found = clustered.toPandas().set_index(["mode", "requested_url"]).sort_index()
     results = run_sql(medium_data, RESULTS).to_pandas().query("requested_url != ''")
@@ -164,6 +164,7 @@ def test_clusters_are_tight_and_the_same_in_every_run(spark, medium_data, tmp_pa
         assert distances[np.arange(len(points)), cluster].sum() <= 0.35 * (points.values**2).sum()
     sizes = tuples(load(spark, f"{tmp_path}/page_clusters"), "mode", "cluster", "pages")
     assert sizes == tuples(clustered.groupBy("mode", "cluster").count())
+    settings({"spark.sql.shuffle.partitions": 3})
     assert tuples(models.page_profile_clusters(spark, medium_data)) == tuples(clustered)
 
 
