@@ -5,6 +5,8 @@ Every function takes `results` with each report once, as `unique_results` gives
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,19 @@ from sitegauge.operators.reports import PAGE_KEY, of_known_pages
 
 PAGE_IN_SCAN = ("scan_id", *PAGE_KEY)
 
+# The least change of a performance score that is not put down to noise.
+MARKED_CHANGE = 0.1
+
+# The usual upper limits of "good" loading, in each metric's displayed unit.
+BUDGETS = {
+    "first_contentful_paint": 1.8,
+    "largest_contentful_paint": 2.5,
+    "interactive": 3.8,
+    "speed_index": 3.4,
+    "total_blocking_time": 200,
+    "cumulative_layout_shift": 0.1,
+}
+
 
 def mean_in_mode(metric: str, mode: str) -> Column:
     """The aggregate mean of `metric` over the results of one device mode."""
@@ -73,8 +88,11 @@ def mode_gaps(results: DataFrame) -> DataFrame:
     )
 
 
-def regressions(results: DataFrame, scans: DataFrame, min_drop: float = 0.1) -> DataFrame:
-    """Pages whose mean performance fell by `min_drop` since the scan that last measured them."""
+def score_changes(results: DataFrame, scans: DataFrame) -> DataFrame:
+    """Each page's mean performance in a scan, beside that in the scan that last measured it.
+
+    The earlier figures and `score_drop` are null where a page is measured for the first time.
+    """
     scores = _scored(results).groupBy(*PAGE_IN_SCAN).agg(F.avg("performance_score").alias("score"))
     dated = scores.join(scans.select("scan_id", "started_at"), "scan_id")
     return (
@@ -87,7 +105,58 @@ def regressions(results: DataFrame, scans: DataFrame, min_drop: float = 0.1) ->
             "score",
             settled(F.col("before.score") - F.col("score")).alias("score_drop"),
         )
-        .where(F.col("score_drop") >= min_drop)
+    )
+
+
+def regressions(results: DataFrame, scans: DataFrame, min_drop: float = MARKED_CHANGE) -> DataFrame:
+    """Pages whose mean performance fell by `min_drop` since the scan that last measured them."""
+    return score_changes(results, scans).where(F.col("score_drop") >= min_drop)
+
+
+def like_for_like(
+    results: DataFrame, scans: DataFrame, min_change: float = MARKED_CHANGE
+) -> DataFrame:
+    """Per scan and mode, how performance moved on the pages that had been measured before.
+
+    A scan's plain average also moves when it merely audits other pages. Here new pages are only
+    counted, and every other page weighs the same before and after.
+    """
+    drop = F.col("score_drop")
+    return (
+        score_changes(results, scans)
+        .groupBy("scan_id", "mode")
+        .agg(
+            F.count_if(drop.isNull()).alias("new_pages"),
+            F.count(drop).alias("compared_pages"),
+            F.count_if(drop <= -min_change).alias("better_pages"),
+            F.count_if(drop >= min_change).alias("worse_pages"),
+            F.avg("previous_score").alias("previous_score"),
+            F.avg(F.when(drop.isNotNull(), F.col("score"))).alias("score"),
+        )
+    )
+
+
+def over_budget(results: DataFrame, budgets: Mapping[str, float] = BUDGETS) -> DataFrame:
+    """Per scan, mode and metric: how many pages exceed its budget on average, and the worst one."""
+    page_means = aggregate_each(
+        of_known_pages(results).groupBy(*PAGE_IN_SCAN),
+        list(budgets),
+        "metric",
+        lambda value: {"value": F.avg(value)},
+    )
+    limits = F.map_from_arrays(F.lit(list(budgets)), F.lit(list(map(float, budgets.values()))))
+    worst = F.max(F.struct("value", "requested_url"))
+    return (
+        page_means.where(F.col("value").isNotNull())
+        .withColumn("value", settled(F.col("value")))
+        .groupBy("scan_id", "mode", "metric")
+        .agg(
+            limits[F.col("metric")].alias("budget"),
+            F.count("*").alias("pages"),
+            F.count_if(F.col("value") > limits[F.col("metric")]).alias("pages_over"),
+            worst["requested_url"].alias("worst_url"),
+            worst["value"].alias("worst_value"),
+        )
     )
 
 

@@ -1,4 +1,4 @@
-"""The command line: plan audits, summarize scans, or run any ready-made query."""
+"""The command line: plan audits, summarize scans, watch them run, or run a ready-made query."""
 
 from __future__ import annotations
 
@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sitegauge.operators.reports import VERSION_KEY_SETTING
 from sitegauge.operators.scans import DEFAULTS
+from sitegauge.plans import live
 from sitegauge.plans.catalog import all_queries
 from sitegauge.plans.data import AuditData
 from sitegauge.plans.scan_job import run_scans, write_plan
 from sitegauge.session import build_session
 from sitegauge.sinks.summary_sql import SqlTable
-from sitegauge.sources.report_tree import list_run_folders, read_planned_reports
+from sitegauge.sources.report_tree import list_run_folders, read_planned_reports, stream_reports
 from sitegauge.sources.tables import SCHEMAS
-from sitegauge.sources.url_lists import read_url_lists
+from sitegauge.sources.url_lists import read_url_list, read_url_lists
 from sitegauge.stores.tables import StoredTable, save
 
 log = logging.getLogger("sitegauge")
@@ -47,23 +48,36 @@ def parse_options(arguments: Sequence[str] | None = None) -> argparse.Namespace:
             parser.error(f"unknown options in {options.config_file}: {', '.join(sorted(unknown))}")
         parser.set_defaults(**settings)
         options = parser.parse_intermixed_args(arguments)
-    if options.command in ("plan", "scan") and not options.output:
-        parser.error(f"{options.command} needs --output")
-    if options.command in ("plan", "scan") and not (options.input or _names_one_scan(options)):
-        parser.error("give --input, or one of --url-target, --csv-input-file and --base-url")
-    if options.command == "query" and not (options.input and options.name in all_queries()):
-        parser.error("query needs --input and a name from the command 'list'")
-    if options.command == "compact" and not options.name:
-        parser.error("compact needs the folder of a table")
+    if complaint := _complaint(options):
+        parser.error(f"{options.command} needs {complaint}")
     return options
 
 
+def _complaint(options: argparse.Namespace) -> str | None:
+    """What the command lacks, if anything."""
+    command = options.command
+    if command in ("plan", "scan", "watch") and not options.output:
+        return "--output"
+    if command in ("plan", "scan") and not (options.input or _names_one_scan(options)):
+        return "--input, or one of --url-target, --csv-input-file and --base-url"
+    if command == "query" and not (options.input and options.name in all_queries()):
+        return "--input and a name from the command 'list'"
+    if command == "watch" and options.report_tree:
+        return None if options.name == "results" else "the name 'results' to read --report-tree"
+    if command == "watch" and not (options.input and options.name in live.JOBS):
+        return f"--input and one of the names {', '.join(live.JOBS)}"
+    if command == "compact" and not options.name:
+        return "the folder of a table"
+    return None
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sitegauge", description=__doc__)
     purposes = " ".join(f"{name}: {run.__doc__}" for name, run in _COMMANDS.items())
     parser.add_argument("command", choices=_COMMANDS, help=purposes)
-    parser.add_argument("name", nargs="?", help="the query to run, or the table folder to compact")
+    parser.add_argument("name", nargs="?", help="the query, streaming job or table folder")
     parser.add_argument("--config-file", help="JSON or YAML file with values for absent options")
+    parser.add_argument("--every", help="keep watching, with a batch so often, such as '1 minute'")
     parser.add_argument("--debug", action="store_true", help="log in more detail")
     parser.add_argument("--log-file", help="also write the log to this file")
 
@@ -83,7 +97,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add = parser.add_argument_group("one scan, in place of the table scans").add_argument
     add("--url-target", help="audit this one page")
-    add("--csv-input-file", help="audit the pages of this list")
+    add("--csv-input-file", help="audit this list: a file, or a name among the given lists")
     add("--base-url", help="audit the pages in this site's sitemaps")
     add("--output-dir", default="audits", help="where its run folders go (default: %(default)s)")
     add("--started-at", help="its start in UTC; pass the same to plan and scan (default: now)")
@@ -142,6 +156,8 @@ def _audit_data(options: argparse.Namespace) -> AuditData:
     data.use_table("scans", scans.fillna(given))
     if options.url_lists:
         data.use_table("url_list_lines", read_url_lists(data.spark, options.url_lists))
+    elif options.csv_input_file and not (options.input or options.url_target):
+        data.use_table("url_list_lines", read_url_list(data.spark, options.csv_input_file))
     if options.report_tree:
         data.use_table("run_folders", list_run_folders(scans, options.report_tree))
     return data
@@ -166,6 +182,22 @@ def _scan(options: argparse.Namespace) -> None:
     ledger.groupBy("outcome").count().orderBy("outcome").show()
 
 
+def _watch(options: argparse.Namespace) -> None:
+    """bring a streaming job up to date with new files, and keep it running if --every is given."""
+    data = AuditData(_session(options), options.input)
+    if options.report_tree:
+        job = live.open_job(data, options.name, options.output, identity="report_path")
+        streams = [stream_reports(data.spark, options.report_tree)]
+    else:
+        job = live.open_job(data, options.name, options.output)
+        streams = live.input_streams(job, data)
+    log.info("Publishing to %s", job.folder)
+    if options.every:
+        job.start(*streams, every=options.every).awaitTermination()
+    else:
+        job.catch_up(*streams)
+
+
 def _query(options: argparse.Namespace) -> None:
     """show a query's first rows, and store all of them if --output is given."""
     query = all_queries()[options.name]
@@ -190,4 +222,11 @@ def _list(options: argparse.Namespace) -> None:
         print(f"{name:28}{query.__doc__.splitlines()[0]}")
 
 
-_COMMANDS = {"plan": _plan, "scan": _scan, "query": _query, "list": _list, "compact": _compact}
+_COMMANDS = {
+    "plan": _plan,
+    "scan": _scan,
+    "watch": _watch,
+    "query": _query,
+    "list": _list,
+    "compact": _compact,
+}

@@ -1,4 +1,7 @@
-"""Reading and writing single CSV cells."""
+"""Reading and writing CSV text.
+
+A quote is special only at the start of a cell, and one that is never closed runs to the end.
+"""
 
 from __future__ import annotations
 
@@ -7,12 +10,27 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_IN_QUOTES = r'(?:[^"]++|"")*+'
+_UNQUOTED = r"[^,\r\n]*+"
+_CELL = rf'(?:"{_IN_QUOTES}"?)?+{_UNQUOTED}'
+_CLOSED_CELL = rf'(?:"{_IN_QUOTES}"|(?!")){_UNQUOTED}'
+
 # A quoted cell: what stands inside the quotes, then whatever follows them up to the comma.
-_QUOTED_CELL = r'\A"((?:[^"]++|"")*+)"?([^,]*)'
+_QUOTED_CELL = rf'\A"({_IN_QUOTES})"?([^,]*)'
+
+
+def split_records(text: Column | str) -> Column:
+    """The records in CSV `text`, without their line ends. Empty lines are skipped."""
+    return F.regexp_extract_all(text, F.lit(rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"), 0)
+
+
+def ends_inside_quotes(text: Column) -> Column:
+    """Whether CSV `text` breaks off in the middle of a quoted cell."""
+    return text.rlike(rf'\A(?:{_CLOSED_CELL}[,\r\n])*+"{_IN_QUOTES}\z')
 
 
 def first_cell(record: Column) -> Column:
-    """The first cell of a CSV record. A quote that is never closed runs to the record's end."""
+    """The first cell of a CSV record."""
     quoted = F.replace(F.regexp_extract(record, _QUOTED_CELL, 1), F.lit('""'), F.lit('"'))
     return F.when(
         record.startswith('"'), F.concat(quoted, F.regexp_extract(record, _QUOTED_CELL, 2))

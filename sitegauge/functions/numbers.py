@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,6 +43,14 @@ def plain_text(number: Column) -> Column:
     return F.when(text.contains("E"), spelled_out).otherwise(text)
 
 
+def plain_list(columns: Sequence[str]) -> Column:
+    """The doubles in `columns` as `plain_text`, joined by commas. A null is left empty."""
+    numbers = F.array(*columns)
+    as_cast = F.array_join(numbers.cast("array<string>"), ",", "")
+    spelled_out = F.array_join(F.transform(numbers, plain_text), ",", "")
+    return F.when(as_cast.contains("E"), spelled_out).otherwise(as_cast)
+
+
 def settled(number: Column) -> Column:
     """`number` to nine decimals, so that the order of summation cannot tip a comparison."""
     return F.round(number, 9)

@@ -27,3 +27,8 @@ def lines(text: Column | str) -> Column:
 def or_else(text: Column, default: str) -> Column:
     """`text`, or `default` where it is null or empty."""
     return F.coalesce(F.nullif(text, F.lit("")), F.lit(default))
+
+
+def joined_lines(line: str, *order: str) -> Column:
+    """The aggregate that joins the texts in the column `line`, in `order`, by line feeds."""
+    return F.array_join(F.sort_array(F.collect_list(F.struct(*order, line)))[line], "\n")

@@ -13,6 +13,9 @@ ROWS_PER_SALT = 10_000
 # ten-thousandth of the rows, and is joined unsalted.
 MAX_SALTED_KEYS = 10_000
 
+# Ids up to this counted number are broadcast; they take some tens of megabytes.
+MAX_BROADCAST_IDS = 1_000_000
+
 
 def lookup(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, where a key may be hot, to `facts` that hold few rows per key.
@@ -25,6 +28,22 @@ def lookup(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "lef
     return rows.join(facts.withColumn(first, F.greatest(first, first)), list(on), how)
 
 
+def prefilter(
+    rows: DataFrame, wanted: DataFrame, column: str, max_ids: int = MAX_BROADCAST_IDS
+) -> DataFrame:
+    """Shed bulky `rows` whose id in `column` is not `wanted`, as far as that needs no shuffle.
+
+    The range of the ids always reaches the scan. Beyond `max_ids` it is the only filter, so the
+    exact join must still follow once the rows are small.
+    """
+    ids = wanted.select(column)
+    count, lowest, highest = ids.agg(F.count("*"), F.min(column), F.max(column)).first()
+    in_range = rows.where(F.col(column).between(lowest, highest))
+    if count > max_ids:
+        return in_range
+    return in_range.join(F.broadcast(ids), column, "left_semi").select(*rows.columns)
+
+
 def salted_join(
     rows: DataFrame,
     others: DataFrame,

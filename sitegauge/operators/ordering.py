@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitegauge.folders import materialize
+from sitegauge.folders import materialize_measuring
 
 _SLICE = "order_slice"
 _PART = "order_part"
@@ -35,8 +35,8 @@ class OrderedGroups:
     """
 
     def __init__(self, rows: DataFrame, group: Sequence[str], order: Sequence[str]):
-        in_ranges = rows.repartitionByRange(*group, *order)
-        self._sliced = materialize(in_ranges.withColumn(_SLICE, F.spark_partition_id()))
+        sliced = rows.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id())
+        self._sliced, self._has_cuts = materialize_measuring(sliced, F.min(_SLICE) < F.max(_SLICE))
         self._order = list(order)
         self._keys = [*group, _SLICE]
         self._rows_of_slice = Window.partitionBy(*self._keys).orderBy(*order)
@@ -88,18 +88,23 @@ class OrderedGroups:
 
         `part` sums a slice up, `carry` is a window over those parts, and `combined` joins the two.
         """
+        rows = self._sliced.withColumns(inside)
+        if self._has_cuts:
+            # Only the first and last group of a range can go on beyond it, so the broadcast holds
+            # at most two rows per shuffle partition.
+            joined = rows.join(F.broadcast(self._carries(part, carry)), self._keys, "left")
+            rows = joined.withColumns(combined).select(*rows.columns)
+        extended = copy.copy(self)
+        extended._sliced = rows
+        return extended
+
+    def _carries(self, part: Column, carry: Column) -> DataFrame:
+        """One row for each slice of the groups that have several."""
         slices = F.count("*").over(self._slices_of_group.rowsBetween(*_WHOLE))
-        carries = (
+        return (
             self._sliced.groupBy(*self._keys)
             .agg(part.alias(_PART))
             .select(*self._keys, carry.alias(_CARRY), slices.alias("slices"))
             .where(F.col("slices") > 1)
             .drop("slices")
         )
-        rows = self._sliced.withColumns(inside)
-        # Only the first and last group of a range can go on beyond it, so the broadcast holds at
-        # most two rows per shuffle partition.
-        completed = rows.join(F.broadcast(carries), self._keys, "left").withColumns(combined)
-        extended = copy.copy(self)
-        extended._sliced = completed.select(*rows.columns)
-        return extended

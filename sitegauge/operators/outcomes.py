@@ -86,6 +86,54 @@ def remaining_tasks(outcomes: DataFrame) -> DataFrame:
     return queue.select("scan_id", "queue_no", "url", "run_iteration", "mode", "report_path")
 
 
+def tasks_worth_retrying(outcomes: DataFrame, min_success: float = 0.5) -> DataFrame:
+    """The failed and corrupt tasks whose page mostly does get through in that mode.
+
+    `success_rate` is the share of good outcomes among the page's `attempts` in all scans. Tasks
+    that differ only in their place in the list count once.
+    """
+    attempts = materialize(
+        outcomes.where(F.col("status") != MISSING)
+        .select(*FAILURE_KEY, "report_path", "status")
+        .distinct()
+    )
+    succeeded = F.col("status") == OK
+    promising = (
+        attempts.groupBy("url", "mode")
+        .agg(F.count("*").alias("attempts"), F.avg(succeeded.cast("int")).alias("success_rate"))
+        .where(F.col("success_rate") >= min_success)
+    )
+    retries = lookup(attempts.where(~succeeded), promising, ["url", "mode"], "inner")
+    return retries.select(*attempts.columns, "attempts", "success_rate")
+
+
+def overwritten_files(reports: DataFrame) -> DataFrame:
+    """The paths that several reports were written to, so that only the last is left on disk.
+
+    `pages` counts the different pages among them. `lost_readable` is true where the file that is
+    left cannot be read, although an earlier one could.
+    """
+    is_readable = F.col("reason").isNull()
+    writes = triage_reports(reports, ["requested_url"]).select(
+        "report_path",
+        "report_id",
+        F.when(is_readable, F.nullif("requested_url", F.lit(""))).alias("page"),
+        F.when(is_readable, F.col("report_id")).alias("readable_id"),
+    )
+    lost_readable = F.coalesce(F.max("readable_id") < F.max("report_id"), F.lit(False))
+    return (
+        writes.distinct()
+        .groupBy("report_path")
+        .agg(
+            F.count("*").alias("writes"),
+            F.count_distinct("page").alias("pages"),
+            F.max("report_id").alias("kept_report_id"),
+            lost_readable.alias("lost_readable"),
+        )
+        .where(F.col("writes") > 1)
+    )
+
+
 def reports_outside_plan(reports: DataFrame, tasks: DataFrame, scans: DataFrame) -> DataFrame:
     """The reports that no task asked for, with the `reason`. Their text is never read."""
     deliveries = reports.select("report_id", *REPORT_KEY)

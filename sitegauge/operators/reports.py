@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitegauge.functions import report_json
@@ -121,22 +121,27 @@ def display_text(metric: str) -> Field:
     return Field(("audits", audit_id(metric), "displayValue"), _or_empty)
 
 
+def version_key(spark: SparkSession) -> str:
+    """The key under which this session's reports state the auditor's version."""
+    return spark.conf.get(VERSION_KEY_SETTING, "auditorVersion")
+
+
 def _parsed(reports: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
     return with_pinned_column(reports, DOCUMENT, report_json.parse(fields.values()))
 
 
 def _result_fields(reports: DataFrame, columns: Sequence[str]) -> dict[str, Field]:
-    fields = _report_format(reports.sparkSession.conf.get(VERSION_KEY_SETTING, "auditorVersion"))
+    fields = _report_format(version_key(reports.sparkSession))
     return {name: fields[name] for name in columns}
 
 
 @cache
-def _report_format(version_key: str) -> dict[str, Field]:
+def _report_format(version: str) -> dict[str, Field]:
     """Where the auditor's report format keeps each column."""
     return {
         "url": Field(("finalDisplayedUrl",), _or_empty),
         "requested_url": Field(("requestedUrl",), _or_empty),
-        "auditor_version": Field((version_key,), _or_empty),
+        "auditor_version": Field((version,), _or_empty),
         "fetch_time": Field(("fetchTime",), _or_empty),
         "performance_score": _score("performance"),
         "accessibility_score": _score("accessibility"),

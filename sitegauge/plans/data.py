@@ -11,6 +11,7 @@ from sitegauge.folders import materialize
 from sitegauge.metrics import REPORT_FIELDS
 from sitegauge.operators import discovery, scans, sitemaps, tasks, url_lists
 from sitegauge.operators.frames import no_rows
+from sitegauge.operators.joins import prefilter
 from sitegauge.operators.reports import unique_results
 from sitegauge.session import side_by_side, tune
 from sitegauge.sources.tables import SCHEMAS, read_table
@@ -75,6 +76,11 @@ class AuditData:
             return self.table("url_list_lines")
         return no_rows(self.spark, SCHEMAS["url_list_lines"])
 
+    @cached_property
+    def own_reports(self) -> DataFrame:
+        """The reports of the scans covered, and any others that only a shuffle could shed."""
+        return prefilter(self.reports, self.scans, "scan_id")
+
     def results(self, *columns: str) -> DataFrame:
         """Each readable report once, flattened to `columns`, or to all if none is named."""
         return unique_results(self.reports, columns or REPORT_FIELDS)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sitegauge.analytics import pages, redirects, root_causes
@@ -32,6 +34,19 @@ def page_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.regressions(data.results("requested_url", "performance_score"), data.scans)
 
 
+def scan_like_for_like(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each scan got faster or slower, judged only on pages that were measured before."""
+    data = AuditData(spark, data_dir)
+    return pages.like_for_like(data.results("requested_url", "performance_score"), data.scans)
+
+
+def scan_budget_check(
+    spark: SparkSession, data_dir: str, budgets: Mapping[str, float] = pages.BUDGETS
+) -> DataFrame:
+    """How many pages of each scan break the budget of each loading metric, as a release gate."""
+    return pages.over_budget(AuditData(spark, data_dir).results("requested_url", *budgets), budgets)
+
+
 def regression_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likeliest causes of each regression: resources, audits, auditor version or machine."""
     data = AuditData(spark, data_dir)

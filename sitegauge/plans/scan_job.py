@@ -49,29 +49,35 @@ def run_scans(data: AuditData, out_dir: str, database: SqlTable | None = None) -
     files stay as they are, and rows that the database holds already are not sent again.
     """
     log.info("Planning audits and reading reports")
-    urls, runs, triaged = side_by_side(
+    urls, runs, labelled, triaged = side_by_side(
         data.spark,
         lambda: materialize(data.selected_urls),
-        lambda: materialize(data.run_ranges),
-        lambda: materialize(drop_copies(triage_reports(data.reports))),
+        lambda: data.run_ranges,
+        lambda: materialize(scans.label_scans(data.validated, data.listed_urls)),
+        lambda: materialize(drop_copies(triage_reports(data.own_reports))),
     )
-    log.info("Summarizing results and recording bad input")
+    log.info("Writing summaries and recording bad input in %s", out_dir)
     results = planned_results(readable(triaged), audit_matrix(urls, runs, data.scans))
-    summary, labelled, _ = side_by_side(
+    summary, _ = side_by_side(
         data.spark,
-        lambda: save(summary_table(results, [*TASK_ORDER, "report_id"]), f"{out_dir}/summaries"),
-        lambda: materialize(scans.label_scans(data.validated, data.listed_urls)),
+        lambda: _write_summaries(results, labelled, out_dir, database),
         lambda: _record_bad_input(data, triaged, out_dir),
     )
-    log.info("Writing summaries to %s", out_dir)
-    write_summary_csv(summary, labelled, f"{out_dir}/csv")
-    if database:
-        database.append_missing(summary)
     # The ledger comes last, so that "written" is never said of a summary that is not.
     ledger = save(_ledger(labelled, urls, summary), f"{out_dir}/ledger")
     return ScanOutput(summary.select(*SUMMARY_COLUMNS), ledger)
 
 
+def _write_summaries(
+    results: DataFrame, labelled: DataFrame, out_dir: str, database: SqlTable | None
+) -> DataFrame:
+    summary = save(summary_table(results, [*TASK_ORDER, "report_id"]), f"{out_dir}/summaries")
+    write_summary_csv(summary, labelled, f"{out_dir}/csv")
+    if database:
+        database.append_missing(summary)
+    return summary
+
+
 def _record_bad_input(data: AuditData, triaged: DataFrame, out_dir: str) -> None:
     save(scans.rejected(data.validated), f"{out_dir}/rejected_scans")
     save(unreadable(triaged).join(data.scans, "scan_id", "left_semi"), f"{out_dir}/quarantine")

@@ -74,6 +74,17 @@ def resume_stopped_scans(
     return save(remaining, path)
 
 
+def retry_audit_tasks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The failed and corrupt audits that a second try is likely to mend. Stored in `retries`."""
+    path = output_folder(spark, out_dir, "retries")
+    return save(outcomes.tasks_worth_retrying(_outcomes(AuditData(spark, data_dir))), path)
+
+
+def overwritten_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report files that were written more than once, and whether that cost a good report."""
+    return outcomes.overwritten_files(AuditData(spark, data_dir).reports)
+
+
 def unplanned_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored reports that no scan's summary would pick up, and why."""
     data = AuditData(spark, data_dir)
@@ -90,7 +101,7 @@ def sitemap_audit_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     data = AuditData(spark, data_dir, scans.SITEMAP)
     bases = scans.accepted(data.validated).select("scan_id", "max_urls", site_base().alias("base"))
     data.pages = materialize(data.pages)
-    progress = outcomes.url_progress(data.tasks, data.reports)
+    progress = outcomes.url_progress(data.tasks, data.own_reports)
     return planning.audit_coverage(bases, data.pages, progress)
 
 

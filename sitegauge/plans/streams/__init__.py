@@ -1,83 +1,69 @@
 """The streaming jobs, run over a data folder's history as if it were arriving.
 
-Each returns what its job has published once all batches are through. For a live feed, create the
-job itself and call its `start`.
+Each returns what its job has published once all batches are through. The command `watch` keeps a
+job running on tables that grow.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitegauge.folders import output_folder
 from sitegauge.plans.data import AuditData
-from sitegauge.sources.batches import in_batches
-from sitegauge.streaming.alerts import FailureBurstStream, ScoreDropStream
-from sitegauge.streaming.new_pages import NewPageStream
-from sitegauge.streaming.pairs import ModePairStream
-from sitegauge.streaming.progress import ScanProgressStream
-from sitegauge.streaming.results import HourlyMetricStream, ModeAverageStream, ResultStream
+from sitegauge.plans.live import open_job, replay
 
 
 def stream_report_results(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Flatten each report as it arrives and append it to the results table."""
-    job = ResultStream(spark, output_folder(spark, out_dir, "live_results"))
-    return job.backfill(_arriving_reports(spark, data_dir)).drop("report_path")
+    return _replay(spark, data_dir, "results", out_dir).drop("report_path")
 
 
 def stream_mode_averages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Running desktop and mobile averages per scan."""
-    job = ModeAverageStream(spark, output_folder(spark, out_dir, "live_averages"))
-    return job.backfill(_arriving_reports(spark, data_dir))
+    """Running desktop and mobile averages per scan, so that a stopped scan still has them."""
+    return _replay(spark, data_dir, "averages", out_dir)
 
 
 def stream_hourly_metrics(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Audit throughput, lateness and performance per hour of audit time."""
-    job = HourlyMetricStream(spark, output_folder(spark, out_dir, "live_hours"))
-    return job.backfill(_arriving_reports(spark, data_dir))
+    return _replay(spark, data_dir, "hours", out_dir)
 
 
 def stream_scan_progress(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """How far each scan has got, by matching arriving reports and failures to its plan."""
-    data = AuditData(spark, data_dir)
-    job = ScanProgressStream(spark, output_folder(spark, out_dir, "live_progress"), data.tasks)
-    return job.backfill(_arriving_reports(spark, data_dir), in_batches(data.failures, "failure_id"))
+    return _replay(spark, data_dir, "progress", out_dir)
 
 
 def stream_mode_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The desktop and mobile audit of a page and run, paired if they arrive within 24 hours."""
-    job = ModePairStream(spark, output_folder(spark, out_dir, "live_pairs"))
-    return job.backfill(_arriving_reports(spark, data_dir))
+    return _replay(spark, data_dir, "pairs", out_dir)
 
 
 def stream_score_drops(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Alerts for fresh audits that score 0.15 or more below their page's last three."""
-    job = ScoreDropStream(spark, output_folder(spark, out_dir, "live_score_drops"))
-    return job.backfill(_arriving_reports(spark, data_dir))
+    return _replay(spark, data_dir, "score_drops", out_dir)
 
 
 def stream_failure_bursts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Site outages: three or more failed audits, each within five minutes of the one before."""
-    job = FailureBurstStream(spark, output_folder(spark, out_dir, "live_bursts"))
-    return job.backfill(in_batches(AuditData(spark, data_dir).failures, "failure_id"))
+    return _replay(spark, data_dir, "bursts", out_dir)
 
 
 def stream_new_page_urls(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """The audit queue: each page, from the first time that any fetched sitemap lists it."""
-    job = NewPageStream(spark, output_folder(spark, out_dir, "live_new_pages"))
-    return job.backfill(in_batches(AuditData(spark, data_dir).responses, "response_id"))
+    return _replay(spark, data_dir, "new_pages", out_dir)
 
 
-def _arriving_reports(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return in_batches(AuditData(spark, data_dir).reports, "arrived_at")
+def _replay(spark: SparkSession, data_dir: str, job: str, out_dir: str | None) -> DataFrame:
+    data = AuditData(spark, data_dir)
+    return replay(open_job(data, job, out_dir), data)

@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitegauge.functions.cells import csv_record, quoted_if_needed
-from sitegauge.functions.numbers import plain_text
-from sitegauge.metrics import METRICS, RESULT_COLUMNS, TEXT_FIELDS
+from sitegauge.functions.numbers import plain_list
+from sitegauge.metrics import METRICS, TEXT_FIELDS
 from sitegauge.operators.joins import lookup
 from sitegauge.sinks.text_files import write_lines
+from sitegauge.sources.summary_csv import column_titles
 from sitegauge.stores.tables import StoredTable
 
-HEADER = ",".join(RESULT_COLUMNS)
-
 # Fills the cells of an average row that have no average.
 NOT_APPLICABLE = "---"
 
@@ -29,18 +26,22 @@ _MAX_NAME_BYTES = 4 * _SAFE_CHARACTERS
 _MAX_PATH_BYTES = 800
 
 
-@cache
 def summary_record() -> Column:
     """A row of `summary_table` as a CSV record. Nulls are empty cells."""
-    is_average = F.col("averaged").isNotNull()
-    cells = {"mode": quoted_if_needed(F.col("mode"))}
-    for name in (*TEXT_FIELDS, "run_iteration"):
+
+    def unless_average(name: str) -> Column:
         text = quoted_if_needed(F.col(name).cast("string"))
-        cells[name] = F.when(is_average, NOT_APPLICABLE).otherwise(text)
-    for name in METRICS:
-        number = plain_text(F.col(name))
-        cells[name] = F.when(F.col("averaged") == 0, NOT_APPLICABLE).otherwise(number)
-    return csv_record(cells[name] for name in RESULT_COLUMNS)
+        return F.when(F.col("averaged").isNotNull(), NOT_APPLICABLE).otherwise(text)
+
+    no_metrics = ",".join([NOT_APPLICABLE] * len(METRICS))
+    return csv_record(
+        [
+            quoted_if_needed(F.col("mode")),
+            *map(unless_average, TEXT_FIELDS),
+            F.when(F.col("averaged") == 0, no_metrics).otherwise(plain_list(METRICS)),
+            unless_average("run_iteration"),
+        ]
+    )
 
 
 def summary_index(spark: SparkSession, root: str) -> StoredTable:
@@ -62,7 +63,7 @@ def write_summary_csv(summary: DataFrame, labels: DataFrame, root: str) -> None:
     wanted = labels.select("scan_id", "summary_path").dropna().join(with_results, "scan_id")
     index.append(_claim_files(wanted, index.read()))
 
-    header = F.when(F.col("row_no") == 1, HEADER)
+    header = F.when(F.col("row_no") == 1, ",".join(column_titles(summary.sparkSession)))
     line = F.concat_ws("\n", header, summary_record())
     lines = summary.select("scan_id", F.col("row_no").alias("line_no"), line.alias("line"))
     write_lines(lines.join(index.read(), "scan_id"), root)

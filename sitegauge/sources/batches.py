@@ -2,18 +2,31 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BATCHES = 3
+# A stop loses the batch in hand, so even a short history is loaded in a few steps.
+MIN_BATCHES = 3
+
+BATCH_ROWS_SETTING = "spark.sitegauge.rowsPerBatch"
+DEFAULT_BATCH_ROWS = 1_000_000_000
+
+
+def batch_count(rows: DataFrame) -> int:
+    """The number of batches in which to load the stored table `rows`."""
+    limit = int(rows.sparkSession.conf.get(BATCH_ROWS_SETTING, str(DEFAULT_BATCH_ROWS)))
+    return max(MIN_BATCHES, math.ceil(rows.count() / limit))
 
 
-def in_batches(rows: DataFrame, order: str, count: int = DEFAULT_BATCHES) -> list[DataFrame]:
+def in_batches(rows: DataFrame, order: str, count: int | None = None) -> list[DataFrame]:
     """Up to `count` batches of similar size, rising in the never-null column `order`.
 
     Each row is in exactly one batch, and equal values stay together. A batch is a range filter
     that reaches the scan, so nothing is shuffled.
     """
+    count = count or batch_count(rows)
     shares = [place / count for place in range(1, count)]
     if not shares:
         return [rows]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,11 @@ CSV_DIALECT = {
 }
 
 
+def literal_path(path: str) -> str:
+    """`path` with the characters escaped that Spark's readers would take for a pattern."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
 def path_below(spark: SparkSession, root: str, uri: str = "_metadata.file_path") -> Column:
     """The path of the file that a row was read from, relative to `root` and as written on disk."""
     # Spark gives the path as a percent-encoded URI, in which a plus sign is no blank.

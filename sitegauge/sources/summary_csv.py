@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitegauge.folders import materialize
 from sitegauge.functions.numbers import decimal_number, display_number
 from sitegauge.metrics import AVERAGE_SUFFIX, DISPLAY_METRICS, METRICS, RESULT_COLUMNS
-from sitegauge.sources.files import CSV_DIALECT, path_below
+from sitegauge.operators.reports import version_key
+from sitegauge.sources.files import CSV_DIALECT, literal_path, path_below
 
 # Files above this size are read by several tasks.
 SPLIT_ABOVE_BYTES = 8 << 20
 
-_CELLS = ", ".join(f"{name} string" for name in RESULT_COLUMNS)
 _ALL_CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 
 
+def column_titles(spark: SparkSession) -> list[str]:
+    """The header of a summary file. The version column is titled after its key in the reports."""
+    version = re.sub("(?<=.)(?=[A-Z])", "_", version_key(spark)).lower()
+    return [version if name == "auditor_version" else name for name in RESULT_COLUMNS]
+
+
 def read_summary_cells(
     spark: SparkSession, root: str, split_above: int = SPLIT_ABOVE_BYTES
 ) -> DataFrame:
@@ -25,17 +33,19 @@ def read_summary_cells(
     A file whose header is not that of a summary fails the job instead of shifting its columns.
     Large files are split at line ends, once a check has shown that none of their cells spans lines.
     """
+    schema = ", ".join(f"`{title}` string" for title in column_titles(spark))
+    path = literal_path(root)
 
     def records(multi_line: bool) -> DataFrame:
-        reader = spark.read.schema(_CELLS).options(**CSV_DIALECT, **_ALL_CSV_FILES)
-        return reader.csv(root, header=True, enforceSchema=False, multiLine=multi_line)
+        reader = spark.read.schema(schema).options(**CSV_DIALECT, **_ALL_CSV_FILES)
+        return reader.csv(path, header=True, enforceSchema=False, multiLine=multi_line)
 
     def cells(rows: DataFrame) -> DataFrame:
-        file_uri, block = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-        return rows.select(file_uri.alias("file_uri"), block.alias("block"), "*").fillna("")
+        located = rows.select("_metadata.file_path", "_metadata.file_block_start", "*")
+        return located.toDF("file_uri", "block", *RESULT_COLUMNS).fillna("")
 
     is_large = F.col("_metadata.file_size") > split_above
-    long_files = spark.read.options(**_ALL_CSV_FILES).text(root).where(is_large)
+    long_files = spark.read.options(**_ALL_CSV_FILES).text(path).where(is_large)
     closes_its_quotes = F.regexp_count("value", F.lit('"')) % 2 == 0
     if not long_files.agg(F.bool_and(closes_its_quotes)).first()[0]:
         return cells(records(multi_line=True))

@@ -28,7 +28,27 @@ SCHEMAS = {
         failed_at timestamp_ntz, exit_code int, stderr string""",
 }
 
+# The column in whose order the rows of a growing table arrive.
+ARRIVAL_ORDER = {
+    "responses": "response_id",
+    "reports": "arrived_at",
+    "audit_failures": "failure_id",
+}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet file or folder `<data_dir>/<name>.parquet` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(_location(data_dir, name))
+
+
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Follow a table that is a folder as files are added to it, each file once, oldest first."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**limit)
+    return reader.parquet(_location(data_dir, name))
+
+
+def _location(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"

@@ -32,6 +32,10 @@ class StreamJob(ABC):
     repeat changes nothing, which makes the published tables exactly-once.
     """
 
+    # The input tables whose streams `transform` takes.
+    inputs: tuple[str, ...] = ("reports",)
+    # Whether the outcome depends on the batches coming in the order of their rows' arrival.
+    needs_order = False
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sitegauge.operators.frames import last_per_key
-from sitegauge.operators.joins import lookup, salted_join
+from sitegauge.operators.joins import lookup, prefilter, salted_join
 from sitegauge.operators.ordering import OrderedGroups
 from sitegauge.operators.percentiles import exact_percentiles
 from sitegauge.operators.tasks import cap_urls
@@ -96,6 +96,14 @@ def test_a_lookup_in_aggregated_facts_lets_spark_split_the_hot_key(rows, setting
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize(("max_ids", "kept"), [(2, [5, 8]), (1, [5, 6, 7, 8])])
+def test_a_prefilter_broadcasts_only_a_counted_number_of_ids(spark, rows, max_ids, kept):
+    filtered = prefilter(rows, frame(spark, "turn bigint", [(5,), (8,)]), "turn", max_ids)
+    assert tuples(filtered, "turn") == [(turn,) for turn in kept]
+    plan = filtered._jdf.queryExecution().executedPlan().toString()
+    assert ("Broadcast" in plan) == (max_ids == 2) and "hashpartitioning" not in plan
+
+
 def test_caps_hold_across_blocks(spark):
     names = [f"page{number:02}" for number in range(30)]
     pools = frame(

@@ -40,6 +40,11 @@ def test_plain_text_keeps_every_double_without_an_exponent(spark):
         assert "E" not in spelled and float(spelled) == value
 
 
+def test_a_list_of_numbers_keeps_its_gaps_and_has_no_exponents(spark):
+    rows = frame(spark, "a double, b double, c double", [(0.5, None, 2.0), (None, 1e-5, None)])
+    assert tuples(rows.select(numbers.plain_list(rows.columns))) == [(",0.000010,",), ("0.5,,2.0",)]
+
+
 def test_strip_and_lines_know_unicode(spark):
     samples = ["\u3000\xa0 a b\t\n", "\u200bx", " \u2003 ", "a\r\nb\rc\x0bd\x85e\u2028f\x1cg"]
     check(spark, text.strip, {sample: sample.strip() for sample in samples})

@@ -72,7 +72,14 @@ def test_a_config_file_fills_only_absent_options(tmp_path, name):
 
 @pytest.mark.parametrize(
     "arguments",
-    ["scan --input in", "plan --output out", "query x --input in", "list --config-file absent"],
+    [
+        "scan --input in",
+        "plan --output out",
+        "query x --input in",
+        "list --config-file absent",
+        "watch x --input in --output out",
+        "watch pairs --report-tree tree --output out",
+    ],
 )
 def test_incomplete_commands_are_refused(arguments):
     with pytest.raises(SystemExit):
@@ -107,6 +114,13 @@ def test_one_scan_from_plain_files_without_any_table(spark, tmp_path):
     ]
 
 
+def test_a_list_can_be_named_by_its_own_path(spark, tmp_path):
+    write_files(tmp_path, {"pages.csv": "b,note\n\na\n"})
+    options = ["--csv-input-file", f"{tmp_path}/pages.csv", "--output", f"{tmp_path}/out"]
+    main(["plan", *options, "--disable-mobile"])
+    assert tuples(load(spark, f"{tmp_path}/out/tasks"), "pos", "url") == [(1, "b"), (2, "a")]
+
+
 def test_listing_and_running_a_query(spark, data_dir, tmp_path, capsys):
     main(["list"])
     assert "report_quarantine" in capsys.readouterr().out
