@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from functools import partial, reduce
 
 import numpy as np
@@ -21,7 +20,7 @@ from sitegauge.session import side_by_side
 SEEDS = (1, 2, 3)
 
 _PAGES_PER_TASK = 50_000
-_MAX_TASKS = 20_000
+_MIN_TASKS, _MAX_TASKS = 4, 20_000
 
 
 def cluster_pages(results: DataFrame, clusters: int = 5) -> DataFrame:
@@ -68,7 +67,7 @@ def _cluster_mode(profiles: DataFrame, mode: Row, clusters: int) -> DataFrame:
     features = array_to_vector(F.array(*map(standardized, range(len(DISPLAY_METRICS)))))
     # K-means samples its starts per partition. A layout that follows from the data alone makes
     # reruns agree, on any cluster.
-    partitions = min(math.ceil(mode.pages / _PAGES_PER_TASK), _MAX_TASKS)
+    partitions = min(_MIN_TASKS + mode.pages // _PAGES_PER_TASK, _MAX_TASKS)
     laid_out = in_mode.repartition(partitions, "requested_url")
     points = laid_out.sortWithinPartitions("requested_url").withColumn("features", features)
     # Spark fails if it finds fewer starting points than clusters. Each step finds at least one.

@@ -15,7 +15,7 @@ from sitegauge.sinks.summary_csv import NOT_APPLICABLE, summary_index, write_sum
 from sitegauge.sinks.summary_sql import SqlTable, embedded_database
 from sitegauge.sinks.tested_urls import read_tested_urls, write_tested_urls
 from sitegauge.sources.batches import in_batches
-from sitegauge.sources.summary_csv import read_summary_cells, typed_results, with_row_numbers
+from sitegauge.sources.summary_csv import locate_records, read_summary_cells, typed_results
 from sitegauge.stores.tables import save
 
 
@@ -24,8 +24,8 @@ def summary_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = out_dir or scratch_folder(spark, "summary-csv")
     data = AuditData(spark, data_dir)
     write_summary_csv(materialize(summary_table(data.results())), data.labels, out_dir)
-    records = with_row_numbers(read_summary_cells(spark, out_dir), out_dir)
-    return records.join(summary_index(spark, out_dir).read(), "file").select(
+    files = summary_index(spark, out_dir).read()
+    return locate_records(read_summary_cells(spark, out_dir), out_dir, files).select(
         "scan_id",
         "row_no",
         "summary_path",

@@ -11,12 +11,14 @@ from sitegauge.folders import materialize
 from sitegauge.functions.numbers import decimal_number, display_number
 from sitegauge.metrics import AVERAGE_SUFFIX, DISPLAY_METRICS, METRICS, RESULT_COLUMNS
 from sitegauge.operators.reports import version_key
+from sitegauge.sources.csv_records import csv_records, read_lines
 from sitegauge.sources.files import CSV_DIALECT, literal_path, path_below
 
 # Files above this size are read by several tasks.
 SPLIT_ABOVE_BYTES = 8 << 20
 
-_ALL_CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
+_NAMES = "*.csv"
+_POSITION = ("file_uri", "part", "place")
 
 
 def column_titles(spark: SparkSession) -> list[str]:
@@ -28,48 +30,42 @@ def column_titles(spark: SparkSession) -> list[str]:
 def read_summary_cells(
     spark: SparkSession, root: str, split_above: int = SPLIT_ABOVE_BYTES
 ) -> DataFrame:
-    """The records of all CSV files below `root` as texts, with their `file_uri` and `block`.
+    """The records of all CSV files below `root` as texts, with their `file_uri`.
 
-    A file whose header is not that of a summary fails the job instead of shifting its columns.
-    Large files are split at line ends, once a check has shown that none of their cells spans lines.
+    A file has one or several `part`s, and the records of a part have consecutive `place`s. A file
+    whose header is not that of a summary fails the job instead of shifting its columns.
     """
-    schema = ", ".join(f"`{title}` string" for title in column_titles(spark))
-    path = literal_path(root)
+    titles = column_titles(spark)
+    is_large = F.col("_metadata.file_size") > split_above
+    cells = (
+        spark.read.schema(_as_texts(titles))
+        .options(**CSV_DIALECT, recursiveFileLookup="true", pathGlobFilter=_NAMES)
+        .csv(literal_path(root), header=True, enforceSchema=False)
+        .where(~is_large)
+        .select("_metadata.file_path", F.lit(1), F.monotonically_increasing_id(), "*")
+    )
+    long_files = read_lines(spark, root, _NAMES).where(is_large)
+    if not long_files.isEmpty():
+        cells = cells.union(_cells_of(csv_records(long_files), titles))
+    return cells.toDF(*_POSITION, *RESULT_COLUMNS).fillna("")
 
-    def records(multi_line: bool) -> DataFrame:
-        reader = spark.read.schema(schema).options(**CSV_DIALECT, **_ALL_CSV_FILES)
-        return reader.csv(path, header=True, enforceSchema=False, multiLine=multi_line)
 
-    def cells(rows: DataFrame) -> DataFrame:
-        located = rows.select("_metadata.file_path", "_metadata.file_block_start", "*")
-        return located.toDF("file_uri", "block", *RESULT_COLUMNS).fillna("")
+def locate_records(cells: DataFrame, root: str, files: DataFrame) -> DataFrame:
+    """Give freshly read cells their `row_no` in the file, and their file's columns from `files`.
 
-    is_large = F.col("_metadata.file_size") > split_above
-    long_files = spark.read.options(**_ALL_CSV_FILES).text(path).where(is_large)
-    closes_its_quotes = F.regexp_count("value", F.lit('"')) % 2 == 0
-    if not long_files.agg(F.bool_and(closes_its_quotes)).first()[0]:
-        return cells(records(multi_line=True))
-    small = cells(records(multi_line=True).where(~is_large))
-    return small.union(cells(records(multi_line=False).where(is_large)))
-
-
-def with_row_numbers(cells: DataFrame, root: str) -> DataFrame:
-    """Add `file`, relative to `root`, and the place in it, `row_no`, to freshly read cells."""
-    # One task reads a block from start to end, so its records get consecutive ids.
-    tagged = materialize(cells.withColumn("record_id", F.monotonically_increasing_id()))
-    so_far = F.sum("records").over(Window.partitionBy("file_uri").orderBy("block"))
-    blocks = (
-        tagged.groupBy("file_uri", "block")
-        .agg(F.count("*").alias("records"), F.max("record_id").alias("last_id"))
-        .select(
-            "file_uri",
-            "block",
-            path_below(cells.sparkSession, root, "file_uri").alias("file"),
-            (so_far - F.col("last_id")).alias("shift"),
-        )
+    `files` has one row per `file`, a path relative to `root`.
+    """
+    cells = materialize(cells)
+    so_far = F.sum("records").over(Window.partitionBy("file_uri").orderBy("part"))
+    parts = (
+        cells.groupBy("file_uri", "part")
+        .agg(F.count("*").alias("records"), F.max("place").alias("last_place"))
+        .withColumn("shift", so_far - F.col("last_place"))
+        .withColumn("file", path_below(cells.sparkSession, root, "file_uri"))
+        .join(files, "file")
     )
-    row_no = (F.col("record_id") + F.col("shift")).alias("row_no")
-    return tagged.join(blocks, ["file_uri", "block"]).select("file", row_no, *RESULT_COLUMNS)
+    row_no = (F.col("place") + F.col("shift")).alias("row_no")
+    return cells.join(parts, ["file_uri", "part"]).select(*files.columns, row_no, *RESULT_COLUMNS)
 
 
 def typed_results(cells: DataFrame) -> DataFrame:
@@ -82,5 +78,19 @@ def typed_results(cells: DataFrame) -> DataFrame:
         name: (display_number if name in DISPLAY_METRICS else decimal_number)(F.col(name))
         for name in METRICS
     }
-    results = cells.where(~F.col("mode").endswith(AVERAGE_SUFFIX)).drop("block")
+    results = cells.where(~F.col("mode").endswith(AVERAGE_SUFFIX)).drop("part", "place")
     return results.withColumns({**numbers, "run_iteration": F.col("run_iteration").try_cast("int")})
+
+
+def _cells_of(records: DataFrame, titles: list[str]) -> DataFrame:
+    """Split `csv_records` into cells, after checking and dropping each file's header."""
+    is_header = (F.col("part") == 1) & (F.col("place") == 0)
+    refusal = F.raise_error(F.concat(F.lit("Not the header of a summary in "), "file_uri"))
+    is_known = F.translate("record", '"', "") == ",".join(titles)
+    body = records.where(F.when(~is_header, True).when(is_known, False).otherwise(refusal))
+    cells = F.from_csv("record", _as_texts(titles), CSV_DIALECT)
+    return body.select(*_POSITION, F.inline(F.array(cells)))
+
+
+def _as_texts(titles: list[str]) -> str:
+    return ", ".join(f"`{title}` string" for title in titles)

@@ -1,99 +1,34 @@
-"""Users' URL lists as UTF-8 CSV files.
-
-Spark's CSV reader gives a whole file to one task as soon as cells may span lines, and after a
-stray quote in a hand-made list it swallows the records that follow. So lists are read as lines,
-which any number of tasks can share, and put together again where a quoted cell was cut.
-"""
+"""Users' URL lists as UTF-8 CSV files, in the form of the `url_list_lines` table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitegauge.folders import materialize
-from sitegauge.functions.cells import ends_inside_quotes, split_records
-from sitegauge.functions.text import joined_lines
+from sitegauge.sources.csv_records import LINES_PER_PIECE, csv_records, read_lines
 from sitegauge.sources.file_tree import list_files
-from sitegauge.sources.files import literal_path, path_below
-
-LINES_PER_PIECE = 1000
+from sitegauge.sources.files import path_below
 
-_FILE = "csv_input_file"
-_PLACE = ("block", "piece")
-_RECORDS_PER_PART = 1 << 31
+_IDS_PER_PART = 1 << 31
 
 
 def read_url_lists(
     spark: SparkSession, root: str, lines_per_piece: int = LINES_PER_PIECE
 ) -> DataFrame:
-    """The files below `root` in the form of the `url_list_lines` table, named by relative path.
-
-    Names that start with "_" or "." are hidden.
-    """
-    names = list_files(spark, root).select(F.col("path").alias(_FILE))
-    visible = names.where(~F.col(_FILE).rlike(r"(?:\A|/)[_.]"))
-    pieces = _pieces(spark, root, lines_per_piece).withColumn(_FILE, path_below(spark, root, _FILE))
-    return _blank_records(visible).unionByName(_records(pieces))
+    """The lists below `root`, named by relative path. Names starting with "_" or "." are hidden."""
+    names = list_files(spark, root).where(~F.col("path").rlike(r"(?:\A|/)[_.]"))
+    records = csv_records(read_lines(spark, root), lines_per_piece)
+    return _as_list_lines(records, path_below(spark, root, "file_uri"), names)
 
 
 def read_url_list(spark: SparkSession, path: str) -> DataFrame:
-    """One file in the form of the `url_list_lines` table, named by `path` as it is given."""
-    pieces = _pieces(spark, path, LINES_PER_PIECE).withColumn(_FILE, F.lit(path))
-    name = spark.range(1).select(F.lit(path).alias(_FILE))
-    return _blank_records(name).unionByName(_records(pieces))
-
-
-def _blank_records(names: DataFrame) -> DataFrame:
-    """A blank first record for each list, so that even an empty one exists."""
-    return names.select(F.lit(0).cast("long").alias("line_id"), _FILE, F.lit("").alias("line"))
-
-
-def _pieces(spark: SparkSession, path: str, lines_per_piece: int) -> DataFrame:
-    """The `text` of each file in short runs of whole lines."""
-    lines = spark.read.text(literal_path(path), recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias(_FILE),
-        F.col("_metadata.file_block_start").alias("block"),
-        # One task reads a block from start to end, so its lines get consecutive ids.
-        F.monotonically_increasing_id().alias("line_id"),
-        "value",
-    )
-    piece = F.floor(F.col("line_id") / lines_per_piece).alias("piece")
-    text = joined_lines("value", "line_id").alias("text")
-    return materialize(lines.groupBy(_FILE, "block", piece).agg(text))
-
-
-def _records(pieces: DataFrame) -> DataFrame:
-    line_id = F.col("part") * _RECORDS_PER_PART + F.col("place")
-    return (
-        pieces.join(_parts(pieces), [_FILE, *_PLACE])
-        .groupBy(_FILE, "part")
-        .agg(joined_lines("text", *_PLACE).alias("text"))
-        .select(_FILE, "part", F.posexplode(split_records("text")).alias("place", "line"))
-        .select(line_id.alias("line_id"), _FILE, "line")
-    )
-
+    """The list in one file, named by `path` as it is given."""
+    names = spark.range(1).select(F.lit(path).alias("path"))
+    return _as_list_lines(csv_records(read_lines(spark, path)), F.lit(path), names)
 
-def _parts(pieces: DataFrame) -> DataFrame:
-    """Give each piece its `part`: a new one, unless the piece starts inside a quoted cell.
 
-    Each piece is tried from outside and from inside quotes. Either it ends the same both ways,
-    which settles the matter there, or it keeps or flips the state in which it starts. The windows
-    see just these two flags per piece, not its text.
-    """
-    from_outside, from_inside = F.col("from_outside"), F.col("from_inside")
-    flags = pieces.select(
-        _FILE,
-        *_PLACE,
-        ends_inside_quotes(F.col("text")).alias("from_outside"),
-        ends_inside_quotes(F.concat(F.lit('"'), "text")).alias("from_inside"),
-    )
-    so_far = Window.partitionBy(_FILE).orderBy(*_PLACE)
-    flipped = F.count_if(from_outside & ~from_inside).over(so_far) % 2 == 1
-    settled = F.when(from_outside == from_inside, from_outside != F.col("flipped"))
-    last_settled = F.coalesce(F.last(settled, ignorenulls=True).over(so_far), F.lit(False))
-    return (
-        flags.withColumn("flipped", flipped)
-        .withColumn("ends_inside", last_settled != F.col("flipped"))
-        .withColumn("starts_outside", ~F.lag("ends_inside", default=False).over(so_far))
-        .select(_FILE, *_PLACE, F.count_if("starts_outside").over(so_far).alias("part"))
-    )
+def _as_list_lines(records: DataFrame, name: Column, names: DataFrame) -> DataFrame:
+    """Each list in `names` also gets a blank first record, so that even an empty one exists."""
+    line_id = F.col("part") * _IDS_PER_PART + F.col("place")
+    lines = records.select(line_id, name, "record").union(names.select(F.lit(0), "path", F.lit("")))
+    return lines.toDF("line_id", "csv_input_file", "line")

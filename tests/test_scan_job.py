@@ -54,7 +54,7 @@ def test_a_restart_finishes_the_work_and_leaves_finished_summaries(
         (4, "list", "list_not_found", 0, 0, 0, None),
     ]
     assert unfinished.exists() and finished.stat().st_mtime_ns == written_at
-    assert database.read_scans_of(ledger).count() == 6
+    assert database.read_scans_of(load(spark, f"{out}/summaries")).count() == 6
     assert tuples(load(spark, f"{out}/rejected_scans"), "scan_id") == [(4,)]
     assert tuples(load(spark, f"{out}/quarantine"), "report_id", "report_json") == [(2, "{")]
     fetch_errors = load(spark, f"{out}/fetch_errors")
@@ -92,7 +92,7 @@ def test_scanning_a_data_folder_into_a_database(spark, data_dir, tmp_path):
     main(["scan", *places, "--disable-mobile"])
     ledger = load(spark, f"{tmp_path}/out/ledger")
     assert tuples(ledger, "scan_id", "results")[:2] == [(1, 1), (2, 0)]
-    assert SqlTable(address).read_scans_of(ledger).count() == 3
+    assert SqlTable(address).read_scans_of(load(spark, f"{tmp_path}/out/summaries")).count() == 3
 
 
 def test_one_scan_from_plain_files_without_any_table(spark, tmp_path):
