@@ -10,13 +10,14 @@ from collections.abc import Sequence
 from datetime import datetime, timezone
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sitegauge.operators.reports import VERSION_KEY_SETTING
 from sitegauge.operators.scans import DEFAULTS
 from sitegauge.plans import live
 from sitegauge.plans.catalog import all_queries
-from sitegauge.plans.data import AuditData
+from sitegauge.plans.data import RESULTS_SETTING, AuditData
 from sitegauge.plans.scan_job import run_scans, write_plan
 from sitegauge.session import build_session
 from sitegauge.sinks.summary_sql import SqlTable
@@ -85,6 +86,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--input", help="folder of the input tables")
     add("--url-lists", help="folder of CSV lists, in place of the table url_list_lines")
     add("--report-tree", help="folder of report files, in place of reports and run_folders")
+    add("--results", help="table kept by 'watch results', for queries to read instead of reports")
     add("--version-key", help="the key under which reports state the auditor's version")
     add("--output", help="folder for everything that is written")
     add("--db-url", help="JDBC address of a database that is to get the summaries")
@@ -95,6 +97,10 @@ def _parser() -> argparse.ArgumentParser:
     add("--runs-per-url", type=int, help="how often to audit each page (default: 1)")
     add("--disable-mobile", action="store_true", help="audit on desktop only")
 
+    add = parser.add_argument_group("which scans to take, by their start in UTC").add_argument
+    add("--since", help="only those from this time on")
+    add("--until", help="only those before this time")
+
     add = parser.add_argument_group("one scan, in place of the table scans").add_argument
     add("--url-target", help="audit this one page")
     add("--csv-input-file", help="audit this list: a file, or a name among the given lists")
@@ -131,6 +137,8 @@ def _session(options: argparse.Namespace) -> SparkSession:
     spark = SparkSession.getActiveSession() or build_session()
     if options.version_key:
         spark.conf.set(VERSION_KEY_SETTING, options.version_key)
+    if options.results:
+        spark.conf.set(RESULTS_SETTING, options.results)
     if options.debug:
         spark.sparkContext.setLogLevel("INFO")
     return spark
@@ -140,10 +148,24 @@ def _names_one_scan(options: argparse.Namespace) -> bool:
     return bool(options.url_target or options.csv_input_file or options.base_url)
 
 
+def _in_utc(time: str | datetime) -> datetime:
+    parsed = datetime.fromisoformat(str(time))
+    return parsed.astimezone(timezone.utc) if parsed.tzinfo else parsed.replace(tzinfo=timezone.utc)
+
+
+def _started_in_period(scans: DataFrame, options: argparse.Namespace) -> DataFrame:
+    def started_before(time: str) -> Column:
+        clock = _in_utc(time).replace(tzinfo=None).isoformat()
+        return F.col("started_at") < F.lit(clock).cast("timestamp_ntz")
+
+    if options.since:
+        scans = scans.where(~started_before(options.since))
+    return scans.where(started_before(options.until)) if options.until else scans
+
+
 def _one_scan(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """A scans table of one row. The scan's id is its start, in seconds since 1970."""
-    start = datetime.fromisoformat(str(options.started_at or datetime.now(timezone.utc)))
-    start = start.astimezone(timezone.utc) if start.tzinfo else start.replace(tzinfo=timezone.utc)
+    start = _in_utc(options.started_at or datetime.now(timezone.utc))
     log.info("This scan has --started-at %s", start.isoformat())
     own = {"scan_id": int(start.timestamp()), "started_at": start.replace(tzinfo=None)}
     return spark.createDataFrame([vars(options) | own], SCHEMAS["scans"])
@@ -152,6 +174,7 @@ def _one_scan(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _audit_data(options: argparse.Namespace) -> AuditData:
     data = AuditData(_session(options), options.input)
     scans = _one_scan(data.spark, options) if _names_one_scan(options) else data.table("scans")
+    scans = _started_in_period(scans, options)
     given = {name: vars(options)[name] for name in DEFAULTS if vars(options)[name] is not None}
     data.use_table("scans", scans.fillna(given))
     if options.url_lists:

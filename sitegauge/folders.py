@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import Any
 from urllib.parse import quote
 
@@ -39,14 +39,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_out(rows: DataFrame) -> DataFrame:
+def write_out(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like `materialize`, but as a Parquet table, whose real size the optimizer can see.
 
     A checkpoint keeps the size that was estimated for its plan. In a loop of self-joins that
     estimate is squared in every pass, until just multiplying it takes longer than the job.
     """
     path = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -15,6 +15,10 @@ from sitegauge.operators.joins import prefilter
 from sitegauge.operators.reports import unique_results
 from sitegauge.session import side_by_side, tune
 from sitegauge.sources.tables import SCHEMAS, read_table
+from sitegauge.stores.tables import load
+
+# Names the table that a `ResultStream` keeps. Analyses then read it instead of parsing reports.
+RESULTS_SETTING = "spark.sitegauge.results"
 
 
 class AuditData:
@@ -83,7 +87,10 @@ class AuditData:
 
     def results(self, *columns: str) -> DataFrame:
         """Each readable report once, flattened to `columns`, or to all if none is named."""
-        return unique_results(self.reports, columns or REPORT_FIELDS)
+        columns = columns or REPORT_FIELDS
+        if stored := self.spark.conf.get(RESULTS_SETTING, None):
+            return load(self.spark, stored).drop(*set(REPORT_FIELDS).difference(columns))
+        return unique_results(self.reports, columns)
 
     @cached_property
     def validated(self) -> DataFrame:

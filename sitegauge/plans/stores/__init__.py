@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sitegauge.folders import output_folder
 from sitegauge.operators.responses import is_usable
 from sitegauge.plans.data import AuditData
-from sitegauge.sources.batches import in_batches
+from sitegauge.sources.batches import in_batches, in_file_batches
 from sitegauge.stores.archive import ReportArchive
 from sitegauge.stores.current import LatestResults, ResponseStore
 from sitegauge.stores.daily import DailySiteMetrics
@@ -22,7 +22,7 @@ from sitegauge.stores.history import ScoreHistory
 def archive_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the raw reports to the append-only `archive`, and return its inventory."""
     archive = ReportArchive(spark, output_folder(spark, out_dir, "archive"))
-    for batch in in_batches(AuditData(spark, data_dir).reports, "report_id"):
+    for batch in in_file_batches(AuditData(spark, data_dir).reports, "report_id"):
         archive.merge(batch)
     return archive.inventory()
 
@@ -32,7 +32,7 @@ def response_store_upsert(
 ) -> DataFrame:
     """Merge the fetch log into `current_responses`, and return what it holds for each URL."""
     store = ResponseStore(spark, output_folder(spark, out_dir, "current_responses"))
-    for batch in in_batches(AuditData(spark, data_dir).responses, "response_id"):
+    for batch in in_file_batches(AuditData(spark, data_dir).responses, "response_id"):
         store.merge(batch)
     return store.read().select(
         "url",
@@ -49,7 +49,9 @@ def latest_page_results_upsert(
 ) -> DataFrame:
     """Keep the newest result of every page and device mode in `latest_results`."""
     store = LatestResults(spark, output_folder(spark, out_dir, "latest_results"))
-    return _merge_reports(AuditData(spark, data_dir), store)
+    for batch in in_file_batches(AuditData(spark, data_dir).reports, "arrived_at"):
+        store.merge(batch)
+    return store.read()
 
 
 def daily_site_metrics_refresh(
@@ -57,18 +59,14 @@ def daily_site_metrics_refresh(
 ) -> DataFrame:
     """Keep each site's daily averages in `daily_metrics`; late reports correct their own day."""
     store = DailySiteMetrics(spark, output_folder(spark, out_dir, "daily_metrics"))
-    return _merge_reports(AuditData(spark, data_dir), store)
+    for batch in in_batches(AuditData(spark, data_dir).reports, "arrived_at"):
+        store.merge(batch)
+    return store.read()
 
 
 def page_score_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the changes of each page's accessibility, best-practice and SEO in `score_history`."""
     store = ScoreHistory(spark, output_folder(spark, out_dir, "score_history"))
-    return _merge_reports(AuditData(spark, data_dir), store)
-
-
-def _merge_reports(
-    data: AuditData, store: LatestResults | DailySiteMetrics | ScoreHistory
-) -> DataFrame:
-    for batch in in_batches(data.reports, "arrived_at"):
+    for batch in in_file_batches(AuditData(spark, data_dir).reports, "arrived_at"):
         store.merge(batch)
     return store.read()

@@ -16,7 +16,7 @@ def stream_report_results(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Flatten each report as it arrives and append it to the results table."""
-    return _replay(spark, data_dir, "results", out_dir).drop("report_path")
+    return _replay(spark, data_dir, "results", out_dir).drop("report_path", "arrived_at")
 
 
 def stream_mode_averages(

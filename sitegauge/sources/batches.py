@@ -1,21 +1,29 @@
-"""Cutting a table into consecutive batches, to load history in steps of bounded size."""
+"""Cutting a stored table into batches, to load history in steps of bounded size.
+
+Each row is in exactly one batch, and nothing is shuffled.
+"""
 
 from __future__ import annotations
 
 import math
+import posixpath
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sitegauge.folders import write_out
+
 # A stop loses the batch in hand, so even a short history is loaded in a few steps.
 MIN_BATCHES = 3
 
 BATCH_ROWS_SETTING = "spark.sitegauge.rowsPerBatch"
 DEFAULT_BATCH_ROWS = 1_000_000_000
 
+_BATCH = "batch_number"
+
 
 def batch_count(rows: DataFrame) -> int:
-    """The number of batches in which to load the stored table `rows`."""
+    """The number of batches in which to load `rows`."""
     limit = int(rows.sparkSession.conf.get(BATCH_ROWS_SETTING, str(DEFAULT_BATCH_ROWS)))
     return max(MIN_BATCHES, math.ceil(rows.count() / limit))
 
@@ -23,18 +31,43 @@ def batch_count(rows: DataFrame) -> int:
 def in_batches(rows: DataFrame, order: str, count: int | None = None) -> list[DataFrame]:
     """Up to `count` batches of similar size, rising in the never-null column `order`.
 
-    Each row is in exactly one batch, and equal values stay together. A batch is a range filter
-    that reaches the scan, so nothing is shuffled.
+    Equal values stay together. The files need not be sorted, so a batch may have to read all of
+    them. Beyond a few batches it is cheaper to sort the rows into one folder per batch first.
     """
     count = count or batch_count(rows)
+    cuts = _quantiles(rows, order, count)
+    if len(cuts) < MIN_BATCHES:
+        return _between(rows, F.col(order), cuts)
+    number = F.array_size(F.filter(F.array(*cuts), lambda cut: cut < F.col(order)))
+    in_folders = write_out(rows.withColumn(_BATCH, number), partition_by=[_BATCH])
+    return [in_folders.where(F.col(_BATCH) == each).drop(_BATCH) for each in range(len(cuts) + 1)]
+
+
+def in_file_batches(rows: DataFrame, else_by: str) -> list[DataFrame]:
+    """Batches of whole files, each of which is read once, for work that takes rows in any order.
+
+    A table with too few files is cut by the column `else_by` instead.
+    """
+    count = batch_count(rows)
+    names = sorted(set(map(posixpath.basename, rows.inputFiles())))
+    if len(names) < count:
+        return in_batches(rows, else_by, count)
+    cuts = [F.lit(names[len(names) * place // count - 1]) for place in range(1, count)]
+    return _between(rows, F.col("_metadata.file_name"), cuts)
+
+
+def _quantiles(rows: DataFrame, order: str, count: int) -> list[Column]:
+    if count < 2:
+        return []
     shares = [place / count for place in range(1, count)]
-    if not shares:
-        return [rows]
-    # The cuts travel as text, which keeps times clear of Python's local time zone.
+    # The values travel as text, which keeps times clear of Python's local time zone.
     texts = rows.agg(F.percentile_approx(order, shares).cast("array<string>")).first()[0]
-    cuts = [F.lit(text).cast(rows.schema[order].dataType) for text in dict.fromkeys(texts or [])]
+    return [F.lit(text).cast(rows.schema[order].dataType) for text in dict.fromkeys(texts or [])]
+
+
+def _between(rows: DataFrame, value: Column, cuts: list[Column]) -> list[DataFrame]:
     batches, rest = [], rows
     for cut in cuts:
-        batches.append(rest.where(F.col(order) <= cut))
-        rest = rows.where(F.col(order) > cut)
+        batches.append(rest.where(value <= cut))
+        rest = rows.where(value > cut)
     return [*batches, rest]

@@ -46,6 +46,8 @@ class StoredTable:
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = list(partition_by)
+        # A complete commit never changes, so a long-running job lists each one only once.
+        self._partitions_of: dict[_Commit, list[str]] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> StoredTable:
@@ -116,7 +118,10 @@ class StoredTable:
         ]
 
     def _is_complete(self, commit: _Commit) -> bool:
-        return exists(self.spark, f"{commit.folder}/_SUCCESS")
+        if commit not in self._partitions_of and exists(self.spark, f"{commit.folder}/_SUCCESS"):
+            partitions = _partitions_in(self.spark, commit.folder) if self.partition_by else []
+            self._partitions_of[commit] = partitions
+        return commit in self._partitions_of
 
     def _live_commits(self) -> list[_Commit]:
         """The complete commits back to the last one that replaced everything, newest first."""
@@ -132,7 +137,7 @@ class StoredTable:
             return [commit.folder for commit in self._live_commits()]
         folders, replaced = [], set()
         for commit in self._live_commits():
-            names = _partitions_in(self.spark, commit.folder)
+            names = self._partitions_of[commit]
             if names and not names[0].startswith(f"{self.partition_by[0]}="):
                 raise ValueError(f"{self.path} holds {names[0]}, not {self.partition_by[0]}.")
             folders += [f"{commit.folder}/{name}" for name in names if name not in replaced]

@@ -1,11 +1,13 @@
-"""Streaming jobs on tables that are folders of many files. All reports are made up."""
+"""Streams and stores on tables that are folders of many files. All reports are made up."""
 
 import pyarrow.parquet as pq
 import pytest
 
 from sitegauge.cli import main
 from sitegauge.plans.catalog import all_queries, sql_statements
-from sitegauge.sources.tables import SCHEMAS
+from sitegauge.plans.data import RESULTS_SETTING
+from sitegauge.sources.batches import in_file_batches
+from sitegauge.sources.tables import SCHEMAS, read_table
 from sitegauge.stores.tables import load
 from tests.support import (
     arrow_table,
@@ -15,6 +17,7 @@ from tests.support import (
     run_sql,
     tuples,
     write_files,
+    write_tables,
 )
 
 FILES = 4
@@ -51,6 +54,27 @@ def test_tables_are_streamed_in_place_unless_their_order_matters(
     assert len(list(tmp_path.glob("*/progress/commits/[0-9]"))) >= 3
 
 
+def test_a_store_is_loaded_in_batches_of_whole_files(spark, awkward_data, in_many_files):
+    batches = in_file_batches(read_table(spark, in_many_files, "reports"), "report_id")
+    files = [tuples(batch.select("_metadata.file_name").distinct()) for batch in batches]
+    assert len(files) == 3 and sum(files, []) == [(f"{n}.parquet",) for n in range(FILES)]
+    name = "page_score_history"
+    expected = run_sql(awkward_data, sql_statements()[name])
+    assert_same_rows(all_queries()[name](spark, in_many_files), expected)
+
+
+def test_analyses_can_start_from_the_streamed_results(
+    spark, awkward_data, in_many_files, tmp_path, settings
+):
+    main(["watch", "results", "--input", in_many_files, "--output", str(tmp_path)])
+    settings({RESULTS_SETTING: f"{tmp_path}/live_results/results"})
+    no_reports = write_tables(tmp_path / "empty")
+    for name in ("report_results", "site_weekly_trend", "slow_audit_outliers"):
+        expected = run_sql(awkward_data, sql_statements()[name])
+        assert_same_rows(all_queries()[name](spark, no_reports), expected)
+    assert not all_queries()["approx_distinct_pages"](spark, no_reports).isEmpty()
+
+
 def test_watching_a_table_takes_up_only_its_new_files(spark, tmp_path):
     table = tmp_path / "data" / "reports.parquet"
     table.mkdir(parents=True)

@@ -9,7 +9,16 @@ from sitegauge.cli import main, parse_options
 from sitegauge.plans.jobs import run_all_scans
 from sitegauge.sinks.summary_sql import SqlTable, embedded_database
 from sitegauge.stores.tables import load
-from tests.support import report, report_text, scan, stop_once, tuples, write_files, write_tables
+from tests.support import (
+    at,
+    report,
+    report_text,
+    scan,
+    stop_once,
+    tuples,
+    write_files,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -95,6 +104,13 @@ def test_scanning_a_data_folder_into_a_database(spark, data_dir, tmp_path):
     assert SqlTable(address).read_scans_of(load(spark, f"{tmp_path}/out/summaries")).count() == 3
 
 
+def test_a_period_selects_scans_by_their_start(spark, tmp_path):
+    scans = [scan(hour, url_target="a", started_at=at(hours=hour)) for hour in range(-1, 3)]
+    places = ["--input", write_tables(tmp_path / "data", scans=scans), "--output", str(tmp_path)]
+    main(["plan", *places, "--since", "2025-03-09T02:30", "--until", "2025-03-09T05:30+01:00"])
+    assert set(tuples(load(spark, f"{tmp_path}/tasks"), "scan_id")) == {(0,), (1,)}
+
+
 def test_one_scan_from_plain_files_without_any_table(spark, tmp_path):
     tree, out = tmp_path / "tree", tmp_path / "out"
     write_files(tmp_path / "lists", {"pages.csv": "https://a.example/z\nhttps://a.example/b\nc\n"})
