@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sitegauge.folders import materialize
 from sitegauge.functions.urls import site
 from sitegauge.metrics import typed
+from sitegauge.operators.joins import lookup
 from sitegauge.operators.ordering import OrderedGroups
 from sitegauge.operators.reports import (
     AUDIT_ORDER,
@@ -16,7 +17,6 @@ from sitegauge.operators.reports import (
     of_known_pages,
     with_fetched_at,
 )
-from sitegauge.session import side_by_side
 from sitegauge.stores.keyed import KeyedTable
 
 # Performance is left out: it differs a little in every run, while these change with the page.
@@ -75,14 +75,12 @@ class ScoreHistory:
         results = flatten_reports(reports, ["requested_url", "fetch_time", *TRACKED])
         timed = with_fetched_at(of_known_pages(results))
         batch = materialize(timed.select(*self._observations.columns).distinct()).dropna()
-        known = self._observations.read_keys_of(batch)
-        new = batch.join(known, "report_id", "left_anti")
-        # Whichever write a stop cuts short, sending the batch again completes it.
-        side_by_side(
-            reports.sparkSession,
-            lambda: self._observations.append(new),
-            lambda: self._versions.replace_keys(score_versions(known.unionByName(new))),
-        )
+        seen = self._observations.read_buckets_of(batch)
+        new = materialize(batch.join(seen, "report_id", "left_anti"))
+        known = lookup(seen, new.select(*PAGE_KEY).distinct(), PAGE_KEY, "left_semi")
+        self._versions.replace_keys(score_versions(known.unionByName(new)))
+        # Written last, so that a batch which a stop cut short is still new when it comes again.
+        self._observations.append(new)
 
     def read(self) -> DataFrame:
         """All versions. The current one of a page has no `valid_to`."""
