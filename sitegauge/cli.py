@@ -59,8 +59,9 @@ def _complaint(options: argparse.Namespace) -> str | None:
     command = options.command
     if command in ("plan", "scan", "watch") and not options.output:
         return "--output"
-    if command in ("plan", "scan") and not (options.input or _names_one_scan(options)):
-        return "--input, or one of --url-target, --csv-input-file and --base-url"
+    has_urls = options.input or options.url_target or options.csv_input_file
+    if command in ("plan", "scan") and not has_urls:
+        return "--input, --url-target or --csv-input-file"
     if command == "query" and not (options.input and options.name in all_queries()):
         return "--input and a name from the command 'list'"
     if command == "watch" and options.report_tree:
@@ -104,7 +105,7 @@ def _parser() -> argparse.ArgumentParser:
     add = parser.add_argument_group("one scan, in place of the table scans").add_argument
     add("--url-target", help="audit this one page")
     add("--csv-input-file", help="audit this list: a file, or a name among the given lists")
-    add("--base-url", help="audit the pages in this site's sitemaps")
+    add("--base-url", help="audit the pages in this site's sitemaps, as fetched in --input")
     add("--output-dir", default="audits", help="where its run folders go (default: %(default)s)")
     add("--started-at", help="its start in UTC; pass the same to plan and scan (default: now)")
     return parser

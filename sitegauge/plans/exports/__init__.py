@@ -60,7 +60,8 @@ def summary_sql_append(
 
     Without `database` they go to a new embedded one, which only works in local mode.
     """
-    database = database or SqlTable(embedded_database(spark))
+    # Inside one process no executor can be lost on its own, so there is no need for staging.
+    database = database or SqlTable(embedded_database(spark), staged=False)
     summary = materialize(summary_table(AuditData(spark, data_dir).results()))
     for load in in_batches(summary, "scan_id"):
         database.append(load)

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitegauge.folders import exists
+from sitegauge.operators.frames import no_rows
 from sitegauge.sources.csv_records import LINES_PER_PIECE, csv_records, read_lines
 from sitegauge.sources.file_tree import list_files
 from sitegauge.sources.files import path_below
+from sitegauge.sources.tables import SCHEMAS
 
 _IDS_PER_PART = 1 << 31
 
@@ -22,7 +25,9 @@ def read_url_lists(
 
 
 def read_url_list(spark: SparkSession, path: str) -> DataFrame:
-    """The list in one file, named by `path` as it is given."""
+    """The list in one file, named by `path` as it is given. No rows if there is no such file."""
+    if not exists(spark, path):
+        return no_rows(spark, SCHEMAS["url_list_lines"])
     names = spark.range(1).select(F.lit(path).alias("path"))
     return _as_list_lines(csv_records(read_lines(spark, path)), F.lit(path), names)
 

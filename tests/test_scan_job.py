@@ -84,6 +84,7 @@ def test_a_config_file_fills_only_absent_options(tmp_path, name):
     [
         "scan --input in",
         "plan --output out",
+        "plan --output out --base-url a.example",
         "query x --input in",
         "list --config-file absent",
         "watch x --input in --output out",
@@ -135,6 +136,9 @@ def test_a_list_can_be_named_by_its_own_path(spark, tmp_path):
     options = ["--csv-input-file", f"{tmp_path}/pages.csv", "--output", f"{tmp_path}/out"]
     main(["plan", *options, "--disable-mobile"])
     assert tuples(load(spark, f"{tmp_path}/out/tasks"), "pos", "url") == [(1, "b"), (2, "a")]
+    main(["plan", *options, "--csv-input-file", f"{tmp_path}/absent.csv"])
+    rejected = load(spark, f"{tmp_path}/out/rejected_scans")
+    assert tuples(rejected, "rejection") == [("list_not_found",)]
 
 
 def test_listing_and_running_a_query(spark, data_dir, tmp_path, capsys):
