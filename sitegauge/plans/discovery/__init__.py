@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sitegauge.analytics import planning, templates
 from sitegauge.folders import materialize, output_folder
 from sitegauge.operators import discovery, sitemaps
 from sitegauge.plans.data import AuditData
+from sitegauge.session import side_by_side
 from sitegauge.stores.tables import save
 
 
@@ -15,8 +18,11 @@ def discover_site_urls(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Every page that each sitemap scan can find. Failed fetches are stored in `fetch_errors`."""
     path = output_folder(spark, out_dir, "fetch_errors")
     data = AuditData(spark, data_dir)
-    save(data.fetch_errors, path)
-    return data.scan_pages
+    # `data.pages` is asked for before the two steps start, so that they share one sitemap walk.
+    pages, _ = side_by_side(
+        spark, partial(materialize, data.pages), lambda: save(data.fetch_errors, path)
+    )
+    return discovery.for_each_scan(pages, data.bases, "url")
 
 
 def sitemap_roots(spark: SparkSession, data_dir: str) -> DataFrame:

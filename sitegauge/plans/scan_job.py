@@ -34,8 +34,12 @@ class ScanOutput:
 
 def write_plan(data: AuditData, out_dir: str) -> DataFrame:
     """Store the tables `rejected_scans` and `tasks` below `out_dir`, and return the tasks."""
-    save(scans.rejected(data.validated), f"{out_dir}/rejected_scans")
-    return save(flag_collisions(materialize(data.tasks)), f"{out_dir}/tasks")
+    tasks, _ = side_by_side(
+        data.spark,
+        lambda: save(flag_collisions(materialize(data.tasks)), f"{out_dir}/tasks"),
+        lambda: save(scans.rejected(data.validated), f"{out_dir}/rejected_scans"),
+    )
+    return tasks
 
 
 def run_scans(data: AuditData, out_dir: str, database: SqlTable | None = None) -> ScanOutput:

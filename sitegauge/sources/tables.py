@@ -38,7 +38,7 @@ ARRIVAL_ORDER = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet file or folder `<data_dir>/<name>.parquet` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(_location(data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def stream_table(
@@ -47,8 +47,9 @@ def stream_table(
     """Follow a table that is a folder as files are added to it, each file once, oldest first."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     reader = spark.readStream.schema(SCHEMAS[name]).options(**limit)
-    return reader.parquet(_location(data_dir, name))
+    return reader.parquet(table_path(data_dir, name))
 
 
-def _location(data_dir: str, name: str) -> str:
+def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps the table `name`."""
     return f"{data_dir}/{name}.parquet"

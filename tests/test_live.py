@@ -50,10 +50,20 @@ def test_tables_are_streamed_in_place_unless_their_order_matters(
 ):
     published = all_queries()[name](spark, in_many_files, str(tmp_path))
     assert_same_rows(published, run_sql(awkward_data, sql_statements()[name]))
-    assert any(tmp_path.glob("*/inbox0")) == is_copied
+    assert any(tmp_path.glob("*/inbox*")) == is_copied
     assert len(list(tmp_path.glob("*/progress/commits/[0-9]"))) >= 3
 
 
+def test_a_table_in_one_file_is_streamed_in_several_batches_and_counts_once(
+    spark, small_data, tmp_path
+):
+    name = "stream_hourly_metrics"
+    expected = run_sql(small_data, sql_statements()[name])
+    assert_same_rows(all_queries()[name](spark, small_data, str(tmp_path)), expected)
+    assert len(list(tmp_path.glob("*/progress/commits/[0-9]"))) == 3
+    assert_same_rows(all_queries()[name](spark, small_data, str(tmp_path)), expected)
+
+
 def test_a_store_is_loaded_in_batches_of_whole_files(spark, awkward_data, in_many_files):
     batches = in_file_batches(read_table(spark, in_many_files, "reports"), "report_id")
     files = [tuples(batch.select("_metadata.file_name").distinct()) for batch in batches]
