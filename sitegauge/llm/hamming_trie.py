@@ -68,7 +68,7 @@ def _subtrees(fingerprints: DataFrame, parts: int, max_rows: int) -> DataFrame:
     small = []
     while True:
         sizes = rows.where(F.bit_count(fixed) + parts <= BITS).groupBy("subtree", "fixed").count()
-        large = sizes.where(F.col("count") > max_rows).select("subtree", "fixed", masks.alias("masks"))
+        large = sizes.where(F.col("count") > max_rows).withColumn("masks", masks)
         large, count = materialize_measuring(large, F.count("*"), keep=write_out)
         if not count:
             return reduce(DataFrame.unionByName, small, rows).select("subtree", "fingerprint")

@@ -122,10 +122,12 @@ def _inherit(blocks: list[Block], labels: list[Label], edge: Label) -> Iterator[
     """The second pass. Beyond the first and the last block lies a neighbour labelled `edge`.
 
     Where the two nearest decided neighbours disagree, the one that shares a deeper element with
-    the block wins. If that is a draw too, fair blocks and headings above good text are kept, and so
-    is everything in marked content.
+    the block wins. If that is a draw too, a heading goes with what follows it, a fair block is
+    kept, and any other gets the label of the edge.
     """
-    joints = [-1, *(block.joint for block in blocks[1:]), -1]
+    joints = [block.joint for block in blocks[1:]]
+    edge_joint = min(joints, default=0) if edge is Label.GOOD else -1
+    joints = [edge_joint, *joints, edge_joint]
     before = _last_decided(labels, joints, edge)
     after = reversed(list(_last_decided(labels[::-1], joints[::-1], edge)))
     for block, label, sides in zip(blocks, labels, zip(before, after)):
@@ -134,10 +136,10 @@ def _inherit(blocks: list[Block], labels: list[Label], edge: Label) -> Iterator[
             yield label
         elif left is right or left_depth != right_depth:
             yield left if left_depth > right_depth else right
-        elif label is Label.FAIR or (block.element.tag in HEADINGS and right is Label.GOOD):
-            yield Label.GOOD
+        elif block.element.tag in HEADINGS:
+            yield right
         else:
-            yield edge
+            yield Label.GOOD if label is Label.FAIR else edge
 
 
 def _last_decided(

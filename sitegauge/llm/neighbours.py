@@ -38,25 +38,23 @@ class Hashing:
     radius is verified. Nearer vectors have a better one.
     """
 
-    lines: int = 128
+    min_lines: int = 128
     half_width: float = 1.5
     recall: float = 0.95
     seed: int = 0
 
-    @property
-    def threshold(self) -> int:
-        """The collisions from which a vector is verified."""
+    def threshold(self, lines: int) -> int:
+        """The collisions, on so many lines, from which a vector is verified."""
         normal = NormalDist()
         chance = 2 * normal.cdf(self.half_width) - 1
-        spread = math.sqrt(self.lines * chance * (1 - chance))
-        return max(1, math.floor(self.lines * chance - normal.inv_cdf(self.recall) * spread))
+        spread = math.sqrt(lines * chance * (1 - chance))
+        return max(1, math.floor(lines * chance - normal.inv_cdf(self.recall) * spread))
 
     def directions(self, width: int) -> np.ndarray:
-        """The lines as rows. Sets of orthogonal lines make collision counts less noisy."""
-        random = np.random.default_rng(self.seed)
-        shape = (width, min(width, self.lines))
-        sets = [np.linalg.qr(random.normal(size=shape))[0].T for _ in range(0, self.lines, width)]
-        return np.vstack(sets)[: self.lines] * math.sqrt(width)
+        """The lines as rows. Whole orthogonal bases make collision counts less noisy."""
+        shape = (math.ceil(self.min_lines / width), width, width)
+        bases, _ = np.linalg.qr(np.random.default_rng(self.seed).normal(size=shape))
+        return bases.reshape(-1, width) * math.sqrt(width)
 
 
 def nearest_neighbours(
@@ -111,13 +109,13 @@ class CollisionIndex:
     def __init__(self, points: np.ndarray, hashing: Hashing):
         self._points = points
         self._half_width = hashing.half_width
-        self._threshold = hashing.threshold
         self._directions = hashing.directions(points.shape[1])
+        self._threshold = hashing.threshold(len(self._directions))
         projections = self._directions @ points.T
         order = np.argsort(projections, axis=1)
         # The arrays lie end to end. Complex numbers sort by their real part first, so with the
         # line's number there, one binary search serves all lines.
-        self._lines = np.arange(hashing.lines)
+        self._lines = np.arange(len(self._directions))
         self._keys = (self._lines[:, None] + 1j * np.take_along_axis(projections, order, 1)).ravel()
         self._places = order.ravel()
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -33,6 +32,9 @@ MIN_LIFT = 15
 _EXPECTED_ENTRIES = 100
 _STEM_LENGTHS = range(3, 9)
 
+# Per term, the numbers of toxic and of clean examples that use it.
+_Counts = dict[str, tuple[int, int]]
+
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -183,34 +185,53 @@ class _Judge:
     def lift(self, toxic: Column | int, clean: Column | int) -> Column | float:
         return (toxic / self.all_toxic) / ((clean + 0.5) / self.all_clean)
 
-    def weight(self, toxic: int, clean: int) -> float:
-        """A tenth of the log lift, times the chance that it is no accident; 0 if that is small."""
+    def log_odds(self, toxic: int, clean: int) -> float:
+        """How likely it is that a term with these counts marks toxic text, and is no accident."""
         if self.lift(toxic, clean) < MIN_LIFT:
-            return 0.0
+            return -math.inf
         share = (toxic + clean) / (self.all_toxic + self.all_clean)
         counts = [(toxic, self.all_toxic), (clean, self.all_clean)]
         evidence = sum(seen * math.log(seen / (share * total)) for seen, total in counts if seen)
-        if evidence < self.doubt:
-            return 0.0
-        return math.log(self.lift(toxic, clean)) / 10 / (1 + math.exp(self.doubt - evidence))
+        return evidence - self.doubt
+
+    def weight(self, toxic: int, clean: int) -> float:
+        """A tenth of the log lift, times the chance that it is no accident."""
+        chance = 1 / (1 + math.exp(-self.log_odds(toxic, clean)))
+        return math.log(self.lift(toxic, clean)) / 10 * chance
 
     def weights(self, terms: DataFrame, known: Mapping[str, float]) -> dict[str, float]:
-        """The new lexicon. A stem is judged on the words that no narrower entry explains."""
+        """The `known` weights without those that clean texts contradict, and the learnt ones."""
         is_known = F.col("term").isin(list(known))
         stands_out = self.lift(F.col("toxic"), F.col("clean")) >= MIN_LIFT
         nominees = terms.where(is_known | stands_out).orderBy(~is_known, F.desc("toxic"), "term")
-        rows = nominees.limit(MAX_ENTRIES).collect()
-        weights, explained = dict(known), defaultdict(Counter)
-        for term, toxic, clean in sorted(rows, key=lambda r: (r.term[-1] == "*", -len(r.term))):
+        counts = {term: (toxic, clean) for term, toxic, clean in nominees.take(MAX_ENTRIES)}
+        weights = dict(known)
+        for term, (toxic, clean) in counts.items():
             if clean > 1 and self.lift(toxic + 1, clean) < MIN_LIFT:
                 weights.pop(term, None)
-            rest = Counter(toxic=toxic, clean=clean) - explained[term]
-            if weight := self.weight(rest["toxic"], rest["clean"]):
-                weights[term] = max(weight, known.get(term, 0.0))
-                for stem in {term.rstrip("*")[:letters] for letters in _STEM_LENGTHS}:
-                    explained[f"{stem}*"] += rest
+        words = {t: seen for t, seen in counts.items() if t[-1] != "*" and self.log_odds(*seen) >= 0}
+        for term, seen in (words | self._stems(counts, words)).items():
+            weights[term] = max(self.weight(*seen), known.get(term, 0.0))
         return weights
 
+    def _stems(self, counts: _Counts, words: _Counts) -> _Counts:
+        """The stems that stand out even without the accepted `words`; of nested ones the surest."""
+        rest = {term: seen for term, seen in counts.items() if term[-1] == "*"}
+        for word, (toxic, clean) in words.items():
+            for stem in _stems_of(word) & rest.keys():
+                rest[stem] = (rest[stem][0] - toxic, rest[stem][1] - clean)
+        chosen, broader = {}, set()
+        for stem in sorted(rest, key=lambda each: (-self.log_odds(*rest[each]), -len(each))):
+            is_nested = stem in broader or _stems_of(stem[:-1]) & chosen.keys()
+            if self.log_odds(*rest[stem]) >= 0 and not is_nested:
+                chosen[stem] = rest[stem]
+                broader |= _stems_of(stem[:-1])
+        return chosen
+
+
+def _stems_of(word: str) -> set[str]:
+    return {f"{word[:letters]}*" for letters in _STEM_LENGTHS if letters <= len(word)}
+
 
 def _best_borderline(examples: DataFrame, lexicon: Lexicon) -> float:
     """Of the borderlines with the fewest mistakes, the one nearest to the lexicon's own."""
