@@ -4,6 +4,9 @@ Real sitemaps are often cut off or hold a bare "&". Spark's `from_xml` and `xpat
 document or fail the job, so elements are matched by pattern instead, inside the JVM. Repeated
 groups are possessive, so that they neither backtrack nor grow the stack on a large document.
 Tag prefixes are ignored and tag case matters.
+
+A start tag that is never closed costs a search to the end of the text. Where there could be many of
+those, they are all found first by one sort, so the time stays about linear for any text.
 """
 
 from __future__ import annotations
@@ -26,6 +29,14 @@ _OPAQUE = r"<(?>!\[CDATA\[.*?(?:\]\]>|\z)|!--.*?(?:-->|\z)|\?.*?(?:\?>|\z))"
 # Everything up to the end of the root's start tag. Control characters mark binary data.
 _ROOT_START = rf"\A(?:[^<\x00-\x08\x0e-\x1f]+|{_OPAQUE}|<!)*+<{_ANY_NAME}{_ATTRIBUTES}(?<!/)>"
 
+# Elements of one name may lie this deep inside each other.
+_NESTING = 2
+
+# Only the last three open tags of a name can search to the end. So with few names, or in a short
+# text, those searches are cheaper than the sort.
+_FEW_NAMES = 32
+_SHORT_BYTES = 2048
+
 
 def _named(name: str) -> str:
     return rf"(?:[^\s<>/:!?]+:)??{name}(?=[>\s/])"
@@ -42,7 +53,7 @@ def _content(tag: str, nesting: int) -> str:
 
 def _element(tag: str, name: str) -> str:
     """A closed element, as two groups: its name and its content."""
-    return rf"<(?<{tag}>{name}){_ATTRIBUTES}(?<!/)>({_content(tag, nesting=2)})</\k<{tag}>\s*+>"
+    return rf"<(?<{tag}>{name}){_ATTRIBUTES}(?<!/)>({_content(tag, _NESTING)})</\k<{tag}>\s*+>"
 
 
 def has_tag(document: Column, name: str) -> Column:
@@ -51,20 +62,77 @@ def has_tag(document: Column, name: str) -> Column:
     return document.isNotNull() & document.contains(name) & document.rlike(pattern)
 
 
-def root_children(document: Column, name: str) -> Column:
+@cache
+def root_children(column: str, name: str) -> Column:
     """The contents of the root's children called `name`, as far as they have a closing tag."""
+    document = _without_open_ends(F.col(column), has_root=True)
     wanted, other = _element("wanted", _named(name)), _element("other", _ANY_NAME)
     pattern = rf"(?s){_ROOT_START}|\A.++|{_OPAQUE}|{wanted}|{other}"
     return F.array_remove(F.regexp_extract_all(document, F.lit(pattern), 2), "")
 
 
-def first_child(content: Column | str, name: str) -> Column:
+@cache
+def first_child(column: str, name: str) -> Column:
     """The raw content of the first direct child called `name`; empty if there is none."""
+    content = _without_open_ends(F.col(column), has_root=False)
     wanted, other = _element("wanted", _named(name)), _element("other", _ANY_NAME)
     before = rf"(?:(?!<{_named(name)})(?:[^<]+|{_OPAQUE}|{other}|<))*+"
     return F.regexp_extract(content, rf"(?s)\A{before}{wanted}", 4)
 
 
+def _without_open_ends(text: Column, has_root: bool) -> Column:
+    """A text with the same elements as `text`, in which few start tags lack their end tag."""
+    names = F.regexp_extract_all(text, F.lit(rf"<(?!url>|loc>|lastmod>){_ANY_NAME}"), 0)
+    has_few_names = F.array_size(F.array_distinct(names)) < _FEW_NAMES
+    is_cheap = (F.octet_length(text) < _SHORT_BYTES) | has_few_names
+    return F.when(is_cheap, text).otherwise(close_open_tags(text, has_root))
+
+
+def close_open_tags(text: Column, has_root: bool) -> Column:
+    """`text` with every start tag but the root's made an empty element if it is never closed.
+
+    The tags are sorted by name and written as a row of brackets, in which one pattern finds the
+    unmatched ones. A "|" parts the names, and also stands for a tag that is malformed.
+    """
+    start_tag = rf"\A(<{_ANY_NAME}{_ATTRIBUTES})(?<!/)>"
+    name_unless_empty = rf"\A<(?!{_ANY_NAME}{_ATTRIBUTES}(?<=/)>)/?({_ANY_NAME})(?=[\s/>])"
+
+    def item(name: Column, place: Column, sign: Column, piece: Column) -> Column:
+        fields = {"name": name, "place": place, "sign": sign, "piece": piece}
+        return F.struct(*(value.alias(field) for field, value in fields.items()))
+
+    def described(piece: Column, place: Column) -> Column:
+        is_end = piece.rlike(rf"\A</{_ANY_NAME}\s*+>")
+        sign = F.when(piece.rlike(start_tag), "(").when(is_end, ")").otherwise("|")
+        return item(F.regexp_extract(piece, name_unless_empty, 1), place, sign, piece)
+
+    def by_name(items: Column) -> Column:
+        names = F.array_distinct(items["name"])
+        partings = F.transform(names, lambda name: item(name, F.lit(-1), F.lit("|"), F.lit("")))
+        return F.sort_array(F.concat(items, partings))
+
+    def mended(items: Column) -> Column:
+        closed = r"\)"
+        for _ in range(_NESTING):
+            closed = rf"(?:\({closed})*+\)"
+        signs = F.regexp_replace(F.array_join(items["sign"], ""), rf"\((?!{closed})", "x")
+
+        def in_place(each: Column, sign: Column) -> Column:
+            emptied = F.regexp_replace(each["piece"], start_tag, "$1/>")
+            piece = F.when(sign == "x", emptied).otherwise(each["piece"])
+            return F.struct(each["place"].alias("place"), piece.alias("piece"))
+
+        in_order = F.sort_array(F.zip_with(items, F.split(signs, ""), in_place))
+        return F.array_join(in_order["piece"], "")
+
+    head = F.regexp_extract(text, f"(?s){_ROOT_START}", 0) if has_root else F.lit("")
+    rest = F.substr(text, F.length(head) + 1)
+    pieces = F.regexp_extract_all(rest, F.lit(rf"(?s){_OPAQUE}|<[^<]*|[^<]+"), 0)
+    # Inside a one-element array, each step's input is computed once however often it is named.
+    steps = F.transform(F.transform(F.array(F.transform(pieces, described)), by_name), mended)
+    return F.concat(head, steps[0])
+
+
 @cache
 def decoded_text(column: str) -> Column:
     """The text of a column of raw content, with CDATA, entities and character codes decoded.

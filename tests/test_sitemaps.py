@@ -1,9 +1,13 @@
 """Parsing and checking sitemaps. The damaged documents are made up for these tests."""
 
 import random
+import time
 from datetime import date
 from xml.etree import ElementTree
 
+from pyspark.sql import functions as F
+
+from sitegauge.functions import markup
 from sitegauge.operators import sitemaps
 from sitegauge.plans.discovery import sitemap_health
 from tests.support import frame, run_sql, sitemap_index, tuples, urlset
@@ -55,6 +59,30 @@ def test_broken_documents_give_their_complete_entries(spark):
     assert locs_of(spark, expected) == expected
 
 
+def test_a_huge_body_of_unclosed_tags_is_parsed_in_seconds(spark):
+    tags = [f"<user{number}@example.org> wrote from this location" for number in range(100_000)]
+    among = "".join(tag + A * (number % 1000 == 0) for number, tag in enumerate(tags))
+    expected = {
+        f"<html>{''.join(tags)}</html>": [],
+        f"<urlset>{among}<group>{B}</group></urlset>": ["a"] * 100,
+        f"<urlset><url>{''.join(tags)}<loc>a</loc></url>{B}": ["a", "b"],
+    }
+    start = time.monotonic()
+    assert list(locs_of(spark, expected).values()) == list(expected.values())
+    assert time.monotonic() - start < 60 and min(map(len, expected)) > 4_500_000
+
+
+def test_closing_open_tags_first_changes_no_entry(spark):
+    chance = random.Random(4)
+    parts = [A, B, "<url>", "</url>", "<loc>c</loc>", "<g>", "</g>", "<g/>", "<h a='>'>", "</h >"]
+    parts += ["</g x>", "<!-- </g> -->", "<![CDATA[<h>]]>", "é <", "<g"]
+    bodies = ["<urlset>" + "".join(chance.choices(parts, k=14)) for _ in range(1000)]
+    plain = documents(spark, bodies)
+    closed = plain.withColumn("body", markup.close_open_tags(F.col("body"), has_root=True))
+    found = [tuples(sitemaps.parse_sitemaps(each).drop("entry")) for each in (plain, closed)]
+    assert found[0] == found[1] and len(found[0]) > 1000
+
+
 def test_text_is_decoded_exactly_once(spark):
     decoded = {
         " \n<![CDATA[a&amp;</loc>]]> ": "a&amp;</loc>",
