@@ -44,6 +44,9 @@ def rank_causes(reports: DataFrame, scans: DataFrame) -> DataFrame:
     the cause's `subjects`. `subject` is the weightiest resource, audit or version among them, with
     its mean bytes, failure rate or benchmark index `before` and `after`. A regression without any
     evidence gets the one cause "unexplained".
+
+    Bytes are means per run, so a resource in one run of three counts a third. Together, resources
+    get no more evidence than the page's net growth: what went away offsets what came.
     """
     fields = ["requested_url", "performance_score", "auditor_version"]
     results = materialize(
@@ -61,10 +64,12 @@ def rank_causes(reports: DataFrame, scans: DataFrame) -> DataFrame:
         .where(F.col("evidence") > 0)
         .groupBy(*PAGE_IN_SCAN, "cause")
         .agg(
-            settled(F.sum("evidence")).alias("evidence"),
+            F.sum("evidence").alias("evidence"),
+            F.max(F.when(F.col("kind") == _RESOURCE, F.col("growth"))).alias("growth"),
             F.count("*").alias("subjects"),
             *(weightiest[name].alias(name) for name in ("subject", "before", "after")),
         )
+        .transform(_scaled_to_growth)
     )
     strongest_first = Window.partitionBy(*PAGE_IN_SCAN).orderBy(F.desc("evidence"), "cause")
     return (
@@ -75,6 +80,14 @@ def rank_causes(reports: DataFrame, scans: DataFrame) -> DataFrame:
     )
 
 
+def _scaled_to_growth(causes: DataFrame) -> DataFrame:
+    """Shrink the evidence of the causes that have a `growth`, so that it sums to at most that."""
+    growth, evidence = F.col("growth"), F.col("evidence")
+    added = F.sum(F.when(growth.isNotNull(), evidence)).over(Window.partitionBy(*PAGE_IN_SCAN))
+    scaled = settled(evidence * F.least(growth / added, F.lit(1.0)))
+    return causes.withColumn("evidence", scaled).where(evidence > 0).drop("growth")
+
+
 def _fact(kind: str, subject: Column, value: Column) -> Column:
     return F.struct(
         F.lit(kind).alias("kind"), subject.alias("subject"), value.cast("double").alias("value")
@@ -109,25 +122,37 @@ def _with_facts(results: DataFrame) -> DataFrame:
 
 
 def _compare_facts(results: DataFrame, slower: DataFrame) -> DataFrame:
-    """Per regression and fact, its mean and number of sightings in the earlier and later scan."""
+    """Per regression and fact, its mean in the earlier and in the later scan."""
     sides = slower.select(
         *PAGE_IN_SCAN, F.explode(F.array("previous_scan_id", "scan_id")).alias("measured_in")
     )
     measured = results.withColumnRenamed("scan_id", "measured_in")
     runs = measured.join(sides, ["measured_in", *PAGE_KEY])
     later = F.col("measured_in") == F.col("scan_id")
-    weights = runs.where(~later).groupBy(*PAGE_IN_SCAN).agg(F.avg("weight").alias("weight"))
+    moments = {"before": ~later, "after": later}
+    weights = {name: F.when(is_then, F.col("weight")) for name, is_then in moments.items()}
+    pages = runs.groupBy(*PAGE_IN_SCAN).agg(
+        F.avg(weights["before"]).alias("weight"),
+        (F.try_divide(F.avg(weights["after"]), F.avg(weights["before"])) - 1).alias("growth"),
+        *(F.count(weight).alias(f"runs_{name}") for name, weight in weights.items()),
+    )
+    values = {name: F.when(is_then, F.col("value")) for name, is_then in moments.items()}
     version = _fact(_VERSION, F.col("auditor_version"), F.lit(1))
     compared = (
         runs.select(*PAGE_IN_SCAN, "measured_in", F.inline(F.array_append("facts", version)))
         .groupBy(*PAGE_IN_SCAN, "kind", "subject")
         .agg(
             F.bool_and(later).alias("is_new"),
-            settled(F.avg(F.when(~later, F.col("value")))).alias("before"),
-            settled(F.avg(F.when(later, F.col("value")))).alias("after"),
+            *(F.sum(value).alias(name) for name, value in values.items()),
+            *(F.count(value).alias(f"sightings_{name}") for name, value in values.items()),
         )
     )
-    return lookup(compared, weights, PAGE_IN_SCAN)
+
+    def mean(name: str) -> Column:
+        per_run = F.when(F.col("kind") == _RESOURCE, F.col(f"runs_{name}"))
+        return settled(F.try_divide(name, F.coalesce(per_run, f"sightings_{name}")))
+
+    return lookup(compared, pages, PAGE_IN_SCAN).withColumns({name: mean(name) for name in moments})
 
 
 def _with_evidence(compared: DataFrame) -> DataFrame:

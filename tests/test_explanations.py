@@ -48,6 +48,32 @@ def test_planted_causes_are_found_and_ranked(spark):
     ]
 
 
+def causes_of(spark, earlier, later):
+    texts = [(1, text) for text in earlier] + [(2, text) for text in later]
+    reports = [report(n, text, scan_id=scan_id) for n, (scan_id, text) in enumerate(texts)]
+    scans = frame(spark, "scans", [scan(1), scan(2, started_at=at(days=1))])
+    causes = rank_causes(frame(spark, "reports", reports), scans)
+    return tuples(causes, "requested_url", "place", "cause", "evidence")
+
+
+def test_resources_are_blamed_only_for_a_pages_net_growth(spark):
+    earlier = [audited(page, 0.9, extra=[("old.png", 8000)]) for page in ("lighter", "heavier")]
+    later = [
+        audited("lighter", 0.5, extra=[("new.png", 7000)], speed=1250),
+        audited("heavier", 0.5, extra=[("new.png", 9000)], speed=1250),
+    ]
+    assert causes_of(spark, earlier, later) == [
+        ("heavier", 1, "slower_machine", 0.6),
+        ("heavier", 2, "new_resource", 0.1),
+        ("lighter", 1, "slower_machine", 0.6),
+    ]
+
+
+def test_bytes_are_summed_per_run_and_averaged_over_runs(spark):
+    later = [audited("page", 0.5, extra=loads) for loads in ([], [], [("ads.js", 1500)] * 2)]
+    assert causes_of(spark, [audited("page", 0.9)], later) == [("page", 1, "new_resource", 0.5)]
+
+
 def test_every_regression_gets_a_first_cause(spark, awkward_data):
     key = ["scan_id", "requested_url", "mode", "previous_scan_id"]
     expected = run_sql(awkward_data, sql_statements()["page_regressions"])
