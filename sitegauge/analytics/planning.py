@@ -12,7 +12,7 @@ from sitegauge.operators.joins import lookup
 from sitegauge.operators.reports import flatten_reports, with_fetched_at
 from sitegauge.operators.sitemaps import with_modified_on
 
-# The auditor's time limit for one audit, and its pause after each, in seconds.
+# The auditor's usual time limit for one audit, and its pause after each, in seconds.
 TIME_LIMIT = 120
 PAUSE = 2
 
@@ -97,11 +97,13 @@ def audit_coverage(bases: DataFrame, pages: DataFrame, progress: DataFrame) -> D
     )
 
 
-def estimate_time(tasks: DataFrame, results: DataFrame) -> DataFrame:
-    """The auditor time of each scan's plan, run one task after another.
+def with_expected_time(
+    tasks: DataFrame, results: DataFrame, time_limit: float = TIME_LIMIT, cut_off: bool = False
+) -> DataFrame:
+    """Add each task's `expected_seconds`, pause included, and whether its page `is_known`.
 
     A task is expected to take as long as its page has in that mode, else as long as the mode's
-    audits in general, else the whole time limit.
+    audits in general, else the whole `time_limit`. With `cut_off` it never takes longer than that.
     """
     timings = materialize(
         results.where((F.col("timing_total") > 0) & F.col("mode").isin(*MODES))
@@ -109,14 +111,30 @@ def estimate_time(tasks: DataFrame, results: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("audits"), (F.sum("timing_total") / 1000).alias("seconds"))
     )
     per_mode = timings.groupBy("mode").agg((F.sum("seconds") / F.sum("audits")).alias("usual"))
-    expected = F.coalesce(F.col("seconds") / F.col("audits"), "usual", F.lit(TIME_LIMIT))
+    expected = F.coalesce(F.col("seconds") / F.col("audits"), "usual", F.lit(time_limit))
+    if cut_off:
+        expected = F.least(expected, F.lit(time_limit))
     return (
-        tasks.join(timings, ["url", "mode"], "left")
+        lookup(tasks, timings, ["url", "mode"])
         .join(F.broadcast(per_mode), "mode", "left")  # One row for each of the two modes.
+        .select(
+            *tasks.columns,
+            (expected + PAUSE).alias("expected_seconds"),
+            F.col("audits").isNotNull().alias("is_known"),
+        )
+    )
+
+
+def estimate_time(
+    tasks: DataFrame, results: DataFrame, time_limit: float = TIME_LIMIT
+) -> DataFrame:
+    """The auditor time of each scan's plan, run one task after another."""
+    return (
+        with_expected_time(tasks, results, time_limit)
         .groupBy("scan_id")
         .agg(
             F.count("*").alias("tasks"),
-            F.count("audits").alias("known_tasks"),
-            F.sum(expected + PAUSE).alias("estimated_seconds"),
+            F.count_if("is_known").alias("known_tasks"),
+            F.sum("expected_seconds").alias("estimated_seconds"),
         )
     )

@@ -6,8 +6,9 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
-from datetime import datetime, timezone
+import zlib
+from collections.abc import Iterable, Sequence
+from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,16 +19,30 @@ from sitegauge.operators.scans import DEFAULTS
 from sitegauge.plans import live
 from sitegauge.plans.catalog import all_queries
 from sitegauge.plans.data import RESULTS_SETTING, AuditData
-from sitegauge.plans.scan_job import run_scans, write_plan
+from sitegauge.plans.scan_job import run_scans, use_planned_runs, write_plan, write_queues
 from sitegauge.session import build_session
 from sitegauge.sinks.summary_sql import SqlTable
-from sitegauge.sources.report_tree import list_run_folders, read_planned_reports, stream_reports
+from sitegauge.sources.report_tree import list_run_folders, read_planned_reports
 from sitegauge.sources.tables import SCHEMAS
 from sitegauge.sources.url_lists import read_url_list, read_url_lists
 from sitegauge.stores.tables import StoredTable, save
 
 log = logging.getLogger("sitegauge")
 
+_ONE_SCAN = ("url_target", "csv_input_file", "base_url", "output_dir")
+_DISCOVERY = ("probe_base_urls", "respect_robots")
+_AUDITORS = ("workers", "time_limit")
+_SCANS = (*_ONE_SCAN, *_DISCOVERY, *DEFAULTS, "started_at", "since", "until", "url_lists")
+
+# The options that only some commands act on. The others refuse them.
+_OWN_OPTIONS = {
+    "plan": (*_SCANS, *_AUDITORS, "report_tree"),
+    "scan": (*_SCANS, "report_tree", "db_url"),
+    "watch": ("report_tree", "every", "disorder_minutes"),
+}
+
+_IDS_PER_SECOND = 10**9
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command in `arguments`, by default those of the process."""
@@ -40,6 +55,9 @@ def parse_options(arguments: Sequence[str] | None = None) -> argparse.Namespace:
     """The options: from the command line, else from the config file, else their defaults."""
     parser = _parser()
     options = parser.parse_intermixed_args(arguments)
+    given = {name for name, value in vars(options).items() if value != parser.get_default(name)}
+    if idle := sorted(given & _idle_options(options)):
+        parser.error(f"--{idle[0].replace('_', '-')} would have no effect on this command")
     if options.config_file:
         try:
             settings = _read_config(Path(options.config_file))
@@ -54,6 +72,21 @@ def parse_options(arguments: Sequence[str] | None = None) -> argparse.Namespace:
     return options
 
 
+def _idle_options(options: argparse.Namespace) -> set[str]:
+    """The options that the command would ignore. A config file for all commands may hold them."""
+    own = set(_OWN_OPTIONS.get(options.command, ()))
+    if options.command == "query" and options.name in all_queries():
+        parameters = inspect.signature(all_queries()[options.name]).parameters
+        own = {"db_url" if name == "database" else name for name in parameters}
+    if options.name != "pairs":
+        own.discard("disorder_minutes")
+    return set().union(*_OWN_OPTIONS.values()) - own
+
+
+def _given(options: argparse.Namespace, names: Iterable[str]) -> dict:
+    return {name: vars(options)[name] for name in names if vars(options)[name] is not None}
+
+
 def _complaint(options: argparse.Namespace) -> str | None:
     """What the command lacks, if anything."""
     command = options.command
@@ -80,6 +113,9 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("name", nargs="?", help="the query, streaming job or table folder")
     parser.add_argument("--config-file", help="JSON or YAML file with values for absent options")
     parser.add_argument("--every", help="keep watching, with a batch so often, such as '1 minute'")
+    parser.add_argument(
+        "--disorder-minutes", type=float, help="how far out of order 'watch pairs' takes reports"
+    )
     parser.add_argument("--debug", action="store_true", help="log in more detail")
     parser.add_argument("--log-file", help="also write the log to this file")
 
@@ -98,6 +134,14 @@ def _parser() -> argparse.ArgumentParser:
     add("--runs-per-url", type=int, help="how often to audit each page (default: 1)")
     add("--disable-mobile", action="store_true", help="audit on desktop only")
 
+    add = parser.add_argument_group("how sitemap scans find their pages").add_argument
+    add("--probe-base-urls", action="store_true", help="start from the address that answers")
+    add("--respect-robots", action="store_true", help="leave out pages that robots files disallow")
+
+    add = parser.add_argument_group("the auditors; with either, plan writes queues").add_argument
+    add("--workers", type=int, help="how many work on one scan (default: 10)")
+    add("--time-limit", type=float, help="seconds after which an audit is given up (default: 120)")
+
     add = parser.add_argument_group("which scans to take, by their start in UTC").add_argument
     add("--since", help="only those from this time on")
     add("--until", help="only those before this time")
@@ -165,19 +209,20 @@ def _started_in_period(scans: DataFrame, options: argparse.Namespace) -> DataFra
 
 
 def _one_scan(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """A scans table of one row. The scan's id is its start, in seconds since 1970."""
+    """A scans table of one row. The id is its start second, and then a hash of what it audits."""
     start = _in_utc(options.started_at or datetime.now(timezone.utc))
     log.info("This scan has --started-at %s", start.isoformat())
-    own = {"scan_id": int(start.timestamp()), "started_at": start.replace(tzinfo=None)}
+    subject = zlib.crc32(json.dumps([_given(options, _ONE_SCAN), start.microsecond]).encode())
+    scan_id = int(start.timestamp()) * _IDS_PER_SECOND + subject % _IDS_PER_SECOND
+    own = {"scan_id": scan_id, "started_at": start.replace(tzinfo=None)}
     return spark.createDataFrame([vars(options) | own], SCHEMAS["scans"])
 
 
 def _audit_data(options: argparse.Namespace) -> AuditData:
-    data = AuditData(_session(options), options.input)
+    data = AuditData(_session(options), options.input, **_given(options, _DISCOVERY))
     scans = _one_scan(data.spark, options) if _names_one_scan(options) else data.table("scans")
     scans = _started_in_period(scans, options)
-    given = {name: vars(options)[name] for name in DEFAULTS if vars(options)[name] is not None}
-    data.use_table("scans", scans.fillna(given))
+    data.use_table("scans", scans.fillna(_given(options, DEFAULTS)))
     if options.url_lists:
         data.use_table("url_list_lines", read_url_lists(data.spark, options.url_lists))
     elif options.csv_input_file and not (options.input or options.url_target):
@@ -193,14 +238,18 @@ def _database(options: argparse.Namespace) -> SqlTable | None:
 
 def _plan(options: argparse.Namespace) -> None:
     """write the task list for the auditors."""
-    tasks = write_plan(_audit_data(options), options.output)
+    data = _audit_data(options)
+    tasks = write_plan(data, options.output)
     log.info("Planned %d audits in %s/tasks", tasks.count(), options.output)
+    if auditors := _given(options, _AUDITORS):
+        write_queues(data, options.output, **auditors)
 
 
 def _scan(options: argparse.Namespace) -> None:
     """write each scan's summary from its reports."""
     data = _audit_data(options)
     if options.report_tree:
+        use_planned_runs(data, options.output)
         data.use_table("reports", read_planned_reports(data.tasks, options.report_tree))
     ledger = run_scans(data, options.output, _database(options)).ledger
     ledger.groupBy("outcome").count().orderBy("outcome").show()
@@ -209,23 +258,26 @@ def _scan(options: argparse.Namespace) -> None:
 def _watch(options: argparse.Namespace) -> None:
     """bring a streaming job up to date with new files, and keep it running if --every is given."""
     data = AuditData(_session(options), options.input)
+    own = {"identity": "report_path"} if options.report_tree else {}
+    if options.name == "pairs" and options.disorder_minutes is not None:
+        own["disorder"] = timedelta(minutes=options.disorder_minutes)
+    job = live.open_job(data, options.name, options.output, **own)
+    log.info("Publishing to %s", job.folder)
     if options.report_tree:
-        job = live.open_job(data, options.name, options.output, identity="report_path")
-        streams = [stream_reports(data.spark, options.report_tree)]
+        live.watch_tree(job, options.report_tree, options.every)
+    elif options.every:
+        job.start(*live.input_streams(job, data), every=options.every)
     else:
-        job = live.open_job(data, options.name, options.output)
-        streams = live.input_streams(job, data)
-    log.info("Publishing to %s", job.folder)
+        job.catch_up(*live.input_streams(job, data))
     if options.every:
-        job.start(*streams, every=options.every).awaitTermination()
-    else:
-        job.catch_up(*streams)
+        data.spark.streams.awaitAnyTermination()
 
 
 def _query(options: argparse.Namespace) -> None:
     """show a query's first rows, and store all of them if --output is given."""
     query = all_queries()[options.name]
     offered = {"out_dir": options.output, "database": _database(options)}
+    offered |= _given(options, _AUDITORS)
     taken = {name: offered[name] for name in offered.keys() & inspect.signature(query).parameters}
     rows = query(_session(options), options.input, **taken)
     if options.output:

@@ -6,9 +6,11 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Sequence
+from contextlib import closing
 from typing import Any
 from urllib.parse import quote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -102,6 +104,31 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files below the folder `path`."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def write_number(spark: SparkSession, path: str, number: int) -> None:
+    """Make `number` the content of the file `path`."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.writeLong(number)
+
+
+def read_number(spark: SparkSession, path: str) -> int | None:
+    """What `write_number` wrote, or None if the file is absent or was caught half-written."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    try:
+        with closing(file_system.open(location)) as stream:
+            return stream.readLong()
+    except Py4JJavaError:
+        return None
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

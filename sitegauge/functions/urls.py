@@ -17,6 +17,7 @@ ASSET_EXTENSIONS = (
 ).split()
 
 _SCHEME = r"[A-Za-z][A-Za-z0-9+.-]*:"
+_BEFORE_AUTHORITY = rf"\A[{WHITE_SPACE}]*+(?:{_SCHEME})?//"
 
 # The five parts of a URL (RFC 3986, appendix B), each with its delimiter, so that an absent part
 # differs from an empty one: scheme, authority, path, query and fragment.
@@ -39,8 +40,8 @@ def is_asset(url: Column) -> Column:
 
 
 def host(url: Column | str) -> Column:
-    """The lower-cased authority after "scheme://", port included; empty if there is none."""
-    return F.lower(F.regexp_extract(url, rf"\A{_SCHEME}//([^/?#]*)", 1))
+    """The lower-cased authority after "scheme://" or "//", port included; else empty."""
+    return F.lower(F.regexp_extract(url, f"{_BEFORE_AUTHORITY}([^/?#]*)", 1))
 
 
 def site(url: Column | str) -> Column:
@@ -50,13 +51,12 @@ def site(url: Column | str) -> Column:
 
 def domain_as_written(url: Column | str) -> Column:
     """The authority with its case, user and port, or "unknown-domain". Padding is ignored."""
-    pattern = rf"\A[{WHITE_SPACE}]*+(?:{_SCHEME})?//([^/?#]*)"
-    return or_else(F.regexp_extract(url, pattern, 1), UNKNOWN_DOMAIN)
+    return or_else(F.regexp_extract(url, f"{_BEFORE_AUTHORITY}([^/?#]*)", 1), UNKNOWN_DOMAIN)
 
 
 def section(url: Column | str) -> Column:
     """The first path segment with its slash, such as "/blog"; "/" if there is none."""
-    return or_else(F.regexp_extract(url, rf"\A{_SCHEME}//[^/?#]++(/[^/?#]*)", 1), "/")
+    return or_else(F.regexp_extract(url, f"{_BEFORE_AUTHORITY}[^/?#]++(/[^/?#]*)", 1), "/")
 
 
 def page_key(url: Column | str) -> Column:

@@ -9,15 +9,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sitegauge.folders import materialize
 from sitegauge.functions.text import is_set, lines, strip
 from sitegauge.functions.urls import is_web_url, resolve_url, without_web_scheme
+from sitegauge.operators.frames import spread
 from sitegauge.operators.graphs import shortest_depths
-from sitegauge.operators.joins import lookup, salted_join
-from sitegauge.operators.responses import current_documents, lookup_responses
+from sitegauge.operators.joins import lookup, matching, salted_join
+from sitegauge.operators.responses import (
+    current_documents,
+    current_responses,
+    is_usable,
+    lookup_responses,
+)
+from sitegauge.operators.robots import ROBOTS_PATH
 from sitegauge.operators.scans import SITEMAP, with_options
-from sitegauge.operators.sitemaps import current_sitemaps, sitemap_page_urls
+from sitegauge.operators.sitemaps import sitemap_page_urls
 
-ROBOTS_PATH = "/robots.txt"
 SITEMAP_DIRECTIVE = "sitemap:"
 
 # Where sitemaps are looked for when the robots file names none.
@@ -94,9 +101,15 @@ def expand_sitemaps(roots: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def sitemaps_in_use(tree: DataFrame, responses: DataFrame) -> DataFrame:
-    """(sitemap_url, body) of the usable documents that some site's `tree` holds."""
-    in_use = tree.select("sitemap_url").distinct()
-    return current_sitemaps(responses).join(in_use, "sitemap_url", "left_semi")
+    """(sitemap_url, body) of the usable documents that some site's `tree` holds.
+
+    The fetches are chosen without their bodies, so that old and unused ones are never shuffled.
+    """
+    in_use = tree.select(F.col("sitemap_url").alias("url")).distinct()
+    chosen = current_responses(responses).where(is_usable()).join(in_use, "url", "left_semi")
+    bodies = matching(responses, materialize(chosen.select("response_id")), ["response_id"])
+    # Compressed bodies are small on disk and slow to parse, so they are dealt out first.
+    return spread(bodies.select(F.col("url").alias("sitemap_url"), "body"), "sitemap_url")
 
 
 def distinct_urls(tree: DataFrame, responses: DataFrame) -> DataFrame:
@@ -109,12 +122,15 @@ def distinct_urls(tree: DataFrame, responses: DataFrame) -> DataFrame:
     return per_site.groupBy("base", "url").agg(F.count("*").alias("sitemaps"))
 
 
-def fetch_errors(bases: DataFrame, tree: DataFrame, responses: DataFrame) -> DataFrame:
+def fetch_errors(
+    bases: DataFrame, tree: DataFrame, responses: DataFrame, robots_responses: DataFrame
+) -> DataFrame:
     """(base, role, url, error, status): the robots files and sitemaps that could not be had."""
     robots = _robots_urls(bases).withColumn("role", F.lit("robots"))
-    sitemaps = tree.select("base", "sitemap_url", F.lit("sitemap"))
+    sitemaps = tree.select("base", "sitemap_url", F.lit("sitemap")).toDF(*robots.columns)
     return (
-        lookup_responses(robots.union(sitemaps), responses)
+        lookup_responses(robots, robots_responses)
+        .union(lookup_responses(sitemaps, responses))
         .where(F.col("error").isNotNull())
         .select("base", "role", "url", "error", "status")
     )

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -30,23 +29,15 @@ def with_pinned_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def one_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Any one row for each key, in a batch or a stream. Repeats are thinned before the shuffle."""
-    return (thinned(rows, key) if rows.isStreaming else rows).dropDuplicates(list(key))
+    """Any one row for each key, in a batch or a stream.
 
-
-def thinned(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Drop most repeats of a key without a shuffle: those within one Arrow batch of a task.
-
-    For batches Spark's partial aggregation does this. Streaming de-duplication and joins have no
-    such step, and would send every repeat of a hot key to one task.
+    For batches Spark's partial aggregation thins out the repeats of a hot key. Streams have no such
+    step, so there the repeats from each input partition are dropped first, by many tasks.
     """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            is_repeat = batch.select(list(key)).to_pandas().duplicated()
-            yield batch.filter(pa.array(~is_repeat))
-
-    return rows.mapInArrow(thin, rows.schema)
+    if rows.isStreaming:
+        salted = rows.withColumn("input_partition", F.spark_partition_id())
+        rows = salted.dropDuplicates([*key, "input_partition"]).drop("input_partition")
+    return rows.dropDuplicates(list(key))
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -16,6 +16,10 @@ MAX_SALTED_KEYS = 10_000
 # Ids up to this counted number are broadcast; they take some tens of megabytes.
 MAX_BROADCAST_IDS = 1_000_000
 
+# Keys of any type are broadcast up to this measured size.
+MAX_BROADCAST_KEY_BYTES = 32 << 20
+_BYTES_PER_KEY = 32
+
 
 def lookup(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, where a key may be hot, to `facts` that hold few rows per key.
@@ -44,6 +48,22 @@ def prefilter(
     return in_range.join(F.broadcast(ids), column, "left_semi").select(*rows.columns)
 
 
+def matching(
+    rows: DataFrame, wanted: DataFrame, on: Sequence[str], max_bytes: int = MAX_BROADCAST_KEY_BYTES
+) -> DataFrame:
+    """The `rows` whose key occurs in `wanted`, which is read twice and should be cheap.
+
+    The range of the first key column reaches the scan. Keys up to a measured `max_bytes` are
+    broadcast, so that `rows` are not shuffled.
+    """
+    keys = wanted.select(*on).distinct()
+    key_bytes = F.octet_length(F.concat_ws("", *on)) + _BYTES_PER_KEY
+    size, lowest, highest = keys.agg(F.sum(key_bytes), F.min(on[0]), F.max(on[0])).first()
+    in_range = rows.where(F.col(on[0]).between(lowest, highest))
+    keys = F.broadcast(keys) if (size or 0) <= max_bytes else keys
+    return lookup(in_range, keys, on, "left_semi").select(*rows.columns)
+
+
 def salted_join(
     rows: DataFrame,
     others: DataFrame,

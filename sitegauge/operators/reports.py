@@ -7,12 +7,14 @@ works on streams as well.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitegauge.folders import materialize_measuring
 from sitegauge.functions import report_json
 from sitegauge.functions.numbers import decimal_number, display_number
 from sitegauge.functions.report_json import DOCUMENT, TEXT, Field
@@ -21,6 +23,8 @@ from sitegauge.functions.urls import site
 from sitegauge.metrics import DISPLAY_METRICS, REPORT_FIELDS, audit_id
 from sitegauge.operators.frames import one_per_key, with_pinned_column
 
+log = logging.getLogger(__name__)
+
 # Auditors file their version under different keys. This session setting names the one to read.
 VERSION_KEY_SETTING = "spark.sitegauge.versionKey"
 
@@ -126,6 +130,15 @@ def version_key(spark: SparkSession) -> str:
     return spark.conf.get(VERSION_KEY_SETTING, "auditorVersion")
 
 
+def materialize_checking_version(parsed: DataFrame) -> DataFrame:
+    """Materialize parsed reports, and warn if there are some but none has an `auditor_version`."""
+    stored, has_version = materialize_measuring(parsed, F.max(F.col("auditor_version") != ""))
+    if has_version is False:
+        key = version_key(parsed.sparkSession)
+        log.warning("No report has the key %r. Name the auditor's own with --version-key.", key)
+    return stored
+
+
 def _parsed(reports: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
     return with_pinned_column(reports, DOCUMENT, report_json.parse(fields.values()))
 

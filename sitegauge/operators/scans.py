@@ -77,6 +77,14 @@ def runs_at_start(scans: DataFrame, run_folders: DataFrame) -> DataFrame:
     )
 
 
+def keep_runs(run_ranges: DataFrame, planned: DataFrame) -> DataFrame:
+    """Move each scan's range of runs to the `start_run` that it has in `planned`, if it has one."""
+    starts = planned.select("scan_id", F.col("start_run").alias("planned_start"))
+    shift = F.zeroifnull(F.col("planned_start") - F.col("start_run"))
+    moved = [(F.col(end) + shift).alias(end) for end in ("start_run", "end_run")]
+    return run_ranges.join(starts, "scan_id", "left").select("scan_id", *moved)
+
+
 def next_runs(scans: DataFrame, run_folders: DataFrame) -> DataFrame:
     """(scan_id, output_dir, start_run, end_run): fresh runs for launching all scans at once.
 

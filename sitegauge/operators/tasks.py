@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,52 +16,68 @@ from sitegauge.operators.scans import LIST, SINGLE, SITEMAP
 # The order in which a scan works through its tasks.
 TASK_ORDER = ("pos", "run_iteration", "mode")
 
+POOL_KEY = ("source", "pool")
+POOL_ORDER = ("line_id", "url")
+
 URLS_PER_BLOCK = 1024
 
 
-def select_urls(
-    scans: DataFrame, listed: DataFrame | None = None, pages: DataFrame | None = None
-) -> DataFrame:
+def url_pools(listed: DataFrame, pages: DataFrame | None = None) -> OrderedGroups:
+    """The URLs that scans draw on: each list in its own order, and each site's in URL order.
+
+    A pool is ordered once, however many scans draw on it.
+    """
+    offers = listed.select(F.lit(LIST), "csv_input_file", "line_id", "url")
+    if pages is not None:
+        offers = offers.union(pages.select(F.lit(SITEMAP), "base", F.lit(0), "url"))
+    return OrderedGroups(offers.toDF(*POOL_KEY, *POOL_ORDER), POOL_KEY, POOL_ORDER)
+
+
+def select_urls(scans: DataFrame, pools: OrderedGroups) -> DataFrame:
     """(scan_id, source, pos, url): the work list of each scan, from its one source.
 
-    `listed` URLs keep their list's order, a site's `pages` are taken in URL order, and a single
-    target is never capped. Lists and sites are numbered once, however many scans draw on them.
-    A scan that `validate_scans` would reject finds nothing to draw.
+    A single target is never capped. A scan that `validate_scans` would reject finds nothing.
     """
-    source = F.col("source")
-    targets = scans.where(source == SINGLE).select(
+    targets = scans.where(F.col("source") == SINGLE).select(
         "scan_id", "source", F.lit(1).cast("long").alias("pos"), strip("url_target").alias("url")
     )
-    offers = []
-    if listed is not None:
-        offers.append(listed.select(F.lit(LIST), "csv_input_file", "line_id", "url"))
-    if pages is not None:
-        offers.append(pages.select(F.lit(SITEMAP), "base", F.lit(0), "url"))
-    if not offers:
-        return targets
-    pools = reduce(DataFrame.union, offers).toDF("source", "pool", "line_id", "url")
-    pool = F.when(source == LIST, F.col("csv_input_file")).otherwise(site_base()).alias("pool")
-    draws = scans.where(source != SINGLE).select("scan_id", "source", pool, "max_urls")
-    return targets.unionByName(cap_urls(pools, draws))
+    return targets.unionByName(cap_urls(pools, _draws(scans)))
+
+
+def count_urls(scans: DataFrame, pools: OrderedGroups) -> DataFrame:
+    """(scan_id, discovered, urls): how many URLs each scan's source has, and how many it takes."""
+    is_single, offered = F.col("source") == SINGLE, F.zeroifnull("pool_size")
+    taken = F.least(offered, F.greatest("max_urls", F.lit(0)))
+    return lookup(_draws(scans), _sizes(pools), POOL_KEY).select(
+        "scan_id",
+        F.when(is_single, 1).otherwise(offered).alias("discovered"),
+        F.when(is_single, 1).otherwise(taken).alias("urls"),
+    )
+
+
+def _draws(scans: DataFrame) -> DataFrame:
+    pool = F.when(F.col("source") == LIST, F.col("csv_input_file")).otherwise(site_base())
+    return scans.select("scan_id", "source", pool.alias("pool"), "max_urls")
+
+
+def _sizes(pools: OrderedGroups) -> DataFrame:
+    return pools.rows.groupBy(*POOL_KEY).agg(F.count("*").alias("pool_size"))
 
 
-def cap_urls(pools: DataFrame, draws: DataFrame, block_size: int = URLS_PER_BLOCK) -> DataFrame:
+def cap_urls(pools: OrderedGroups, draws: DataFrame, block_size: int = URLS_PER_BLOCK) -> DataFrame:
     """Give each scan in `draws` the first `max_urls` URLs of its pool, by `line_id` and `url`.
 
     A scan asks only for the blocks of URLs below its cap. So a small cap on a huge site costs
     little, and the huge site is spread over many join keys.
     """
-    key = ["source", "pool"]
-    ordered = OrderedGroups(pools, key, ["line_id", "url"])
-    sizes = ordered.rows.groupBy(*key).agg(F.count("*").alias("pool_size"))
     last_block = F.floor(F.least("max_urls", "pool_size") / block_size)
-    wanted = lookup(draws.where(F.col("max_urls") > 0), sizes, key, "inner").withColumn(
+    wanted = lookup(draws.where("max_urls > 0"), _sizes(pools), POOL_KEY, "inner").withColumn(
         "block", F.explode(F.sequence(F.lit(0), last_block))
     )
     return (
-        ordered.with_numbers("pos")
+        pools.with_numbers("pos")
         .rows.withColumn("block", F.floor(F.col("pos") / block_size))
-        .join(wanted, [*key, "block"])
+        .join(wanted, [*POOL_KEY, "block"])
         .where(F.col("pos") <= F.col("max_urls"))
         .select("scan_id", "source", "pos", "url")
     )

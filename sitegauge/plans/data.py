@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from sitegauge.folders import materialize
 from sitegauge.metrics import REPORT_FIELDS
-from sitegauge.operators import discovery, scans, sitemaps, tasks, url_lists
+from sitegauge.operators import discovery, robots, scans, sitemaps, tasks, url_lists
 from sitegauge.operators.frames import no_rows
-from sitegauge.operators.joins import prefilter
+from sitegauge.operators.joins import lookup, prefilter
+from sitegauge.operators.ordering import OrderedGroups
 from sitegauge.operators.reports import unique_results
 from sitegauge.session import side_by_side, tune
 from sitegauge.sources.tables import SCHEMAS, read_table
@@ -26,12 +27,26 @@ class AuditData:
 
     `source` keeps only the scans that take their URLs from that source, and the tables that serve
     the other sources are then never opened. Without a `data_dir`, tables are empty unless given.
+
+    With `probe_base_urls`, a sitemap scan starts from the address under which its site answers.
+    With `respect_robots`, it leaves out the pages that their robots file disallows.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str | None, source: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str | None,
+        source: str | None = None,
+        probe_base_urls: bool = False,
+        respect_robots: bool = False,
+    ):
         self.spark = tune(spark)
         self.data_dir = data_dir
         self.source = source
+        self.probe_base_urls = probe_base_urls
+        self.respect_robots = respect_robots
+        # The `start_run` of scans that an earlier plan has numbered already.
+        self.planned_runs: DataFrame | None = None
         self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
@@ -80,7 +95,7 @@ class AuditData:
             return self.table("url_list_lines")
         return no_rows(self.spark, SCHEMAS["url_list_lines"])
 
-    @cached_property
+    @property
     def own_reports(self) -> DataFrame:
         """The reports of the scans covered, and any others that only a shuffle could shed."""
         return prefilter(self.reports, self.scans, "scan_id")
@@ -110,17 +125,39 @@ class AuditData:
     @cached_property
     def run_ranges(self) -> DataFrame:
         """The run numbers that each scan took."""
-        return scans.runs_at_start(self.scans, self.table("run_folders"))
+        ranges = scans.runs_at_start(self.scans, self.table("run_folders"))
+        return ranges if self.planned_runs is None else scans.keep_runs(ranges, self.planned_runs)
+
+    @cached_property
+    def origins(self) -> DataFrame:
+        """The address under which the site of each sitemap scan answers, if any."""
+        sitemap_scans = self.scans.where(F.col("source") == scans.SITEMAP)
+        return materialize(discovery.resolve_base_urls(sitemap_scans, self.responses))
+
+    @cached_property
+    def aimed_scans(self) -> DataFrame:
+        """The scans with the `base_url` from which discovery starts."""
+        if not self.probe_base_urls:
+            return self.scans
+        probed = self.scans.join(self.origins, "scan_id", "left")
+        return probed.withColumn("base_url", F.coalesce("origin", "base_url"))
+
+    @cached_property
+    def robots_responses(self) -> DataFrame:
+        """Where robots files are looked up. A probed address may be one that no scan asked for."""
+        if not self.probe_base_urls:
+            return self.responses
+        return robots.with_separate_fetches(self.responses, self.table("robots_fetches"))
 
     @cached_property
     def bases(self) -> DataFrame:
         """The base URL of each sitemap scan."""
-        return discovery.scan_bases(self.scans)
+        return discovery.scan_bases(self.aimed_scans)
 
     @cached_property
     def roots(self) -> DataFrame:
         """Where the sitemaps of each base start."""
-        return discovery.root_sitemaps(self.bases, self.responses)
+        return discovery.root_sitemaps(self.bases, self.robots_responses)
 
     @cached_property
     def tree(self) -> DataFrame:
@@ -130,7 +167,12 @@ class AuditData:
     @cached_property
     def pages(self) -> DataFrame:
         """The pages of each base."""
-        return discovery.distinct_urls(self.tree, self.responses)
+        pages = discovery.distinct_urls(self.tree, self.responses)
+        if not self.respect_robots:
+            return pages
+        pages = materialize(pages)
+        blocked = robots.blocked_urls(pages, self.table("robots_fetches"))
+        return lookup(pages, blocked, ["url"], "left_anti").select(*pages.columns)
 
     @cached_property
     def scan_pages(self) -> DataFrame:
@@ -140,17 +182,24 @@ class AuditData:
     @cached_property
     def fetch_errors(self) -> DataFrame:
         """What each sitemap scan needed and could not get."""
-        errors = materialize(discovery.fetch_errors(self.bases, self.tree, self.responses))
+        logs = (self.responses, self.robots_responses)
+        errors = materialize(discovery.fetch_errors(self.bases, self.tree, *logs))
         return discovery.for_each_scan(errors, self.bases, "url")
 
+    @cached_property
+    def url_pools(self) -> OrderedGroups:
+        """The URLs of every list and site, in the order in which scans take them."""
+        return tasks.url_pools(self.listed_urls, self.pages if self.covers(scans.SITEMAP) else None)
+
+    @cached_property
+    def url_counts(self) -> DataFrame:
+        """How many URLs each scan finds, and how many its cap keeps."""
+        return tasks.count_urls(self.aimed_scans, self.url_pools)
+
     @cached_property
     def selected_urls(self) -> DataFrame:
         """The work list of each accepted scan."""
-        return tasks.select_urls(
-            self.scans,
-            self.listed_urls if self.covers(scans.LIST) else None,
-            self.pages if self.covers(scans.SITEMAP) else None,
-        )
+        return tasks.select_urls(self.aimed_scans, self.url_pools)
 
     @cached_property
     def tasks(self) -> DataFrame:

@@ -5,11 +5,15 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sitegauge.analytics import planning, templates
-from sitegauge.folders import materialize, output_folder
-from sitegauge.operators import discovery, sitemaps
+from sitegauge.folders import materialize, output_folder, scratch_folder
+from sitegauge.operators import discovery, robots, sitemaps
+from sitegauge.operators.joins import lookup, salted_join
+from sitegauge.operators.scans import SITEMAP, accepted
 from sitegauge.plans.data import AuditData
+from sitegauge.plans.scan_job import record_discovery
 from sitegauge.session import side_by_side
 from sitegauge.stores.tables import save
 
@@ -25,6 +29,40 @@ def discover_site_urls(spark: SparkSession, data_dir: str, out_dir: str | None =
     return discovery.for_each_scan(pages, data.bases, "url")
 
 
+def probed_site_discovery(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Each scan's pages from the address under which its site answers, and which the cap keeps.
+
+    Stores the scans whose site never answered in `unanswered_scans`, failed fetches in
+    `fetch_errors`, and each scan's numbers of pages found and kept in `page_counts`.
+    """
+    data = AuditData(spark, data_dir, SITEMAP, probe_base_urls=True)
+    numbered = data.url_pools.with_numbers("pos").rows.select("pool", "pos", "url")
+    pages, _ = side_by_side(
+        spark,
+        lambda: materialize(numbered.withColumnRenamed("pool", "base")),
+        lambda: record_discovery(data, out_dir or scratch_folder(spark, "probed")),
+    )
+    answered = F.col("origin").isNotNull().alias("answered")
+    runnable = data.aimed_scans.join(accepted(data.validated), "scan_id", "left_semi").select(
+        "scan_id", discovery.site_base().alias("base"), answered, "max_urls"
+    )
+    selected = (F.col("pos") <= F.col("max_urls")).alias("selected")
+    return salted_join(pages, runnable, ["base"], "url").select(
+        "scan_id", "base", "answered", "pos", "url", selected
+    )
+
+
+def robots_blocked_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The discovered pages that their robots file disallows, each with the rule that decides."""
+    data = AuditData(spark, data_dir)
+    pages = materialize(data.pages.select("base", "url"))
+    blocked = robots.blocked_urls(pages, data.table("robots_fetches"))
+    per_base = materialize(lookup(pages, blocked, ["url"], "inner"))
+    return discovery.for_each_scan(per_base, data.bases, "url")
+
+
 def sitemap_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each scan's sitemaps start: those its robots file names, else the two usual paths."""
     data = AuditData(spark, data_dir)

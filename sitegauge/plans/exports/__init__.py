@@ -10,12 +10,12 @@ from sitegauge.metrics import RESULT_COLUMNS
 from sitegauge.operators.outcomes import tested_urls
 from sitegauge.operators.summary import mode_averages, summary_table
 from sitegauge.plans.data import AuditData
-from sitegauge.session import tune
+from sitegauge.session import side_by_side, tune
 from sitegauge.sinks.summary_csv import NOT_APPLICABLE, summary_index, write_summary_csv
 from sitegauge.sinks.summary_sql import SqlTable, embedded_database
 from sitegauge.sinks.tested_urls import read_tested_urls, write_tested_urls
 from sitegauge.sources.batches import in_batches
-from sitegauge.sources.summary_csv import locate_records, read_summary_cells, typed_results
+from sitegauge.sources.summary_csv import read_summary_cells, typed_results
 from sitegauge.stores.tables import save
 
 
@@ -23,9 +23,12 @@ def summary_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Write each scan's summary as one CSV file, and return a digest of every record read back."""
     out_dir = out_dir or scratch_folder(spark, "summary-csv")
     data = AuditData(spark, data_dir)
-    write_summary_csv(materialize(summary_table(data.results())), data.labels, out_dir)
-    files = summary_index(spark, out_dir).read()
-    return locate_records(read_summary_cells(spark, out_dir), out_dir, files).select(
+    summary, labels = side_by_side(
+        spark, lambda: summary_table(data.results()), lambda: materialize(data.labels)
+    )
+    write_summary_csv(summary, labels, out_dir)
+    cells = read_summary_cells(spark, out_dir).join(summary_index(spark, out_dir).read(), "file")
+    return cells.select(
         "scan_id",
         "row_no",
         "summary_path",
@@ -45,7 +48,7 @@ def import_summary_files(spark: SparkSession, root: str, out_dir: str | None = N
     `root` is not a data folder: it holds the files as `<layout>/<scan_id>.csv`.
     """
     path = output_folder(spark, out_dir, "history")
-    layout, name = (F.split_part("file_uri", F.lit("/"), F.lit(place)) for place in (-2, -1))
+    layout, name = (F.split_part("file", F.lit("/"), F.lit(place)) for place in (-2, -1))
     scan_id = F.substring_index(name, ".", 1).try_cast("long")
     results = typed_results(read_summary_cells(tune(spark), root)).withColumns(
         {"scan_id": scan_id, "layout": layout}

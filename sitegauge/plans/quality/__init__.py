@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitegauge.analytics import quality
+from sitegauge.analytics import census, quality
 from sitegauge.metrics import METRICS
 from sitegauge.plans.data import AuditData
 
@@ -14,6 +14,11 @@ def metric_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.completeness(AuditData(spark, data_dir).results("auditor_version", *METRICS))
 
 
+def report_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every key in the raw reports by auditor version, to find those renamed or retyped."""
+    return census.key_census(AuditData(spark, data_dir).reports)
+
+
 def display_value_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics whose displayed text was misread, through a decimal comma or another unit."""
     return quality.misread_display_values(AuditData(spark, data_dir).reports)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitegauge.folders import materialize, output_folder, scratch_folder
+from sitegauge.folders import output_folder, scratch_folder
 from sitegauge.metrics import METRICS, RESULT_COLUMNS
 from sitegauge.operators.reports import (
     drop_copies,
+    materialize_checking_version,
     quarantine_reports,
     readable,
     triage_reports,
@@ -45,15 +46,15 @@ def scan_mode_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 def summarize_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each scan's summary of all its reports, planned or not: two averages, then the results.
 
-    Stores the rows in `summaries`, sorted by scan, so that reading one scan skips all other files.
-    Unreadable reports go to `quarantine`.
+    Stores the rows in `summaries`, each file sorted by scan, so that reading one scan skips nearly
+    all of its pages. Unreadable reports go to `quarantine`.
     """
     out_dir = out_dir or scratch_folder(spark, "summaries")
     reports = AuditData(spark, data_dir).reports
-    triaged = materialize(drop_copies(triage_reports(reports)))
+    triaged = materialize_checking_version(drop_copies(triage_reports(reports)))
 
     def store_summaries() -> DataFrame:
-        summary = summary_table(readable(triaged)).repartitionByRange("scan_id", "row_no")
+        summary = summary_table(readable(triaged))
         return save(summary.sortWithinPartitions("scan_id", "row_no"), f"{out_dir}/summaries")
 
     summary, _ = side_by_side(
@@ -68,6 +69,6 @@ def summarize_report_tree(spark: SparkSession, root: str, out_dir: str | None =
     `root` is the top of the tree, not a data folder. Unreadable files are stored in `quarantine`.
     """
     path = output_folder(spark, out_dir, "quarantine")
-    triaged = materialize(triage_reports(read_reports(tune(spark), root)))
+    triaged = materialize_checking_version(triage_reports(read_reports(tune(spark), root)))
     save(unreadable(triaged), path)
     return mode_averages(readable(triaged), by=["output_dir", "run_iteration"])

@@ -5,101 +5,188 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from sitegauge.folders import materialize
-from sitegauge.metrics import MODES
+from sitegauge.analytics.planning import TIME_LIMIT, with_expected_time
+from sitegauge.folders import materialize, materialize_measuring
+from sitegauge.metrics import MODES, RESULT_COLUMNS, typed
 from sitegauge.operators import scans
+from sitegauge.operators.joins import lookup
 from sitegauge.operators.outcomes import planned_results
-from sitegauge.operators.reports import drop_copies, readable, triage_reports, unreadable
+from sitegauge.operators.queues import WORKERS, worker_queues
+from sitegauge.operators.reports import (
+    drop_copies,
+    materialize_checking_version,
+    readable,
+    triage_reports,
+    unreadable,
+)
 from sitegauge.operators.summary import SUMMARY_COLUMNS, summary_table
-from sitegauge.operators.tasks import TASK_ORDER, audit_matrix, flag_collisions
+from sitegauge.operators.tasks import TASK_ORDER, flag_collisions
 from sitegauge.plans.data import AuditData
 from sitegauge.session import side_by_side
 from sitegauge.sinks.summary_csv import write_summary_csv
 from sitegauge.sinks.summary_sql import SqlTable
-from sitegauge.stores.tables import save
+from sitegauge.stores.keyed import KeyedTable
+from sitegauge.stores.tables import StoredTable, load, save
 
 log = logging.getLogger(__name__)
 
+SUMMARIES = f"scan_id bigint, row_no bigint, revision int, {typed(RESULT_COLUMNS)}, averaged bigint"
+LEDGER = """
+    scan_id bigint, source string, outcome string, urls bigint, tasks bigint, results bigint,
+    summary_path string, discovered bigint, revision int"""
+RUN_RANGES = "scan_id bigint, start_run bigint, end_run bigint"
+
 
 @dataclass(frozen=True)
 class ScanOutput:
-    """What `run_scans` stored: every scan's summary rows, and one ledger row per scan."""
+    """What is stored of the scans that `run_scans` covered, in `SUMMARIES` and `LEDGER`."""
+
+    stored_summary: DataFrame
+    stored_ledger: DataFrame
+
+    @property
+    def summary(self) -> DataFrame:
+        """The summary rows, as the CSV files and the database have them."""
+        return self.stored_summary.select(*SUMMARY_COLUMNS)
 
-    summary: DataFrame
-    ledger: DataFrame
+    @property
+    def ledger(self) -> DataFrame:
+        """Each scan's outcome, and its counts of URLs, tasks and results."""
+        return self.stored_ledger.drop("discovered", "revision")
 
 
 def write_plan(data: AuditData, out_dir: str) -> DataFrame:
-    """Store the tables `rejected_scans` and `tasks` below `out_dir`, and return the tasks."""
-    tasks, _ = side_by_side(
+    """Store `tasks`, `run_ranges` and `rejected_scans` below `out_dir`, and return the tasks."""
+    planned = use_planned_runs(data, out_dir)
+    unflagged = data.tasks
+    tasks, *_ = side_by_side(
         data.spark,
-        lambda: save(flag_collisions(materialize(data.tasks)), f"{out_dir}/tasks"),
+        lambda: save(flag_collisions(materialize(unflagged)), f"{out_dir}/tasks"),
+        lambda: planned.append(data.run_ranges.join(planned.read(), "scan_id", "left_anti")),
         lambda: save(scans.rejected(data.validated), f"{out_dir}/rejected_scans"),
     )
+    if data.probe_base_urls:
+        record_discovery(data, out_dir)
     return tasks
 
 
+def use_planned_runs(data: AuditData, out_dir: str) -> StoredTable:
+    """Let the scans keep the run numbers that a plan in `out_dir` gave them; returns that table."""
+    planned = StoredTable(data.spark, f"{out_dir}/run_ranges", RUN_RANGES)
+    data.planned_runs = planned.read()
+    return planned
+
+
+def write_queues(
+    data: AuditData, out_dir: str, workers: int = WORKERS, time_limit: float = TIME_LIMIT
+) -> DataFrame:
+    """Store each auditor's share of the tasks in `queues`, sorted for `read_queue`."""
+    results = data.results("requested_url", "timing_total")
+    timed = with_expected_time(data.tasks, results, time_limit, cut_off=True).drop("is_known")
+    queues = worker_queues(timed, workers).orderBy("scan_id", "worker", "queue_no")
+    return save(queues, f"{out_dir}/queues")
+
+
+def read_queue(spark: SparkSession, out_dir: str, scan_id: int, worker: int) -> DataFrame:
+    """One worker's tasks in order. The row groups of all other workers are skipped."""
+    is_own = (F.col("scan_id") == scan_id) & (F.col("worker") == worker)
+    return load(spark, f"{out_dir}/queues").where(is_own).orderBy("queue_no")
+
+
+def record_discovery(data: AuditData, out_dir: str) -> None:
+    """Store `fetch_errors`, and after probing also `unanswered_scans` and `page_counts`."""
+    save(data.fetch_errors, f"{out_dir}/fetch_errors")
+    if data.probe_base_urls:
+        silent = data.origins.where(F.col("origin").isNull())
+        save(data.bases.join(silent, "scan_id", "left_semi"), f"{out_dir}/unanswered_scans")
+        save(data.url_counts.join(data.bases, "scan_id", "left_semi"), f"{out_dir}/page_counts")
+
+
 def run_scans(data: AuditData, out_dir: str, database: SqlTable | None = None) -> ScanOutput:
-    """Plan the scans of `data`, match their reports to the plan and write their summaries.
+    """Plan the scans of `data`, match their reports to the plan and publish their summaries.
 
     Below `out_dir` go one CSV per scan with results, at its `summary_path` in `csv`, and the tables
-    `summaries`, `ledger`, `rejected_scans`, `fetch_errors` and `quarantine`. Bad input lands in the
-    last three and affects no other scan. The summaries also go to `database`, if one is given.
+    `summaries`, `ledger`, `rejected_scans`, `fetch_errors` and `quarantine`. This run's bad input
+    lands in the last three and affects no other scan. The summaries also go to `database`, if one
+    is given.
 
-    Running the job again with the same `out_dir` finishes what a stop left undone. Finished CSV
-    files stay as they are, and rows that the database holds already are not sent again.
+    The job can be run again at any time. A scan that has gained results is published anew, whole
+    and with a higher `revision`, and all other scans stay untouched. `summaries` is written first
+    and `ledger` last, so a scan whose revisions differ between them is one that a stop cut short.
     """
     log.info("Planning audits and reading reports")
-    urls, runs, labelled, triaged = side_by_side(
+    use_planned_runs(data, out_dir)
+    tasks, triaged = side_by_side(
         data.spark,
-        lambda: materialize(data.selected_urls),
-        lambda: data.run_ranges,
-        lambda: materialize(scans.label_scans(data.validated, data.listed_urls)),
-        lambda: materialize(drop_copies(triage_reports(data.own_reports))),
+        lambda: data.tasks,
+        lambda: materialize_checking_version(drop_copies(triage_reports(data.own_reports))),
     )
     log.info("Writing summaries and recording bad input in %s", out_dir)
-    results = planned_results(readable(triaged), audit_matrix(urls, runs, data.scans))
+    summaries = KeyedTable(data.spark, f"{out_dir}/summaries", SUMMARIES, ["scan_id"])
+    ledger = KeyedTable(data.spark, f"{out_dir}/ledger", LEDGER, ["scan_id"])
     summary, _ = side_by_side(
         data.spark,
-        lambda: _write_summaries(results, labelled, out_dir, database),
+        lambda: _store_gains(planned_results(readable(triaged), tasks), summaries, data.scans),
         lambda: _record_bad_input(data, triaged, out_dir),
     )
-    # The ledger comes last, so that "written" is never said of a summary that is not.
-    ledger = save(_ledger(labelled, urls, summary), f"{out_dir}/ledger")
-    return ScanOutput(summary.select(*SUMMARY_COLUMNS), ledger)
+    entries, totals = _compared(_ledger(data, summary), ledger.read_keys_of(data.scans))
+    if totals.due:
+        write_summary_csv(summary, entries.where("is_due"), f"{out_dir}/csv")
+    if database:
+        database.update_scans(summary)
+    if totals.changed:
+        ledger.replace_keys(entries.where("is_changed"))
+    log.info("Discovered %d URLs, of which the caps kept %d", totals.discovered, totals.urls)
+    log.info("Saved %d results in %d new or changed summaries", totals.saved, totals.due)
+    return ScanOutput(summary, entries.select(*ledger.columns))
+
+
+def _store_gains(results: DataFrame, summaries: KeyedTable, covered: DataFrame) -> DataFrame:
+    """Summarize the scans with more results than are stored; returns all `covered` summaries."""
+    order = [*TASK_ORDER, "report_id"]
+    if summaries.is_new():
+        summaries.replace_keys(summary_table(results, order).withColumn("revision", F.lit(1)))
+        return summaries.read()
+    results = materialize(results)
+    gains, count = materialize_measuring(
+        results.groupBy("scan_id")
+        .count()
+        .join(_published(summaries.read_keys_of(covered)), "scan_id", "left")
+        .where(F.col("count") > F.zeroifnull("results"))
+        .select("scan_id", (F.zeroifnull("revision") + 1).alias("revision")),
+        F.count("*"),
+    )
+    if count:
+        revised = summary_table(lookup(results, gains, ["scan_id"], "left_semi"), order)
+        summaries.replace_keys(lookup(revised, gains, ["scan_id"], "inner"))
+    return summaries.read_keys_of(covered)
 
 
-def _write_summaries(
-    results: DataFrame, labelled: DataFrame, out_dir: str, database: SqlTable | None
-) -> DataFrame:
-    summary = save(summary_table(results, [*TASK_ORDER, "report_id"]), f"{out_dir}/summaries")
-    write_summary_csv(summary, labelled, f"{out_dir}/csv")
-    if database:
-        database.append_missing(summary)
-    return summary
+def _published(summary: DataFrame) -> DataFrame:
+    results = (F.count("*") - len(MODES)).alias("results")
+    return summary.groupBy("scan_id").agg(results, F.max("revision").alias("revision"))
 
 
 def _record_bad_input(data: AuditData, triaged: DataFrame, out_dir: str) -> None:
     save(scans.rejected(data.validated), f"{out_dir}/rejected_scans")
     save(unreadable(triaged).join(data.scans, "scan_id", "left_semi"), f"{out_dir}/quarantine")
     if data.covers(scans.SITEMAP):
-        save(data.fetch_errors, f"{out_dir}/fetch_errors")
+        record_discovery(data, out_dir)
 
 
-def _ledger(labelled: DataFrame, urls: DataFrame, summary: DataFrame) -> DataFrame:
-    url_counts = urls.groupBy("scan_id").agg(F.count("*").alias("urls"))
-    result_counts = summary.groupBy("scan_id").agg((F.count("*") - len(MODES)).alias("results"))
+def _ledger(data: AuditData, summary: DataFrame) -> DataFrame:
     modes = F.when(F.col("disable_mobile"), 1).otherwise(len(MODES))
     tasks = F.col("urls") * F.greatest("runs_per_url", F.lit(0)) * modes
     written = F.col("results") > 0
     outcome = F.coalesce("rejection", F.when(written, "written").otherwise("no_results"))
     return (
-        labelled.join(url_counts, "scan_id", "left")
-        .join(result_counts, "scan_id", "left")
-        .fillna(0, ["urls", "results"])
+        scans.label_scans(data.validated, data.listed_urls)
+        .join(data.url_counts, "scan_id")
+        .join(_published(summary), "scan_id", "left")
+        .fillna(0, ["results", "revision"])
         .select(
             "scan_id",
             "source",
@@ -108,5 +195,24 @@ def _ledger(labelled: DataFrame, urls: DataFrame, summary: DataFrame) -> DataFra
             tasks.alias("tasks"),
             "results",
             F.when(written, F.col("summary_path")).alias("summary_path"),
+            "discovered",
+            "revision",
         )
     )
+
+
+def _compared(entries: DataFrame, stored: DataFrame) -> tuple[DataFrame, Row]:
+    """Say of each ledger entry whether it `is_changed` and its summary `is_due`, and sum up."""
+    before = stored.select("scan_id", F.struct(*entries.columns).alias("before"))
+    flags = {
+        "is_changed": ~F.struct(*entries.columns).eqNullSafe(F.col("before")),
+        "is_due": F.col("revision") > F.zeroifnull("before.revision"),
+    }
+    summed = {"discovered": "discovered", "urls": "urls", "saved": "if(is_due, results, 0)"}
+    totals = F.struct(
+        *(F.zeroifnull(F.sum(F.expr(value))).alias(name) for name, value in summed.items()),
+        F.count_if("is_due").alias("due"),
+        F.count_if("is_changed").alias("changed"),
+    )
+    flagged = entries.join(before, "scan_id", "left").withColumns(flags).drop("before")
+    return materialize_measuring(flagged, totals)

@@ -8,8 +8,9 @@ from sitegauge.analytics import planning
 from sitegauge.folders import materialize, output_folder, scratch_folder
 from sitegauge.operators import outcomes, scans, url_lists
 from sitegauge.operators.discovery import site_base
+from sitegauge.operators.queues import WORKERS
 from sitegauge.plans.data import AuditData
-from sitegauge.plans.scan_job import write_plan
+from sitegauge.plans.scan_job import write_plan, write_queues
 from sitegauge.session import tune
 from sitegauge.sources.url_lists import read_url_lists
 from sitegauge.stores.tables import save
@@ -105,10 +106,28 @@ def sitemap_audit_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.audit_coverage(bases, data.pages, progress)
 
 
-def scan_time_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_time_estimate(
+    spark: SparkSession, data_dir: str, time_limit: float = planning.TIME_LIMIT
+) -> DataFrame:
     """The auditor time that each scan's plan costs, going by how long its pages have taken."""
     data = AuditData(spark, data_dir)
-    return planning.estimate_time(data.tasks, data.results("requested_url", "timing_total"))
+    results = data.results("requested_url", "timing_total")
+    return planning.estimate_time(data.tasks, results, time_limit)
+
+
+def audit_worker_queues(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    workers: int = WORKERS,
+    time_limit: float = planning.TIME_LIMIT,
+) -> DataFrame:
+    """Each scan's audits shared evenly among its auditors, no two of which write the same file.
+
+    Stored in `queues`, where `scan_job.read_queue` finds one worker's tasks.
+    """
+    out_dir = out_dir or scratch_folder(spark, "queues")
+    return write_queues(AuditData(spark, data_dir), out_dir, workers, time_limit)
 
 
 def _outcomes(data: AuditData) -> DataFrame:

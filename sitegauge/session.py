@@ -47,6 +47,9 @@ def tune(spark: SparkSession) -> SparkSession:
         "spark.sql.files.minPartitionNum": tasks,
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
     }
+    if not is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        # Adaptive execution merges small partitions, but never splits those of an aggregate.
+        by_cluster_size["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = 16 * tasks
     set_defaults(spark, TUNING | by_cluster_size)
     return spark
 

@@ -9,21 +9,22 @@ from sitegauge.functions.cells import csv_record, quoted_if_needed
 from sitegauge.functions.numbers import plain_list
 from sitegauge.metrics import METRICS, TEXT_FIELDS
 from sitegauge.operators.joins import lookup
-from sitegauge.sinks.text_files import write_lines
+from sitegauge.sinks.text_files import MAX_NAME_BYTES, is_relative_file, path_room, write_lines
 from sitegauge.sources.summary_csv import column_titles
 from sitegauge.stores.tables import StoredTable
 
 # Fills the cells of an average row that have no average.
 NOT_APPLICABLE = "---"
 
-# What a file system or Spark's readers would trip over: a name that is empty, hidden or leads out
-# of the folder, a colon or control character, and a folder that is named like a summary.
-_UNSAFE = r"(?<![^/])[._/]|[:\\\x00-\x1f]|\.(?=csv/)"
+# Steps that lead nowhere, as in "./out" or "a//b".
+_IDLE_STEPS = r"(?<![^/])\.?/"
 
-# Up to four bytes each, so that a name and its scan id fit into the usual 255 bytes.
-_SAFE_CHARACTERS = 55
-_MAX_NAME_BYTES = 4 * _SAFE_CHARACTERS
-_MAX_PATH_BYTES = 800
+# What a file system or Spark's readers would trip over: a name that is hidden or leads out of the
+# folder, a colon or control character, and a folder that is named like a summary.
+_UNSAFE = r"(?<![^/])[._]|[:\\\x00-\x1f]|\.(?=csv/)"
+
+# Spark lists folders by recursion, and runs out of stack some hundred levels down.
+_MAX_FOLDER_DEPTH = 100
 
 
 def summary_record() -> Column:
@@ -54,32 +55,44 @@ def summary_index(spark: SparkSession, root: str) -> StoredTable:
 def write_summary_csv(summary: DataFrame, labels: DataFrame, root: str) -> None:
     """Write each labelled scan's summary to its `summary_path` below `root`, with a header.
 
-    Where that path is wanted twice or is no safe file name, the scan id is added to the name.
-    Names are entered in `summary_index` before any file is written, so a restart uses the same
-    ones, finishes the missing files and leaves the others as they are.
+    Where that path is wanted twice, is unsafe or is too long for the file system, the scan id is
+    added to the name and only the offending part is changed. Names are entered in `summary_index`
+    before any file is written, so a scan keeps its file for good. A file whose content has changed
+    is replaced whole.
     """
-    index = summary_index(summary.sparkSession, root)
-    with_results = summary.where(F.col("row_no") == 1).select("scan_id")
-    wanted = labels.select("scan_id", "summary_path").dropna().join(with_results, "scan_id")
-    index.append(_claim_files(wanted, index.read()))
+    spark = summary.sparkSession
+    index = summary_index(spark, root)
+    wanted = labels.select("scan_id", "summary_path").dropna()
+    with_results = wanted.join(summary.select("scan_id").distinct(), "scan_id")
+    index.append(_claim_files(with_results, index.read(), path_room(spark, root)))
 
-    header = F.when(F.col("row_no") == 1, ",".join(column_titles(summary.sparkSession)))
+    header = F.when(F.col("row_no") == 1, ",".join(column_titles(spark)))
     line = F.concat_ws("\n", header, summary_record())
     lines = summary.select("scan_id", F.col("row_no").alias("line_no"), line.alias("line"))
-    write_lines(lines.join(index.read(), "scan_id"), root)
+    write_lines(lines.join(index.read().join(wanted, "scan_id", "left_semi"), "scan_id"), root)
 
 
-def _claim_files(wanted: DataFrame, claimed: DataFrame) -> DataFrame:
-    path = F.col("summary_path")
-    new = wanted.join(claimed, "scan_id", "left_anti")
-    demand = new.select("summary_path").union(claimed.select("file")).groupBy(path).count()
-    too_long = (F.octet_length(path) > _MAX_PATH_BYTES) | F.exists(
-        F.split(path, "/"), lambda name: F.octet_length(name) > _MAX_NAME_BYTES
-    )
-    is_free = (F.col("count") == 1) & ~path.rlike(_UNSAFE) & ~too_long
-    stem = F.regexp_replace(path, r"\.csv\z", "")
-    stem = F.when(too_long, F.right(stem, F.lit(_SAFE_CHARACTERS))).otherwise(stem)
-    own_name = F.format_string("%s.scan%s.csv", F.regexp_replace(stem, _UNSAFE, "-"), "scan_id")
-    return lookup(new, demand, ["summary_path"]).withColumn(
-        "file", F.when(is_free, path).otherwise(own_name)
+def _claim_files(wanted: DataFrame, claimed: DataFrame, room: int) -> DataFrame:
+    path = F.col("file")
+    new = wanted.join(claimed, "scan_id", "left_anti").withColumn(
+        "file", F.regexp_replace("summary_path", _IDLE_STEPS, "")
     )
+    demand = new.select(path).union(claimed.select(path)).groupBy(path).count()
+    depth = F.regexp_count(path, F.lit("/"))
+    is_safe = ~path.rlike(_UNSAFE) & is_relative_file("file", room) & (depth <= _MAX_FOLDER_DEPTH)
+
+    ending = F.format_string(".scan%s.csv", "scan_id")
+    names = F.split(F.regexp_replace(F.regexp_replace(path, r"\.csv\z", ""), _UNSAFE, "-"), "/")
+    name = F.concat(_within(F.element_at(names, -1), MAX_NAME_BYTES - F.length(ending)), ending)
+    folders = F.slice(names, 1, F.least(depth, F.lit(_MAX_FOLDER_DEPTH)))
+    folders = F.transform(folders, lambda each: _within(each, F.lit(MAX_NAME_BYTES)))
+    folder = _within(F.array_join(folders, "/"), room - F.octet_length(name) - 1)
+    own_path = F.regexp_replace(F.concat(folder, F.lit("/"), name), _IDLE_STEPS, "")
+    file = F.when(is_safe & (F.col("count") == 1), path).otherwise(own_path)
+    return lookup(new, demand, ["file"]).withColumn("file", file)
+
+
+def _within(text: Column, size: Column) -> Column:
+    """The longest start of `text` that has at most `size` bytes."""
+    start = F.substr(text.cast("binary"), F.lit(1), size).cast("string")
+    return F.when(F.is_valid_utf8(start), start).otherwise(F.left(text, F.length(start) - 1))

@@ -1,22 +1,40 @@
-"""The list of URLs that were really tested, as CSV."""
+"""The list of URLs that were really tested, as CSV.
+
+Every export goes to a new numbered folder in `urls_tested`, and the last complete one counts.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitegauge.sources.files import CSV_DIALECT
+from sitegauge.folders import child_names, exists
+from sitegauge.sources.files import CSV_DIALECT, literal_path
 
 FOLDER_NAME = "urls_tested"
 _SCHEMA = "scan_id bigint, url string, done_tasks bigint"
 _OPTIONS = {**CSV_DIALECT, "header": "true", "lineSep": "\n"}
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def write_tested_urls(tested: DataFrame, root: str) -> None:
-    """Write (scan_id, url, done_tasks) to the new folder `<root>/urls_tested`, with headers."""
-    rows = tested.select("scan_id", "url", "done_tasks")
-    rows.write.options(**_OPTIONS).csv(f"{root}/{FOLDER_NAME}")
+    """Write (scan_id, url, done_tasks) below `<root>/urls_tested`, with headers."""
+    number = max(_export_numbers(tested.sparkSession, root), default=0) + 1
+    writer = tested.select("scan_id", "url", "done_tasks").write.option(_MARK_SUCCESS, "true")
+    writer.options(**_OPTIONS).csv(_folder(root, number))
 
 
 def read_tested_urls(spark: SparkSession, root: str) -> DataFrame:
-    """Read what `write_tested_urls` wrote below `root`."""
-    return spark.read.schema(_SCHEMA).options(**_OPTIONS).csv(f"{root}/{FOLDER_NAME}").fillna("")
+    """Read what `write_tested_urls` last wrote below `root`."""
+    for number in sorted(_export_numbers(spark, root), reverse=True):
+        if exists(spark, f"{_folder(root, number)}/_SUCCESS"):
+            reader = spark.read.schema(_SCHEMA).options(**_OPTIONS)
+            return reader.csv(literal_path(_folder(root, number))).fillna("")
+    raise FileNotFoundError(f"No list of tested URLs has been written below {root}.")
+
+
+def _folder(root: str, number: int) -> str:
+    return f"{root}/{FOLDER_NAME}/{number:06d}"
+
+
+def _export_numbers(spark: SparkSession, root: str) -> list[int]:
+    return [int(name) for name in child_names(spark, f"{root}/{FOLDER_NAME}") if name.isdecimal()]

@@ -12,38 +12,21 @@ from pyspark.sql import functions as F
 from sitegauge.folders import materialize
 from sitegauge.functions.cells import ends_inside_quotes, split_records
 from sitegauge.functions.text import joined_lines
-from sitegauge.sources.files import literal_path
+from sitegauge.sources.files import literal_path, path_below
 
 LINES_PER_PIECE = 1000
 
 _PLACE = ("block", "piece")
 
 
-def read_lines(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
-    """The lines of the file at `path`, or of all files below it that match the pattern `names`."""
-    return spark.read.text(
-        literal_path(path), lineSep="\n", pathGlobFilter=names, recursiveFileLookup=True
-    )
-
-
-def csv_records(lines: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> DataFrame:
-    """(file_uri, part, place, record) from `read_lines`.
-
-    A file is cut into short parts, numbered from 1, and `place` counts a part's records from 0.
-    """
-    pieces = materialize(_pieces(lines, lines_per_piece))
-    return (
-        pieces.join(_parts(pieces), ["file_uri", *_PLACE])
-        .groupBy("file_uri", "part")
-        .agg(joined_lines("text", *_PLACE).alias("text"))
-        .select("file_uri", "part", F.posexplode(split_records("text")).alias("place", "record"))
-    )
-
-
-def _pieces(lines: DataFrame, lines_per_piece: int) -> DataFrame:
-    """The `text` of each file in short runs of whole lines."""
-    numbered = lines.select(
-        F.col("_metadata.file_path").alias("file_uri"),
+def read_pieces(
+    spark: SparkSession, root: str, names: str = "*", lines_per_piece: int = LINES_PER_PIECE
+) -> DataFrame:
+    """(file, block, piece, text): the files below `root` that match `names`, in runs of lines."""
+    lines = spark.read.text(
+        literal_path(root), lineSep="\n", pathGlobFilter=names, recursiveFileLookup=True
+    ).select(
+        F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         # One task reads a block from start to end, so its lines get consecutive ids.
         F.monotonically_increasing_id().alias("line_id"),
@@ -51,7 +34,20 @@ def _pieces(lines: DataFrame, lines_per_piece: int) -> DataFrame:
     )
     piece = F.floor(F.col("line_id") / lines_per_piece).alias("piece")
     text = joined_lines("value", "line_id").alias("text")
-    return numbered.groupBy("file_uri", "block", piece).agg(text)
+    pieces = lines.groupBy("file", "block", piece).agg(text)
+    return pieces.withColumn("file", path_below(spark, root, "file"))
+
+
+def csv_records(pieces: DataFrame) -> DataFrame:
+    """(file, record_no, record) from `read_pieces`. Each file's records are numbered from 1."""
+    pieces = materialize(pieces)
+    return (
+        pieces.join(_parts(pieces), ["file", *_PLACE])
+        .groupBy("file", "part")
+        .agg(joined_lines("text", *_PLACE).alias("text"), F.min("records_before").alias("before"))
+        .select("file", "before", F.posexplode(split_records("text")).alias("place", "record"))
+        .select("file", (F.col("before") + F.col("place") + 1).alias("record_no"), "record")
+    )
 
 
 def _parts(pieces: DataFrame) -> DataFrame:
@@ -59,22 +55,33 @@ def _parts(pieces: DataFrame) -> DataFrame:
 
     Each piece is tried from outside and from inside quotes. Either it ends the same both ways,
     which settles the matter there, or it keeps or flips the state in which it starts. The windows
-    see just these two flags per piece, not its text.
+    see just two flags and two counts per piece, not its text.
     """
     from_outside, from_inside = F.col("from_outside"), F.col("from_inside")
+    reopened = F.concat(F.lit('"'), "text")
     flags = pieces.select(
-        "file_uri",
+        "file",
         *_PLACE,
         ends_inside_quotes(F.col("text")).alias("from_outside"),
-        ends_inside_quotes(F.concat(F.lit('"'), "text")).alias("from_inside"),
+        ends_inside_quotes(reopened).alias("from_inside"),
+        F.array_size(split_records("text")).alias("begun_from_outside"),
+        (F.array_size(split_records(reopened)) - 1).alias("begun_from_inside"),
     )
-    so_far = Window.partitionBy("file_uri").orderBy(*_PLACE)
+    so_far = Window.partitionBy("file").orderBy(*_PLACE)
     flipped = F.count_if(from_outside & ~from_inside).over(so_far) % 2 == 1
     settled = F.when(from_outside == from_inside, from_outside != F.col("flipped"))
     last_settled = F.coalesce(F.last(settled, ignorenulls=True).over(so_far), F.lit(False))
+    begun = F.when(F.col("starts_outside"), F.col("begun_from_outside")).otherwise(
+        F.col("begun_from_inside")
+    )
     return (
         flags.withColumn("flipped", flipped)
         .withColumn("ends_inside", last_settled != F.col("flipped"))
         .withColumn("starts_outside", ~F.lag("ends_inside", default=False).over(so_far))
-        .select("file_uri", *_PLACE, F.count_if("starts_outside").over(so_far).alias("part"))
+        .select(
+            "file",
+            *_PLACE,
+            F.count_if("starts_outside").over(so_far).alias("part"),
+            (F.sum(begun).over(so_far) - begun).alias("records_before"),
+        )
     )

@@ -24,8 +24,8 @@ def literal_path(path: str) -> str:
     return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
 
 
-def path_below(spark: SparkSession, root: str, uri: str = "_metadata.file_path") -> Column:
-    """The path of the file that a row was read from, relative to `root` and as written on disk."""
+def path_below(spark: SparkSession, root: str, uri: str) -> Column:
+    """The path of the file in the column `uri`, relative to `root` and as written on disk."""
     # Spark gives the path as a percent-encoded URI, in which a plus sign is no blank.
     encoded = F.regexp_replace(uri, r"\A[^:/]+:(?://[^/]*)?", "")
     decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))

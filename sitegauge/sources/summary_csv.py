@@ -4,21 +4,14 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitegauge.folders import materialize
 from sitegauge.functions.numbers import decimal_number, display_number
 from sitegauge.metrics import AVERAGE_SUFFIX, DISPLAY_METRICS, METRICS, RESULT_COLUMNS
 from sitegauge.operators.reports import version_key
-from sitegauge.sources.csv_records import csv_records, read_lines
-from sitegauge.sources.files import CSV_DIALECT, literal_path, path_below
-
-# Files above this size are read by several tasks.
-SPLIT_ABOVE_BYTES = 8 << 20
-
-_NAMES = "*.csv"
-_POSITION = ("file_uri", "part", "place")
+from sitegauge.sources.csv_records import csv_records, read_pieces
+from sitegauge.sources.files import CSV_DIALECT
 
 
 def column_titles(spark: SparkSession) -> list[str]:
@@ -27,45 +20,24 @@ def column_titles(spark: SparkSession) -> list[str]:
     return [version if name == "auditor_version" else name for name in RESULT_COLUMNS]
 
 
-def read_summary_cells(
-    spark: SparkSession, root: str, split_above: int = SPLIT_ABOVE_BYTES
-) -> DataFrame:
-    """The records of all CSV files below `root` as texts, with their `file_uri`.
+def read_summary_cells(spark: SparkSession, root: str) -> DataFrame:
+    """The records of all CSV files below `root` as texts, with their `file` and `row_no` in it.
 
-    A file has one or several `part`s, and the records of a part have consecutive `place`s. A file
-    whose header is not that of a summary fails the job instead of shifting its columns.
+    A file whose header, in any case, is not that of a summary fails the job instead of shifting
+    its columns.
     """
-    titles = column_titles(spark)
-    is_large = F.col("_metadata.file_size") > split_above
-    cells = (
-        spark.read.schema(_as_texts(titles))
-        .options(**CSV_DIALECT, recursiveFileLookup="true", pathGlobFilter=_NAMES)
-        .csv(literal_path(root), header=True, enforceSchema=False)
-        .where(~is_large)
-        .select("_metadata.file_path", F.lit(1), F.monotonically_increasing_id(), "*")
+    header = ",".join(column_titles(spark))
+    is_known = F.lower(F.translate("record", '"', "")) == header
+    refusal = F.raise_error(F.concat(F.lit("Not the header of a summary in "), "file"))
+    is_row = F.when(F.col("record_no") > 1, True).when(is_known, False).otherwise(refusal)
+    as_texts = ", ".join(f"{name} string" for name in RESULT_COLUMNS)
+    cells = F.from_csv("record", as_texts, CSV_DIALECT)
+    return (
+        csv_records(read_pieces(spark, root, "*.csv"))
+        .where(is_row)
+        .select("file", (F.col("record_no") - 1).alias("row_no"), F.inline(F.array(cells)))
+        .fillna("")
     )
-    long_files = read_lines(spark, root, _NAMES).where(is_large)
-    if not long_files.isEmpty():
-        cells = cells.union(_cells_of(csv_records(long_files), titles))
-    return cells.toDF(*_POSITION, *RESULT_COLUMNS).fillna("")
-
-
-def locate_records(cells: DataFrame, root: str, files: DataFrame) -> DataFrame:
-    """Give freshly read cells their `row_no` in the file, and their file's columns from `files`.
-
-    `files` has one row per `file`, a path relative to `root`.
-    """
-    cells = materialize(cells)
-    so_far = F.sum("records").over(Window.partitionBy("file_uri").orderBy("part"))
-    parts = (
-        cells.groupBy("file_uri", "part")
-        .agg(F.count("*").alias("records"), F.max("place").alias("last_place"))
-        .withColumn("shift", so_far - F.col("last_place"))
-        .withColumn("file", path_below(cells.sparkSession, root, "file_uri"))
-        .join(files, "file")
-    )
-    row_no = (F.col("place") + F.col("shift")).alias("row_no")
-    return cells.join(parts, ["file_uri", "part"]).select(*files.columns, row_no, *RESULT_COLUMNS)
 
 
 def typed_results(cells: DataFrame) -> DataFrame:
@@ -78,19 +50,5 @@ def typed_results(cells: DataFrame) -> DataFrame:
         name: (display_number if name in DISPLAY_METRICS else decimal_number)(F.col(name))
         for name in METRICS
     }
-    results = cells.where(~F.col("mode").endswith(AVERAGE_SUFFIX)).drop("part", "place")
+    results = cells.where(~F.col("mode").endswith(AVERAGE_SUFFIX))
     return results.withColumns({**numbers, "run_iteration": F.col("run_iteration").try_cast("int")})
-
-
-def _cells_of(records: DataFrame, titles: list[str]) -> DataFrame:
-    """Split `csv_records` into cells, after checking and dropping each file's header."""
-    is_header = (F.col("part") == 1) & (F.col("place") == 0)
-    refusal = F.raise_error(F.concat(F.lit("Not the header of a summary in "), "file_uri"))
-    is_known = F.translate("record", '"', "") == ",".join(titles)
-    body = records.where(F.when(~is_header, True).when(is_known, False).otherwise(refusal))
-    cells = F.from_csv("record", _as_texts(titles), CSV_DIALECT)
-    return body.select(*_POSITION, F.inline(F.array(cells)))
-
-
-def _as_texts(titles: list[str]) -> str:
-    return ", ".join(f"`{title}` string" for title in titles)

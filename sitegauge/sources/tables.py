@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SCHEMAS = {
     # One row per launch of a scan, with its options.
@@ -26,6 +27,9 @@ SCHEMAS = {
     "audit_failures": """
         failure_id bigint, scan_id bigint, url string, run_iteration int, mode string,
         failed_at timestamp_ntz, exit_code int, stderr string""",
+    # One row per fetch of a robots file at the scheme and host that serve a site's pages.
+    "robots_fetches": """
+        fetch_id bigint, url string, fetched_at timestamp_ntz, status int, body string""",
 }
 
 # The column in whose order the rows of a growing table arrive.
@@ -35,6 +39,10 @@ ARRIVAL_ORDER = {
     "audit_failures": "failure_id",
 }
 
+# By default Spark ignores a file that is a week older than the newest, and moved files keep their
+# times.
+_ANY_AGE = "10000000d"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet file or folder `<data_dir>/<name>.parquet` with its declared schema."""
@@ -45,9 +53,15 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow a table that is a folder as files are added to it, each file once, oldest first."""
+    return stream_folder(spark, table_path(data_dir, name), SCHEMAS[name], files_per_batch)
+
+
+def stream_folder(
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Follow a folder of Parquet files. A file counts however old it is when it appears."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    reader = spark.readStream.schema(SCHEMAS[name]).options(**limit)
-    return reader.parquet(table_path(data_dir, name))
+    return spark.readStream.schema(schema).options(maxFileAge=_ANY_AGE, **limit).parquet(path)
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -2,38 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitegauge.folders import exists
+from sitegauge.folders import exists, split_location
 from sitegauge.operators.frames import no_rows
-from sitegauge.sources.csv_records import LINES_PER_PIECE, csv_records, read_lines
-from sitegauge.sources.file_tree import list_files
-from sitegauge.sources.files import path_below
+from sitegauge.sources.csv_records import LINES_PER_PIECE, csv_records, read_pieces
+from sitegauge.sources.file_tree import list_files, with_file_text
 from sitegauge.sources.tables import SCHEMAS
 
-_IDS_PER_PART = 1 << 31
+# Paths that Spark's readers may pass over: with a part that starts with "_" or ".".
+_HIDDEN = r"(?:\A|/)[_.]"
 
 
 def read_url_lists(
     spark: SparkSession, root: str, lines_per_piece: int = LINES_PER_PIECE
 ) -> DataFrame:
-    """The lists below `root`, named by relative path. Names starting with "_" or "." are hidden."""
-    names = list_files(spark, root).where(~F.col("path").rlike(r"(?:\A|/)[_.]"))
-    records = csv_records(read_lines(spark, root), lines_per_piece)
-    return _as_list_lines(records, path_below(spark, root, "file_uri"), names)
+    """Every list below `root`, named by its relative path."""
+    names = list_files(spark, root).select(F.col("path").alias("file"))
+    is_hidden = F.col("file").rlike(_HIDDEN)
+    pieces = read_pieces(spark, root, lines_per_piece=lines_per_piece).where(~is_hidden)
+    return _as_list_lines(pieces.union(_read_whole(names.where(is_hidden), root)), names)
 
 
 def read_url_list(spark: SparkSession, path: str) -> DataFrame:
     """The list in one file, named by `path` as it is given. No rows if there is no such file."""
     if not exists(spark, path):
         return no_rows(spark, SCHEMAS["url_list_lines"])
-    names = spark.range(1).select(F.lit(path).alias("path"))
-    return _as_list_lines(csv_records(read_lines(spark, path)), F.lit(path), names)
+    folder, _, name = "".join(split_location(spark, path)).rpartition("/")
+    names = spark.range(1).select(F.lit(name).alias("file"))
+    pieces = _read_whole(names, f"{folder}/") if name[0] in "_." else read_pieces(spark, path)
+    return _as_list_lines(pieces, names).withColumn("csv_input_file", F.lit(path))
 
 
-def _as_list_lines(records: DataFrame, name: Column, names: DataFrame) -> DataFrame:
+def _read_whole(names: DataFrame, root: str) -> DataFrame:
+    texts = with_file_text(names, root, "file", "text")
+    return texts.select("file", F.lit(0), F.lit(0), F.regexp_replace("text", r"\A\uFEFF", ""))
+
+
+def _as_list_lines(pieces: DataFrame, names: DataFrame) -> DataFrame:
     """Each list in `names` also gets a blank first record, so that even an empty one exists."""
-    line_id = F.col("part") * _IDS_PER_PART + F.col("place")
-    lines = records.select(line_id, name, "record").union(names.select(F.lit(0), "path", F.lit("")))
-    return lines.toDF("line_id", "csv_input_file", "line")
+    records = csv_records(pieces).union(names.select("file", F.lit(0), F.lit("")))
+    return records.select("record_no", "file", "record").toDF("line_id", "csv_input_file", "line")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitegauge.functions.urls import site
 from sitegauge.metrics import METRICS, typed
 from sitegauge.operators.reports import (
     AUDIT_ORDER,
@@ -22,11 +21,11 @@ class ResponseStore:
     """The latest fetch of every URL, body included. It can stand in for the `responses` table."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, SCHEMAS["responses"], ["url"], site("url"))
+        self._table = KeyedTable(spark, path, SCHEMAS["responses"], ["url"], latest_by=FETCH_ORDER)
 
     def merge(self, responses: DataFrame) -> None:
         """Take in new fetches. One that is older than the stored fetch changes nothing."""
-        self._table.keep_latest(responses, FETCH_ORDER)
+        self._table.keep_latest(responses)
 
     def read(self) -> DataFrame:
         """One response per URL."""
@@ -41,12 +40,12 @@ class LatestResults:
         scan_id bigint, url string, {typed(METRICS)}"""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, self.SCHEMA, PAGE_KEY, site("requested_url"))
+        self._table = KeyedTable(spark, path, self.SCHEMA, PAGE_KEY, latest_by=AUDIT_ORDER)
 
     def merge(self, reports: DataFrame) -> None:
         """Take in new reports. A newer result replaces the stored one whole, gaps included."""
         results = flatten_reports(reports)
-        self._table.keep_latest(with_fetched_at(of_known_pages(results)), AUDIT_ORDER)
+        self._table.keep_latest(with_fetched_at(of_known_pages(results)))
 
     def read(self) -> DataFrame:
         """One result per page and mode."""

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitegauge.folders import materialize
-from sitegauge.functions.urls import site
+from sitegauge.folders import materialize, materialize_measuring
 from sitegauge.metrics import typed
 from sitegauge.operators.joins import lookup
 from sitegauge.operators.ordering import OrderedGroups
@@ -17,7 +16,7 @@ from sitegauge.operators.reports import (
     of_known_pages,
     with_fetched_at,
 )
-from sitegauge.stores.keyed import KeyedTable
+from sitegauge.stores.keyed import KeyedTable, part_of_site
 
 # Performance is left out: it differs a little in every run, while these change with the page.
 TRACKED = ("accessibility_score", "best_practices_score", "seo_score")
@@ -66,17 +65,21 @@ class ScoreHistory:
         valid_from timestamp_ntz, valid_to timestamp_ntz, results bigint"""
 
     def __init__(self, spark: SparkSession, path: str):
-        by_page = (PAGE_KEY, site("requested_url"))
-        self._observations = KeyedTable(spark, f"{path}/observations", self.OBSERVATIONS, *by_page)
-        self._versions = KeyedTable(spark, f"{path}/versions", self.VERSIONS, *by_page)
+        by_page = (PAGE_KEY, part_of_site("requested_url"))
+        self._observations = KeyedTable(
+            spark, f"{path}/observations", self.OBSERVATIONS, *by_page, append_only=True
+        )
+        self._versions = KeyedTable(spark, f"{path}/versions", self.VERSIONS, PAGE_KEY)
 
     def merge(self, reports: DataFrame) -> None:
         """Take in the reports that have a valid time and all tracked scores."""
         results = flatten_reports(reports, ["requested_url", "fetch_time", *TRACKED])
         timed = with_fetched_at(of_known_pages(results))
         batch = materialize(timed.select(*self._observations.columns).distinct()).dropna()
-        seen = self._observations.read_buckets_of(batch)
-        new = materialize(batch.join(seen, "report_id", "left_anti"))
+        seen = self._observations.read_keys_of(batch)
+        new, count = materialize_measuring(batch.join(seen, "report_id", "left_anti"), F.count("*"))
+        if not count:
+            return
         known = lookup(seen, new.select(*PAGE_KEY).distinct(), PAGE_KEY, "left_semi")
         self._versions.replace_keys(score_versions(known.unionByName(new)))
         # Written last, so that a batch which a stop cut short is still new when it comes again.

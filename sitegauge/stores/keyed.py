@@ -2,26 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from sitegauge.folders import materialize_measuring
+from sitegauge.functions.urls import site
 from sitegauge.operators.frames import last_per_key
-from sitegauge.operators.joins import lookup
+from sitegauge.operators.joins import matching
+from sitegauge.stores import revisions
 from sitegauge.stores.tables import StoredTable
 
 # Choose about one bucket per gigabyte that a table will hold, before its first write.
 BUCKETS_SETTING = "spark.sitegauge.buckets"
 DEFAULT_BUCKETS = 8
 
+BUCKETS_PER_SITE = 16
+
+
+def part_of_site(url: str) -> Column:
+    """A `bucket_by` that keeps a site in few buckets, yet does not put a huge site into one."""
+    return F.struct(site(url), F.pmod(F.xxhash64(url), F.lit(BUCKETS_PER_SITE)))
+
 
 class KeyedTable:
-    """A table in hash buckets. A batch reads and rewrites only the buckets that it touches.
+    """A table in which a write costs only its own rows. The key must not be null.
 
-    `bucket_by` must follow from the key. It should keep together the keys that change together,
-    such as the pages of one site. A bucket is a folder, which any number of tasks can share.
+    An update is appended, and a reader keeps each key's rows that are last by the columns
+    `latest_by`, and then by write. An `append_only` table never replaces rows, which spares its
+    readers that step.
+
+    With `bucket_by`, which must follow from the key, looking keys up opens only their buckets.
     """
 
     def __init__(
@@ -30,59 +42,64 @@ class KeyedTable:
         path: str,
         schema: str,
         key: Sequence[str],
-        bucket_by: Column | str,
+        bucket_by: Column | str | None = None,
+        latest_by: Sequence[str] = (),
+        append_only: bool = False,
     ):
-        buckets = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
-        # The count is part of the name, so that opening a table with another count is an error.
-        self._column = f"bucket_of_{buckets}"
-        self._bucket = F.pmod(F.xxhash64(bucket_by), F.lit(buckets))
-        self._table = StoredTable(spark, path, f"{schema}, {self._column} int", [self._column])
-        self.key = list(key)
-        self.columns = self._table.schema.names[:-1]
-
-    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
-        """The table as of now, or only some of its buckets."""
-        return self._table.read(buckets).drop(self._column)
-
-    def read_buckets_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the buckets that `rows` fall into."""
-        return self.read(rows.agg(F.collect_set(self._bucket)).first()[0])
+        fields = StructType.fromDDL(schema)
+        self.key, self.columns = list(key), list(fields.names)
+        self._latest_by, self._append_only = latest_by, append_only
+        if not append_only:
+            fields = revisions.with_revisions(fields, key, latest_by)
+        self._bucket: dict[str, Column] = {}
+        if bucket_by is not None:
+            buckets = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+            # The count is part of the name, so that opening a table with another one is an error.
+            self._bucket = {f"bucket_of_{buckets}": F.pmod(F.xxhash64(bucket_by), F.lit(buckets))}
+            fields = fields.add(*self._bucket, "integer")
+        self._table = StoredTable(spark, path, fields, list(self._bucket))
+
+    def read(self) -> DataFrame:
+        """The table as of now. A filter on key columns reaches the files."""
+        return self._current(self._table.read())
 
     def read_keys_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows whose key occurs in `rows`."""
-        return lookup(self.read_buckets_of(rows), self._keys_of(rows), self.key, "left_semi")
+        """The stored rows whose key occurs in `rows`. The others are shed before any shuffle."""
+        if self.is_new():
+            return self.read()
+        buckets = [rows.agg(F.collect_set(each)).first()[0] for each in self._bucket.values()]
+        return self._current(matching(self._table.read(*buckets), rows, self.key))
+
+    def is_new(self) -> bool:
+        """Whether nothing has been written yet."""
+        return not self._table.live_commits()
 
     def has_write(self, label: str) -> bool:
         """Whether a write with this label has completed."""
         return self._table.has_write(label)
 
     def append(self, rows: DataFrame, once: str = "") -> None:
-        """Add `rows`, whether their keys are known or not."""
-        self._table.append(rows.withColumn(self._column, self._bucket), once)
-
-    def keep_latest(self, rows: DataFrame, order: Sequence[str]) -> None:
-        """Insert new keys, and update known ones unless the stored row is later in `order`."""
-
-        def latest(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return last_per_key(stored.unionByName(new), self.key, order)
-
-        self._merge(last_per_key(rows.select(*self.columns), self.key, order), latest)
-
-    def replace_keys(self, rows: DataFrame, once: str = "") -> None:
-        """Let `rows` take the place of all stored rows that have one of their keys."""
-
-        def replaced(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return lookup(stored, self._keys_of(new), self.key, "left_anti").unionByName(new)
-
-        self._merge(rows.select(*self.columns), replaced, once)
+        """Add `rows` to an `append_only` table."""
+        self._table.append(rows.withColumns(self._bucket), once)
 
-    def _keys_of(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.key).distinct()
+    def keep_latest(self, rows: DataFrame) -> None:
+        """Insert new keys, and update known ones unless the stored row is later by `latest_by`."""
+        self.replace_keys(last_per_key(rows.select(*self.columns), self.key, self._latest_by))
 
-    def _merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], once: str = ""
+    def replace_keys(
+        self, rows: DataFrame, once: str = "", remove: DataFrame | None = None
     ) -> None:
-        rows, buckets = materialize_measuring(rows, F.collect_set(self._bucket))
-        if buckets:
-            merged = combine(self.read(buckets), rows)
-            self._table.replace_partitions(merged.withColumn(self._column, self._bucket), once)
+        """Let `rows` take the place of all stored rows with their keys or those in `remove`."""
+        if self._append_only:
+            raise ValueError(f"{self._table.path} is append-only.")
+        rows = rows.select(*self.columns).withColumn(revisions.IS_REMOVAL, F.lit(False))
+        if remove is not None:
+            removals = remove.select(*self.key).withColumn(revisions.IS_REMOVAL, F.lit(True))
+            rows = rows.unionByName(removals, allowMissingColumns=True)
+        write_no = {revisions.WRITE_NO: F.lit(self._table.last_number() + 1)}
+        self._table.append(rows.withColumns(write_no | self._bucket), once)
+
+    def _current(self, stored: DataFrame) -> DataFrame:
+        if len(self._table.live_commits()) > 1:
+            stored = revisions.without_replaced(stored)
+        return revisions.without_removals(stored).select(*self.columns)

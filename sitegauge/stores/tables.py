@@ -1,7 +1,8 @@
 """Parquet tables that change by adding a folder, never by rewriting one.
 
-Every write goes to a new numbered folder, such as `commit=00000007-append`, and counts only once
-Spark has marked it complete. So a stop leaves the last complete state readable, and nothing is ever
+Every write goes to a new numbered folder, such as `commit=00000007`, and counts only once it holds
+a mark that names the commit it follows. So a stop leaves the last complete state readable, and a
+reader walks back from the last commit without meeting those that were replaced. Nothing is ever
 deleted. A table has one writer at a time.
 """
 
@@ -15,21 +16,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sitegauge.folders import child_names, exists
+from sitegauge.folders import child_names, folder_bytes, make_folder, read_number, write_number
 from sitegauge.operators.frames import no_rows
+from sitegauge.stores.revisions import current_rows, without_replaced
 
-# What a commit does to the rows before it: adds to them, or replaces some partitions or all.
-_APPEND, _PARTITIONS, _WHOLE = "append", "partitions", "whole"
+# Beyond this many commits in use, the recent ones are merged before the next write.
+MAX_LIVE_COMMITS = 16
 
-_PREFIX = "commit="
-_WRITE_OPTIONS = {"compression": "zstd", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# What a commit does to the rows that it follows: adds to them, or replaces some partitions.
+_APPEND, _PARTITIONS = "append", "partitions"
+
+_PREFIX, _MARK, _LAST_NUMBER = "commit=", "_follows-", "_last_commit"
 
 
 class _Commit(NamedTuple):
+    number: int
     folder: str
-    number: str
+    partitions: list[str]
+    follows: int
     kind: str
-    label: str = ""
+    label: str
 
 
 class StoredTable:
@@ -47,14 +53,14 @@ class StoredTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = list(partition_by)
         # A complete commit never changes, so a long-running job lists each one only once.
-        self._partitions_of: dict[_Commit, list[str]] = {}
+        self._complete: dict[int, _Commit] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> StoredTable:
         """An existing table, with the schema and partition columns that its files show."""
-        for commit in cls(spark, path, StructType())._live_commits():
+        for commit in cls(spark, path, StructType()).live_commits():
             folder, columns = commit.folder, []
-            while partitions := _partitions_in(spark, folder):
+            while partitions := [name for name in child_names(spark, folder) if "=" in name]:
                 folder = f"{folder}/{partitions[0]}"
                 columns.append(partitions[0].partition("=")[0])
             if any(name.endswith(".parquet") for name in child_names(spark, folder)):
@@ -64,80 +70,73 @@ class StoredTable:
 
     def read(self, partitions: Collection[int | date] | None = None) -> DataFrame:
         """The table as of now, or only the rows with these values of its first partition column."""
-        folders = self._live_folders()
+        folders = self._folders_of(self.live_commits())
         if partitions is not None:
             wanted = {f"{self.partition_by[0]}={value}" for value in partitions}
             folders = [folder for folder in folders if folder.rpartition("/")[2] in wanted]
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.schema.names)
+        return self._rows_in(folders)
 
     def append(self, rows: DataFrame, once: str = "") -> None:
         """Add `rows`."""
-        self._write(rows, _APPEND, once)
+        self._add(rows, _APPEND, once)
 
     def replace_partitions(self, rows: DataFrame, once: str = "") -> None:
         """Let `rows` take the place of the partitions that they fall into, and of no others."""
-        self._write(rows, _PARTITIONS, once)
+        self._add(rows, _PARTITIONS, once)
 
     def replace(self, rows: DataFrame) -> None:
         """Let `rows` take the place of everything."""
-        self._write(rows, _WHOLE)
+        self._write(rows, follows=0)
 
     def has_write(self, label: str) -> bool:
-        """Whether a write with this label has completed."""
-        return any(self._is_complete(commit) for commit in self._commits() if commit.label == label)
+        """Whether a recent write with this label has completed. The last one is always known."""
+        return any(commit.label == label for commit in self.live_commits())
 
     def compact(self) -> None:
         """Rewrite the table as one commit of evenly sized files."""
-        self.replace(self.read().hint("rebalance"))
+        if live := self.live_commits():
+            self._merge(live)
 
     def unused_folders(self) -> list[str]:
         """The commits that a new reader no longer opens, for their owner to expire when idle."""
-        live = self._live_folders()
-        used = {*live, *(folder.rpartition("/")[0] for folder in live)}
-        return [commit.folder for commit in self._commits() if commit.folder not in used]
+        names = [name for name in child_names(self.spark, self.path) if name.startswith(_PREFIX)]
+        used = {commit.folder for commit in self.live_commits()}
+        return [f"{self.path}/{name}" for name in names if f"{self.path}/{name}" not in used]
+
+    def last_number(self) -> int:
+        """The number of the last write that began. Folders are listed only if its note is lost."""
+        if noted := read_number(self.spark, f"{self.path}/{_LAST_NUMBER}"):
+            return noted
+        names = [name for name in child_names(self.spark, self.path) if name.startswith(_PREFIX)]
+        return max((int(name.removeprefix(_PREFIX)) for name in names), default=0)
+
+    def live_commits(self) -> list[_Commit]:
+        """The commits that make up the table, newest first."""
+        live, number = [], self.last_number()
+        while number:
+            commit = self._complete.get(number) or self._commit(number)
+            live += [commit] if commit else []
+            number = commit.follows if commit else number - 1
+        self._complete = {commit.number: commit for commit in live}
+        return live
 
-    def _write(self, rows: DataFrame, kind: str, label: str = "") -> None:
-        if label and self.has_write(label):
-            return
-        number = max((int(commit.number) for commit in self._commits()), default=0) + 1
-        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        if self.partition_by:
-            # Gathers small partitions into few files and splits large ones over many tasks.
-            rows = rows.hint("rebalance", *map(F.col, self.partition_by))
-        folder = f"{self.path}/{_PREFIX}{number:08d}-{kind}-{label}".removesuffix("-")
-        rows.write.options(**_WRITE_OPTIONS).partitionBy(self.partition_by).parquet(folder)
-
-    def _commits(self) -> list[_Commit]:
-        return [
-            _Commit(f"{self.path}/{name}", *name.removeprefix(_PREFIX).split("-", 2))
-            for name in child_names(self.spark, self.path)
-            if name.startswith(_PREFIX)
-        ]
+    def _commit(self, number: int) -> _Commit | None:
+        names = child_names(self.spark, self._folder(number))
+        for mark in (name for name in names if name.startswith(_MARK)):
+            follows, kind, label = mark.removeprefix(_MARK).split("-", 2)
+            partitions = [name for name in names if "=" in name]
+            return _Commit(number, self._folder(number), partitions, int(follows), kind, label)
+        return None
 
-    def _is_complete(self, commit: _Commit) -> bool:
-        if commit not in self._partitions_of and exists(self.spark, f"{commit.folder}/_SUCCESS"):
-            partitions = _partitions_in(self.spark, commit.folder) if self.partition_by else []
-            self._partitions_of[commit] = partitions
-        return commit in self._partitions_of
-
-    def _live_commits(self) -> list[_Commit]:
-        """The complete commits back to the last one that replaced everything, newest first."""
-        live = []
-        for commit in filter(self._is_complete, reversed(self._commits())):
-            live.append(commit)
-            if commit.kind == _WHOLE:
-                break
-        return live
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/{_PREFIX}{number:08d}"
 
-    def _live_folders(self) -> list[str]:
+    def _folders_of(self, commits: list[_Commit]) -> list[str]:
         if not self.partition_by:
-            return [commit.folder for commit in self._live_commits()]
+            return [commit.folder for commit in commits]
         folders, replaced = [], set()
-        for commit in self._live_commits():
-            names = self._partitions_of[commit]
+        for commit in commits:
+            names = commit.partitions
             if names and not names[0].startswith(f"{self.partition_by[0]}="):
                 raise ValueError(f"{self.path} holds {names[0]}, not {self.partition_by[0]}.")
             folders += [f"{commit.folder}/{name}" for name in names if name not in replaced]
@@ -145,6 +144,46 @@ class StoredTable:
                 replaced.update(names)
         return folders
 
+    def _rows_in(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(*self.schema.names)
+
+    def _add(self, rows: DataFrame, kind: str, label: str) -> None:
+        if label and self.has_write(label):
+            return
+        live = self.live_commits()
+        if len(live) >= MAX_LIVE_COMMITS:
+            self._merge(self._worth_merging(live))
+            live = self.live_commits()
+        self._write(rows, live[0].number if live else 0, kind, label)
+
+    def _worth_merging(self, live: list[_Commit]) -> list[_Commit]:
+        """The newest commits, up to one that outweighs them. So a row is seldom rewritten."""
+        sizes, count = [folder_bytes(self.spark, commit.folder) for commit in live], len(live) // 2
+        while count < len(live) and sizes[count] <= 2 * sum(sizes[:count]):
+            count += 1
+        return live[:count] if all(commit.kind == _APPEND for commit in live[:count]) else live
+
+    def _merge(self, commits: list[_Commit]) -> None:
+        rows = without_replaced(self._rows_in(self._folders_of(commits)))
+        self._write(rows.hint("rebalance"), commits[-1].follows, label=commits[0].label)
+
+    def _write(self, rows: DataFrame, follows: int, kind: str = _APPEND, label: str = "") -> None:
+        typed = [
+            F.col(field.name).cast(field.dataType).alias(field.name, metadata=field.metadata)
+            for field in self.schema
+        ]
+        rows = rows.select(*typed)
+        if self.partition_by:
+            # Gathers small partitions into few files and splits large ones over many tasks.
+            rows = rows.hint("rebalance", *map(F.col, self.partition_by))
+        number = self.last_number() + 1
+        write_number(self.spark, f"{self.path}/{_LAST_NUMBER}", number)
+        rows.write.partitionBy(self.partition_by).parquet(self._folder(number), compression="zstd")
+        make_folder(self.spark, f"{self._folder(number)}/{_MARK}{follows}-{kind}-{label}")
+
 
 def save(rows: DataFrame, path: str) -> DataFrame:
     """Make `rows` the new content of the table at `path`, and return them as stored."""
@@ -155,8 +194,4 @@ def save(rows: DataFrame, path: str) -> DataFrame:
 
 def load(spark: SparkSession, path: str) -> DataFrame:
     """The current content of any table that the library wrote."""
-    return StoredTable.open(spark, path).read()
-
-
-def _partitions_in(spark: SparkSession, folder: str) -> list[str]:
-    return [name for name in child_names(spark, folder) if "=" in name]
+    return current_rows(StoredTable.open(spark, path).read())

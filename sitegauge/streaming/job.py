@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from sitegauge.folders import make_folder, materialize
 from sitegauge.operators.frames import no_rows
 from sitegauge.session import set_defaults, tune
+from sitegauge.sources.tables import stream_folder
 
 # A row group is the least that a task can read, and rows of raw text are slow to parse.
 _SHORT_ROW_GROUPS = {"parquet.block.size": str(1 << 20), "compression": "zstd"}
@@ -37,6 +38,8 @@ class StreamJob(ABC):
     # Whether the outcome depends on the batches coming in the order of their rows' arrival.
     needs_order = False
     output_mode = "append"
+    # Whether `publish` always computes its batch once and in full, so that no copy is needed.
+    reads_batch_once = False
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = tune(spark)
@@ -74,7 +77,7 @@ class StreamJob(ABC):
         streams = []
         for history, inbox in zip(histories, inboxes):
             make_folder(self.spark, inbox)
-            streams.append(self.spark.readStream.schema(history[0].schema).parquet(inbox))
+            streams.append(stream_folder(self.spark, inbox, history[0].schema))
         writer = self._writer(streams)
         for delivery in zip_longest(*histories):
             for batch, inbox in zip(delivery, inboxes):
@@ -92,10 +95,11 @@ class StreamJob(ABC):
         )
 
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # State is updated as the batch is computed, so that must happen once and in full. The
-        # union then moves the rows to the job's own session, where adaptive execution is on.
-        rows = no_rows(self.spark, batch.schema).union(materialize(batch))
-        self.publish(rows, f"batch{batch_id}")
+        if not self.reads_batch_once:
+            # State is updated as the batch is computed, so that must happen once and in full. The
+            # union then moves the rows to the job's own session, where adaptive execution is on.
+            batch = no_rows(self.spark, batch.schema).union(materialize(batch))
+        self.publish(batch, f"batch{batch_id}")
 
 
 def _drain(writer: DataStreamWriter) -> None:

@@ -8,10 +8,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sitegauge.operators.frames import last_per_key
-from sitegauge.operators.joins import lookup, prefilter, salted_join
+from sitegauge.operators.joins import lookup, matching, prefilter, salted_join
 from sitegauge.operators.ordering import OrderedGroups
 from sitegauge.operators.percentiles import exact_percentiles
-from sitegauge.operators.tasks import cap_urls
+from sitegauge.operators.tasks import cap_urls, url_pools
 from tests.support import assert_same_rows, frame, tuples
 
 pytestmark = pytest.mark.usefixtures("cluster_like")
@@ -104,13 +104,18 @@ def test_a_prefilter_broadcasts_only_a_counted_number_of_ids(spark, rows, max_id
     assert ("Broadcast" in plan) == (max_ids == 2) and "hashpartitioning" not in plan
 
 
+@pytest.mark.parametrize("max_bytes", [1000, 10])
+def test_matching_is_exact_and_broadcasts_only_a_measured_size(spark, rows, max_bytes):
+    matched = matching(rows, frame(spark, "turn bigint", [(5,), (8,), (8,)]), ["turn"], max_bytes)
+    assert tuples(matched, "turn") == [(5,), (8,)]
+    plan = matched._jdf.queryExecution().executedPlan().toString()
+    assert ("Broadcast" in plan) == (max_bytes == 1000)
+
+
 def test_caps_hold_across_blocks(spark):
     names = [f"page{number:02}" for number in range(30)]
-    pools = frame(
-        spark,
-        "source string, pool string, line_id int, url string",
-        [("sitemap", "site", 0, name) for name in reversed(names)],
-    )
+    pages = frame(spark, "base string, url string", [("site", name) for name in reversed(names)])
+    pools = url_pools(frame(spark, "csv_input_file string, line_id int, url string", []), pages)
     caps = [-1, 0, 1, 3, 4, 5, 8, 30, 2**31 - 1]
     draws = frame(
         spark,

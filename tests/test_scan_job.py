@@ -1,6 +1,8 @@
 """The whole scan job and the command line around it. All sites and reports are made up."""
 
+import csv
 import json
+import logging
 import os
 
 import pytest
@@ -48,7 +50,7 @@ def test_a_restart_finishes_the_work_and_leaves_finished_summaries(
     spark, data_dir, tmp_path, monkeypatch
 ):
     out, database = tmp_path / "result", SqlTable(embedded_database(spark))
-    stop_once(monkeypatch, SqlTable, "append_missing", after=True)
+    stop_once(monkeypatch, SqlTable, "update_scans", after=True)
     with pytest.raises(InterruptedError):
         run_all_scans(spark, data_dir, str(out), database)
     finished, unfinished = sorted(out.glob("csv/out/reports/*.csv"))
@@ -70,6 +72,58 @@ def test_a_restart_finishes_the_work_and_leaves_finished_summaries(
     assert tuples(fetch_errors, "scan_id", "error") == [(3, "not_fetched")] * 3
 
 
+def test_a_resumed_scan_is_replaced_whole_in_every_output(spark, tmp_path, monkeypatch, caplog):
+    def arrived(report_id, scan_id, page, score):
+        path = f"out/run_1/{page}_desktop.json"
+        return report(report_id, report_text(page, score), scan_id=scan_id, report_path=path)
+
+    def summarize(*reports):
+        scans = [scan(1, csv_input_file="list", max_urls=3), scan(2, url_target="//z")]
+        lines = [(number, "list", page) for number, page in enumerate("abcd")]
+        tables = {"scans": scans, "url_list_lines": lines, "reports": list(reports)}
+        return run_all_scans(spark, write_tables(tmp_path / "in", **tables), str(out), database)
+
+    def files():
+        outputs = (out / name for name in ("csv", "summaries", "ledger"))
+        return {file: file.stat().st_mtime_ns for each in outputs for file in each.rglob("*")}
+
+    out, database = tmp_path / "out", SqlTable(embedded_database(spark))
+    early = [arrived(1, 1, "a", 0.9), arrived(2, 1, "c", 0.9), arrived(3, 2, "__z", 0.5)]
+    summarize(*early)
+    resumed, finished = sorted(out.rglob("*.csv"))
+    written_at = files()[finished]
+    stop_once(monkeypatch, SqlTable, "update_scans")
+    with pytest.raises(InterruptedError):
+        summarize(*early, arrived(4, 1, "b", 0.0))
+    with caplog.at_level(logging.INFO, "sitegauge"):
+        assert tuples(summarize(*early, arrived(4, 1, "b", 0.0)), "results") == [(1,), (3,)]
+    assert "Discovered 5 URLs, of which the caps kept 4" in caplog.text
+    assert "Saved 3 results in 1 " in caplog.text and files()[finished] == written_at
+
+    summaries = load(spark, f"{out}/summaries")
+    expected = [(1, None, 0.6), (2, None, None), (3, "a", 0.9), (4, "b", 0.0), (5, "c", 0.9)]
+    for stored in (summaries, database.read_scans_of(summaries)):
+        assert tuples(stored.where("scan_id = 1"), "row_no", "url", "performance_score") == expected
+    cells = [row["performance_score"] for row in csv.DictReader(resumed.read_text().splitlines())]
+    assert cells == ["0.6", "---", "0.9", "0.0", "0.9"]
+    assert tuples(load(spark, f"{out}/ledger"), "results", "revision") == [(1, 1), (3, 2)]
+    before = files()
+    summarize(*early, *early, arrived(4, 1, "b", 0.0), arrived(5, 1, "d", 1), report(6, "{"))
+    assert files() == before
+
+
+def test_two_scans_that_start_together_are_both_stored(spark, tmp_path):
+    pages, address = ["a.example", "b.example"], embedded_database(spark)
+    texts = {f"audits/run_1/{page}_desktop.json": report_text(page) for page in pages}
+    write_files(tmp_path / "tree", texts)
+    options = f"""--report-tree {tmp_path}/tree --output {tmp_path}/out --db-url {address}
+        --started-at 2020-01-02T03:04:05""".split()
+    for page in pages:
+        main(["scan", "--url-target", f"https://{page}", *options])
+    stored = SqlTable(address).read_scans_of(load(spark, f"{tmp_path}/out/summaries"))
+    assert tuples(stored.where("row_no = 3"), "url") == list(zip(pages))
+
+
 @pytest.mark.parametrize("name", ["options.json", "options.yaml"])
 def test_a_config_file_fills_only_absent_options(tmp_path, name):
     config = tmp_path / name
@@ -89,9 +143,14 @@ def test_a_config_file_fills_only_absent_options(tmp_path, name):
         "list --config-file absent",
         "watch x --input in --output out",
         "watch pairs --report-tree tree --output out",
+        "watch results --input in --output out --max-urls 3",
+        "watch results --input in --output out --disorder-minutes 3",
+        "query report_results --input in --since 2025-01-01",
+        "query report_results --input in --url-lists lists",
+        "query report_results --input in --workers 3",
     ],
 )
-def test_incomplete_commands_are_refused(arguments):
+def test_incomplete_commands_and_idle_options_are_refused(arguments):
     with pytest.raises(SystemExit):
         parse_options(arguments.split())
 
@@ -123,6 +182,7 @@ def test_one_scan_from_plain_files_without_any_table(spark, tmp_path):
     main(["plan", *options])
     tasks = tuples(load(spark, f"{out}/tasks"), "report_path", "url")
     write_files(tree, {path: report_text(url) for path, url in tasks})
+    write_files(tree, {"audits/run_4/late_desktop.json": report_text("late for the earlier run")})
     main(["scan", *options])
 
     lines = (out / "csv/audits/reports/a.example-20200102_030405.csv").read_text().splitlines()
