@@ -8,7 +8,7 @@ import pytest
 from sitegauge.llm import queries
 from sitegauge.llm.languages import fit_languages, identify_languages, viterbi_runs
 from sitegauge.llm.words import find_words
-from tests.llm.support import SENTENCE, documents, numbered, table_rows
+from tests.llm.support import SENTENCE, by_id, documents, numbered, table_rows
 
 SAMPLES = {
     "en": f"{SENTENCE} where the children play with their friends",
@@ -30,10 +30,10 @@ def identified(spark, model, *texts):
 
 
 def test_words_end_where_the_script_changes_and_keep_their_marks():
-    text = "́ café, 42x мирpeace हिन्दी 😀𠀀"
+    text = "\u0301 cafe\u0301, 42x мирpeace हिन्दी 😀𠀀"
     words = find_words(text)
     found = [text[start : start + size] for start, size in zip(words.starts, words.lengths)]
-    assert found == ["café", "x", "мир", "peace", "हिन्दी", "𠀀"]
+    assert found == ["cafe\u0301", "x", "мир", "peace", "हिन्दी", "𠀀"]
 
 
 def test_viterbi_equals_trying_every_labelling():
@@ -44,7 +44,7 @@ def test_viterbi_equals_trying_every_labelling():
 
     def total(first, labels):
         switches = sum(a != b for a, b in zip(labels, labels[1:]))
-        return sum(scores[first + at, label] for at, label in enumerate(labels)) - penalty * switches
+        return sum(scores[at, label] for at, label in enumerate(labels, first)) - penalty * switches
 
     for first, end, runs in zip(bounds, bounds[1:], viterbi_runs(scores, bounds, penalty)):
         best = max(product(range(3), repeat=end - first), key=lambda labels: total(first, labels))
@@ -82,5 +82,5 @@ def test_odd_rows_and_empty_inputs(odd_documents):
         expected = ("en", 1.0, [(0, len(row.text), "en")]) if has_letters else ("und", 0.0, [])
         assert (row.lang_pred, row.score, row.spans) == expected
     untrained = fit_languages(odd_documents.limit(0))
-    assert {row.lang_pred for row in identify_languages(odd_documents, untrained).collect()} == {"und"}
+    assert set(by_id(identify_languages(odd_documents, untrained), "lang_pred").values()) == {"und"}
     assert identify_languages(odd_documents.limit(0), untrained).count() == 0

@@ -20,7 +20,7 @@ CASES = [
     (license_templates.MIT, "MIT"),
     (license_templates.MIT.upper().replace("SOFTWARE IS", "PROGRAM IS"), "MIT"),
     (license_templates.BSD_2_CLAUSE, "BSD-2-Clause"),
-    (f"Copyright 2001 Ann. All rights reserved.\n\n{license_templates.BSD_3_CLAUSE}", "BSD-3-Clause"),
+    (f"© 2001 Ann. All rights reserved.\n\n{license_templates.BSD_3_CLAUSE}", "BSD-3-Clause"),
     (as_source_file(license_templates.ISC), "ISC"),
     (as_source_file(license_templates.APACHE_HEADER), "Apache-2.0"),
     (f"{LONG_TEXT}\nLicensed under CC BY-NC-SA 4.0.", "CC-BY-NC-SA-4.0"),

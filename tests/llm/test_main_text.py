@@ -29,7 +29,7 @@ CASES = {
         ["Title", PROSE, "Between.", PROSE],
     ),
     "the neighbour nearer in the tree wins": (
-        f"<div>{LINKS}<p>Menu</div><div><p>Lead.<p>{PROSE}<p>Last.</div><div><p>Imprint{LINKS}</div>",
+        f"<div>{LINKS}<p>Menu</div><div><p>Lead.<p>{PROSE}<p>Last.</div><div><p>Legal{LINKS}</div>",
         ["Lead.", PROSE, "Last."],
     ),
     "long blocks need stop words and few links": (

@@ -75,7 +75,8 @@ def test_only_long_documents_are_cut_and_only_their_first_piece_is_short(spark,
 
 def test_odd_documents_come_back_from_their_sequences(odd_documents, tokenizer_file, library_ids):
     packed = pack_pieces(cut_pieces(odd_documents, tokenizer_file))
-    sequences = {row[0]: np.frombuffer(row[1], ID_TYPE) for row in assemble_sequences(packed).collect()}
+    assembled = assemble_sequences(packed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, ID_TYPE) for row in assembled}
     restored = []
     for row in packed.orderBy("doc_id", "piece").collect():
         ids = sequences[row.sequence_id][row.offset : row.offset + row.length].tolist()

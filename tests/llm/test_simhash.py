@@ -53,7 +53,7 @@ def clouds(count):
 
 @pytest.mark.parametrize(
     "text",
-    ["", " \n", "One", "one\x0bTWO", "a b c d", "É x\x1cy z w", "la " * 9, LONG_TEXT],
+    ["", " \n", "One", "one\x0bTWO", "a b c d", "É\u00a0x\x1cy z w", "la " * 9, LONG_TEXT],
     ids=range(8),
 )
 def test_fingerprints_follow_their_definition(text):
@@ -64,7 +64,8 @@ def test_fingerprints_follow_their_definition(text):
 def test_the_trie_walk_finds_each_near_pair_once(distance, monkeypatch):
     monkeypatch.setattr(hamming_trie, "_PAIRS_PER_STEP", 100)
     values = clouds(600)
-    steps = trie_pairs(np.array(values, np.uint64), np.array([0]), np.array([len(values)]), distance)
+    starts, ends = np.array([0]), np.array([len(values)])
+    steps = trie_pairs(np.array(values, np.uint64), starts, ends, distance)
     found = [(values[a], values[b]) for step in steps for a, b in zip(*step)]
     assert sorted(found) == near_pairs(values, distance)
 

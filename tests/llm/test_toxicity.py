@@ -24,7 +24,7 @@ MATCHER = Matcher(
         ("1d10t 1os3r tr4$h", ["idiot", "loser", "trash"]),
         ("id!ot tr@sh a$$ trash$$$", ["idiot", "trash", "ass", "trash"]),
         ("іdіоt ｉｄｉｏｔ", ["idiot", "idiot"]),
-        ("id​i­ot ídíót i̶diot", ["idiot", "idiot", "idiot"]),
+        ("id\u200bi\u00adot ídíót i\u0336diot", ["idiot", "idiot", "idiot"]),
         ("class passes 455 idiotic ldlot", []),
         ("schon SCHÖN", ["schön"]),
         ("dumbest dumb  luck", ["dumb*", "dumb luck"]),
