@@ -44,11 +44,11 @@ _ENDED_BY |= dict.fromkeys(["td", "th"], {"td", "th", "tr"})
 # Tags, and words in a class, id or role, that declare page furniture or the main content.
 _FURNITURE_TAGS = set("aside button dialog footer form header menu nav select svg template".split())
 _FURNITURE_WORDS = set(
-    """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright foot footer gdpr header
-    masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
-    recommended related replies reply share sharing sidebar signup social sponsor sponsored
-    subscribe toolbar topbar""".split()
+    """ad ads advert adverts advertisement advertising aside banner breadcrumb breadcrumbs comment
+    comments complementary consent contentinfo cookie cookies copyright dialog discussion foot
+    footer gdpr header login masthead menu modal nav navbar navigation newsletter notice pager
+    pagination popup promo recommended related replies reply share sharing side sidebar signup
+    social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 _CONTENT_WORDS = {"article", "content", "entry", "main", "post", "story"}
 
@@ -60,6 +60,7 @@ class Element:
     tag: str
     parent: Element | None = None
     is_furniture: bool = False
+    is_inner_header: bool = False
     names_content: bool = False
     holds_title: bool = False
     free_chars: int = 0
@@ -151,9 +152,8 @@ class _Reader:
         for element in self._elements:
             # A form or a "with-sidebar" around the title and the bulk of the text is only layout.
             is_layout = element.holds_title and element.free_chars > self._top.free_chars
-            element.is_furniture = not is_layout and (
-                element.is_furniture or element.parent.is_furniture
-            )
+            is_own = element.is_furniture or (element.is_inner_header and not element.holds_title)
+            element.is_furniture = not is_layout and (is_own or element.parent.is_furniture)
         kept, joint = [], 0
         for block in self._blocks:
             runs = [run for run in block.runs if not run[0].is_furniture]
@@ -175,14 +175,16 @@ def _element(tag: str, attributes: str, parent: Element) -> Element:
     names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
     words = set() if tag in ("html", "body") else set(map(str.lower, _NAME_PART.findall(names)))
     furniture = (words & _FURNITURE_WORDS) | ({tag} & _FURNITURE_TAGS)
-    if parent.content:
-        furniture.discard("header")
+    is_inner_header = bool(parent.content) and furniture == {"header"}
+    if is_inner_header or tag in HEADINGS:
+        furniture.clear()
     is_hidden = "hidden" in values or _INVISIBLE.search(values.get("style", ""))
     is_reader_comment = tag == "article" and parent.article
     element = Element(
         tag,
         parent,
-        is_furniture=bool((furniture and tag not in HEADINGS) or is_hidden or is_reader_comment),
+        is_furniture=bool(furniture or is_hidden or is_reader_comment),
+        is_inner_header=is_inner_header and not parent.article and tag not in HEADINGS,
         names_content=bool((words | {tag}) & _CONTENT_WORDS) and tag in _BLOCK_TAGS - HEADINGS,
         holds_title=tag in ("h1", "main"),
     )

@@ -11,6 +11,7 @@ import math
 import string
 from collections.abc import Iterable, Iterator, Set
 from enum import Enum
+from itertools import accumulate
 from operator import attrgetter
 
 from pyspark.sql import DataFrame
@@ -80,9 +81,7 @@ def classify(block: Block, stop_words: Set[str], is_marked: bool) -> Label:
     length = len(block.text)
     if is_marked and block.element.tag == "h1":
         return Label.GOOD
-    if block.link_chars > MAX_LINK_DENSITY * length:
-        return Label.BAD
-    if length < LONG_FROM_CHARS and "©" in block.text and not block.element.article:
+    if _is_mostly_links(block) or _is_imprint(block):
         return Label.BAD
     if length < SHORT_BELOW_CHARS:
         return Label.UNCLEAR
@@ -94,7 +93,7 @@ def classify(block: Block, stop_words: Set[str], is_marked: bool) -> Label:
 
 
 def _marked_content(blocks: list[Block]) -> tuple[list[Block], bool]:
-    """The blocks that the page marks as its content, if it credibly does; else all blocks."""
+    """The blocks that the page's structure sets apart as its content, if any; else all blocks."""
     for marker in (attrgetter("element.article"), attrgetter("element.content")):
         marked = [block for block in blocks if marker(block)]
         titled = [b for b in marked if b.element.article and b.element.article.holds_title]
@@ -104,11 +103,41 @@ def _marked_content(blocks: list[Block]) -> tuple[list[Block], bool]:
             before = blocks[: blocks.index(marked[0])][-1:]
             has_title = any(block.element.tag == "h1" for block in marked)
             return [b for b in before if b.element.tag == "h1" and not has_title] + marked, True
+    section = _around_title(blocks)
+    if 1 < len(section) < len(blocks) and not any(map(_is_mostly_links, section)):
+        return section, True
     return blocks, False
 
 
+def _around_title(blocks: list[Block]) -> list[Block]:
+    """The blocks of the smallest element that holds the title and most of the text.
+
+    The title is the last `<h1>`, as an earlier one may name the site, or else the first `<h2>`.
+    """
+    tags = list(enumerate(block.element.tag for block in blocks[:-1]))
+    titles = [at for at, tag in tags[::-1] if tag == "h1"] + [at for at, tag in tags if tag == "h2"]
+    if not titles:
+        return []
+    joints = [block.joint for block in blocks]
+    after = list(accumulate(joints[titles[0] + 1 :], min))
+    depths = [*list(accumulate(joints[titles[0] : 0 : -1], min))[::-1], after[0], *after]
+    lacking = _free_chars(blocks) / 2
+    for least_depth, block in sorted(zip(depths, blocks), key=lambda pair: -pair[0]):
+        if (lacking := lacking - _free_chars([block])) < 0:
+            return [block for depth, block in zip(depths, blocks) if depth >= least_depth]
+    return []
+
+
+def _is_mostly_links(block: Block) -> bool:
+    return block.link_chars > MAX_LINK_DENSITY * len(block.text)
+
+
 def _free_chars(blocks: list[Block]) -> int:
-    return sum(len(block.text) - block.link_chars for block in blocks)
+    return sum(len(block.text) - block.link_chars for block in blocks if not _is_imprint(block))
+
+
+def _is_imprint(block: Block) -> bool:
+    return len(block.text) < LONG_FROM_CHARS and "©" in block.text and not block.element.article
 
 
 def _promote_longest(blocks: list[Block], labels: list[Label]) -> None:

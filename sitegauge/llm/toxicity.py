@@ -209,7 +209,8 @@ class _Judge:
         for term, (toxic, clean) in counts.items():
             if clean > 1 and self.lift(toxic + 1, clean) < MIN_LIFT:
                 weights.pop(term, None)
-        words = {t: seen for t, seen in counts.items() if t[-1] != "*" and self.log_odds(*seen) >= 0}
+        likely = (term for term, seen in counts.items() if self.log_odds(*seen) >= 0)
+        words = {term: counts[term] for term in likely if term[-1] != "*"}
         for term, seen in (words | self._stems(counts, words)).items():
             weights[term] = max(self.weight(*seen), known.get(term, 0.0))
         return weights

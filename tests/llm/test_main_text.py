@@ -46,6 +46,15 @@ CASES = {
         f"<div class=sidebar>{OTHER_PROSE} {OTHER_PROSE}</div></div></form>",
         ["Title", PROSE],
     ),
+    "the element around the title sets unnamed comments apart": (
+        f"{LINKS}<div><div><h1>Title</h1><p>Lead.</div><div><p>{PROSE}<p>{PROSE}<p>%%</div></div>"
+        f"<div><p>{OTHER_PROSE}</div>",
+        ["Title", "Lead.", PROSE, PROSE, "%%"],
+    ),
+    "a header in the content counts only with the title": (
+        f"<main><header>Site</header><header><h1>Title</h1></header><p>{PROSE}</main>",
+        ["Title", PROSE],
+    ),
     "a language without a stop list": (
         f"{LINKS}<div><p>{FINNISH}<p>Niin.<p>{FINNISH}</div>{LINKS}",
         [FINNISH.strip(), "Niin.", FINNISH.strip()],
