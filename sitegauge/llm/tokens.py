@@ -18,8 +18,10 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -28,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from sitegauge.llm.byte_pairs import quick_encoder
 from sitegauge.llm.texts import with_text_columns
 
 CHUNK_CHARS = 32_768
@@ -36,42 +39,24 @@ OVERLAP_CHARS = 256
 # Ids are passed around as little-endian unsigned 32-bit integers, end to end.
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_WORDS = 500_000
-_LONGEST_CACHED_WORD = 40
 _SPACE_AFTER_WORD = re.compile(r" (?<=\S )")
+_UP_TO_LAST_SPACE = re.compile(r"(?s).* (?<=\S )")
 
 # The reach of a pre-tokenizer's look-ahead or a normaliser's rule, with room to spare.
 _EDGE_CHARS = 16
 
 
 class _Chunk(NamedTuple):
-    """An encoded part of a text. `boundaries` maps (position, next id) to the ids before it."""
+    """An encoded part of a text. `boundaries` maps (position, next id) to a place in `ids`."""
 
     start: int
     end: int
-    ids: list[int]
+    ids: bytes
     boundaries: dict[tuple[int, int], int]
 
 
 def _as_bytes(ids: list[int]) -> bytes:
-    return np.array(ids, ID_TYPE).tobytes()
-
-
-class _WordCache(dict):
-    """The ids of words that follow a space. When full it keeps those met first, the commonest."""
-
-    def __init__(self, encode: Callable[[str], bytes]):
-        super().__init__()
-        self._encode = encode
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self._encode(f" {word}")
-        if len(self) >= _CACHED_WORDS:
-            for _ in range(_CACHED_WORDS // 4):
-                self.popitem()
-        if len(word) <= _LONGEST_CACHED_WORD:
-            self[word] = ids
-        return ids
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class JsonVocabulary:
@@ -82,37 +67,35 @@ class JsonVocabulary:
         settings = json.loads(content) | plain
         added = settings.get("added_tokens") or []
         self._tokenizer = Tokenizer.from_str(json.dumps(settings))
-        self._words = _WordCache(self._encode) if self._splits_at_spaces(settings, added) else None
+        self._quick = quick_encoder(settings, self._tokenizer)
         self.edge_chars = _EDGE_CHARS + max((len(token["content"]) for token in added), default=0)
 
     def ids(self, text: str) -> bytes:
         """The ids of a whole text."""
-        if self._words is None:
-            return self._encode(text)
-        first, *others = _SPACE_AFTER_WORD.split(text)
-        return self._encode(first) + b"".join(map(self._words.__getitem__, others))
-
-    def chunk(self, text: str, start: int, end: int) -> _Chunk:
-        """Encode a part of `text`. Its last word may be cut off, so it starts no boundary."""
-        encoded = self._tokenizer.encode(text[start:end], add_special_tokens=False)
-        ids, offsets = encoded.ids, encoded.offsets
-        firsts = (np.flatnonzero(np.diff(encoded.word_ids))[:-1] + 1).tolist()
-        return _Chunk(start, end, ids, {(start + offsets[at][0], ids[at]): at for at in firsts})
-
-    def _encode(self, text: str) -> bytes:
+        if self._quick and self._quick.takes(text):
+            return _as_bytes(self._quick.encode(text))
         return _as_bytes(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
-    @staticmethod
-    def _splits_at_spaces(settings: dict, added: list[dict]) -> bool:
-        """Whether a space after any other sign always starts a word that can be encoded alone."""
-        splitter = settings.get("pre_tokenizer") or {}
-        return (
-            splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and not splitter.get("add_prefix_space", True)
-            and not settings.get("normalizer")
-            and not any(" " in one["content"] or one["lstrip"] or one["rstrip"] for one in added)
-        )
+    def chunk(self, text: str, start: int, end: int, overlap: int) -> _Chunk:
+        """Encode a part of `text`, with at least the boundaries within `overlap` of either end.
+
+        Offsets are slow to come by, so whole words in between go without. The last word may be cut
+        off, and so starts no boundary.
+        """
+        head_end = self._quick and _SPACE_AFTER_WORD.search(text, start + overlap, end)
+        middle = head_end and _UP_TO_LAST_SPACE.match(text, head_end.start(), max(0, end - overlap))
+        cuts = [middle.start(), middle.end() - 1] if middle else []
+        ids, boundaries = b"", {}
+        for first, last in pairwise([start, *cuts, end]):
+            if [first, last] == cuts:
+                ids += self.ids(text[first:last])
+                continue
+            encoded = self._tokenizer.encode(text[first:last], add_special_tokens=False)
+            own_ids, offsets = encoded.ids, encoded.offsets
+            for at in np.flatnonzero(np.diff(encoded.word_ids, prepend=-1))[:-1].tolist():
+                boundaries[first + offsets[at][0], own_ids[at]] = len(ids) + at * ID_TYPE.itemsize
+            ids += _as_bytes(own_ids)
+        return _Chunk(start, end, ids, boundaries)
 
 
 class PieceVocabulary:
@@ -132,17 +115,17 @@ class PieceVocabulary:
         """The ids of a whole text."""
         return _as_bytes(self._model.encode(text))
 
-    def chunk(self, text: str, start: int, end: int) -> _Chunk:
-        """Encode a part of `text`."""
+    def chunk(self, text: str, start: int, end: int, overlap: int) -> _Chunk:
+        """Encode a part of `text`, with all its boundaries whatever the `overlap`."""
         encoded = self._model.encode(text[start:end], out_type="offset_mapping")
         ids, offsets = encoded["ids"], encoded["offsets"]
         pieces = [self._pieces[each] for each in ids]
         boundaries = {
-            (start + offsets[at][0], ids[at]): at
+            (start + offsets[at][0], ids[at]): at * ID_TYPE.itemsize
             for at, (before, after) in enumerate(zip(pieces, pieces[1:]), 1)
             if before and after and (before[-1], after[0]) not in self._neighbours
         }
-        return _Chunk(start, end, ids, boundaries)
+        return _Chunk(start, end, _as_bytes(ids), boundaries)
 
 
 Vocabulary = JsonVocabulary | PieceVocabulary
@@ -179,20 +162,20 @@ def encode_in_chunks(
     if len(text) <= chunk_chars:
         yield vocabulary.ids(text)
         return
-    left, done = vocabulary.chunk(text, 0, chunk_chars), 0
+    left, done = vocabulary.chunk(text, 0, chunk_chars, overlap_chars), 0
     overlap = overlap_chars
     while left.end < len(text):
         start = max(left.start, left.end - overlap)
-        right = vocabulary.chunk(text, start, left.end + max(chunk_chars, overlap))
+        right = vocabulary.chunk(text, start, left.end + max(chunk_chars, overlap), overlap)
         inner = range(start + vocabulary.edge_chars, left.end - vocabulary.edge_chars)
         common = left.boundaries.keys() & right.boundaries.keys()
         seams = [seam for seam in common if seam[0] in inner and left.boundaries[seam] >= done]
         if seams:
-            yield _as_bytes(left.ids[done : left.boundaries[max(seams)]])
+            yield left.ids[done : left.boundaries[max(seams)]]
             left, done, overlap = right, right.boundaries[max(seams)], overlap_chars
         else:
             left, overlap = right if start == left.start else left, max(1, 4 * overlap)
-    yield _as_bytes(left.ids[done:])
+    yield left.ids[done:]
 
 
 def count_tokens(

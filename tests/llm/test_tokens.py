@@ -1,5 +1,6 @@
 """Spliced encodings must equal one call of the tokenizer library."""
 
+import json
 from pathlib import Path
 
 import numpy as np
@@ -10,6 +11,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from sitegauge.llm import queries
+from sitegauge.llm.byte_pairs import quick_encoder
 from sitegauge.llm.tokens import (
     ID_TYPE,
     count_tokens,
@@ -20,8 +22,9 @@ from sitegauge.llm.tokens import (
 from tests.llm.support import LONG_TEXT, ODD_DOCUMENTS, table_rows
 
 # Made-up fragments at whose edges a tokenizer's decisions depend on what comes before or after.
-FRAGMENTS = [" ", "   ", "\n", "\r\n", " ", "\x1c", "'", "'ll", "s", " the", "Hello", "12345"]
-FRAGMENTS += ["...", "é", "é", "漢字", "🙂", "<|endoftext|>", "<|end", "a" * 90, " " * 70]
+FRAGMENTS = [" ", "   ", "\n", "\r\n", "\u00a0", "\x1c", "'", "'ll", "s", " the", "Hello", "12345"]
+FRAGMENTS += ["...", "é", "e\u0301", "漢字", "🙂", "<|endoftext|>", "<|end", "a" * 90, " " * 70]
+FRAGMENTS += [" Straße", " мир", ",", "?", " í"]
 
 
 @pytest.fixture(
@@ -49,13 +52,28 @@ def test_any_chunks_and_overlaps_give_the_ids_of_the_whole(encoders, fragments,
     assert spliced(vocabulary, text) == library_ids(text)
 
 
+def test_the_quick_encoder_agrees_on_every_sign_that_it_takes(tokenizer_file, library_ids):
+    description = json.loads(Path(tokenizer_file).read_bytes())
+    quick = quick_encoder(description, Tokenizer.from_file(tokenizer_file))
+    signs = list(filter(quick.takes, map(chr, [*range(0xD800), *range(0xE000, 0x20000)])))
+    text = "".join(f"{sign}'s 1{sign}2\n\n{sign}" for sign in signs)
+    assert len(signs) > 50_000 and quick.encode(text) == library_ids(text)
+
+
+def test_a_vocabulary_with_an_unreachable_token_gets_no_quick_encoder(tokenizer_file):
+    description = json.loads(Path(tokenizer_file).read_bytes())
+    description["model"]["vocab"]["eee"] = 60_000
+    description["model"]["merges"].append(["e", "ee"])
+    assert quick_encoder(description, Tokenizer.from_str(json.dumps(description))) is None
+
+
 def test_overlaps_widen_only_where_alignment_fails(encoders, monkeypatch):
     (vocabulary, library_ids), sizes = encoders, []
     encode_chunk = vocabulary.chunk
 
-    def recording(text, start, end):
+    def recording(text, start, end, overlap):
         sizes.append(end - start)
-        return encode_chunk(text, start, end)
+        return encode_chunk(text, start, end, overlap)
 
     monkeypatch.setattr(vocabulary, "chunk", recording)
     text = f"{LONG_TEXT[:20_000]} {'a' * 2501} {LONG_TEXT[:20_000]}"
@@ -84,5 +102,5 @@ def test_odd_rows_and_empty_inputs(odd_documents, tokenizer_file, library_ids):
 def test_broken_bytes_count_as_replacement_characters(spark, tokenizer_file, library_ids):
     docs = spark.sql("SELECT CAST(X'61FF62' AS string) AS text")
     assert count_tokens(docs, tokenizer_file).select("n_tokens").first()[0] == len(
-        library_ids("a�b")
+        library_ids("a\ufffdb")
     )
