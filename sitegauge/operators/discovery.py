@@ -9,12 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitegauge.folders import materialize
 from sitegauge.functions.text import is_set, lines, strip
 from sitegauge.functions.urls import is_web_url, resolve_url, without_web_scheme
 from sitegauge.operators.frames import spread
 from sitegauge.operators.graphs import shortest_depths
-from sitegauge.operators.joins import lookup, matching, salted_join
+from sitegauge.operators.joins import join_by_id, lookup, salted_join
 from sitegauge.operators.responses import (
     current_documents,
     current_responses,
@@ -107,7 +106,7 @@ def sitemaps_in_use(tree: DataFrame, responses: DataFrame) -> DataFrame:
     """
     in_use = tree.select(F.col("sitemap_url").alias("url")).distinct()
     chosen = current_responses(responses).where(is_usable()).join(in_use, "url", "left_semi")
-    bodies = matching(responses, materialize(chosen.select("response_id")), ["response_id"])
+    bodies = join_by_id(responses, chosen.select("response_id"), "response_id", "left_semi")
     # Compressed bodies are small on disk and slow to parse, so they are dealt out first.
     return spread(bodies.select(F.col("url").alias("sitemap_url"), "body"), "sitemap_url")
 

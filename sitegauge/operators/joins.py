@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitegauge.folders import materialize_measuring
+
 ROWS_PER_SALT = 10_000
 
 # Bounds the broadcast of salt counts. A key beyond the heaviest ten thousand holds less than a
@@ -32,6 +34,17 @@ def lookup(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "lef
     return rows.join(facts.withColumn(first, F.greatest(first, first)), list(on), how)
 
 
+def join_by_id(
+    rows: DataFrame, facts: DataFrame, id_column: str, how: str, max_ids: int = MAX_BROADCAST_IDS
+) -> DataFrame:
+    """Join bulky `rows` to `facts` that hold a few numbers per id, and are materialized first.
+
+    Up to a counted `max_ids` the facts are broadcast. Beyond that both sides are shuffled.
+    """
+    facts, count = materialize_measuring(facts, F.count("*"))
+    return lookup(rows, F.broadcast(facts) if count <= max_ids else facts, [id_column], how)
+
+
 def prefilter(
     rows: DataFrame, wanted: DataFrame, column: str, max_ids: int = MAX_BROADCAST_IDS
 ) -> DataFrame:

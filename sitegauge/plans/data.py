@@ -182,9 +182,10 @@ class AuditData:
     @cached_property
     def fetch_errors(self) -> DataFrame:
         """What each sitemap scan needed and could not get."""
-        logs = (self.responses, self.robots_responses)
-        errors = materialize(discovery.fetch_errors(self.bases, self.tree, *logs))
-        return discovery.for_each_scan(errors, self.bases, "url")
+        errors = discovery.fetch_errors(
+            self.bases, self.tree, self.responses, self.robots_responses
+        )
+        return lookup(self.bases, errors, ["base"], "inner").drop("base")
 
     @cached_property
     def url_pools(self) -> OrderedGroups:

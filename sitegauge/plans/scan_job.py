@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitegauge.analytics.planning import TIME_LIMIT, with_expected_time
@@ -119,29 +119,40 @@ def run_scans(data: AuditData, out_dir: str, database: SqlTable | None = None) -
     """
     log.info("Planning audits and reading reports")
     use_planned_runs(data, out_dir)
-    tasks, triaged = side_by_side(
+    tasks, labelled, triaged = side_by_side(
         data.spark,
         lambda: data.tasks,
+        lambda: materialize(scans.label_scans(data.validated, data.listed_urls)),
         lambda: materialize_checking_version(drop_copies(triage_reports(data.own_reports))),
     )
     log.info("Writing summaries and recording bad input in %s", out_dir)
-    summaries = KeyedTable(data.spark, f"{out_dir}/summaries", SUMMARIES, ["scan_id"])
-    ledger = KeyedTable(data.spark, f"{out_dir}/ledger", LEDGER, ["scan_id"])
-    summary, _ = side_by_side(
+    results = planned_results(readable(triaged), tasks)
+    output, _ = side_by_side(
         data.spark,
-        lambda: _store_gains(planned_results(readable(triaged), tasks), summaries, data.scans),
-        lambda: _record_bad_input(data, triaged, out_dir),
+        lambda: _publish(results, labelled, data.url_counts, out_dir, database),
+        lambda: _record_bad_input(data, labelled, triaged, out_dir),
     )
-    entries, totals = _compared(_ledger(data, summary), ledger.read_keys_of(data.scans))
-    if totals.due:
-        write_summary_csv(summary, entries.where("is_due"), f"{out_dir}/csv")
+    return output
+
+
+def _publish(
+    results: DataFrame,
+    labelled: DataFrame,
+    url_counts: DataFrame,
+    out_dir: str,
+    database: SqlTable | None,
+) -> ScanOutput:
+    spark = results.sparkSession
+    summaries = KeyedTable(spark, f"{out_dir}/summaries", SUMMARIES, ["scan_id"])
+    ledger = KeyedTable(spark, f"{out_dir}/ledger", LEDGER, ["scan_id"])
+    summary, before = _store_gains(results, summaries, labelled), ledger.read_keys_of(labelled)
+    unpublished = lookup(summary, before, ["scan_id", "revision"], "left_anti")
+    if ledger.is_new() or not unpublished.isEmpty():
+        write_summary_csv(unpublished, labelled, f"{out_dir}/csv")
     if database:
         database.update_scans(summary)
-    if totals.changed:
-        ledger.replace_keys(entries.where("is_changed"))
-    log.info("Discovered %d URLs, of which the caps kept %d", totals.discovered, totals.urls)
-    log.info("Saved %d results in %d new or changed summaries", totals.saved, totals.due)
-    return ScanOutput(summary, entries.select(*ledger.columns))
+    entries = _ledger(labelled, url_counts, summary)
+    return ScanOutput(summary, _store_changes(entries, before, ledger))
 
 
 def _store_gains(results: DataFrame, summaries: KeyedTable, covered: DataFrame) -> DataFrame:
@@ -170,21 +181,22 @@ def _published(summary: DataFrame) -> DataFrame:
     return summary.groupBy("scan_id").agg(results, F.max("revision").alias("revision"))
 
 
-def _record_bad_input(data: AuditData, triaged: DataFrame, out_dir: str) -> None:
-    save(scans.rejected(data.validated), f"{out_dir}/rejected_scans")
+def _record_bad_input(
+    data: AuditData, validated: DataFrame, triaged: DataFrame, out_dir: str
+) -> None:
+    save(scans.rejected(validated), f"{out_dir}/rejected_scans")
     save(unreadable(triaged).join(data.scans, "scan_id", "left_semi"), f"{out_dir}/quarantine")
     if data.covers(scans.SITEMAP):
         record_discovery(data, out_dir)
 
 
-def _ledger(data: AuditData, summary: DataFrame) -> DataFrame:
+def _ledger(labelled: DataFrame, url_counts: DataFrame, summary: DataFrame) -> DataFrame:
     modes = F.when(F.col("disable_mobile"), 1).otherwise(len(MODES))
     tasks = F.col("urls") * F.greatest("runs_per_url", F.lit(0)) * modes
     written = F.col("results") > 0
     outcome = F.coalesce("rejection", F.when(written, "written").otherwise("no_results"))
     return (
-        scans.label_scans(data.validated, data.listed_urls)
-        .join(data.url_counts, "scan_id")
+        labelled.join(url_counts, "scan_id")
         .join(_published(summary), "scan_id", "left")
         .fillna(0, ["results", "revision"])
         .select(
@@ -201,18 +213,25 @@ def _ledger(data: AuditData, summary: DataFrame) -> DataFrame:
     )
 
 
-def _compared(entries: DataFrame, stored: DataFrame) -> tuple[DataFrame, Row]:
-    """Say of each ledger entry whether it `is_changed` and its summary `is_due`, and sum up."""
-    before = stored.select("scan_id", F.struct(*entries.columns).alias("before"))
-    flags = {
-        "is_changed": ~F.struct(*entries.columns).eqNullSafe(F.col("before")),
-        "is_due": F.col("revision") > F.zeroifnull("before.revision"),
-    }
-    summed = {"discovered": "discovered", "urls": "urls", "saved": "if(is_due, results, 0)"}
-    totals = F.struct(
-        *(F.zeroifnull(F.sum(F.expr(value))).alias(name) for name, value in summed.items()),
-        F.count_if("is_due").alias("due"),
-        F.count_if("is_changed").alias("changed"),
-    )
-    flagged = entries.join(before, "scan_id", "left").withColumns(flags).drop("before")
-    return materialize_measuring(flagged, totals)
+def _store_changes(entries: DataFrame, before: DataFrame, ledger: KeyedTable) -> DataFrame:
+    """Write the ledger entries that differ from `before`, log their sums, and return them all."""
+    entry = F.struct(*ledger.columns)
+    compared = entries.join(before.select("scan_id", entry.alias("before")), "scan_id", "left")
+    is_revised = F.col("revision") > F.zeroifnull("before.revision")
+    counted = [F.col("discovered"), F.col("urls"), F.when(is_revised, F.col("results"))]
+    sums = F.struct(*(F.zeroifnull(F.sum(each)) for each in counted), F.count_if(is_revised))
+
+    def store(rows: DataFrame) -> DataFrame:
+        if ledger.is_new():
+            ledger.replace_keys(rows)
+            return ledger.read()
+        rows = materialize(rows)
+        changed = rows.where(~entry.eqNullSafe(F.col("before")))
+        if not changed.isEmpty():
+            ledger.replace_keys(changed)
+        return rows.drop("before")
+
+    stored, (discovered, kept, saved, revised) = materialize_measuring(compared, sums, keep=store)
+    log.info("Discovered %d URLs, of which the caps kept %d", discovered, kept)
+    log.info("Saved %d results in %d new or changed summaries", saved, revised)
+    return stored

@@ -62,14 +62,14 @@ def write_summary_csv(summary: DataFrame, labels: DataFrame, root: str) -> None:
     """
     spark = summary.sparkSession
     index = summary_index(spark, root)
-    wanted = labels.select("scan_id", "summary_path").dropna()
-    with_results = wanted.join(summary.select("scan_id").distinct(), "scan_id")
-    index.append(_claim_files(with_results, index.read(), path_room(spark, root)))
+    with_results = summary.where("averaged IS NOT NULL AND row_no = 1").select("scan_id")
+    wanted = labels.select("scan_id", "summary_path").dropna().join(with_results, "scan_id")
+    index.append(_claim_files(wanted, index.read(), path_room(spark, root)))
 
     header = F.when(F.col("row_no") == 1, ",".join(column_titles(spark)))
     line = F.concat_ws("\n", header, summary_record())
     lines = summary.select("scan_id", F.col("row_no").alias("line_no"), line.alias("line"))
-    write_lines(lines.join(index.read().join(wanted, "scan_id", "left_semi"), "scan_id"), root)
+    write_lines(lines.join(index.read(), "scan_id"), root)
 
 
 def _claim_files(wanted: DataFrame, claimed: DataFrame, room: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sitegauge.operators.frames import last_per_key
-from sitegauge.operators.joins import lookup, matching, prefilter, salted_join
+from sitegauge.operators.joins import join_by_id, lookup, matching, prefilter, salted_join
 from sitegauge.operators.ordering import OrderedGroups
 from sitegauge.operators.percentiles import exact_percentiles
 from sitegauge.operators.tasks import cap_urls, url_pools
@@ -112,6 +112,14 @@ def test_matching_is_exact_and_broadcasts_only_a_measured_size(spark, rows, max_
     assert ("Broadcast" in plan) == (max_bytes == 1000)
 
 
+def test_ids_are_broadcast_only_up_to_a_counted_bound(spark, cluster_like):
+    for max_ids in (50, 49):
+        joined = join_by_id(spark.range(100), spark.range(50), "id", "left_anti", max_ids)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert ("Broadcast" in plan) == (max_ids == 50)
+        assert joined.count() == 50
+
+
 def test_caps_hold_across_blocks(spark):
     names = [f"page{number:02}" for number in range(30)]
     pages = frame(spark, "base string, url string", [("site", name) for name in reversed(names)])
