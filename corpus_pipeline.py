@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from sitegauge.folders import output_folder
 from sitegauge.llm import recipe
-from sitegauge.llm.ids import join_by_id, one_row_per_id
+from sitegauge.llm.ids import one_row_per_id
 from sitegauge.llm.languages import identify_languages
 from sitegauge.llm.packing import cut_pieces, pack_pieces
 from sitegauge.llm.simhash import drop_near_duplicates
 from sitegauge.llm.tokens import tokenizer_path
 from sitegauge.llm.toxicity import score_toxicity
+from sitegauge.operators.joins import join_by_id
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 

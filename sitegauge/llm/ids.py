@@ -6,22 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitegauge.folders import materialize_measuring
-from sitegauge.operators.joins import MAX_BROADCAST_IDS, lookup
+from sitegauge.operators.joins import join_by_id
 
 _HASH_RANGE = 1 << 52
 
 
-def join_by_id(
-    docs: DataFrame, facts: DataFrame, id_column: str, how: str, max_ids: int = MAX_BROADCAST_IDS
-) -> DataFrame:
-    """Join bulky `docs` to `facts` that hold a few numbers per id.
-
-    Up to a counted `max_ids` the facts are broadcast. Beyond that both sides are shuffled.
-    """
-    facts, count = materialize_measuring(facts, F.count("*"))
-    return lookup(docs, F.broadcast(facts) if count <= max_ids else facts, [id_column], how)
-
-
 def one_row_per_id(docs: DataFrame, id_column: str) -> DataFrame:
     """Drop the rows without an id, and all but one of those that share an id.
 

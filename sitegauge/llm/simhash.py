@@ -16,9 +16,9 @@ from xxhash import xxh64_intdigest
 from sitegauge.folders import materialize
 from sitegauge.llm.components import connected_components
 from sitegauge.llm.hamming_trie import BITS, MAX_SUBTREE_ROWS, near_links
-from sitegauge.llm.ids import join_by_id, like, one_row_per_id
+from sitegauge.llm.ids import like, one_row_per_id
 from sitegauge.llm.texts import cut_between_words, with_text_columns
-from sitegauge.operators.joins import lookup
+from sitegauge.operators.joins import join_by_id, lookup
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2

@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitegauge.folders import materialize, materialize_measuring
-from sitegauge.llm.ids import join_by_id, sample_per_class
+from sitegauge.llm.ids import sample_per_class
 from sitegauge.llm.lexicon_matching import Matcher, fold
 from sitegauge.llm.texts import with_text_columns
 from sitegauge.operators.frames import with_pinned_column
+from sitegauge.operators.joins import join_by_id
 
 # The score from which a text counts as toxic.
 TOXIC_FROM = 0.3

@@ -67,6 +67,10 @@ def test_scripts_narrow_the_candidates(spark, model):
     assert (unknown.lang_pred, unknown.score) == ("en", 0.0)
 
 
+def test_a_task_may_see_no_letter_at_all(spark, model):
+    assert [row.lang_pred for row in identified(spark, model, None, "", "12 ?")] == ["und"] * 3
+
+
 def test_held_out_documents_are_identified(spark, medium_data):
     truth = {row["doc_id"]: row["lang"] for row in table_rows(medium_data, "documents")}
     rows = queries.document_languages(spark, medium_data).where("held_out").collect()

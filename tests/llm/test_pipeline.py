@@ -1,4 +1,4 @@
-"""The corpus pipeline, and the helpers that apply decisions by id."""
+"""The corpus pipeline, and the samples that its models learn from."""
 
 import pyarrow.parquet as pq
 import pytest
@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from corpus_pipeline import DOCUMENT_COLUMNS, STAGES
 from sitegauge.llm import recipe
-from sitegauge.llm.ids import join_by_id, sample_per_class
-from tests.llm.support import DOCUMENTS, physical_plan, table_rows
+from sitegauge.llm.ids import sample_per_class
+from tests.llm.support import DOCUMENTS, table_rows
 from tests.support import arrow_table
 
 LABELS = "doc_id bigint, quality int, toxic int"
@@ -76,13 +76,6 @@ def test_held_out_labels_teach_nothing(spark, small_data, tmp_path):
     assert "xx" not in recipe.corpus_languages(spark, folder).languages
 
 
-def test_ids_are_broadcast_only_up_to_a_counted_bound(spark, cluster_like):
-    for max_ids in (50, 49):
-        joined = join_by_id(spark.range(100), spark.range(50), "id", "left_anti", max_ids)
-        assert ("Broadcast" in physical_plan(joined)) == (max_ids == 50)
-        assert joined.count() == 50
-
-
 def test_samples_keep_a_rare_class_whole_and_thin_a_common_one(spark):
     rows = spark.range(10_050).withColumn("rare", F.col("id") < 50)
     drawn = sample_per_class(rows, "rare", F.col("id"), 500).groupBy("rare", "stands_for").count()

@@ -53,7 +53,7 @@ def test_words_and_stems_are_learnt_but_not_the_words_of_a_much_copied_text(spar
     def text(*extras):
         return " ".join([*chance.choices(filler, k=40), *extras])
 
-    toxic = [text("zorp", f"quib{chance.choice(filler)}", "quibx") for _ in range(40)]
+    toxic = [text("zorp", f"quib{ending}", "quibx") for ending in sorted(set(filler))[::7]]
     toxic += [text("zorp", "zorp", "harbour")] * 30
     clean = [text("jerk") for _ in range(300)]
     labels = frame(spark, LABELS, enumerate([1] * len(toxic) + [0] * len(clean)))

@@ -121,6 +121,16 @@ def test_the_quantized_query_equals_its_sql(spark, medium_data):
     assert_same_rows(queries.quantized_top_products(spark, medium_data), expected)
 
 
+def test_the_queries_take_odd_and_extreme_components(spark, tmp_path):
+    rows = [(0, [0.5, -0.01]), (100, [math.nan]), (200, [3e38, 0.0]), *ODD_VECTORS]
+    vector_frame(spark, rows, "float").write.parquet(f"{tmp_path}/embeddings.parquet")
+    products = in_order(queries.quantized_top_products(spark, str(tmp_path)))
+    assert {hit[0] for hit in products} == {0, 200}
+    assert products[:3] == [(0, 1, 200, 2**63 - 1), (0, 2, 1, 32 * 64), (0, 3, 2, 32 * 64)]
+    neighbours = in_order(queries.embedding_neighbours(spark, str(tmp_path)))
+    assert [hit[2] for hit in neighbours if hit[0] == 0] == [1, 2, 4, 3, 200]
+
+
 @pytest.mark.parametrize("search", [top_inner_products, nearest_neighbours])
 def test_an_empty_side_gives_no_hits_and_a_lone_vector_finds_only_itself(spark, search):
     none, one = vector_frame(spark, []), vector_frame(spark, [(1, [1.0])])
