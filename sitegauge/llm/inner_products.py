@@ -58,19 +58,20 @@ def top_inner_products(
     elements = [side.schema[vector_column].dataType.elementType for side in (queries, candidates)]
     number = "long" if all(isinstance(each, IntegralType) for each in elements) else "double"
     columns = (id_column, vector_column, number, block_rows)
-    queries, query_blocks = vectors.usable_vectors(queries, *columns)
-    queries = queries.withColumn("query_block", vectors.one_of(query_blocks))
-    candidates, blocks = _blocks_by_length(*vectors.usable_vectors(candidates, *columns))
+    ranges, blocks = _blocks_by_length(*vectors.usable_vectors(candidates, *columns))
     search = partial(scan_block, k=k, skip_own_id=skip_own_id)
 
-    opening = queries.withColumns({"block": F.lit(0), "to_beat": F.lit(-np.inf)})
-    longest = candidates.where("block = 0").withColumn("query_block", vectors.each_of(query_blocks))
-    first_hits = materialize(vectors.search_cells(opening, longest, search, number))
+    def answer(wave: DataFrame, query_blocks: int) -> DataFrame:
+        opening = wave.withColumns({"block": F.lit(0), "to_beat": F.lit(-np.inf)})
+        longest = ranges.where("block = 0").withColumn("query_block", vectors.each_of(query_blocks))
+        first_hits = materialize(vectors.search_cells(opening, longest, search, number))
 
-    hopeful = _hopeful_cells(queries, first_hits, candidates, blocks, k)
-    wanted = candidates.join(hopeful.select(*vectors.CELL).distinct(), "block")
-    later_hits = vectors.search_cells(hopeful, wanted, search, number)
-    return vectors.best_per_query(first_hits.union(later_hits), k, F.desc("score"))
+        hopeful = _hopeful_cells(wave, first_hits, ranges, blocks, k)
+        wanted = ranges.join(hopeful.select(*vectors.CELL).distinct(), "block")
+        later_hits = vectors.search_cells(hopeful, wanted, search, number)
+        return vectors.best_per_query(first_hits.union(later_hits), k, F.desc("score"))
+
+    return vectors.in_waves(*vectors.usable_vectors(queries, *columns), answer)
 
 
 def _length() -> Column:

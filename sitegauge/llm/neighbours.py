@@ -77,17 +77,19 @@ def nearest_neighbours(
     """
     is_not_zero = F.exists(vector_column, lambda x: x != 0)
     columns = (id_column, vector_column, "double", block_rows)
-    queries, query_blocks = vectors.usable_vectors(queries.where(is_not_zero), *columns)
-    candidates, blocks = vectors.usable_vectors(candidates.where(is_not_zero), *columns)
-    queries = queries.withColumn("query_block", vectors.one_of(query_blocks))
-    candidates = candidates.withColumn("block", vectors.one_of(blocks))
-    hits = vectors.search_cells(
-        queries.withColumn("block", vectors.each_of(blocks)),
-        candidates.withColumn("query_block", vectors.each_of(query_blocks)),
-        partial(_search_block, k=k, skip_own_id=skip_own_id, hashing=hashing),
-        "double",
-    )
-    return vectors.best_per_query(hits, k, F.asc("score"))
+    points, blocks = vectors.usable_vectors(candidates.where(is_not_zero), *columns)
+    points = points.withColumn("block", vectors.one_of(blocks))
+
+    def answer(wave: DataFrame, query_blocks: int) -> DataFrame:
+        hits = vectors.search_cells(
+            wave.withColumn("block", vectors.each_of(blocks)),
+            points.withColumn("query_block", vectors.each_of(query_blocks)),
+            partial(_search_block, k=k, skip_own_id=skip_own_id, hashing=hashing),
+            "double",
+        )
+        return vectors.best_per_query(hits, k, F.asc("score"))
+
+    return vectors.in_waves(*vectors.usable_vectors(queries.where(is_not_zero), *columns), answer)
 
 
 def _search_block(

@@ -2,6 +2,7 @@
 
 Queries and candidates both grow with the data, so neither is broadcast. Each side is dealt into
 blocks, and a task searches one *cell* at a time: a block of queries against a block of candidates.
+Query blocks are taken in *waves*, which bounds the copies of the candidates in any one shuffle.
 """
 
 from __future__ import annotations
@@ -18,11 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sitegauge.folders import materialize_measuring
+from sitegauge.folders import materialize_measuring, scratch_folder
 from sitegauge.llm.texts import expose_library
 
 CELL = ["query_block", "block"]
 
+# Wide vectors get fewer rows per block, so that a block's matrix stays within 32 MB.
+MAX_BLOCK_VALUES = 1 << 22
+QUERY_BLOCKS_PER_WAVE = 8
+
 
 class Block(NamedTuple):
     """One side of a cell, in ascending id. `rows` also holds any further columns."""
@@ -54,8 +59,23 @@ def usable_vectors(
     )
     usable = vectors.where(F.col("id").isNotNull() & F.forall("vector", is_finite))
     once = usable.groupBy("id").agg(F.min("vector").alias("vector"))
-    stored, count = materialize_measuring(once, F.count("*"))
-    return stored, max(1, math.ceil(count / block_rows))
+    extent = F.struct(F.count("*"), F.zeroifnull(F.max(F.array_size("vector"))))
+    stored, (count, width) = materialize_measuring(once, extent)
+    return stored, max(1, math.ceil(max(count / block_rows, count * width / MAX_BLOCK_VALUES)))
+
+
+def in_waves(
+    queries: DataFrame, query_blocks: int, answer: Callable[[DataFrame, int], DataFrame]
+) -> DataFrame:
+    """The hits of all waves. `answer` gets queries with a `query_block`, and the block count."""
+    waves = math.ceil(query_blocks / QUERY_BLOCKS_PER_WAVE)
+    per_wave = math.ceil(query_blocks / waves)
+    dealt = queries.withColumn("query_block", one_of(per_wave))
+    folder = scratch_folder(queries.sparkSession, "hits")
+    for wave in range(waves):
+        hits = answer(dealt.where(F.floor(one_of(waves * per_wave) / per_wave) == wave), per_wave)
+        hits.write.mode("append").parquet(folder)
+    return queries.sparkSession.read.schema(hits.schema).parquet(folder)
 
 
 def one_of(blocks: int) -> Column:

@@ -67,6 +67,17 @@ def test_top_products_equal_brute_force_with_ties_and_a_hot_vector(spark, block_
     assert in_order(found) == brute_force(points, range(0, 300, 10), 7, np.dot, -1)
 
 
+@pytest.mark.parametrize(
+    "search, score, sign", [(top_inner_products, np.dot, -1), (nearest_neighbours, distance, 1)]
+)
+def test_every_query_is_answered_once_over_several_waves(spark, monkeypatch, search, score, sign):
+    monkeypatch.setattr(vectors, "QUERY_BLOCKS_PER_WAVE", 2)
+    monkeypatch.setattr(vectors, "MAX_BLOCK_VALUES", 8 * 6)
+    points = skewed_integers(30) + 1
+    rows = vector_frame(spark, enumerate(points.tolist()), "int")
+    assert in_order(search(rows, rows, 29)) == brute_force(points, range(30), 29, score, sign)
+
+
 def test_bounds_never_fall_below_the_true_products():
     points = np.random.default_rng(2).normal(size=(200, 16)) * np.linspace(4, 0.1, 16)
     query_factors, factors = bound_factors(points[:50], points)
