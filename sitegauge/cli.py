@@ -19,7 +19,13 @@ from sitegauge.operators.scans import DEFAULTS
 from sitegauge.plans import live
 from sitegauge.plans.catalog import all_queries
 from sitegauge.plans.data import RESULTS_SETTING, AuditData
-from sitegauge.plans.scan_job import run_scans, use_planned_runs, write_plan, write_queues
+from sitegauge.plans.scan_job import (
+    run_scans,
+    store_runs,
+    use_planned_runs,
+    write_plan,
+    write_queues,
+)
 from sitegauge.session import build_session
 from sitegauge.sinks.summary_sql import SqlTable
 from sitegauge.sources.report_tree import list_run_folders, read_planned_reports
@@ -250,6 +256,7 @@ def _scan(options: argparse.Namespace) -> None:
     data = _audit_data(options)
     if options.report_tree:
         use_planned_runs(data, options.output)
+        store_runs(data, options.output)
         data.use_table("reports", read_planned_reports(data.tasks, options.report_tree))
     ledger = run_scans(data, options.output, _database(options)).ledger
     ledger.groupBy("outcome").count().orderBy("outcome").show()

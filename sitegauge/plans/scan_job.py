@@ -60,12 +60,12 @@ class ScanOutput:
 
 def write_plan(data: AuditData, out_dir: str) -> DataFrame:
     """Store `tasks`, `run_ranges` and `rejected_scans` below `out_dir`, and return the tasks."""
-    planned = use_planned_runs(data, out_dir)
+    use_planned_runs(data, out_dir)
     unflagged = data.tasks
     tasks, *_ = side_by_side(
         data.spark,
         lambda: save(flag_collisions(materialize(unflagged)), f"{out_dir}/tasks"),
-        lambda: planned.append(data.run_ranges.join(planned.read(), "scan_id", "left_anti")),
+        lambda: store_runs(data, out_dir),
         lambda: save(scans.rejected(data.validated), f"{out_dir}/rejected_scans"),
     )
     if data.probe_base_urls:
@@ -73,11 +73,15 @@ def write_plan(data: AuditData, out_dir: str) -> DataFrame:
     return tasks
 
 
-def use_planned_runs(data: AuditData, out_dir: str) -> StoredTable:
-    """Let the scans keep the run numbers that a plan in `out_dir` gave them; returns that table."""
+def use_planned_runs(data: AuditData, out_dir: str) -> None:
+    """Let the scans of `data` keep the run numbers that are stored for them in `out_dir`."""
+    data.planned_runs = StoredTable(data.spark, f"{out_dir}/run_ranges", RUN_RANGES).read()
+
+
+def store_runs(data: AuditData, out_dir: str) -> None:
+    """Store the run numbers of the scans that have none in `out_dir` yet."""
     planned = StoredTable(data.spark, f"{out_dir}/run_ranges", RUN_RANGES)
-    data.planned_runs = planned.read()
-    return planned
+    planned.append(data.run_ranges.join(planned.read(), "scan_id", "left_anti"))
 
 
 def write_queues(
