@@ -19,10 +19,14 @@ from pyspark.sql.types import StructType
 import sitegauge
 from sitegauge.folders import is_local
 from sitegauge.operators.frames import with_pinned_column
+from sitegauge.session import set_defaults
 
 # Text that is turned into Python objects at one time, however large Spark's batches are.
 SLICE_BYTES = 4 << 20
 
+# A batch is held several times over, outside the JVM's heap and in Python.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": SLICE_BYTES}
+
 _ASCII_SPACE = re.compile(r"[\x20\x09-\x0d]")
 
 
@@ -38,6 +42,7 @@ def with_text_columns(
     A null text is passed as an empty one. Input columns with the name of a new one are replaced.
     """
     expose_library(rows.sparkSession)
+    set_defaults(rows.sparkSession, _SMALL_BATCHES)
     fields = StructType.fromDDL(schema)
     arrow_type = to_arrow_type(fields)
 
@@ -58,7 +63,8 @@ def valid_text(column: str) -> Column:
 
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[list[str]]:
     """The texts in order, in lists of about `slice_bytes`. No text is ever cut."""
-    slice_numbers = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // slice_bytes
+    sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
+    slice_numbers = (np.cumsum(sizes) - sizes) // slice_bytes
     for start, count in zip(*np.unique(slice_numbers, return_index=True, return_counts=True)[1:]):
         yield texts.slice(start, count).to_pylist()
 
