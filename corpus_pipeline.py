@@ -13,11 +13,11 @@ from sitegauge.folders import output_folder
 from sitegauge.llm import recipe
 from sitegauge.llm.ids import one_row_per_id
 from sitegauge.llm.languages import identify_languages
+from sitegauge.llm.mixing import drawn_documents
 from sitegauge.llm.packing import cut_pieces, pack_pieces
 from sitegauge.llm.simhash import drop_near_duplicates
 from sitegauge.llm.tokens import tokenizer_path
 from sitegauge.llm.toxicity import score_toxicity
-from sitegauge.operators.joins import join_by_id
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -44,9 +44,10 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the mix draws, whole. One epoch, so that no copies come back."""
-    docs = one_row_per_id(docs.select(*DOCUMENT_COLUMNS), "doc_id")
-    drawn = recipe.corpus_mix(docs, max_epochs=1).select("doc_id")
-    return join_by_id(docs, drawn, "doc_id", "left_semi")
+    docs = one_row_per_id(docs.select(*DOCUMENT_COLUMNS), "doc_id").where(F.col("text") != "")
+    draws = recipe.corpus_mix(docs, max_epochs=1)
+    drawn = drawn_documents(recipe.with_domain(docs), draws, recipe.mix_levels(), recipe.MIX_SEED)
+    return drawn.select(*DOCUMENT_COLUMNS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,14 +10,15 @@ its budget of tokens from the start of that stream.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitegauge.folders import materialize
+from sitegauge.llm.texts import spare_name
 from sitegauge.operators.frames import last_per_key
-from sitegauge.operators.joins import lookup
+from sitegauge.operators.joins import join_by_id, lookup
 from sitegauge.operators.ordering import OrderedGroups
 
 # In a weight or a budget: the tokens of all documents below the node.
@@ -58,7 +59,7 @@ def mix_to_weights(
     """
     narrow = docs.select(
         F.col(id_column).alias("id"),
-        F.array(*(F.col(level).cast("string") for level in levels)).alias("path"),
+        _path(levels).alias("path"),
         F.col(tokens_column).cast("long").alias("tokens"),
     ).where("id IS NOT NULL AND tokens > 0")
     rows = materialize(last_per_key(narrow, ["id"], ["tokens", "path"]))
@@ -73,6 +74,39 @@ def mix_to_weights(
     )
 
 
+def drawn_documents(
+    docs: DataFrame,
+    draws: DataFrame,
+    levels: Iterable[str],
+    seed: int = 0,
+    id_column: str = "doc_id",
+) -> DataFrame:
+    """The rows of `docs`, whole, once for each `epoch` in which `mix_to_weights` drew them.
+
+    A leaf's draws are a prefix of a seeded order, so a row is only compared with its leaf's last
+    draw, and no text is shuffled. `docs` must have one row per id, and each must have tokens.
+    """
+    leaf, last = spare_name("leaf"), spare_name("last")
+    leaf_key = F.xxhash64(F.to_json(_path(levels)))
+    turn = _turn(seed, "epoch", id_column).alias("turn")
+    place = F.struct("epoch", turn, F.col(id_column).alias("id"))
+    ends = draws.groupBy(leaf_key.alias(leaf)).agg(F.max(place).alias(last))
+    return (
+        join_by_id(docs.withColumn(leaf, leaf_key), ends, leaf, "inner")
+        .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col(last)["epoch"])))
+        .where(place <= F.col(last))
+        .drop(leaf, last)
+    )
+
+
+def _path(levels: Iterable[str]) -> Column:
+    return F.array(*(F.col(level).cast("string") for level in levels))
+
+
+def _turn(seed: int, epoch_column: str, id_column: str) -> Column:
+    return F.xxhash64(F.lit(seed), epoch_column, id_column)
+
+
 def leaf_budgets(
     leaves: DataFrame, levels: Mapping[str, Column], budget: Column | int, max_epochs: int
 ) -> DataFrame:
@@ -133,9 +167,8 @@ def _token_prefixes(rows: DataFrame, leaves: DataFrame, seed: int) -> DataFrame:
         F.expr(f"budget DIV {SUPPLY}").cast("int").alias("last_epoch"),
         (F.col("budget") % F.col(SUPPLY)).alias("remainder"),
     )
-    shuffled = lookup(rows, plans, ["path"], "inner").withColumn(
-        "turn", F.xxhash64(F.lit(seed), "last_epoch", "id")
-    )
+    turn = _turn(seed, "last_epoch", "id")
+    shuffled = lookup(rows, plans, ["path"], "inner").withColumn("turn", turn)
     tokens = F.col("tokens")
     streams = OrderedGroups(shuffled, ["path"], ["turn", "id"]).with_running_sum("read", tokens)
     left_for_it = F.col("remainder") - (F.col("read") - tokens)

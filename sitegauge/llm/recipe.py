@@ -54,14 +54,22 @@ def corpus_languages(spark: SparkSession, data_dir: str) -> LanguageModel:
     return fit_languages(read(spark, data_dir, "documents").where(~held_out()))
 
 
-def corpus_mix(docs: DataFrame, max_epochs: int) -> DataFrame:
-    """The draws that bring `docs` to the target weights of domain, language and source."""
+def with_domain(docs: DataFrame) -> DataFrame:
+    """Add the `domain` of each document's source."""
     named = (F.when(F.col("source").isin(each), name) for name, each in DOMAIN_SOURCES.items())
-    placed = docs.withColumn("domain", F.coalesce(*named, F.lit(DEFAULT_DOMAIN)))
-    levels = {
+    return docs.withColumn("domain", F.coalesce(*named, F.lit(DEFAULT_DOMAIN)))
+
+
+def mix_levels() -> dict[str, Column]:
+    """The levels of the mix, from the top down, with their weights."""
+    return {
         "domain": weights_by_name("domain", DOMAIN_WEIGHTS),
         "lang": weights_by_name("lang", LANGUAGE_WEIGHTS, OTHER_LANGUAGE_WEIGHT),
         "source": F.pow(SUPPLY, SOURCE_EXPONENT),
     }
-    counted = count_tokens(placed, tokenizer_path(TOKENIZER_FILE))
-    return mix_to_weights(counted, levels, F.col(SUPPLY) * BUDGET_SHARE, max_epochs, MIX_SEED)
+
+
+def corpus_mix(docs: DataFrame, max_epochs: int) -> DataFrame:
+    """The draws that bring `docs` to the target weights of domain, language and source."""
+    counted = count_tokens(with_domain(docs), tokenizer_path(TOKENIZER_FILE))
+    return mix_to_weights(counted, mix_levels(), F.col(SUPPLY) * BUDGET_SHARE, max_epochs, MIX_SEED)

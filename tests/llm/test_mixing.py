@@ -5,7 +5,8 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from sitegauge.llm import queries, recipe
-from sitegauge.llm.mixing import SUPPLY, mix_to_weights, weights_by_name
+from sitegauge.llm.mixing import SUPPLY, drawn_documents, mix_to_weights, weights_by_name
+from tests.llm.support import physical_plan
 from tests.support import frame
 
 SCHEMA = "doc_id bigint, domain string, lang string, source string, n_tokens bigint"
@@ -62,6 +63,14 @@ def test_draws_are_a_prefix_that_only_the_seed_decides(spark, cluster_like):
     assert first < drawn(docs.repartition(7), F.col(SUPPLY) / 2, seed=1)
 
 
+def test_the_drawn_rows_are_picked_out_without_a_shuffle(spark, cluster_like):
+    docs = corpus(spark, {"web/en/a": 200, "web/fr/b": 50, "code/en/c": 900})
+    draws = mix_to_weights(docs, tree_weights(), 655, max_epochs=3, seed=4)
+    drawn = drawn_documents(docs, draws, tree_weights(), seed=4).select("doc_id", "epoch")
+    assert sorted(drawn.collect()) == sorted(draws.select("doc_id", "epoch").collect())
+    assert "hashpartitioning" not in physical_plan(drawn)
+
+
 def test_the_mix_of_the_documents_meets_its_domain_weights(spark, medium_data):
     taken = taken_by(queries.weighted_source_mix(spark, medium_data).collect(), "domain")
     for domain, weight in recipe.DOMAIN_WEIGHTS.items():
