@@ -90,7 +90,7 @@ def fit_languages(
     expose_library(docs.sparkSession)
     labelled = docs.select(
         F.col(label_column).cast("string").alias("label"), valid_text(text_column).alias("text")
-    ).dropna()
+    ).dropna(subset="label")
     sizes = labelled.groupBy("label").count().orderBy(F.desc("count"), "label")
     languages = tuple(row.label for row in sizes.take(MAX_LANGUAGES + 1))
     if len(languages) > MAX_LANGUAGES:
