@@ -48,6 +48,7 @@ class AuditData:
         # The `start_run` of scans that an earlier plan has numbered already.
         self.planned_runs: DataFrame | None = None
         self._tables: dict[str, DataFrame] = {}
+        self._has_all_scans = source is None
 
     def table(self, name: str) -> DataFrame:
         """One of the input tables."""
@@ -62,6 +63,7 @@ class AuditData:
     def use_table(self, name: str, rows: DataFrame) -> None:
         """Put `rows` in place of a stored table, before asking for any step that reads it."""
         self._tables[name] = rows
+        self._has_all_scans &= name != "scans"
 
     def covers(self, source: str) -> bool:
         """Whether scans with this source of URLs are included."""
@@ -98,6 +100,8 @@ class AuditData:
     @property
     def own_reports(self) -> DataFrame:
         """The reports of the scans covered, and any others that only a shuffle could shed."""
+        if self._has_all_scans:
+            return self.reports
         return prefilter(self.reports, self.scans, "scan_id")
 
     def results(self, *columns: str) -> DataFrame:

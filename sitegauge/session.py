@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -61,6 +62,17 @@ def set_defaults(spark: SparkSession, settings: Mapping[str, str | int]) -> None
             spark.conf.set(key, value)
 
 
+@contextmanager
+def temporarily(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Change one of Spark's own settings for the length of a `with` block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sitegauge.folders import make_folder, materialize
 from sitegauge.operators.frames import no_rows
-from sitegauge.session import set_defaults, tune
+from sitegauge.session import set_defaults, temporarily, tune
 from sitegauge.sources.tables import stream_folder
 
 # A row group is the least that a task can read, and rows of raw text are slow to parse.
@@ -83,7 +83,9 @@ class StreamJob(ABC):
             for batch, inbox in zip(delivery, inboxes):
                 if batch is not None:
                     batch.write.options(**_SHORT_ROW_GROUPS).mode("append").parquet(inbox)
-            _drain(writer)
+            # The next delivery expires old state anyway, so no empty batch has to.
+            with temporarily(self.spark, "spark.sql.streaming.noDataMicroBatches.enabled", False):
+                _drain(writer)
         return self.read()
 
     def _writer(self, streams: Sequence[DataFrame]) -> DataStreamWriter:
