@@ -25,6 +25,7 @@ from sitegauge.llm.texts import (
     valid_text,
     with_text_columns,
 )
+from sitegauge.llm.viterbi import viterbi_runs
 from sitegauge.llm.words import FEATURE_KINDS, SCRIPTS, Words, find_words
 
 UNDETERMINED = "und"
@@ -183,33 +184,3 @@ def _identify(texts: list[str], model: LanguageModel, penalty: float) -> Iterato
         spans = list(zip(cuts, cuts[1:], (model.languages[label] for _, _, label in runs)))
         share = support.max() / lengths[runs[0][0] : runs[-1][1]].sum()
         yield model.languages[support.argmax()], min(1.0, share), spans
-
-
-def viterbi_runs(
-    scores: np.ndarray, bounds: np.ndarray, penalty: float
-) -> Iterator[list[tuple[int, int, int]]]:
-    """Each text's best labelling, as runs of (first word, end, label).
-
-    Text i has the words from `bounds[i]` up to `bounds[i + 1]`. All texts advance together, word
-    by word. Every switch costs the same, so a path always switches from the best label. Noting per
-    word that label and where its run began is therefore enough to trace the path back.
-    """
-    longest_first = np.argsort(-np.diff(bounds), kind="stable")
-    firsts, sizes = bounds[longest_first], np.diff(bounds)[longest_first]
-    totals = np.zeros((len(firsts), scores.shape[1]), scores.dtype)
-    began = np.repeat(firsts[:, None], scores.shape[1], axis=1)
-    best_label, best_began = np.empty((2, len(scores)), np.int32)
-    rows = np.arange(len(firsts))
-    for step, active in enumerate(np.searchsorted(-sizes, -np.arange(sizes[0])).tolist()):
-        words, rows, totals = firsts[:active] + step, rows[:active], totals[:active]
-        began = np.where(totals < -penalty, words[:, None], began[:active])
-        totals = np.maximum(totals, -penalty) + scores[words]
-        best = totals.argmax(axis=1)
-        totals -= totals[rows, best][:, None]
-        best_label[words], best_began[words] = best, began[rows, best]
-    for first, end in zip(bounds.tolist(), bounds[1:].tolist()):
-        runs = []
-        while end > first:
-            runs.append((int(best_began[end - 1]), end, int(best_label[end - 1])))
-            end = runs[-1][0]
-        yield runs[::-1]

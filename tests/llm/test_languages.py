@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from sitegauge.llm import queries
-from sitegauge.llm.languages import fit_languages, identify_languages, viterbi_runs
+from sitegauge.llm.languages import fit_languages, identify_languages
+from sitegauge.llm.viterbi import viterbi_runs
 from sitegauge.llm.words import find_words
 from tests.llm.support import SENTENCE, by_id, documents, numbered, table_rows
 
@@ -36,7 +37,8 @@ def test_words_end_where_the_script_changes_and_keep_their_marks():
     assert found == ["cafe\u0301", "x", "мир", "peace", "हिन्दी", "𠀀"]
 
 
-def test_viterbi_equals_trying_every_labelling():
+@pytest.mark.parametrize("stretch_words", [1, 2, 512])
+def test_viterbi_equals_trying_every_labelling(stretch_words):
     random, penalty = np.random.default_rng(1), 1.5
     bounds = np.cumsum([0, *random.integers(0, 7, 40)])
     scores = random.normal(size=(bounds[-1], 3)) * 2
@@ -46,11 +48,26 @@ def test_viterbi_equals_trying_every_labelling():
         switches = sum(a != b for a, b in zip(labels, labels[1:]))
         return sum(scores[at, label] for at, label in enumerate(labels, first)) - penalty * switches
 
-    for first, end, runs in zip(bounds, bounds[1:], viterbi_runs(scores, bounds, penalty)):
+    labelled = viterbi_runs(scores, bounds, penalty, stretch_words)
+    for first, end, runs in zip(bounds, bounds[1:], labelled):
         best = max(product(range(3), repeat=end - first), key=lambda labels: total(first, labels))
         assert tuple(label for start, stop, label in runs for _ in range(start, stop)) == best
 
 
+@pytest.mark.parametrize("clarity", [0.0, 0.01, 0.5, 5.0])
+def test_stretches_change_no_label_however_faint_the_evidence(clarity):
+    scores = (np.random.default_rng(2).normal(size=(3000, 4)) * clarity).astype(np.float32)
+    bounds = np.array([0, 0, 64, 2900, 3000, 3000])
+    in_one_pass = list(viterbi_runs(scores, bounds, 12.0, stretch_words=len(scores)))
+    assert list(viterbi_runs(scores, bounds, 12.0, stretch_words=32)) == in_one_pass
+
+
+def test_a_short_span_is_found_at_the_end_of_a_huge_text(spark, model):
+    english = f"{SAMPLES['en']}. " * 50_000
+    (huge,) = identified(spark, model, english + SAMPLES["de"])
+    assert huge.spans == [(0, len(english), "en"), (len(english), len(huge.text), "de")]
+
+
 def test_mixed_text_is_cut_into_spans_but_a_loanword_is_not(spark, model):
     parts = [f"🙂 {SAMPLES['en']}. ", f"{SAMPLES['de']}! ", "город ", SAMPLES["en"]]
     mixed, loan = identified(spark, model, "".join(parts), f"{SENTENCE} Mühle {SENTENCE}")
