@@ -1,17 +1,21 @@
 """Licence scans by the Dice coefficient over word bigrams, in Spark SQL functions only.
 
 A licence may be a whole document or a small part of one. So the *passages* that are compared are
-the whole text, each paragraph and each line.
+the whole text, each paragraph, each line and each sentence.
 
 For sets of a and b bigrams, Dice = 2 * shared / (a + b). A threshold t can only be reached if the
 smaller set has at least t / (2 - t) times the size of the larger. That bound picks the candidate
-templates of a passage through an equi-join on its size. No text is ever shuffled.
+templates of a passage through an equi-join on its size.
+
+The same bound says how many of a template's bigrams a match may lack. Of one more than that, it
+must have at least one. The longest are taken as these *telling* bigrams, since prose seldom holds
+them, and a text without any is not cut into passages at all. No text is ever shuffled.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +35,9 @@ _VARIABLE_PARTS = (
     r"|^[^\w\n]{0,12}(?:\d{1,2}|[a-d])[.)](?= )"
 )
 _WORD = r"[\p{L}\p{N}]+(?:\.\d+)?"
-_PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
+
+# What separates paragraphs, lines and sentences.
+_BREAKS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"[.!?|]\s")
 
 # Keeps a pair that lies exactly on a bound from being lost to rounding.
 _TOLERANCE = 1e-9
@@ -60,7 +66,7 @@ def scan_licenses(
         raise ValueError("min_dice must be above 0 and at most 1.")
     size_ratio = min_dice / (2 - min_dice) - _TOLERANCE
     templates = default_templates() if templates is None else templates
-    known = _template_table(docs.sparkSession, templates)
+    known = _template_table(docs.sparkSession, templates, size_ratio)
     docs = docs.select(id_column, F.col(text_column).cast("string")).toDF("id", "text")
 
     smallest = F.ceil(F.col("template_size") * size_ratio).cast("int")
@@ -83,29 +89,40 @@ def normalise(text: Column) -> Column:
     return F.regexp_replace(one_spelling, _VARIABLE_PARTS, " ")
 
 
-def _with_bigrams(rows: DataFrame, passage: Column) -> DataFrame:
-    """Add the distinct word bigrams of `passage`, as 64-bit hashes."""
+def _with_words(rows: DataFrame, passage: Column) -> DataFrame:
+    return with_pinned_column(rows, "words", F.regexp_extract_all(passage, F.lit(_WORD), 0))
+
+
+def _each_bigram(value: Callable[[Column, Column], Column]) -> Column:
+    """The `value` of every two neighbours among `words`."""
     words = F.col("words")
     following = F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0)))
-    bigrams = F.transform(following, lambda word, place: F.xxhash64(words[place], word))
-    rows = with_pinned_column(rows, "words", F.regexp_extract_all(passage, F.lit(_WORD), 0))
-    return with_pinned_column(rows, "bigrams", F.array_distinct(bigrams)).drop("words")
+    return F.transform(following, lambda word, place: value(words[place], word))
 
 
-def _template_table(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
+def _template_table(
+    spark: SparkSession, templates: Sequence[tuple[str, str]], size_ratio: float
+) -> DataFrame:
+    """Each template's distinct bigrams as 64-bit hashes, and the `telling` ones among them."""
     if sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"The templates exceed {MAX_TEMPLATE_CHARS} characters.")
     pairs = F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>")
     rows = spark.range(1, numPartitions=1).select(F.posexplode(pairs).alias("template", "pair"))
+    sized = _each_bigram(lambda a, b: F.struct(F.length(F.concat(a, b)), F.xxhash64(a, b)))
+    longest_first = F.sort_array(F.array_distinct(sized), asc=False)["col2"]
+    size = F.size("bigrams")
+    may_lack = size - F.ceil(size * size_ratio).cast("int")
     return (
-        _with_bigrams(rows, normalise(F.col("pair")[1]))
+        _with_words(rows, normalise(F.col("pair")[1]))
+        .transform(with_pinned_column, "bigrams", longest_first)
+        .where(size > 0)
         .select(
             "template",
             F.col("pair")[0].alias("license"),
             F.col("bigrams").alias("template_bigrams"),
-            F.size("bigrams").alias("template_size"),
+            size.alias("template_size"),
+            F.slice("bigrams", 1, may_lack + 1).alias("telling"),
         )
-        .where(F.col("template_size") > 0)
     )
 
 
@@ -114,19 +131,28 @@ def _passages(docs: DataFrame, known: DataFrame, size_ratio: float) -> DataFrame
 
     Only these can be shared, so the size bound also holds for them and rules out ordinary prose.
     """
-    text = F.col("text")
-    parts = F.concat(F.array(text), F.split(text, _PARAGRAPH_BREAK), F.split(text, "\n"))
-    passages = with_pinned_column(docs, "text", normalise(text)).select(
-        "id", F.explode(F.array_distinct(parts)).alias("text")
+    text, hashes = F.col("text"), _each_bigram(F.xxhash64)
+    parts = F.concat(F.array(text), *(F.split(text, each) for each in _BREAKS))
+    return (
+        with_pinned_column(docs, "text", normalise(text))
+        .transform(_with_words, text)
+        .withColumn("bigrams", hashes)
+        .where(F.size(_bigrams_among(known, "telling")) > 0)
+        .select("id", F.explode(F.array_distinct(parts)).alias("text"))
+        .transform(_with_words, text)
+        .transform(with_pinned_column, "bigrams", F.array_distinct(hashes))
+        .withColumn("size", F.size("bigrams"))
+        .transform(with_pinned_column, "bigrams", _bigrams_among(known, "template_bigrams"))
+        .where(F.size("bigrams") >= F.col("size") * size_ratio)
+        .select("id", F.xxhash64("size", "bigrams").alias("passage"), "size", "bigrams")
     )
-    vocabulary = known.select(F.explode("template_bigrams")).distinct().collect()
+
+
+def _bigrams_among(known: DataFrame, column: str) -> Column:
+    """Those of a row's `bigrams` that any template lists in `column`."""
+    vocabulary = known.select(F.explode(column)).distinct().collect()
     listed = ", ".join(f"{row[0]}L" for row in vocabulary) or "NULL"
-    measured = _with_bigrams(passages, text).withColumn("size", F.size("bigrams"))
-    in_templates = F.expr(f"filter(bigrams, bigram -> bigram IN ({listed}))")
-    narrowed = with_pinned_column(measured, "bigrams", in_templates)
-    return narrowed.where(F.size("bigrams") >= F.col("size") * size_ratio).select(
-        "id", F.xxhash64("size", "bigrams").alias("passage"), "size", "bigrams"
-    )
+    return F.expr(f"filter(bigrams, bigram -> bigram IN ({listed}))")
 
 
 def _matches_per_document(docs: DataFrame, pairs: DataFrame) -> DataFrame:

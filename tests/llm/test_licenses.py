@@ -26,6 +26,9 @@ CASES = [
     (f"{LONG_TEXT}\nLicensed under CC BY-NC-SA 4.0.", "CC-BY-NC-SA-4.0"),
     (f"{SENTENCE}\r\n© 2020 Example Ltd. Released under the MIT licence.\r\n{SENTENCE}", "MIT"),
     ("Distributed under the GNU General Public License, version 2", "GPL-2.0"),
+    (f"{SENTENCE}. Released under the MIT License. {SENTENCE}.", "MIT"),
+    (f"{SENTENCE}! Licensed under the Apache\nLicense, Version 2.0. {SENTENCE}", "Apache-2.0"),
+    ("Home | About us | Licensed under CC BY-SA 4.0 | Contact the editors", "CC-BY-SA-4.0"),
     ("# SPDX-License-Identifier: LGPL-2.1", "LGPL-2.1"),
     ("This work is licensed under the Example Company License.", None),
     ("She studied at MIT and holds a license to drive.", None),
@@ -61,6 +64,12 @@ def test_size_bounds_lose_no_match_that_brute_force_finds(spark, min_dice):
     assert [row[:3] for row in found.collect()] == expected
 
 
+def test_a_match_may_lack_all_but_one_of_the_longest_bigrams(spark):
+    templates = [("Short", "extraordinarily longwinded a b c d e")]
+    found = scan_licenses(numbered(spark, ["a b c d e", "b c d e"]), templates)
+    assert by_id(found, "dice") == {0: 0.8, 1: 0.0}
+
+
 def test_the_notices_in_the_documents_are_found_without_python(spark, medium_data):
     scanned = queries.document_licenses(spark, medium_data)
     found = by_id(scanned, "license")
