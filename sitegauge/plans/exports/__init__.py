@@ -10,7 +10,7 @@ from sitegauge.metrics import RESULT_COLUMNS
 from sitegauge.operators.outcomes import tested_urls
 from sitegauge.operators.summary import mode_averages, summary_table
 from sitegauge.plans.data import AuditData
-from sitegauge.session import tune
+from sitegauge.session import side_by_side, tune
 from sitegauge.sinks.summary_csv import NOT_APPLICABLE, summary_index, write_summary_csv
 from sitegauge.sinks.summary_sql import SqlTable, embedded_database
 from sitegauge.sinks.tested_urls import read_tested_urls, write_tested_urls
@@ -23,7 +23,10 @@ def summary_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Write each scan's summary as one CSV file, and return a digest of every record read back."""
     out_dir = out_dir or scratch_folder(spark, "summary-csv")
     data = AuditData(spark, data_dir)
-    write_summary_csv(summary_table(data.results()), data.labels, out_dir)
+    summary, labels = side_by_side(
+        spark, lambda: summary_table(data.results()), lambda: data.labels
+    )
+    write_summary_csv(summary, labels, out_dir)
     cells = read_summary_cells(spark, out_dir).join(summary_index(spark, out_dir).read(), "file")
     return cells.select(
         "scan_id",

@@ -34,6 +34,12 @@ STARTUP = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Among steps that run side by side, short jobs would else queue behind a scan of all reports.
+    "spark.scheduler.mode": "FAIR",
+    # Every start of a stream clones the session, and would else compile all its code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution describes the whole plan to its listeners after every stage.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
