@@ -29,6 +29,9 @@ MAX_ENTRIES = 20_000
 # A learnt entry is at least this many times as frequent in toxic text as in clean text.
 MIN_LIFT = 15
 
+# Every text has words of its own, so one toxic example alone proves nothing about a word.
+MIN_EXAMPLES = 2
+
 # How many terms are taken to be abusive before any label is seen. It sets the evidence needed.
 _EXPECTED_ENTRIES = 100
 _STEM_LENGTHS = range(3, 9)
@@ -128,7 +131,7 @@ def fit_lexicon(
         return start
     judge = _Judge(toxic, clean, max(1.0, math.log(vocabulary / _EXPECTED_ENTRIES)))
     terms = words.unionByName(_stem_counts(words))
-    lexicon = replace(start, weights=judge.weights(terms, start.weights))
+    lexicon = _extended(start, judge.weights(terms, start.weights))
     return replace(lexicon, borderline=_best_borderline(examples, lexicon))
 
 
@@ -165,11 +168,11 @@ def _word_counts(examples: DataFrame, start: Lexicon) -> DataFrame:
 
 
 def _stem_counts(words: DataFrame) -> DataFrame:
-    """The counts summed over the words that begin alike, for entries such as "idiot*"."""
+    """The counts summed over the words that go on from a stem, for entries such as "idiot*"."""
     stem = F.concat(F.col("term").substr(F.lit(1), F.col("letters")), F.lit("*"))
     return (
         words.withColumn("letters", F.explode(F.lit(list(_STEM_LENGTHS))))
-        .where(F.length("term") >= F.col("letters"))
+        .where(F.length("term") > F.col("letters"))
         .groupBy(stem.alias("term"))
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     )
@@ -188,7 +191,7 @@ class _Judge:
 
     def log_odds(self, toxic: int, clean: int) -> float:
         """How likely it is that a term with these counts marks toxic text, and is no accident."""
-        if self.lift(toxic, clean) < MIN_LIFT:
+        if toxic < MIN_EXAMPLES or self.lift(toxic, clean) < MIN_LIFT:
             return -math.inf
         share = (toxic + clean) / (self.all_toxic + self.all_clean)
         counts = [(toxic, self.all_toxic), (clean, self.all_clean)]
@@ -220,7 +223,7 @@ class _Judge:
         """The stems that stand out even without the accepted `words`; of nested ones the surest."""
         rest = {term: seen for term, seen in counts.items() if term[-1] == "*"}
         for word, (toxic, clean) in words.items():
-            for stem in _stems_of(word) & rest.keys():
+            for stem in _stems_of(word[:-1]) & rest.keys():
                 rest[stem] = (rest[stem][0] - toxic, rest[stem][1] - clean)
         chosen, broader = {}, set()
         for stem in sorted(rest, key=lambda each: (-self.log_odds(*rest[each]), -len(each))):
@@ -235,6 +238,17 @@ def _stems_of(word: str) -> set[str]:
     return {f"{word[:letters]}*" for letters in _STEM_LENGTHS if letters <= len(word)}
 
 
+def _extended(start: Lexicon, weights: Mapping[str, float]) -> Lexicon:
+    """`start` with these `weights`, and with the bare words of its new stems as exceptions.
+
+    A stem on its own is often an everyday word, so it counts only where another entry finds it.
+    """
+    stems = {entry for entry in weights.keys() - start.weights.keys() if entry[-1] == "*"}
+    others = Matcher(weights.keys() - stems)
+    harmless = sorted(stem[:-1] for stem in stems if not others.find(fold(stem)))
+    return replace(start, weights=weights, exceptions=(*start.exceptions, *harmless))
+
+
 def _best_borderline(examples: DataFrame, lexicon: Lexicon) -> float:
     """Of the borderlines with the fewest mistakes, the one nearest to the lexicon's own."""
     options = [lexicon.borderline * 2 ** (step / 4) for step in sorted(range(-8, 25), key=abs)]

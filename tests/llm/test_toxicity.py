@@ -64,6 +64,21 @@ def test_words_and_stems_are_learnt_but_not_the_words_of_a_much_copied_text(spar
     assert by_id(score_toxicity(unseen, lexicon), "is_toxic") == {0: True, 1: False}
 
 
+def test_an_everyday_word_neither_hides_its_stem_nor_counts_as_abuse(spark):
+    chance = random.Random(2)
+    filler = ["".join(chance.choices("abcdefgh", k=5)) for _ in range(300)]
+
+    def text(*extras):
+        return " ".join([*chance.choices(filler, k=40), *extras])
+
+    toxic = [text(f"quib{ending}", f"zorp{ending}", "zorp") for ending in sorted(set(filler))[::7]]
+    clean = [text("quib") for _ in range(300)]
+    labels = frame(spark, LABELS, enumerate([1] * len(toxic) + [0] * len(clean)))
+    lexicon = fit_lexicon(numbered(spark, toxic + clean), labels)
+    unseen = numbered(spark, [text("quibnew"), text("quib", "quib"), text("zorp")])
+    assert by_id(score_toxicity(unseen, lexicon), "terms") == {0: ["quib*"], 1: [], 2: ["zorp"]}
+
+
 def test_held_out_documents_are_judged_well(spark, medium_data):
     labels = {row["doc_id"]: row["toxic"] for row in table_rows(medium_data, "labels")}
     rows = queries.document_toxicity(spark, medium_data).collect()
