@@ -68,10 +68,15 @@ def quick_encoder(settings: dict, tokenizer: Tokenizer) -> QuickEncoder | None:
     in_order = all(ids[first] < ids[second] for first, second in zip(merged, merged[1:]))
     if len(singles) != 256 or not in_order or any(len(merge(token)) != 1 for token in merged):
         return None
-    ranks = {one.translate(_BYTE_OF_SIGN).encode("latin-1"): ids[one] for one in singles + merged}
+    ranks = {entry_bytes(one): ids[one] for one in singles + merged}
     return QuickEncoder(ranks, [token["content"] for token in added])
 
 
+def entry_bytes(entry: str) -> bytes:
+    """The bytes that an entry of a byte-level vocabulary stands for."""
+    return entry.translate(_BYTE_OF_SIGN).encode("latin-1")
+
+
 @cache
 def _unsettled_sign() -> re.Pattern:
     """Matches all but emoji and the signs that have kept their class since Unicode 3.2."""

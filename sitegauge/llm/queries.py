@@ -14,8 +14,11 @@ from sitegauge.llm.neighbours import nearest_neighbours
 from sitegauge.llm.packing import cut_pieces, pack_pieces
 from sitegauge.llm.recipe import TOKENIZER_FILE, held_out, read
 from sitegauge.llm.simhash import simhash_components
+from sitegauge.llm.token_alignment import align_tokens, groups_text
+from sitegauge.llm.token_links import SCORES, document_links, score_links
 from sitegauge.llm.tokens import count_tokens, tokenizer_path
 from sitegauge.llm.toxicity import score_toxicity
+from sitegauge.llm.url_filter import Rule, filter_urls, fit_url_model, label_by_host_words
 from sitegauge.llm.vectors import is_finite
 
 QUANTIZATION_STEPS = 64
@@ -40,6 +43,24 @@ FROM scored
 QUALIFY rank <= 20
 """
 
+# What `page_url_verdicts` returns as far as rules decide it, for DuckDB.
+URL_RULE_VERDICTS_SQL = """
+WITH rules(verdict, rule_host, rule_path) AS (
+    VALUES ('block', 'net', '/'), ('allow', 'example.net', '/en/'),
+           ('block', 'example.com', '/de/'), ('allow', 'org', '/fr/')
+), parts AS (
+    SELECT page_id,
+        translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                  'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+        regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, host, path, rule_host || rule_path AS rule, verdict
+FROM parts LEFT JOIN rules
+    ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
+
 
 def quantized_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every 20th embedding the 20 highest inner products, on components cut to 64ths."""
@@ -115,3 +136,25 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents")
     labelled = identify_languages(docs, recipe.corpus_languages(spark, data_dir))
     return labelled.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "spans")
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed: by rule, or else by trees that learnt from spam host names."""
+    pages = read(spark, data_dir, "pages").select("page_id", "url")
+    model = fit_url_model(label_by_host_words(pages, recipe.SPAM_HOST_WORDS))
+    judged = filter_urls(pages, model, [Rule(*rule) for rule in recipe.URL_RULES])
+    return judged.select("page_id", "host", "path", "rule", "verdict", "risk")
+
+
+def document_token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens line up under two tokenizers, and how usual their pairings are."""
+    files = map(tokenizer_path, (TOKENIZER_FILE, recipe.OTHER_TOKENIZER_FILE))
+    sizes = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_sizes"}
+    digest = F.when(F.array_size("a_ids") > 0, F.sha2(groups_text(), 256)).otherwise("")
+    linked = align_tokens(read(spark, data_dir, "documents"), *files).select(
+        "doc_id",
+        *(F.array_size(column).cast("long").alias(name) for name, column in sizes.items()),
+        digest.alias("groups_sha256"),
+        document_links().alias("links"),
+    )
+    return score_links(linked).select("doc_id", *sizes, *SCORES, "groups_sha256")

@@ -12,6 +12,19 @@ from sitegauge.llm.toxicity import Lexicon, fit_lexicon
 from sitegauge.sources.tables import table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+OTHER_TOKENIZER_FILE = "piece_bpe_32k.model"
+
+# The crawl's own policy, as verdict, host and start of the path.
+URL_RULES = [
+    ("block", "net", "/"),
+    ("allow", "example.net", "/en/"),
+    ("block", "example.com", "/de/"),
+    ("allow", "org", "/fr/"),
+]
+
+# Words in the host names of gambling, drug, pornography, loan and piracy spam.
+SPAM_HOST_WORDS = """bet betting casino jackpot poker slots pharmacy pills viagra adult escort porn
+    xxx loans payday keygen torrent warez""".split()
 
 # The domain of each named source. All other sources are crawled web text.
 DOMAIN_SOURCES = {

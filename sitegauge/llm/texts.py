@@ -41,13 +41,27 @@ def with_text_columns(
 
     A null text is passed as an empty one. Input columns with the name of a new one are replaced.
     """
+    arrow_type = to_arrow_type(StructType.fromDDL(schema))
+    return with_text_arrays(
+        rows, text_column, schema, lambda texts: pa.array(compute(texts), arrow_type), slice_bytes
+    )
+
+
+def with_text_arrays(
+    rows: DataFrame,
+    text_column: str,
+    schema: str,
+    compute: Callable[[list[str]], pa.Array],
+    slice_bytes: int = SLICE_BYTES,
+) -> DataFrame:
+    """`with_text_columns` for a `compute` that builds the array of structs itself."""
     expose_library(rows.sparkSession)
     set_defaults(rows.sparkSession, _SMALL_BATCHES)
     fields = StructType.fromDDL(schema)
     arrow_type = to_arrow_type(fields)
 
     def compute_batch(texts):
-        parts = [pa.array(compute(part), arrow_type) for part in text_slices(texts, slice_bytes)]
+        parts = [compute(part) for part in text_slices(texts, slice_bytes)]
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
     computed = F.arrow_udf(compute_batch, fields)(valid_text(text_column))
