@@ -14,7 +14,7 @@ from sitegauge.llm.neighbours import nearest_neighbours
 from sitegauge.llm.packing import cut_pieces, pack_pieces
 from sitegauge.llm.recipe import TOKENIZER_FILE, held_out, read
 from sitegauge.llm.simhash import simhash_components
-from sitegauge.llm.token_alignment import align_tokens, groups_text
+from sitegauge.llm.token_alignment import align_tokens
 from sitegauge.llm.token_links import SCORES, document_links, score_links
 from sitegauge.llm.tokens import count_tokens, tokenizer_path
 from sitegauge.llm.toxicity import score_toxicity
@@ -149,12 +149,7 @@ def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each document's tokens line up under two tokenizers, and how usual their pairings are."""
     files = map(tokenizer_path, (TOKENIZER_FILE, recipe.OTHER_TOKENIZER_FILE))
-    sizes = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_sizes"}
-    digest = F.when(F.array_size("a_ids") > 0, F.sha2(groups_text(), 256)).otherwise("")
-    linked = align_tokens(read(spark, data_dir, "documents"), *files).select(
-        "doc_id",
-        *(F.array_size(column).cast("long").alias(name) for name, column in sizes.items()),
-        digest.alias("groups_sha256"),
-        document_links().alias("links"),
-    )
-    return score_links(linked).select("doc_id", *sizes, *SCORES, "groups_sha256")
+    aligned = align_tokens(read(spark, data_dir, "documents"), *files)
+    scored = score_links(aligned.select("doc_id", document_links().alias("links")))
+    sizes = ("links.n_a", "links.n_b", "links.n_groups")
+    return scored.select("doc_id", *sizes, *SCORES, "links.groups_sha256")

@@ -41,33 +41,35 @@ def with_text_columns(
 
     A null text is passed as an empty one. Input columns with the name of a new one are replaced.
     """
-    arrow_type = to_arrow_type(StructType.fromDDL(schema))
-    return with_text_arrays(
-        rows, text_column, schema, lambda texts: pa.array(compute(texts), arrow_type), slice_bytes
-    )
+    fields = StructType.fromDDL(schema)
+    arrow_type = to_arrow_type(fields)
 
+    def as_array(texts: list[str]) -> pa.Array:
+        return pa.array(compute(texts), arrow_type)
 
-def with_text_arrays(
-    rows: DataFrame,
+    computed = text_struct(rows.sparkSession, text_column, fields, as_array, slice_bytes)
+    outcome = spare_name("outcome")
+    rows = with_pinned_column(rows, outcome, computed)
+    return rows.withColumns({name: F.col(outcome)[name] for name in fields.names}).drop(outcome)
+
+
+def text_struct(
+    spark: SparkSession,
     text_column: str,
-    schema: str,
+    fields: StructType,
     compute: Callable[[list[str]], pa.Array],
     slice_bytes: int = SLICE_BYTES,
-) -> DataFrame:
-    """`with_text_columns` for a `compute` that builds the array of structs itself."""
-    expose_library(rows.sparkSession)
-    set_defaults(rows.sparkSession, _SMALL_BATCHES)
-    fields = StructType.fromDDL(schema)
+) -> Column:
+    """The struct of `fields` that `compute` gives for each text, as one Arrow array per slice."""
+    expose_library(spark)
+    set_defaults(spark, _SMALL_BATCHES)
     arrow_type = to_arrow_type(fields)
 
     def compute_batch(texts):
         parts = [compute(part) for part in text_slices(texts, slice_bytes)]
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
-    computed = F.arrow_udf(compute_batch, fields)(valid_text(text_column))
-    outcome = spare_name("outcome")
-    rows = with_pinned_column(rows, outcome, computed)
-    return rows.withColumns({name: F.col(outcome)[name] for name in fields.names}).drop(outcome)
+    return F.arrow_udf(compute_batch, fields)(valid_text(text_column))
 
 
 def valid_text(column: str) -> Column:

@@ -7,35 +7,29 @@ The texts of a batch are laid end to end, and one galloping intersection aligns
 
 from __future__ import annotations
 
-import json
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from sitegauge.llm.byte_pairs import entry_bytes
 from sitegauge.llm.galloping import ranks_of_ends
-from sitegauge.llm.lists import as_lists, flat, offsets_of
-from sitegauge.llm.texts import with_text_arrays
-from sitegauge.llm.tokens import ID_TYPE, JsonVocabulary, PieceVocabulary, encode_in_chunks
+from sitegauge.llm.lists import as_lists, flat
+from sitegauge.llm.spellers import SPELLERS, SpacedTexts, Speller, load_speller
+from sitegauge.llm.texts import text_struct
 
-# The columns that state a text's groups in full.
-GROUP_COLUMNS = ("a_ids", "b_ids", "a_sizes", "b_sizes")
-_COLUMNS = (*GROUP_COLUMNS, "first_b", "last_b")
+_FIELDS = ["a_ids", "b_ids", "a_sizes", "b_sizes", "first_b", "last_b"]
 
-# The alignment of a text is about ten times its size.
-_SLICE_BYTES = 1 << 20
+# Aligning a text takes some tens of times its size in memory.
+_SLICE_BYTES = 2 << 20
 
 
 def align_tokens(
     docs: DataFrame, tokenizer_a: str, tokenizer_b: str, text_column: str = "text"
 ) -> DataFrame:
-    """Add each text's tokens by two tokenizer files, and how they line up.
+    """Add the struct `alignment`: each text's tokens by two tokenizer files, and how they line up.
 
     - `a_ids` and `b_ids` are the ids of a space and the text. Special strings are plain text.
     - `a_sizes` and `b_sizes` hold each group's number of tokens on either side.
@@ -44,97 +38,35 @@ def align_tokens(
     A file is a byte-level `tokenizers` file, or a `sentencepiece` model that adds the space itself.
     All six lists are empty for a text that is null or empty, or whose bytes either tokenizer does
     not keep. Every row is kept and encoded whole, however long, so repeated rows agree and an empty
-    table stays empty. Input columns with one of the new names are replaced.
+    table stays empty. An input column named `alignment` is replaced.
     """
-    paths = [Path(tokenizer_a), Path(tokenizer_b)]
-    if unknown := [path for path in paths if path.suffix not in _SPELLERS]:
-        raise ValueError(f"A tokenizer file must end in {' or '.join(_SPELLERS)}: {unknown[0]}")
-    files = docs.sparkSession.sparkContext.broadcast([(p.suffix, p.read_bytes()) for p in paths])
+    spark, paths = docs.sparkSession, [Path(tokenizer_a), Path(tokenizer_b)]
+    if unknown := [path for path in paths if path.suffix not in SPELLERS]:
+        raise ValueError(f"A tokenizer file must end in {' or '.join(SPELLERS)}: {unknown[0]}")
+    files = spark.sparkContext.broadcast([(path.suffix, path.read_bytes()) for path in paths])
 
     def align(texts: list[str]) -> pa.Array:
-        return _align(texts, *(_load(*file) for file in files.value))
+        return _align(SpacedTexts(texts), *(load_speller(*file) for file in files.value))
 
-    schema = ", ".join(f"{name} array<int>" for name in _COLUMNS)
-    return with_text_arrays(docs, text_column, schema, align, _SLICE_BYTES)
+    fields = StructType.fromDDL(", ".join(f"{name} array<int>" for name in _FIELDS))
+    alignment = text_struct(spark, text_column, fields, align, _SLICE_BYTES)
+    return docs.withColumn("alignment", alignment)
 
 
-def groups_text() -> Column:
-    """The groups of an aligned row as "a1,a2|b1;a3|b2,b3", with decimal ids; empty without any."""
-    return F.arrow_udf(_spell_groups, "string")(*GROUP_COLUMNS)
-
-
-class _Speller:
-    """A vocabulary, the bytes of each of its ids, and what a text needs in front of it."""
-
-    def __init__(self, vocabulary: JsonVocabulary | PieceVocabulary, spellings: list, prefix: str):
-        self._vocabulary, self._prefix = vocabulary, prefix
-        self._spellings = pa.array(spellings, pa.large_binary())
-        self.sizes = pc.binary_length(self._spellings).to_numpy()
-
-    def encode(self, texts: list[str]) -> pa.ListArray:
-        """Each text's ids. An empty text has none."""
-        runs = [
-            b"".join(encode_in_chunks(self._vocabulary, self._prefix + text)) if text else b""
-            for text in texts
-        ]
-        offsets = offsets_of([len(run) // ID_TYPE.itemsize for run in runs])
-        return as_lists(np.frombuffer(b"".join(runs), ID_TYPE).astype(np.int32), offsets)
-
-    def decode(self, ids: pa.ListArray) -> pa.Array:
-        """The bytes that each list of ids spells."""
-        tokens = pa.ListArray.from_arrays(ids.offsets, self._spellings.take(ids.values))
-        return pc.binary_join(tokens, pa.scalar(b"", pa.large_binary()))
-
-
-def _byte_level_speller(content: bytes) -> _Speller:
-    settings = json.loads(content) | {"added_tokens": []}
-    entries = {number: entry for entry, number in settings["model"]["vocab"].items()}
-    spellings = [entry_bytes(entries.get(number, "")) for number in range(max(entries) + 1)]
-    return _Speller(JsonVocabulary(json.dumps(settings).encode()), spellings, prefix=" ")
-
-
-def _piece_speller(content: bytes) -> _Speller:
-    model = SentencePieceProcessor(model_proto=content)
-    spellings = [
-        bytes.fromhex(piece[3:5]) if model.is_byte(number) else piece.replace("▁", " ").encode()
-        for number, piece in enumerate(map(model.id_to_piece, range(model.get_piece_size())))
-    ]
-    return _Speller(PieceVocabulary(content), spellings, prefix="")
-
-
-_SPELLERS = {".json": _byte_level_speller, ".model": _piece_speller}
-
-
-@lru_cache(maxsize=2)
-def _load(suffix: str, content: bytes) -> _Speller:
-    return _SPELLERS[suffix](content)
-
-
-def _align(texts: list[str], a: _Speller, b: _Speller) -> pa.StructArray:
+def _align(texts: SpacedTexts, a: Speller, b: Speller) -> pa.StructArray:
     a_ids, b_ids = a.encode(texts), b.encode(texts)
-    wanted = pa.array([f" {text}" for text in texts], pa.large_binary())
-    is_kept = pc.and_(pc.equal(a.decode(a_ids), wanted), pc.equal(b.decode(b_ids), wanted))
+    is_kept = pc.and_(a_ids.is_valid(), b_ids.is_valid())
     a_ids, b_ids = (pc.if_else(is_kept, ids, pa.scalar([], ids.type)) for ids in (a_ids, b_ids))
     (a_tokens, a_offsets), (b_tokens, b_offsets) = flat(a_ids), flat(b_ids)
 
     last_b, is_common = ranks_of_ends(np.cumsum(a.sizes[a_tokens]), np.cumsum(b.sizes[b_tokens]))
     first_b = np.append(0, last_b + is_common)[:-1]
-    a_cuts, b_cuts = np.flatnonzero(is_common) + 1, last_b[is_common] + 1
-    group_offsets = np.searchsorted(a_cuts, a_offsets, "right")
+    common = np.flatnonzero(is_common)
+    group_offsets = np.searchsorted(common, a_offsets)
     b_before = np.repeat(b_offsets[:-1], np.diff(a_offsets))
 
-    sizes = (np.diff(cuts, prepend=0).astype(np.int32) for cuts in (a_cuts, b_cuts))
+    sizes = (np.diff(lasts, prepend=-1).astype(np.int32) for lasts in (common, last_b[common]))
     overlaps = ((places - b_before).astype(np.int32) for places in (first_b, last_b))
     columns = [as_lists(each, group_offsets) for each in sizes]
     columns += [as_lists(each, a_offsets) for each in overlaps]
-    return pa.StructArray.from_arrays([a_ids, b_ids, *columns], _COLUMNS)
-
-
-def _spell_groups(a_ids, b_ids, a_sizes, b_sizes):
-    sizes = np.column_stack([flat(a_sizes).values, flat(b_sizes).values]).ravel()
-    is_b = np.repeat(np.arange(len(sizes)) % 2 == 1, sizes)
-    ids = np.empty(len(is_b), np.int32)
-    ids[np.flatnonzero(~is_b)], ids[np.flatnonzero(is_b)] = flat(a_ids).values, flat(b_ids).values
-    sides = pc.binary_join(as_lists(pc.cast(ids, pa.string()), offsets_of(sizes)), ",")
-    groups = pc.binary_join(as_lists(sides, np.arange(0, len(sizes) + 1, 2)), "|")
-    return pc.binary_join(as_lists(groups, flat(a_sizes).offsets), ";")
+    return pa.StructArray.from_arrays([a_ids, b_ids, *columns], _FIELDS)

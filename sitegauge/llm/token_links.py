@@ -7,15 +7,19 @@ ids, such as a ruler of dashes, costs no more than its length.
 
 from __future__ import annotations
 
+import hashlib
+from functools import cache
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitegauge.folders import write_out
 from sitegauge.llm.lists import Flat, as_lists, flat, offsets_of, sums_between
 from sitegauge.llm.texts import spare_name
-from sitegauge.llm.token_alignment import GROUP_COLUMNS
 from sitegauge.operators.frames import with_pinned_column
 from sitegauge.operators.joins import lookup
 
@@ -30,11 +34,26 @@ SCORES = ("n_links", "n_best", "count_sum")
 # The repeats of an id within one side of a group are merged from this many tokens on.
 _LARGE_SIDE = 8
 
+_TOKENS_AT_A_TIME = 1 << 17
+_SEPARATORS = ",|;"
+_LINKS = {
+    **dict.fromkeys(["n_a", "n_b", "n_groups"], "bigint"),
+    "groups_sha256": "string",
+    **dict.fromkeys(["pairs", "times"], "array<bigint>"),
+}
+
+
+def document_links(alignment: Column | str = "alignment") -> Column:
+    """What a corpus keeps of a text's alignment, as a struct.
 
-def document_links() -> Column:
-    """The links of an aligned row: its distinct `pairs`, and the `times` that each is linked."""
-    schema = "pairs array<bigint>, times array<bigint>"
-    return F.arrow_udf(_count_links, schema)(*GROUP_COLUMNS)
+    - `pairs` are its distinct linked id pairs, and `times` says how often each is linked.
+    - `n_a`, `n_b` and `n_groups` count its tokens and groups.
+    - `groups_sha256` is the digest of its groups written as "a1,a2|b1;a3|b2,b3", or empty if none.
+
+    Straight after `align_tokens`, Spark runs both in one worker, and no id reaches the JVM.
+    """
+    schema = ", ".join(f"{name} {kind}" for name, kind in _LINKS.items())
+    return F.arrow_udf(_condense, schema)(alignment)
 
 
 def pair_counts(linked: DataFrame, links_column: str = "links") -> DataFrame:
@@ -57,7 +76,7 @@ def pair_counts(linked: DataFrame, links_column: str = "links") -> DataFrame:
 def score_links(
     linked: DataFrame, links_column: str = "links", max_pairs: int = MAX_BROADCAST_PAIRS
 ) -> DataFrame:
-    """Put three sums in place of each row's `document_links`, to show how usual its alignment is.
+    """Add three sums over each row's `document_links`, which then lose their pairs and times.
 
     `n_links` counts its links, `n_best` those whose pair is best for their A id, ties included, and
     `count_sum` adds up the `documents` of each link's pair. Every row is kept and counts as a
@@ -81,7 +100,8 @@ def score_links(
 
     schema = "n_links long, n_best long, count_sum long, rest array<struct<pair:long, times:long>>"
     looked_up = F.arrow_udf(look_up, schema)(links["pairs"], links["times"])
-    scored = with_pinned_column(stored, scores, looked_up).drop(links_column)
+    scored = with_pinned_column(stored, scores, looked_up)
+    scored = scored.withColumn(links_column, links.dropFields("pairs", "times"))
     sums = {name: F.col(scores)[name] for name in SCORES}
     if not rare_up_to:
         return scored.withColumns(sums).drop(row, scores)
@@ -107,7 +127,39 @@ def _rare_up_to(counts: DataFrame, max_pairs: int) -> int:
     return 0
 
 
-def _count_links(a_ids, b_ids, a_sizes, b_sizes):
+def _condense(alignments):
+    parts, starts = [], flat(alignments.field("a_ids")).offsets[:-1]
+    firsts = np.unique(starts // _TOKENS_AT_A_TIME, return_index=True)[1].tolist()
+    for first, end in pairwise([*firsts, len(alignments)]):
+        lists = [alignments[first:end].field(n) for n in ("a_ids", "b_ids", "a_sizes", "b_sizes")]
+        sizes = [pc.list_value_length(each).cast(pa.int64()) for each in lists[:3]]
+        columns = [*sizes, _digest_groups(*lists), *_count_links(*lists)]
+        parts.append(pa.StructArray.from_arrays(columns, list(_LINKS)))
+    return pa.concat_arrays(parts)
+
+
+def _digest_groups(a_ids, b_ids, a_sizes, b_sizes) -> pa.Array:
+    sizes = np.column_stack([flat(a_sizes).values, flat(b_sizes).values]).ravel()
+    is_b, offsets = np.repeat(np.arange(len(sizes)) % 2 == 1, sizes), offsets_of(sizes)
+    ids = np.empty(len(is_b), np.int32)
+    ids[np.flatnonzero(~is_b)], ids[np.flatnonzero(is_b)] = flat(a_ids).values, flat(b_ids).values
+    places = ids * len(_SEPARATORS)
+    places[offsets[1::2] - 1] += _SEPARATORS.index("|")
+    places[offsets[2::2] - 1] += _SEPARATORS.index(";")
+    written = _written_ids(int(ids.max(initial=0)).bit_length()).take(places)
+    bounds = np.frombuffer(written.buffers()[1], np.int64)[offsets[2 * flat(a_sizes).offsets]]
+    texts = (written.buffers()[2][start:end] for start, end in pairwise(bounds.tolist()))
+    return pa.array([hashlib.sha256(text[:-1]).hexdigest() if text else "" for text in texts])
+
+
+@cache
+def _written_ids(bits: int) -> pa.Array:
+    """Every id of so many bits in decimal, once with each separator after it."""
+    texts = [f"{number}{sign}" for number in range(1 << bits) for sign in _SEPARATORS]
+    return pa.array(texts, pa.large_string())
+
+
+def _count_links(a_ids, b_ids, a_sizes, b_sizes) -> tuple[pa.ListArray, pa.ListArray]:
     (a, a_offsets), a_times = _merged_side(flat(a_ids).values, flat(a_sizes).values)
     (b, b_offsets), b_times = _merged_side(flat(b_ids).values, flat(b_sizes).values)
     row = np.repeat(np.arange(len(a_ids)), np.diff(a_offsets[flat(a_sizes).offsets]))
@@ -124,9 +176,7 @@ def _count_links(a_ids, b_ids, a_sizes, b_sizes):
     times = sums_between((a_times[at_a] * b_times[at_b])[order], np.append(firsts, len(keys)))
     keys = keys[firsts]
     offsets = np.searchsorted(keys, np.arange(len(a_ids) + 1) << 2 * ID_BITS)
-    pairs = keys & ((1 << 2 * ID_BITS) - 1)
-    columns = [as_lists(pairs, offsets), as_lists(times, offsets)]
-    return pa.StructArray.from_arrays(columns, ["pairs", "times"])
+    return as_lists(keys & ((1 << 2 * ID_BITS) - 1), offsets), as_lists(times, offsets)
 
 
 def _merged_side(ids: np.ndarray, sizes: np.ndarray) -> tuple[Flat, np.ndarray]:

@@ -69,6 +69,7 @@ class JsonVocabulary:
         self._tokenizer = Tokenizer.from_str(json.dumps(settings))
         self._quick = quick_encoder(settings, self._tokenizer)
         self.edge_chars = _EDGE_CHARS + max((len(token["content"]) for token in added), default=0)
+        self.parts_at_spaces = self._quick is not None
 
     def ids(self, text: str) -> bytes:
         """The ids of a whole text."""
@@ -110,6 +111,7 @@ class PieceVocabulary:
             for each in range(model.get_piece_size())
         ]
         self._neighbours = {pair for piece in self._pieces for pair in zip(piece, piece[1:])}
+        self.parts_at_spaces = all(pair[0] == "▁" for pair in self._neighbours if pair[1] == "▁")
 
     def ids(self, text: str) -> bytes:
         """The ids of a whole text."""

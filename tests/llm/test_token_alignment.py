@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from sitegauge.llm import queries
 from sitegauge.llm.galloping import gallop, ranks_of_ends
 from sitegauge.llm.recipe import OTHER_TOKENIZER_FILE, TOKENIZER_FILE
-from sitegauge.llm.token_alignment import align_tokens, groups_text
+from sitegauge.llm.token_alignment import align_tokens
 from sitegauge.llm.token_links import SCORES, document_links, pair_counts, score_links
 from sitegauge.llm.tokens import tokenizer_path
 from tests.llm.support import ODD_DOCUMENTS, SENTENCE, numbered, physical_plan, table_rows
@@ -99,10 +99,15 @@ def test_either_list_may_drive_the_intersection():
 
 @pytest.mark.parametrize("order", [1, -1])
 def test_groups_and_overlaps_equal_brute_force_in_both_directions(spark, order):
-    aligned = align_tokens(numbered(spark, HOSTILE).coalesce(2), *files()[::order])
-    for row in aligned.withColumn("written", groups_text()).collect():
+    chance, signs = random.Random(2), [*"ab.1'é \n\t\xa0\u3000", " ", " ", "'s", "the"]
+    spaced = ["".join(chance.choices(signs, k=chance.randint(1, 25))) for _ in range(1500)]
+    docs = numbered(spark, HOSTILE).coalesce(2).union(numbered(spark, spaced).coalesce(1))
+    aligned = align_tokens(docs, *files()[::order])
+    for row in aligned.select("text", "alignment.*").collect():
         a, b = spans(row.text)[::order]
-        assert row.written == written([group[::order] for group in groups_of(row.text)])
+        assert (row.a_ids, row.b_ids) == ([one for one, *_ in a], [one for one, *_ in b])
+        sizes = [tuple(map(len, group[::order])) for group in groups_of(row.text)]
+        assert list(zip(row.a_sizes, row.b_sizes)) == sizes
         touched = [
             [at for at, (_, first, last) in enumerate(b) if first < end and start < last]
             for _, start, end in a
@@ -115,6 +120,7 @@ def test_groups_and_overlaps_equal_brute_force_in_both_directions(spark, order):
 def test_scores_are_the_same_however_few_pairs_are_broadcast(spark, cluster_like, max_pairs):
     aligned = align_tokens(numbered(spark, HOSTILE).coalesce(3), *files())
     linked = aligned.select("doc_id", document_links().alias("links"))
+    assert physical_plan(linked).count("ArrowEvalPython") == 1
     scored = score_links(linked, max_pairs=max_pairs)
     assert scored.orderBy("doc_id").select(*SCORES).collect() == scores_of(map(groups_of, HOSTILE))
     assert ("Join" in physical_plan(scored)) == (max_pairs < 10**6)
@@ -124,8 +130,9 @@ def test_a_huge_group_is_counted_without_listing_its_links(spark):
     side = F.transform(F.sequence(F.lit(1), F.lit(200_000)), lambda number: number % 2)
     sizes = F.array(F.lit(200_000))
     columns = {"a_ids": side, "b_ids": side, "a_sizes": sizes, "b_sizes": sizes}
-    linked = spark.range(1).withColumns(columns).select(document_links().alias("links"))
-    assert score_links(linked).collect() == [(200_000**2,) * 3]
+    aligned = spark.range(1).withColumns(columns)
+    linked = aligned.select(document_links(F.struct(*columns)).alias("links"))
+    assert score_links(linked).select(*SCORES).collect() == [(200_000**2,) * 3]
     counts = pair_counts(linked).drop("pair").collect()
     assert sorted(counts) == [(a, b, 1, True) for a, b in product([0, 1], repeat=2)]
 
@@ -149,7 +156,7 @@ def test_the_documents_equal_brute_force(spark, small_data):
 
 def test_odd_rows_and_empty_inputs(odd_documents):
     def scored(docs):
-        docs = docs.withColumnsRenamed({"row": "a_ids", "count": "n_best", "path": "pair"})
+        docs = docs.withColumnsRenamed({"row": "alignment", "count": "n_best", "path": "pair"})
         return score_links(align_tokens(docs, *files()).withColumn("links", document_links()))
 
     texts = [row[1] for row in ODD_DOCUMENTS]
