@@ -1,12 +1,12 @@
 """Forgiving XML expressions.
 
 Real sitemaps are often cut off or hold a bare "&". Spark's `from_xml` and `xpath` lose such a
-document or fail the job, so elements are matched by pattern instead, inside the JVM. Repeated
-groups are possessive, so that they neither backtrack nor grow the stack on a large document.
-Tag prefixes are ignored and tag case matters.
+document or fail the job, so one pattern cuts the text into tokens instead, inside the JVM. The
+start and end tags among them are then paired by their depth, which has no limit. A tag that finds
+no partner encloses nothing. Tag prefixes are ignored and tag case matters.
 
-A start tag that is never closed costs a search to the end of the text. Where there could be many of
-those, they are all found first by one sort, so the time stays about linear for any text.
+Repeated groups are possessive, and no search runs past the next tag of its name. So the time is
+about linear for any text, and the stack does not grow with it.
 """
 
 from __future__ import annotations
@@ -17,43 +17,38 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sitegauge.functions.arrays import let, running
+
 # The entities that XML defines itself. The ampersand is last, so that nothing is decoded twice.
 _ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'", "&amp;": "&"}
 
-_ANY_NAME = r"(?>[^\s<>/!?]+)"
-_ATTRIBUTES = r"""(?:[^<>"']+|"[^"<]*"|'[^'<]*')*+"""
+_ANY_NAME = r"[^\s<>/!?]++"
+_ATTRIBUTES = r"""(?:[^<>"']++|"[^"<]*+"|'[^'<]*+')*+"""
+_START_TAG = rf"<{_ANY_NAME}{_ATTRIBUTES}(?<!/)>"
+_END_TAG = rf"</{_ANY_NAME}\s*+>"
 
 # Stretches in which angle brackets are not tags: CDATA, comments and processing instructions.
 _OPAQUE = r"<(?>!\[CDATA\[.*?(?:\]\]>|\z)|!--.*?(?:-->|\z)|\?.*?(?:\?>|\z))"
 
 # Everything up to the end of the root's start tag. Control characters mark binary data.
-_ROOT_START = rf"\A(?:[^<\x00-\x08\x0e-\x1f]+|{_OPAQUE}|<!)*+<{_ANY_NAME}{_ATTRIBUTES}(?<!/)>"
-
-# Elements of one name may lie this deep inside each other.
-_NESTING = 2
-
-# Only the last three open tags of a name can search to the end. So with few names, or in a short
-# text, those searches are cheaper than the sort.
-_FEW_NAMES = 32
-_SHORT_BYTES = 2048
+_ROOT_START = rf"\A(?:[^<\x00-\x08\x0e-\x1f]++|{_OPAQUE}|<!)*+{_START_TAG}"
 
 
 def _named(name: str) -> str:
-    return rf"(?:[^\s<>/:!?]+:)??{name}(?=[>\s/])"
+    return rf"(?:[^\s<>/:!?]++:)??{name}(?=[>\s/])"
 
 
-def _content(tag: str, nesting: int) -> str:
-    """What stands inside the element whose name the group `tag` captured."""
-    same = rf"\k<{tag}>(?=[\s/>])"
-    pieces = [f"<(?![!?]|/?{same})[^<]*", "[^<]+", _OPAQUE, "<!", f"<{same}{_ATTRIBUTES}(?<=/)>"]
-    if nesting:
-        pieces.append(rf"<{same}{_ATTRIBUTES}>{_content(tag, nesting - 1)}</{same}\s*+>")
-    return f"(?:{'|'.join(pieces)})*+"
+def _innermost(name: str) -> str:
+    """An element `name` that holds no other, as two groups: its tag and its content."""
+    content = rf"(?:[^<]++|<(?![!?]|/?{_named(name)})|{_OPAQUE}|<!)*+"
+    return rf"<(?<tag>{_named(name)}){_ATTRIBUTES}(?:(?<=/)>|>({content})</\k<tag>\s*+>)"
 
 
-def _element(tag: str, name: str) -> str:
-    """A closed element, as two groups: its name and its content."""
-    return rf"<(?<{tag}>{name}){_ATTRIBUTES}(?<!/)>({_content(tag, _NESTING)})</\k<{tag}>\s*+>"
+def _filler(name: str) -> str:
+    """What leaves the depth as it is: text, and childless elements other than `name`. One group."""
+    childless = rf"(?<leaf>{_ANY_NAME}){_ATTRIBUTES}(?:(?<=/)>|>[^<]*+</\k<leaf>\s*+>)"
+    stray = rf"(?!<{_ANY_NAME}{_ATTRIBUTES}>|{_END_TAG})<"
+    return rf"(?:[^<]++|(?!<{name}>)(?:{_OPAQUE}|<(?!{_named(name)}){childless}|{stray}))*+"
 
 
 def has_tag(document: Column, name: str) -> Column:
@@ -64,73 +59,90 @@ def has_tag(document: Column, name: str) -> Column:
 
 @cache
 def root_children(column: str, name: str) -> Column:
-    """The contents of the root's children called `name`, as far as they have a closing tag."""
-    document = _without_open_ends(F.col(column), has_root=True)
-    wanted, other = _element("wanted", _named(name)), _element("other", _ANY_NAME)
-    pattern = rf"(?s){_ROOT_START}|\A.++|{_OPAQUE}|{wanted}|{other}"
-    return F.array_remove(F.regexp_extract_all(document, F.lit(pattern), 2), "")
+    """The root's children called `name`, with their own tags, as far as they are closed.
+
+    A token is a start tag, an end tag or a whole innermost `name`. In an ordinary sitemap no start
+    tag is left over, so all entries lie directly in the root and nothing needs pairing.
+    """
+    token = f"({_innermost(name)}|{_START_TAG}|{_END_TAG}|\\z)"
+    pattern = F.lit(rf"(?s)(?>{_ROOT_START}|\A.*|){_filler(name)}{token}")
+    tokens = F.array_remove(F.regexp_extract_all(column, pattern, 2), "")
+    with_fillers = F.regexp_extract_all(column, pattern, 0)
+
+    def children(tokens: Column) -> Column:
+        def texts(stretches: Column) -> Column:
+            def text(span: Column) -> Column:
+                rest = F.slice(stretches, span["first"] + 2, span["last"] - span["first"])
+                return F.concat(tokens[span["first"]], F.array_join(rest, ""))
+
+            is_wanted = rf"\A<{_named(name)}"
+            spans = F.filter(_outermost(tokens), lambda at: tokens[at["first"]].rlike(is_wanted))
+            return F.transform(spans, text)
+
+        is_nested = F.exists(tokens, lambda token: _depth_change(token) > 0)
+        whole = F.filter(tokens, lambda token: ~token.startswith("</"))
+        return F.when(is_nested, let(with_fillers, texts)).otherwise(whole)
+
+    return let(tokens, children)
 
 
 @cache
 def first_child(column: str, name: str) -> Column:
-    """The raw content of the first direct child called `name`; empty if there is none."""
-    content = _without_open_ends(F.col(column), has_root=False)
-    wanted, other = _element("wanted", _named(name)), _element("other", _ANY_NAME)
-    before = rf"(?:(?!<{_named(name)})(?:[^<]+|{_OPAQUE}|{other}|<))*+"
-    return F.regexp_extract(content, rf"(?s)\A{before}{wanted}", 4)
+    """The raw content of an element's first child called `name`; empty if there is none."""
+    element, start = F.col(column), rf"(?s)\A{_START_TAG}"
+    before_any_nesting = F.regexp_extract(element, start + _filler(name) + _innermost(name), 3)
+    child = F.when(element.contains(name), F.get(root_children(column, name), 0))
+    anywhere = F.regexp_extract(F.coalesce(child, F.lit("")), f"{start}(.*)</", 1)
+    return let(before_any_nesting, lambda found: F.when(found != "", found).otherwise(anywhere))
 
 
-def _without_open_ends(text: Column, has_root: bool) -> Column:
-    """A text with the same elements as `text`, in which few start tags lack their end tag."""
-    names = F.regexp_extract_all(text, F.lit(rf"<(?!url>|loc>|lastmod>){_ANY_NAME}"), 0)
-    has_few_names = F.array_size(F.array_distinct(names)) < _FEW_NAMES
-    is_cheap = (F.octet_length(text) < _SHORT_BYTES) | has_few_names
-    return F.when(is_cheap, text).otherwise(close_open_tags(text, has_root))
+def _depth_change(token: Column) -> Column:
+    is_whole = token.contains("</") | token.endswith("/>")
+    return F.when(token.startswith("</"), -1).when(is_whole, 0).otherwise(1)
 
 
-def close_open_tags(text: Column, has_root: bool) -> Column:
-    """`text` with every start tag but the root's made an empty element if it is never closed.
+def _outermost(tokens: Column) -> Column:
+    """The places of the `first` and `last` token of each element that lies in no other."""
 
-    The tags are sorted by name and written as a row of brackets, in which one pattern finds the
-    unmatched ones. A "|" parts the names, and also stands for a tag that is malformed.
-    """
-    start_tag = rf"\A(<{_ANY_NAME}{_ATTRIBUTES})(?<!/)>"
-    name_unless_empty = rf"\A<(?!{_ANY_NAME}{_ATTRIBUTES}(?<=/)>)/?({_ANY_NAME})(?=[\s/>])"
-
-    def item(name: Column, place: Column, sign: Column, piece: Column) -> Column:
-        fields = {"name": name, "place": place, "sign": sign, "piece": piece}
-        return F.struct(*(value.alias(field) for field, value in fields.items()))
-
-    def described(piece: Column, place: Column) -> Column:
-        is_end = piece.rlike(rf"\A</{_ANY_NAME}\s*+>")
-        sign = F.when(piece.rlike(start_tag), "(").when(is_end, ")").otherwise("|")
-        return item(F.regexp_extract(piece, name_unless_empty, 1), place, sign, piece)
-
-    def by_name(items: Column) -> Column:
-        names = F.array_distinct(items["name"])
-        partings = F.transform(names, lambda name: item(name, F.lit(-1), F.lit("|"), F.lit("")))
-        return F.sort_array(F.concat(items, partings))
-
-    def mended(items: Column) -> Column:
-        closed = r"\)"
-        for _ in range(_NESTING):
-            closed = rf"(?:\({closed})*+\)"
-        signs = F.regexp_replace(F.array_join(items["sign"], ""), rf"\((?!{closed})", "x")
-
-        def in_place(each: Column, sign: Column) -> Column:
-            emptied = F.regexp_replace(each["piece"], start_tag, "$1/>")
-            piece = F.when(sign == "x", emptied).otherwise(each["piece"])
-            return F.struct(each["place"].alias("place"), piece.alias("piece"))
-
-        in_order = F.sort_array(F.zip_with(items, F.split(signs, ""), in_place))
-        return F.array_join(in_order["piece"], "")
-
-    head = F.regexp_extract(text, f"(?s){_ROOT_START}", 0) if has_root else F.lit("")
-    rest = F.substr(text, F.length(head) + 1)
-    pieces = F.regexp_extract_all(rest, F.lit(rf"(?s){_OPAQUE}|<[^<]*|[^<]+"), 0)
-    # Inside a one-element array, each step's input is computed once however often it is named.
-    steps = F.transform(F.transform(F.array(F.transform(pieces, described)), by_name), mended)
-    return F.concat(head, steps[0])
+    def described(token: Column, place: Column) -> Column:
+        name = F.regexp_extract(token, rf"\A</?({_ANY_NAME})", 1).alias("name")
+        return F.struct(name, place.alias("place"), _depth_change(token).alias("change"))
+
+    def reach(reached: Column, span: Column) -> Column:
+        return F.when(span["first"] >= reached, span["last"] + 1).otherwise(reached)
+
+    def unenclosed(spans: Column) -> Column:
+        return let(
+            running(spans, reach),
+            lambda ends: F.filter(spans, lambda span, at: ends[at] == span["last"] + 1),
+        )
+
+    by_name = F.sort_array(F.transform(tokens, described))
+    return let(let(let(by_name, _by_depth), _paired), unenclosed)
+
+
+def _by_depth(tags: Column) -> Column:
+    """Tags that are sorted by name and place, sorted by their depth among those of their name."""
+
+    def placed(tag: Column, depth_after: Column) -> Column:
+        depth = (depth_after - F.least(tag["change"], F.lit(0))).alias("depth")
+        level = F.struct(tag["name"], (tag["change"] == 0).alias("is_whole"), depth)
+        return F.struct(level.alias("level"), *(tag[n].alias(n) for n in ("place", "change")))
+
+    depths = running(tags["change"], lambda depth, change: depth + change)
+    return F.sort_array(F.zip_with(tags, depths, placed))
+
+
+def _paired(tags: Column) -> Column:
+    """The spans of all elements in order. At one name and depth, start and end tags alternate."""
+
+    def span(tag: Column, at: Column) -> Column:
+        partner = F.get(tags, at + tag["change"])
+        is_closed = (tag["change"] >= 0) & (partner["level"] == tag["level"])
+        places = F.struct(tag["place"].alias("first"), partner["place"].alias("last"))
+        return F.when(is_closed, places)
+
+    return F.sort_array(F.filter(F.transform(tags, span), lambda each: each.isNotNull()))
 
 
 @cache

@@ -5,12 +5,11 @@ import time
 from datetime import date
 from xml.etree import ElementTree
 
-from pyspark.sql import functions as F
+import pytest
 
-from sitegauge.functions import markup
 from sitegauge.operators import sitemaps
 from sitegauge.plans.discovery import sitemap_health
-from tests.support import frame, run_sql, sitemap_index, tuples, urlset
+from tests.support import frame, response, run_sql, sitemap_index, tuples, urlset
 
 A, B = "<url><loc>a</loc></url>", "<url><loc>b</loc></url>"
 
@@ -72,15 +71,62 @@ def test_a_huge_body_of_unclosed_tags_is_parsed_in_seconds(spark):
     assert time.monotonic() - start < 60 and min(map(len, expected)) > 4_500_000
 
 
-def test_closing_open_tags_first_changes_no_entry(spark):
+def test_randomly_broken_documents_agree_with_counting_tags_off(spark):
     chance = random.Random(4)
-    parts = [A, B, "<url>", "</url>", "<loc>c</loc>", "<g>", "</g>", "<g/>", "<h a='>'>", "</h >"]
-    parts += ["</g x>", "<!-- </g> -->", "<![CDATA[<h>]]>", "é <", "<g"]
-    bodies = ["<urlset>" + "".join(chance.choices(parts, k=14)) for _ in range(1000)]
-    plain = documents(spark, bodies)
-    closed = plain.withColumn("body", markup.close_open_tags(F.col("body"), has_root=True))
-    found = [tuples(sitemaps.parse_sitemaps(each).drop("entry")) for each in (plain, closed)]
-    assert found[0] == found[1] and len(found[0]) > 1000
+    starts = {"<g>": "</g>", "<h a='>'>": "</h >"}
+    parts = [A, B, *starts, *starts.values(), "<g>", "</g>", "<loc>c</loc>", "<g/>", "</g x>"]
+    parts += ["<!-- </g> -->", "<![CDATA[<h>]]>", "é < ", "<g", "</url>"]
+
+    def counted_off(pieces):
+        found, at = [], 0
+        while at < len(pieces):
+            found += [pieces[at][10]] if pieces[at] in (A, B) else []
+            depth = 0
+            for end in range(at, len(pieces)) if pieces[at] in starts else ():
+                depth += (pieces[end] == pieces[at]) - (pieces[end] == starts[pieces[at]])
+                if not depth:
+                    at = end
+                    break
+            at += 1
+        return sorted(found)
+
+    cases = [chance.choices(parts, k=chance.choice([14, 60])) for _ in range(1000)]
+    expected = {"<urlset>" + "".join(pieces): counted_off(pieces) for pieces in cases}
+    assert locs_of(spark, expected) == expected and sum(map(len, expected.values())) > 1000
+
+
+@pytest.mark.parametrize(("root", "entry"), [("urlset", "url"), ("sitemapindex", "sitemap")])
+def test_one_name_nested_fifty_deep_agrees_with_a_strict_parser(spark, root, entry):
+    chance = random.Random(entry)
+
+    def decoys():
+        loc = f"<loc>{chance.randrange(10**6)}</loc>"
+        return "".join(chance.choices(["", "", loc, f"<{entry}>{loc}</{entry}>", "<e/>"], k=2))
+
+    def nest():
+        name, text = chance.choice(["e", entry]), decoys()
+        for _ in range(chance.choice([1, 2, 3, 4, 5, 50])):
+            text = f"<{name}>{decoys()}{text}{decoys()}</{name}>"
+        return text
+
+    def child():
+        return chance.choice([nest(), decoys(), f"<{entry}>{nest()}{decoys()}{nest()}</{entry}>"])
+
+    bodies = [f"<{root}>{''.join(child() for _ in range(6))}</{root}>" for _ in range(150)]
+    entries = {body: ElementTree.fromstring(body).findall(entry) for body in bodies}
+    locs = {body: [each.findtext("loc") for each in entries[body]] for body in bodies}
+    assert locs_of(spark, bodies) == {body: sorted(filter(None, locs[body])) for body in bodies}
+
+
+def test_a_sitemap_below_the_roots_children_is_no_edge_at_any_depth(spark):
+    def index(name, depth):
+        nest = f"{f'<{name}>' * depth}<sitemap><loc>deep</loc></sitemap>{f'</{name}>' * depth}"
+        return f"<sitemapindex>{nest}<sitemap>{nest}<loc>top</loc></sitemap>{nest}</sitemapindex>"
+
+    cases = [(name, depth) for name in ("sitemap", "group") for depth in (1, 2, 3, 4, 50, 20_000)]
+    rows = [response(number, f"{case}", index(*case)) for number, case in enumerate(cases)]
+    edges = sitemaps.sitemap_index_edges(frame(spark, "responses", rows))
+    assert tuples(edges) == sorted((f"{case}", "top") for case in cases)
 
 
 def test_text_is_decoded_exactly_once(spark):
