@@ -29,6 +29,6 @@ def or_else(text: Column, default: str) -> Column:
     return F.coalesce(F.nullif(text, F.lit("")), F.lit(default))
 
 
-def joined_lines(line: str, *order: str) -> Column:
-    """The aggregate that joins the texts in the column `line`, in `order`, by line feeds."""
-    return F.array_join(F.sort_array(F.collect_list(F.struct(*order, line)))[line], "\n")
+def joined_texts(text: str, *order: str) -> Column:
+    """The aggregate that puts the texts in the column `text` end to end, in `order`."""
+    return F.array_join(F.sort_array(F.collect_list(F.struct(*order, text)))[text], "")

@@ -14,9 +14,9 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def spread(rows: DataFrame, by: str) -> DataFrame:
+def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Deal rows out over all shuffle partitions, which Spark then does not merge however small."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), by)
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
 
 
 def with_pinned_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -32,11 +32,15 @@ def one_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Any one row for each key, in a batch or a stream.
 
     For batches Spark's partial aggregation thins out the repeats of a hot key. Streams have no such
-    step, so there the repeats from each input partition are dropped first, by many tasks.
+    step, so there the repeats from each input partition are dropped first, by many tasks. That
+    step's state ends with its batch, which leaves one lasting row per key. The stream must have no
+    watermark of its own.
     """
     if rows.isStreaming:
-        salted = rows.withColumn("input_partition", F.spark_partition_id())
-        rows = salted.dropDuplicates([*key, "input_partition"]).drop("input_partition")
+        # A row without an event time is never late, and its state is due to expire at once.
+        working = {"input_part": F.spark_partition_id(), "no_time": F.lit(None).cast("timestamp")}
+        timed = rows.withColumns(working).withWatermark("no_time", "0 seconds")
+        rows = timed.dropDuplicatesWithinWatermark([*key, "input_part"]).drop(*working)
     return rows.dropDuplicates(list(key))
 
 

@@ -45,6 +45,12 @@ def join_by_id(
     return lookup(rows, F.broadcast(facts) if count <= max_ids else facts, [id_column], how)
 
 
+def in_range_of(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    """The `rows` whose `column` lies within that of the `others`, as a filter for the scan."""
+    lowest, highest = others.agg(F.min(column), F.max(column)).first()
+    return rows.where(F.col(column).between(lowest, highest))
+
+
 def prefilter(
     rows: DataFrame, wanted: DataFrame, column: str, max_ids: int = MAX_BROADCAST_IDS
 ) -> DataFrame:

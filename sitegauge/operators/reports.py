@@ -34,6 +34,9 @@ PAGE_KEY = ("requested_url", "mode")
 # Results from the oldest audit to the newest. Those without a valid time come first.
 AUDIT_ORDER = ("fetched_at", "report_id")
 
+QUARANTINE = """
+    report_id bigint, scan_id bigint, report_path string, reason string, report_json string"""
+
 
 def flatten_reports(
     reports: DataFrame, columns: Sequence[str] = REPORT_FIELDS, **details: Field
@@ -68,13 +71,15 @@ def drop_copies(parsed: DataFrame, identity: str = "report_id") -> DataFrame:
     return one_per_key(packed, [identity]).select("*", "packed.*").select(*parsed.columns)
 
 
-def triage_reports(reports: DataFrame, columns: Sequence[str] = REPORT_FIELDS) -> DataFrame:
+def triage_reports(
+    reports: DataFrame, columns: Sequence[str] = REPORT_FIELDS, **details: Field
+) -> DataFrame:
     """Flatten good reports and diagnose bad ones in one parse.
 
     Bad reports have a `reason` and keep their `report_json`; for good ones both are null. Take
     the two apart with `readable` and `unreadable`.
     """
-    fields, text = _result_fields(reports, columns), F.col(TEXT)
+    fields, text = _result_fields(reports, columns) | details, F.col(TEXT)
     reason = (
         F.when(report_json.is_object(), None)
         .when(text.isNull() | text.rlike(r"\A[ \t\r\n]*+\z"), "empty")
@@ -134,11 +139,31 @@ def materialize_checking_version(parsed: DataFrame) -> DataFrame:
     """Materialize parsed reports, and warn if there are some but none has an `auditor_version`."""
     stored, has_version = materialize_measuring(parsed, F.max(F.col("auditor_version") != ""))
     if has_version is False:
-        key = version_key(parsed.sparkSession)
-        log.warning("No report has the key %r. Name the auditor's own with --version-key.", key)
+        _warn_of_version_key(parsed.sparkSession)
     return stored
 
 
+def check_version(reports: DataFrame) -> bool:
+    """Warn if some `reports` are readable but none has a version. False if none is readable.
+
+    They may be raw or flattened already. The search ends at the first version that it finds.
+    """
+    results = candidates = reports
+    if "auditor_version" not in reports.columns:
+        naming = reports.where(F.col(TEXT).contains(version_key(reports.sparkSession)))
+        results, candidates = (flatten_reports(r, ["auditor_version"]) for r in (reports, naming))
+    if candidates.where(F.col("auditor_version") != "").isEmpty():
+        if results.isEmpty():
+            return False
+        _warn_of_version_key(reports.sparkSession)
+    return True
+
+
+def _warn_of_version_key(spark: SparkSession) -> None:
+    key = version_key(spark)
+    log.warning("No report has the key %r. Name the auditor's own with --version-key.", key)
+
+
 def _parsed(reports: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
     return with_pinned_column(reports, DOCUMENT, report_json.parse(fields.values()))
 

@@ -11,7 +11,7 @@ from sitegauge.operators.outcomes import tested_urls
 from sitegauge.operators.summary import mode_averages, summary_table
 from sitegauge.plans.data import AuditData
 from sitegauge.session import side_by_side, tune
-from sitegauge.sinks.summary_csv import NOT_APPLICABLE, summary_index, write_summary_csv
+from sitegauge.sinks.summary_csv import NOT_APPLICABLE, read_written_summaries, write_summary_csv
 from sitegauge.sinks.summary_sql import SqlTable, embedded_database
 from sitegauge.sinks.tested_urls import read_tested_urls, write_tested_urls
 from sitegauge.sources.batches import in_batches
@@ -27,8 +27,7 @@ def summary_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None =
         spark, lambda: summary_table(data.results()), lambda: data.labels
     )
     write_summary_csv(summary, labels, out_dir)
-    cells = read_summary_cells(spark, out_dir).join(summary_index(spark, out_dir).read(), "file")
-    return cells.select(
+    return read_written_summaries(spark, out_dir).select(
         "scan_id",
         "row_no",
         "summary_path",

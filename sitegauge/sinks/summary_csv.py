@@ -10,7 +10,7 @@ from sitegauge.functions.numbers import plain_list
 from sitegauge.metrics import METRICS, TEXT_FIELDS
 from sitegauge.operators.joins import lookup
 from sitegauge.sinks.text_files import MAX_NAME_BYTES, is_relative_file, path_room, write_lines
-from sitegauge.sources.summary_csv import column_titles
+from sitegauge.sources.summary_csv import column_titles, read_summary_cells
 from sitegauge.stores.tables import StoredTable
 
 # Fills the cells of an average row that have no average.
@@ -72,6 +72,13 @@ def write_summary_csv(summary: DataFrame, labels: DataFrame, root: str) -> None:
     write_lines(lines.join(index.read(), "scan_id"), root)
 
 
+def read_written_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """The cells of the files that `write_summary_csv` wrote, with each one's scan and path."""
+    index = summary_index(spark, root).read()
+    folders = index.select(F.regexp_extract("file", r"(?s)\A(.*)/", 1).alias("folder")).distinct()
+    return read_summary_cells(spark, root, folders).join(index, "file")
+
+
 def _claim_files(wanted: DataFrame, claimed: DataFrame, room: int) -> DataFrame:
     path = F.col("file")
     new = wanted.join(claimed, "scan_id", "left_anti").withColumn(

@@ -1,53 +1,73 @@
 """The records of CSV files of any size, in order.
 
 Spark's CSV reader gives a whole file to one task as soon as cells may span lines. Here files are
-read as lines, which any number of tasks can share, and put together where a quoted cell was cut.
+read by byte ranges, whatever their names, and put together where a quoted cell was cut.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import posixpath
+import re
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitegauge.folders import materialize
+from sitegauge.folders import arrow_uri, materialize_measuring
 from sitegauge.functions.cells import ends_inside_quotes, split_records
-from sitegauge.functions.text import joined_lines
-from sitegauge.sources.files import literal_path, path_below
-
-LINES_PER_PIECE = 1000
-
-_PLACE = ("block", "piece")
-
-
-def read_pieces(
-    spark: SparkSession, root: str, names: str = "*", lines_per_piece: int = LINES_PER_PIECE
-) -> DataFrame:
-    """(file, block, piece, text): the files below `root` that match `names`, in runs of lines."""
-    lines = spark.read.text(
-        literal_path(root), lineSep="\n", pathGlobFilter=names, recursiveFileLookup=True
-    ).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        # One task reads a block from start to end, so its lines get consecutive ids.
-        F.monotonically_increasing_id().alias("line_id"),
-        "value",
-    )
-    piece = F.floor(F.col("line_id") / lines_per_piece).alias("piece")
-    text = joined_lines("value", "line_id").alias("text")
-    pieces = lines.groupBy("file", "block", piece).agg(text)
-    return pieces.withColumn("file", path_below(spark, root, "file"))
+from sitegauge.functions.text import joined_texts
+from sitegauge.operators.frames import spread
+from sitegauge.sources.file_tree import Batches
+
+PIECE_BYTES = 1 << 20
+_LOOK_AHEAD_BYTES = 4096
+
+
+def read_pieces(files: DataFrame, root: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """(file, piece, text): the `files`, given by `path` below `root` and `size`, in whole lines.
+
+    A piece has the lines that begin in its range of bytes, so any task can read it on its own.
+    """
+    uri = arrow_uri(files.sparkSession, root)
+
+    def line_start(stream: pa.NativeFile, place: int) -> int:
+        while 0 < place < stream.size():
+            if found := re.search(rb"[\r\n]", stream.read_at(_LOOK_AHEAD_BYTES, place - 1)):
+                return place + found.start()
+            place += _LOOK_AHEAD_BYTES
+        return min(place, stream.size())
+
+    def read(batches: Batches) -> Batches:
+        (system, top), rows, held = fs.FileSystem.from_uri(uri), [], 0
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            with system.open_input_file(posixpath.join(top, row["file"])) as stream:
+                start, end = (line_start(stream, (row["piece"] + n) * piece_bytes) for n in (0, 1))
+                text = stream.read_at(end - start, start)
+            rows.append(row | {"text": text if start else text.removeprefix("﻿".encode())})
+            if (held := held + len(text)) >= PIECE_BYTES:
+                yield pa.RecordBatch.from_pylist(rows)
+                rows, held = [], 0
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows)
+
+    numbers = F.sequence(F.lit(0), F.floor(F.col("size") / piece_bytes))
+    ranges = files.select(F.col("path").alias("file"), F.explode(numbers).alias("piece"))
+    texts = spread(ranges, "file", "piece").mapInArrow(read, "file string, piece long, text binary")
+    return texts.withColumn("text", F.col("text").cast("string"))
 
 
 def csv_records(pieces: DataFrame) -> DataFrame:
     """(file, record_no, record) from `read_pieces`. Each file's records are numbered from 1."""
-    pieces = materialize(pieces)
-    return (
-        pieces.join(_parts(pieces), ["file", *_PLACE])
-        .groupBy("file", "part")
-        .agg(joined_lines("text", *_PLACE).alias("text"), F.min("records_before").alias("before"))
-        .select("file", "before", F.posexplode(split_records("text")).alias("place", "record"))
-        .select("file", (F.col("before") + F.col("place") + 1).alias("record_no"), "record")
-    )
+    pieces, is_cut = materialize_measuring(pieces, F.max("piece") > 0)
+    texts = pieces.withColumn("before", F.lit(0).cast("long"))
+    if is_cut:
+        text, before = joined_texts("text", "piece"), F.min("records_before")
+        parts = pieces.join(_parts(pieces), ["file", "piece"]).groupBy("file", "part")
+        texts = parts.agg(text.alias("text"), before.alias("before"))
+    records = F.posexplode(split_records("text")).alias("place", "record")
+    record_no = (F.col("before") + F.col("place") + 1).alias("record_no")
+    return texts.select("file", "before", records).select("file", record_no, "record")
 
 
 def _parts(pieces: DataFrame) -> DataFrame:
@@ -61,13 +81,13 @@ def _parts(pieces: DataFrame) -> DataFrame:
     reopened = F.concat(F.lit('"'), "text")
     flags = pieces.select(
         "file",
-        *_PLACE,
+        "piece",
         ends_inside_quotes(F.col("text")).alias("from_outside"),
         ends_inside_quotes(reopened).alias("from_inside"),
         F.array_size(split_records("text")).alias("begun_from_outside"),
         (F.array_size(split_records(reopened)) - 1).alias("begun_from_inside"),
     )
-    so_far = Window.partitionBy("file").orderBy(*_PLACE)
+    so_far = Window.partitionBy("file").orderBy("piece")
     flipped = F.count_if(from_outside & ~from_inside).over(so_far) % 2 == 1
     settled = F.when(from_outside == from_inside, from_outside != F.col("flipped"))
     last_settled = F.coalesce(F.last(settled, ignorenulls=True).over(so_far), F.lit(False))
@@ -80,7 +100,7 @@ def _parts(pieces: DataFrame) -> DataFrame:
         .withColumn("starts_outside", ~F.lag("ends_inside", default=False).over(so_far))
         .select(
             "file",
-            *_PLACE,
+            "piece",
             F.count_if("starts_outside").over(so_far).alias("part"),
             (F.sum(begun).over(so_far) - begun).alias("records_before"),
         )

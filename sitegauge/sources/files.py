@@ -4,11 +4,6 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
-
-from sitegauge.folders import split_location
-
 # CSV as spreadsheets write it: a quote is escaped by doubling, cells may span lines, and padding
 # is part of the cell.
 CSV_DIALECT = {
@@ -22,12 +17,3 @@ CSV_DIALECT = {
 def literal_path(path: str) -> str:
     """`path` with the characters escaped that Spark's readers would take for a pattern."""
     return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
-
-
-def path_below(spark: SparkSession, root: str, uri: str) -> Column:
-    """The path of the file in the column `uri`, relative to `root` and as written on disk."""
-    # Spark gives the path as a percent-encoded URI, in which a plus sign is no blank.
-    encoded = F.regexp_replace(uri, r"\A[^:/]+:(?://[^/]*)?", "")
-    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    _, root_path = split_location(spark, root)
-    return F.substr(decoded, F.lit(len(root_path.rstrip("/")) + 2))

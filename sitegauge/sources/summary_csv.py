@@ -11,6 +11,7 @@ from sitegauge.functions.numbers import decimal_number, display_number
 from sitegauge.metrics import AVERAGE_SUFFIX, DISPLAY_METRICS, METRICS, RESULT_COLUMNS
 from sitegauge.operators.reports import version_key
 from sitegauge.sources.csv_records import csv_records, read_pieces
+from sitegauge.sources.file_tree import list_files, list_folders
 from sitegauge.sources.files import CSV_DIALECT
 
 
@@ -20,12 +21,18 @@ def column_titles(spark: SparkSession) -> list[str]:
     return [version if name == "auditor_version" else name for name in RESULT_COLUMNS]
 
 
-def read_summary_cells(spark: SparkSession, root: str) -> DataFrame:
+def read_summary_cells(
+    spark: SparkSession, root: str, folders: DataFrame | None = None
+) -> DataFrame:
     """The records of all CSV files below `root` as texts, with their `file` and `row_no` in it.
 
-    A file whose header, in any case, is not that of a summary fails the job instead of shifting
-    its columns.
+    Hidden files are passed over. If the `folders` that hold the files are known, the tree is not
+    walked. A file whose header, in any case, is not that of a summary fails the job instead of
+    shifting its columns.
     """
+    entries = list_files(spark, root) if folders is None else list_folders(folders, root)
+    is_hidden = F.col("path").rlike(r"(?:\A|/)[_.]")
+    files = entries.where(F.col("name").endswith(".csv") & ~F.col("is_dir") & ~is_hidden)
     header = ",".join(column_titles(spark))
     is_known = F.lower(F.translate("record", '"', "")) == header
     refusal = F.raise_error(F.concat(F.lit("Not the header of a summary in "), "file"))
@@ -33,7 +40,7 @@ def read_summary_cells(spark: SparkSession, root: str) -> DataFrame:
     as_texts = ", ".join(f"{name} string" for name in RESULT_COLUMNS)
     cells = F.from_csv("record", as_texts, CSV_DIALECT)
     return (
-        csv_records(read_pieces(spark, root, "*.csv"))
+        csv_records(read_pieces(files, root))
         .where(is_row)
         .select("file", (F.col("record_no") - 1).alias("row_no"), F.inline(F.array(cells)))
         .fillna("")

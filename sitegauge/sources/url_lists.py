@@ -5,42 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitegauge.folders import exists, split_location
+from sitegauge.folders import exists, folder_bytes, split_location
 from sitegauge.operators.frames import no_rows
-from sitegauge.sources.csv_records import LINES_PER_PIECE, csv_records, read_pieces
-from sitegauge.sources.file_tree import list_files, with_file_text
+from sitegauge.sources.csv_records import PIECE_BYTES, csv_records, read_pieces
+from sitegauge.sources.file_tree import list_files
 from sitegauge.sources.tables import SCHEMAS
 
-# Paths that Spark's readers may pass over: with a part that starts with "_" or ".".
-_HIDDEN = r"(?:\A|/)[_.]"
 
+def read_url_lists(spark: SparkSession, root: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """Every list below `root`, named by its relative path. Many tasks share a large one."""
+    return _list_lines(list_files(spark, root), root, piece_bytes)
 
-def read_url_lists(
-    spark: SparkSession, root: str, lines_per_piece: int = LINES_PER_PIECE
-) -> DataFrame:
-    """Every list below `root`, named by its relative path."""
-    names = list_files(spark, root).select(F.col("path").alias("file"))
-    is_hidden = F.col("file").rlike(_HIDDEN)
-    pieces = read_pieces(spark, root, lines_per_piece=lines_per_piece).where(~is_hidden)
-    return _as_list_lines(pieces.union(_read_whole(names.where(is_hidden), root)), names)
 
-
-def read_url_list(spark: SparkSession, path: str) -> DataFrame:
+def read_url_list(spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """The list in one file, named by `path` as it is given. No rows if there is no such file."""
     if not exists(spark, path):
         return no_rows(spark, SCHEMAS["url_list_lines"])
     folder, _, name = "".join(split_location(spark, path)).rpartition("/")
-    names = spark.range(1).select(F.lit(name).alias("file"))
-    pieces = _read_whole(names, f"{folder}/") if name[0] in "_." else read_pieces(spark, path)
-    return _as_list_lines(pieces, names).withColumn("csv_input_file", F.lit(path))
-
-
-def _read_whole(names: DataFrame, root: str) -> DataFrame:
-    texts = with_file_text(names, root, "file", "text")
-    return texts.select("file", F.lit(0), F.lit(0), F.regexp_replace("text", r"\A\uFEFF", ""))
+    file = spark.range(1).select(F.lit(name), F.lit(folder_bytes(spark, path))).toDF("path", "size")
+    return _list_lines(file, f"{folder}/", piece_bytes).withColumn("csv_input_file", F.lit(path))
 
 
-def _as_list_lines(pieces: DataFrame, names: DataFrame) -> DataFrame:
-    """Each list in `names` also gets a blank first record, so that even an empty one exists."""
-    records = csv_records(pieces).union(names.select("file", F.lit(0), F.lit("")))
+def _list_lines(files: DataFrame, root: str, piece_bytes: int) -> DataFrame:
+    """Each list also gets a blank first record, so that even an empty one exists."""
+    records = csv_records(read_pieces(files, root, piece_bytes))
+    records = records.union(files.select("path", F.lit(0), F.lit("")))
     return records.select("record_no", "file", "record").toDF("line_id", "csv_input_file", "line")

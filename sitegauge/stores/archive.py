@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitegauge.operators.copies import first_copies
+from sitegauge.operators.joins import in_range_of
 from sitegauge.sources.tables import SCHEMAS
 from sitegauge.stores.tables import StoredTable
 
@@ -16,14 +18,14 @@ class ReportArchive:
         self._table = StoredTable(spark, path, SCHEMAS["reports"], ["run_iteration", "mode"])
 
     def merge(self, reports: DataFrame) -> None:
-        """Add the reports that are not archived yet, so that a batch can safely be sent again."""
-        lowest, highest = reports.agg(F.min("report_id"), F.max("report_id")).first()
-        if lowest is None:
-            return
-        # Ids rise over time, so the range lets the scan skip nearly all of the archive.
-        known = self.read().select("report_id").where(F.col("report_id").between(lowest, highest))
-        new = reports.dropDuplicates(["report_id"]).join(known, "report_id", "left_anti")
-        self._table.append(new)
+        """Add the reports that are not archived yet, so that a batch can safely be sent again.
+
+        Their text is shuffled once, into its folders. That of a repeated batch is not even read.
+        """
+        # Ids rise over time, so their range lets the scan skip nearly all of the archive.
+        known = in_range_of(self.read(), reports, "report_id")
+        for new in first_copies(reports, "report_id", known):
+            self._table.append(new)
 
     def read(self) -> DataFrame:
         """The archived reports. A filter on run and mode opens only their folders."""

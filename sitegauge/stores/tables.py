@@ -84,9 +84,10 @@ class StoredTable:
         """Let `rows` take the place of the partitions that they fall into, and of no others."""
         self._add(rows, _PARTITIONS, once)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, once: str = "") -> None:
         """Let `rows` take the place of everything."""
-        self._write(rows, follows=0)
+        if not (once and self.has_write(once)):
+            self._write(rows, follows=0, label=once)
 
     def has_write(self, label: str) -> bool:
         """Whether a recent write with this label has completed. The last one is always known."""

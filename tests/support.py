@@ -140,6 +140,19 @@ def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
 
 
+def plan_of(rows: DataFrame):
+    """The physical plan of `rows`."""
+    return rows._jdf.queryExecution().executedPlan()
+
+
+def nodes(plan) -> Iterable:
+    """Every step of a physical plan."""
+    plan = plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan
+    yield plan
+    for number in range(plan.children().size()):
+        yield from nodes(plan.children().apply(number))
+
+
 def with_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection that has the input tables as views."""
     connection = duckdb.connect()
