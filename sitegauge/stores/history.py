@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitegauge.folders import materialize, materialize_measuring
@@ -16,22 +16,24 @@ from sitegauge.operators.reports import (
     of_known_pages,
     with_fetched_at,
 )
+from sitegauge.session import side_by_side
 from sitegauge.stores.keyed import KeyedTable, part_of_site
 
 # Performance is left out: it differs a little in every run, while these change with the page.
 TRACKED = ("accessibility_score", "best_practices_score", "seo_score")
 
 
-def score_versions(observations: DataFrame) -> DataFrame:
-    """One row per stretch of a page's consecutive results that agree in the tracked scores.
+def score_versions(stretches: DataFrame) -> DataFrame:
+    """One row per longest stretch of a page's results that agree in the tracked scores.
 
-    A version is valid from its first result until the first result of the next version.
+    Each input row stands for so many `results`, up to the `last`, and has so many `versions_before`
+    it that are not among the input. A version is valid until the first result of the next one.
     """
     opens_version = (~F.struct(*TRACKED).eqNullSafe(F.col("before"))).cast("int")
     numbered = (
-        OrderedGroups(observations, PAGE_KEY, AUDIT_ORDER)
+        OrderedGroups(stretches, PAGE_KEY, AUDIT_ORDER)
         .with_previous("before", TRACKED)
-        .with_running_sum("own", opens_version)
+        .with_running_sum("own", opens_version + F.col("versions_before"))
         .rows
     )
     # The result that opens a version is also listed under the one before, which it closes.
@@ -39,52 +41,91 @@ def score_versions(observations: DataFrame) -> DataFrame:
     versions = F.sequence(F.col("own") - opens_version, "own")
     return (
         numbered.withColumn("version_no", F.explode(versions))
-        .where(F.col("version_no") > 0)
         .groupBy(*PAGE_KEY, "version_no")
         .agg(
             *(F.min(F.when(is_member, F.col(name))).alias(name) for name in TRACKED),
             F.min("fetched_at").alias("valid_from"),
             F.min(F.when(~is_member, F.col("fetched_at"))).alias("valid_to"),
-            F.count_if(is_member).alias("results"),
+            F.sum(F.when(is_member, F.col("results"))).alias("results"),
+            F.min(_place()).alias("first"),
+            F.max(F.when(is_member, F.col("last"))).alias("last"),
         )
+        .where(F.col("results").isNotNull())
     )
 
 
 class ScoreHistory:
     """Score versions per page and mode, with the period in which each held.
 
-    A late result can split a version, and the version alone does not say where. So the
-    observations are kept as well, and a merge rebuilds the versions of the pages it touches.
+    A merge goes on from the version before a page's earliest new result, and leaves older versions
+    alone. A late result can split that version, and the version alone does not say where. So the
+    observations are kept as well, and only then are they taken up again.
     """
 
     OBSERVATIONS = f"""
         requested_url string, mode string, fetched_at timestamp_ntz, report_id bigint,
         {typed(TRACKED)}"""
+    _PLACE = "struct<fetched_at: timestamp_ntz, report_id: bigint>"
     VERSIONS = f"""
         requested_url string, mode string, version_no int, {typed(TRACKED)},
-        valid_from timestamp_ntz, valid_to timestamp_ntz, results bigint"""
+        valid_from timestamp_ntz, valid_to timestamp_ntz, results bigint,
+        first {_PLACE}, last {_PLACE}"""
 
     def __init__(self, spark: SparkSession, path: str):
-        by_page = (PAGE_KEY, part_of_site("requested_url"))
+        by_site, version_key = part_of_site("requested_url"), [*PAGE_KEY, "version_no"]
         self._observations = KeyedTable(
-            spark, f"{path}/observations", self.OBSERVATIONS, *by_page, append_only=True
+            spark, f"{path}/observations", self.OBSERVATIONS, PAGE_KEY, by_site, append_only=True
         )
-        self._versions = KeyedTable(spark, f"{path}/versions", self.VERSIONS, PAGE_KEY)
+        self._versions = KeyedTable(spark, f"{path}/versions", self.VERSIONS, version_key, by_site)
 
     def merge(self, reports: DataFrame) -> None:
         """Take in the reports that have a valid time and all tracked scores."""
         results = flatten_reports(reports, ["requested_url", "fetch_time", *TRACKED])
         timed = with_fetched_at(of_known_pages(results))
         batch = materialize(timed.select(*self._observations.columns).distinct()).dropna()
-        seen = self._observations.read_keys_of(batch)
+        seen, versions = side_by_side(
+            reports.sparkSession,
+            lambda: self._observations.read_keys_of(batch),
+            lambda: materialize(self._versions.read_keys_of(batch)),
+        )
         new, count = materialize_measuring(batch.join(seen, "report_id", "left_anti"), F.count("*"))
         if not count:
             return
-        known = lookup(seen, new.select(*PAGE_KEY).distinct(), PAGE_KEY, "left_semi")
-        self._versions.replace_keys(score_versions(known.unionByName(new)))
+        # More results never make fewer versions, so no stored version has to be removed.
+        self._versions.replace_keys(score_versions(_stretches_to_redo(new, seen, versions)))
         # Written last, so that a batch which a stop cut short is still new when it comes again.
         self._observations.append(new)
 
     def read(self) -> DataFrame:
         """All versions. The current one of a page has no `valid_to`."""
-        return self._versions.read()
+        return self._versions.read().drop("first", "last")
+
+
+def _stretches_to_redo(new: DataFrame, seen: DataFrame, versions: DataFrame) -> DataFrame:
+    """For each page of `new`, what stands firm of the version to go on from, and all after that.
+
+    A version stands whole if it ends before the earliest new result, and else only its start does.
+    """
+    earliest = new.groupBy(*PAGE_KEY).agg(F.min(_place()).alias("earliest"))
+    is_whole = F.col("last") < F.col("earliest")
+    firm = F.struct(
+        (F.col("version_no") - 1).alias("versions_before"),
+        *(F.col("first")[name].alias(name) for name in AUDIT_ORDER),
+        *TRACKED,
+        F.when(is_whole, F.col("results")).otherwise(1).alias("results"),
+        F.when(is_whole, F.col("last")).otherwise(F.col("first")).alias("last"),
+    )
+    pages = materialize(
+        earliest.join(versions, list(PAGE_KEY), "left")
+        .groupBy(*PAGE_KEY)
+        .agg(F.max(F.when(F.col("first") < F.col("earliest"), firm)).alias("firm"))
+    )
+    is_after = F.col("firm").isNull() | (_place() > F.col("firm.last"))
+    again = lookup(seen, pages, PAGE_KEY, "inner").where(is_after).drop("firm")
+    alone = {"versions_before": F.lit(0), "results": F.lit(1), "last": _place()}
+    starts = pages.where(F.col("firm").isNotNull()).select(*PAGE_KEY, "firm.*")
+    return again.unionByName(new).withColumns(alone).unionByName(starts)
+
+
+def _place() -> Column:
+    return F.struct(*AUDIT_ORDER)

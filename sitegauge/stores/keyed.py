@@ -64,11 +64,12 @@ class KeyedTable:
         return self._current(self._table.read())
 
     def read_keys_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows whose key occurs in `rows`. The others are shed before any shuffle."""
+        """The stored rows whose key, or the part of it that `rows` have, occurs in `rows`."""
         if self.is_new():
             return self.read()
         buckets = [rows.agg(F.collect_set(each)).first()[0] for each in self._bucket.values()]
-        return self._current(matching(self._table.read(*buckets), rows, self.key))
+        shared = [name for name in self.key if name in rows.columns]
+        return self._current(matching(self._table.read(*buckets), rows, shared))
 
     def is_new(self) -> bool:
         """Whether nothing has been written yet."""
