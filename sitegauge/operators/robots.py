@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from sitegauge.folders import materialize
 from sitegauge.functions.text import or_else, strip
 from sitegauge.functions.urls import url_parts
-from sitegauge.operators.joins import lookup
+from sitegauge.operators.joins import lookup, salted_join
 from sitegauge.operators.responses import current_documents
 
 ROBOTS_PATH = "/robots.txt"
 
+# Rules whose start more pages than this share, such as all that begin "/*", go to several tasks.
+PAGES_PER_SALT = 1000
+
 # A line that names an agent or a rule, as its field and its value without the comment.
 _LINE = r"(?i)\A[ \t]*+(user-agent|allow|disallow)[ \t]*+:([^#]*)"
 
@@ -83,10 +86,11 @@ def blocked_urls(urls: DataFrame, robots_fetches: DataFrame) -> DataFrame:
     )
     target = F.col("target")
     fitting = F.filter("lengths", lambda length: length <= F.length(target))
+    starts = materialize(lookup(pages, lengths, ["robots_url"], "inner")).withColumn(
+        "start", F.explode(F.transform(fitting, lambda size: F.left(target, size)))
+    )
     return (
-        lookup(pages, lengths, ["robots_url"], "inner")
-        .withColumn("start", F.explode(F.transform(fitting, lambda size: F.left(target, size))))
-        .join(rules, ["robots_url", "start"])
+        salted_join(starts, rules, ["robots_url", "start"], "url", PAGES_PER_SALT)
         .where(_matches(target, F.col("parts"), F.col("rule").endswith("$")))
         .groupBy("url", "robots_url")
         .agg(F.min_by(F.struct("allows", "rule"), "order").alias("deciding"))

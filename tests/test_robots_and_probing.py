@@ -4,8 +4,10 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from sitegauge.cli import main
+from sitegauge.operators.joins import salted_join
 from sitegauge.operators.robots import blocked_urls
 from sitegauge.plans.discovery import probed_site_discovery, robots_blocked_pages
 from sitegauge.stores.tables import load
@@ -34,6 +36,19 @@ def test_only_the_groups_for_every_agent_apply(spark):
     assert blocked(spark, fetches, urls) == {urls[0]: "/a", urls[3]: "/d", urls[6]: "/a"}
 
 
+def test_one_sites_wildcard_rules_are_tried_by_many_tasks(spark, cluster_like, monkeypatch):
+    joins = []
+    monkeypatch.setattr(
+        "sitegauge.operators.robots.salted_join",
+        lambda *sides: joins.append(salted_join(*sides)) or joins[-1],
+    )
+    body = "User-agent: *" + "".join(f"\nDisallow: /*/{number}$" for number in range(20))
+    urls = [f"{SITE}/page/{number}" for number in range(20_000)]
+    assert blocked(spark, [fetch(1, SITE, body)], urls) == {urls[n]: f"/*/{n}$" for n in range(20)}
+    per_task = [count for _, count in tuples(joins[0].groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 20 * len(urls) and max(per_task) < sum(per_task) / 3
+
+
 def test_the_longest_escaped_pattern_decides_and_ties_go_to_allow(spark):
     rules = ["Disallow: /é", "Allow: /*x", "Disallow: /t", "Allow: /t", "Disallow: /$"]
     rules += ["Disallow: /q*", "Disallow: /q?", "Disallow: /%c3%bc", "Disallow: /a+[$b"]
