@@ -13,7 +13,7 @@ from sitegauge.operators import discovery, robots, scans, sitemaps, tasks, url_l
 from sitegauge.operators.frames import no_rows
 from sitegauge.operators.joins import lookup, prefilter
 from sitegauge.operators.ordering import OrderedGroups
-from sitegauge.operators.reports import unique_results
+from sitegauge.operators.reports import check_version, unique_results
 from sitegauge.session import side_by_side, tune
 from sitegauge.sources.tables import SCHEMAS, read_table
 from sitegauge.stores.tables import load
@@ -69,9 +69,10 @@ class AuditData:
         """Whether scans with this source of URLs are included."""
         return self.source in (None, source)
 
-    @property
+    @cached_property
     def reports(self) -> DataFrame:
-        """Every delivery of a raw report."""
+        """Every delivery of a raw report, after a warning if none of them states a version."""
+        check_version(self.table("reports"))
         return self.table("reports")
 
     @property
@@ -100,9 +101,8 @@ class AuditData:
     @property
     def own_reports(self) -> DataFrame:
         """The reports of the scans covered, and any others that only a shuffle could shed."""
-        if self._has_all_scans:
-            return self.reports
-        return prefilter(self.reports, self.scans, "scan_id")
+        reports = self.table("reports")
+        return reports if self._has_all_scans else prefilter(reports, self.scans, "scan_id")
 
     def results(self, *columns: str) -> DataFrame:
         """Each readable report once, flattened to `columns`, or to all if none is named."""
@@ -161,7 +161,12 @@ class AuditData:
     @cached_property
     def roots(self) -> DataFrame:
         """Where the sitemaps of each base start."""
-        return discovery.root_sitemaps(self.bases, self.robots_responses)
+        return materialize(discovery.root_sitemaps(self.bases, self.robots_responses))
+
+    @cached_property
+    def fallbacks(self) -> DataFrame:
+        """The sitemap scans whose robots file names no sitemap."""
+        return lookup(self.bases, self.roots.where("origin = 'fallback'"), ["base"], "left_semi")
 
     @cached_property
     def tree(self) -> DataFrame:

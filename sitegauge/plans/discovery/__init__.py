@@ -66,7 +66,7 @@ def robots_blocked_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def sitemap_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each scan's sitemaps start: those its robots file names, else the two usual paths."""
     data = AuditData(spark, data_dir)
-    return discovery.for_each_scan(materialize(data.roots), data.bases, "sitemap_url")
+    return discovery.for_each_scan(data.roots, data.bases, "sitemap_url")
 
 
 def sitemap_entries(spark: SparkSession, data_dir: str) -> DataFrame:

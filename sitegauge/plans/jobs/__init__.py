@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sitegauge.folders import scratch_folder
 from sitegauge.operators.scans import LIST, SINGLE, SITEMAP
 from sitegauge.plans.data import AuditData
-from sitegauge.plans.scan_job import ScanOutput, run_scans
+from sitegauge.plans.scan_job import ScanOutput, run_scans, write_problem_log
 from sitegauge.sinks.summary_sql import SqlTable
 
 
@@ -39,5 +39,13 @@ def single_url_scan(
     return _run(AuditData(spark, data_dir, SINGLE), out_dir, database).summary
 
 
+def scan_problem_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every scan's warnings and errors, from its options to its summary, so that none is silent.
+
+    Stored in `problems`, where `scan_job.read_problem_log` finds one scan's rows.
+    """
+    return write_problem_log(AuditData(spark, data_dir), out_dir or scratch_folder(spark, "log"))
+
+
 def _run(data: AuditData, out_dir: str | None, database: SqlTable | None) -> ScanOutput:
     return run_scans(data, out_dir or scratch_folder(data.spark, "scans"), database)

@@ -16,7 +16,7 @@ def metric_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key in the raw reports by auditor version, to find those renamed or retyped."""
-    return census.key_census(AuditData(spark, data_dir).reports)
+    return census.key_census(AuditData(spark, data_dir).table("reports"))
 
 
 def display_value_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,7 +50,7 @@ def summarize_reports(spark: SparkSession, data_dir: str, out_dir: str | None =
     all of its pages. Unreadable reports go to `quarantine`.
     """
     out_dir = out_dir or scratch_folder(spark, "summaries")
-    reports = AuditData(spark, data_dir).reports
+    reports = AuditData(spark, data_dir).table("reports")
     triaged = materialize_checking_version(drop_copies(triage_reports(reports)))
 
     def store_summaries() -> DataFrame:

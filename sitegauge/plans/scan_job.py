@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sitegauge.analytics.planning import TIME_LIMIT, with_expected_time
 from sitegauge.folders import materialize, materialize_measuring
 from sitegauge.metrics import MODES, RESULT_COLUMNS, typed
-from sitegauge.operators import scans
+from sitegauge.operators import problems, scans
 from sitegauge.operators.joins import lookup
 from sitegauge.operators.outcomes import planned_results
 from sitegauge.operators.queues import WORKERS, worker_queues
@@ -67,6 +67,7 @@ def write_plan(data: AuditData, out_dir: str) -> DataFrame:
         lambda: save(flag_collisions(materialize(unflagged)), f"{out_dir}/tasks"),
         lambda: store_runs(data, out_dir),
         lambda: save(scans.rejected(data.validated), f"{out_dir}/rejected_scans"),
+        lambda: _warn_of_fallbacks(data),
     )
     if data.probe_base_urls:
         record_discovery(data, out_dir)
@@ -109,6 +110,29 @@ def record_discovery(data: AuditData, out_dir: str) -> None:
         save(data.url_counts.join(data.bases, "scan_id", "left_semi"), f"{out_dir}/page_counts")
 
 
+def write_problem_log(data: AuditData, out_dir: str) -> DataFrame:
+    """Store every scan's warnings and errors in `problems`, sorted for `read_problem_log`."""
+    reports = triage_reports(data.own_reports, ["auditor_version"])
+    tasks, triaged = side_by_side(
+        data.spark, lambda: data.tasks, lambda: materialize_checking_version(drop_copies(reports))
+    )
+    found = problems.scan_problems(
+        data.validated, data.fallbacks, data.fetch_errors, tasks, triaged, data.failures
+    )
+    events = (problems.SITEMAP_FALLBACK, problems.NO_RESULTS)
+    counts = F.array(*(problems.scans_with(F.col("event") == event) for event in events))
+    found, affected = materialize_measuring(found, counts)
+    for event, scans_affected in zip(events, affected):
+        problems.warn_of(event, *scans_affected)
+    return save(found.orderBy("scan_id", "event", "subject"), f"{out_dir}/problems")
+
+
+def read_problem_log(spark: SparkSession, out_dir: str, scan_id: int) -> DataFrame:
+    """One scan's problems, errors first. The row groups of all other scans are skipped."""
+    own = load(spark, f"{out_dir}/problems").where(F.col("scan_id") == scan_id)
+    return own.orderBy("level", "event", "subject")
+
+
 def run_scans(data: AuditData, out_dir: str, database: SqlTable | None = None) -> ScanOutput:
     """Plan the scans of `data`, match their reports to the plan and publish their summaries.
 
@@ -192,13 +216,20 @@ def _record_bad_input(
     save(unreadable(triaged).join(data.scans, "scan_id", "left_semi"), f"{out_dir}/quarantine")
     if data.covers(scans.SITEMAP):
         record_discovery(data, out_dir)
+    _warn_of_fallbacks(data)
+
+
+def _warn_of_fallbacks(data: AuditData) -> None:
+    if data.covers(scans.SITEMAP):
+        [affected] = data.fallbacks.agg(problems.scans_with(F.lit(True))).first()
+        problems.warn_of(problems.SITEMAP_FALLBACK, *affected)
 
 
 def _ledger(labelled: DataFrame, url_counts: DataFrame, summary: DataFrame) -> DataFrame:
     modes = F.when(F.col("disable_mobile"), 1).otherwise(len(MODES))
     tasks = F.col("urls") * F.greatest("runs_per_url", F.lit(0)) * modes
     written = F.col("results") > 0
-    outcome = F.coalesce("rejection", F.when(written, "written").otherwise("no_results"))
+    outcome = F.coalesce("rejection", F.when(written, "written").otherwise(problems.NO_RESULTS))
     return (
         labelled.join(url_counts, "scan_id")
         .join(_published(summary), "scan_id", "left")
@@ -223,7 +254,8 @@ def _store_changes(entries: DataFrame, before: DataFrame, ledger: KeyedTable) ->
     compared = entries.join(before.select("scan_id", entry.alias("before")), "scan_id", "left")
     is_revised = F.col("revision") > F.zeroifnull("before.revision")
     counted = [F.col("discovered"), F.col("urls"), F.when(is_revised, F.col("results"))]
-    sums = F.struct(*(F.zeroifnull(F.sum(each)) for each in counted), F.count_if(is_revised))
+    counts = [F.count_if(is_revised), problems.scans_with(F.col("outcome") == problems.NO_RESULTS)]
+    sums = F.struct(*(F.zeroifnull(F.sum(each)) for each in counted), *counts)
 
     def store(rows: DataFrame) -> DataFrame:
         if ledger.is_new():
@@ -235,7 +267,8 @@ def _store_changes(entries: DataFrame, before: DataFrame, ledger: KeyedTable) ->
             ledger.replace_keys(changed)
         return rows.drop("before")
 
-    stored, (discovered, kept, saved, revised) = materialize_measuring(compared, sums, keep=store)
+    stored, (discovered, kept, saved, revised, empty) = materialize_measuring(compared, sums, store)
     log.info("Discovered %d URLs, of which the caps kept %d", discovered, kept)
     log.info("Saved %d results in %d new or changed summaries", saved, revised)
+    problems.warn_of(problems.NO_RESULTS, *empty)
     return stored

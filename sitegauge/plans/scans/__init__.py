@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sitegauge.analytics import planning
+from sitegauge.analytics import cleanup, planning
 from sitegauge.folders import materialize, output_folder, scratch_folder
 from sitegauge.operators import outcomes, scans, url_lists
 from sitegauge.operators.discovery import site_base
@@ -12,6 +13,7 @@ from sitegauge.operators.queues import WORKERS
 from sitegauge.plans.data import AuditData
 from sitegauge.plans.scan_job import write_plan, write_queues
 from sitegauge.session import tune
+from sitegauge.sinks.url_lists import write_url_lists
 from sitegauge.sources.url_lists import read_url_lists
 from sitegauge.stores.tables import save
 
@@ -89,7 +91,7 @@ def overwritten_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def unplanned_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored reports that no scan's summary would pick up, and why."""
     data = AuditData(spark, data_dir)
-    return outcomes.reports_outside_plan(data.reports, materialize(data.tasks), data.scans)
+    return outcomes.reports_outside_plan(data.table("reports"), materialize(data.tasks), data.scans)
 
 
 def url_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +99,20 @@ def url_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.variant_groups(AuditData(spark, data_dir).selected_urls)
 
 
+def cleaned_url_lists(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each scan's list for its next launch: redirects followed, repeats merged, dead pages gone.
+
+    Returns what became of every URL, and writes the lists to a new folder in `cleaned_url_lists`.
+    """
+    data = AuditData(spark, data_dir)
+    results = data.results("url", "requested_url", "fetch_time")
+    judged = materialize(cleanup.clean_work_lists(data.selected_urls, results, data.failures))
+    kept = judged.where(F.col("action") == cleanup.KEPT).select("scan_id", "new_pos", "target")
+    root = output_folder(spark, out_dir, "cleaned_url_lists")
+    write_url_lists(kept.toDF("scan_id", "pos", "url"), root)
+    return judged
+
+
 def sitemap_audit_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of its site each sitemap scan covered: discovered, selected and tested pages."""
     data = AuditData(spark, data_dir, scans.SITEMAP)

@@ -16,17 +16,28 @@ from sitegauge.sources.batches import in_batches, in_file_batches
 from sitegauge.stores.archive import ReportArchive
 from sitegauge.stores.current import LatestResults, ResponseStore
 from sitegauge.stores.daily import DailySiteMetrics
+from sitegauge.stores.details import ReportDetails
 from sitegauge.stores.history import ScoreHistory
 
 
 def archive_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the raw reports to the append-only `archive`, and return its inventory."""
     archive = ReportArchive(spark, output_folder(spark, out_dir, "archive"))
-    for batch in in_file_batches(AuditData(spark, data_dir).reports, "report_id"):
+    for batch in in_file_batches(AuditData(spark, data_dir).table("reports"), "report_id"):
         archive.merge(batch)
     return archive.inventory()
 
 
+def report_detail_tables(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Unpack the raw reports into `details`, and return every audit with its items' totals."""
+    details = ReportDetails(spark, output_folder(spark, out_dir, "details"))
+    for batch in in_file_batches(AuditData(spark, data_dir).reports, "report_id"):
+        details.merge(batch)
+    return details.read()
+
+
 def response_store_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

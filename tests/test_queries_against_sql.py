@@ -24,6 +24,9 @@ def test_query_equals_its_sql(spark, awkward_data, cluster_like, name):
         "sitemap_index_cycles",
         "redirect_chain_ends",
         "page_score_history",
+        "cleaned_url_lists",
+        "report_detail_tables",
+        "scan_problem_log",
         "daily_site_metrics_refresh",
         "approx_common_resources",
         "stream_score_drops",
