@@ -1,9 +1,12 @@
 """Finding lexicon entries in text that tries to hide them, with one Aho-Corasick automaton.
 
 Text is folded in two steps of equal length. `fold` removes what never changes a word: case, styled
-and look-alike letters, invisible characters and punctuation. The *skeleton*, on which the automaton
-runs, also reads digits as letters and drops accents. A hit is then checked against the folded text,
-so that "idiot" finds "1d10t" and "ídíót", while "schön" does not find "schon", nor "ass" "455".
+and look-alike letters, invisible characters and most punctuation. The *skeleton*, on which the
+automaton runs, also reads digits and signs as letters and drops accents.
+
+The automaton finds each entry's first word. That hit is then read on in the folded text, where a
+sign may be a letter or a break, as in "id!ot!Go". So "idiot" finds "1d10t" and "ídíót", while
+"schön" does not find "schon", nor "ass" "455". No phrase runs across the end of a sentence.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ import re
 import unicodedata
 from collections import defaultdict
 from collections.abc import Callable, Iterable
+from typing import NamedTuple
 
 import ahocorasick
 
@@ -24,13 +28,19 @@ _LOOK_ALIKES = {
 }
 _HOMOGLYPHS = {sign: letter for letter, signs in _LOOK_ALIKES.items() for sign in signs}
 
-# The letters that digits are used for. A "1" may be an "i" or an "l".
+# The letters that digits and signs are used for. A "1" may be an "i" or an "l".
 _DIGITS = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g"}
+_SIGNS = {"@": "a", "!": "il", "|": "il", "$": "s"}
+
+# These all fold to a full stop. An exclamation mark that is no letter ends a sentence as well.
+_SENTENCE_ENDS = ".?。؟।"
+_BREAKS = frozenset(" .").union(_SIGNS)
+_GAP = re.compile("[ @|$]*")
 
-# Signs that are used like digits: one of "@!|" inside a word, and one or two "$" anywhere.
-_SIGNS = str.maketrans("@!|$", "4115")
-_SIGN_AS_LETTER = re.compile(r"[@!|$](?:(?<=\w[@!|])(?=[\w$])|(?<=\$)(?<!\$\$)\$?(?!\$))")
-_STRAY_MARK = re.compile(r"[\u0300-\u036f\ufe00-\ufe0f]")
+# Three or more of one sign are an ornament, and never letters.
+_ORNAMENT = re.compile(r"([@!|$])\1\1+")
+_BREAK_OUTSIDE_WORDS = re.compile(r"[.@!|$](?!(?<=\w[@!|$])\w)")
+_STRAY_MARK = re.compile(r"[̀-ͯ︀-️]")
 _SPACES = re.compile("  +")
 
 
@@ -50,8 +60,8 @@ def _plain_form(character: str) -> str:
     category = unicodedata.category(character)
     if category == "Cf" or _STRAY_MARK.match(character):
         return ""
-    if category[0] not in "LMN":
-        return " "
+    if category[0] not in "LMN" and character not in _SIGNS:
+        return "." if character in _SENTENCE_ENDS else " "
     lower = character.lower()[0]
     return _HOMOGLYPHS.get(character) or _HOMOGLYPHS.get(lower, lower)
 
@@ -59,7 +69,7 @@ def _plain_form(character: str) -> str:
 def _readings(character: str) -> str:
     """The letters that a folded character may stand for, besides itself."""
     base = unicodedata.normalize("NFD", character)[0]
-    return _DIGITS.get(character, base if base.isascii() else character)
+    return (_DIGITS | _SIGNS).get(character, base if base.isascii() else character)
 
 
 _PLAIN = _Table(_plain_form)
@@ -67,12 +77,37 @@ _SKELETON = _Table(lambda character: _readings(character)[0].replace("l", "i"))
 
 
 def fold(text: str) -> str:
-    """The words of the text in their plain form, each with one space on either side."""
+    """The text in its plain form, with single spaces between its words and around it."""
     text = unicodedata.normalize("NFKC", text)
-    text = _SIGN_AS_LETTER.sub(lambda signs: signs[0].translate(_SIGNS), text)
+    text = _ORNAMENT.sub(lambda signs: "." if signs[1] == "!" else " ", text)
     return _SPACES.sub(" ", f" {text.translate(_PLAIN)} ")
 
 
+def spaced_words(folded: str) -> str:
+    """A folded text with a space for every break, but for the signs in the middle of a word."""
+    return _BREAK_OUTSIDE_WORDS.sub(" ", folded)
+
+
+class _Phrase(NamedTuple):
+    """An `entry`, or an exception if that is empty, and whether a break must be on each side."""
+
+    entry: str
+    words: list[str]
+    starts_word: bool
+    ends_word: bool
+
+    def span(self, folded: str, start: int) -> tuple[int, int] | None:
+        """Where the phrase lies, with its breaks, if `folded` reads as it from `start`."""
+        if self.starts_word and folded[start - 1] not in _BREAKS:
+            return None
+        ends, starts = [], [start]
+        for word in self.words:
+            ends = [at + len(word) for at in starts if _reads_as(folded[at : at + len(word)], word)]
+            starts = [at + 1 for end in ends for at in range(end, _GAP.match(folded, end).end())]
+        ends = [end for end in ends if not self.ends_word or folded[end] in _BREAKS]
+        return (start - self.starts_word, max(ends) + self.ends_word) if ends else None
+
+
 class Matcher:
     """Finds `entries` outside of `exceptions`.
 
@@ -81,14 +116,13 @@ class Matcher:
 
     def __init__(self, entries: Iterable[str], exceptions: Iterable[str] = ()):
         by_skeleton = defaultdict(list)
-        for phrase, entry in [*((each, each) for each in entries), *((e, "") for e in exceptions)]:
-            words = fold(phrase).strip()
-            if words:
-                pattern = " " * (phrase[0] != "*") + words + " " * (phrase[-1] != "*")
-                by_skeleton[pattern.translate(_SKELETON)].append((pattern, entry))
+        for text, entry in [*((each, each) for each in entries), *((e, "") for e in exceptions)]:
+            if words := fold(text).split():
+                phrase = _Phrase(entry, words, text[0] != "*", text[-1] != "*")
+                by_skeleton[words[0].translate(_SKELETON)].append(phrase)
         self._automaton = ahocorasick.Automaton()
-        for skeleton, patterns in by_skeleton.items():
-            self._automaton.add_word(skeleton, patterns)
+        for skeleton, phrases in by_skeleton.items():
+            self._automaton.add_word(skeleton, phrases)
         self._automaton.make_automaton()
 
     def find(self, folded: str) -> list[str]:
@@ -96,22 +130,25 @@ class Matcher:
         if not len(self._automaton):
             return []
         spans = [
-            (last + 1 - len(pattern), -last, entry)
-            for last, patterns in self._automaton.iter(folded.translate(_SKELETON))
-            for pattern, entry in patterns
-            if _reads_as(folded[last + 1 - len(pattern) : last + 1], pattern)
+            (span[0], -span[1], phrase.entry)
+            for last, phrases in self._automaton.iter(folded.translate(_SKELETON))
+            for phrase in phrases
+            if (span := phrase.span(folded, last + 1 - len(phrase.words[0])))
         ]
-        hits, covered = [], -1
-        for _, minus_last, entry in sorted(spans):
-            if -minus_last > covered:
-                covered = -minus_last
+        hits, covered = [], 0
+        for _, minus_end, entry in sorted(spans):
+            if -minus_end > covered:
+                covered = -minus_end
                 if entry:
                     hits.append(entry)
         return hits
 
 
-def _reads_as(written: str, pattern: str) -> bool:
-    return written == pattern or (
-        any(map(str.isalpha, written))
-        and all(seen == meant or meant in _readings(seen) for seen, meant in zip(written, pattern))
+def _reads_as(written: str, word: str) -> bool:
+    """A disguise keeps at least one real letter, and a "!" at its end is just that."""
+    return written == word or (
+        len(written) == len(word)
+        and written[-1] != "!"
+        and any(map(str.isalpha, written))
+        and all(seen == meant or meant in _readings(seen) for seen, meant in zip(written, word))
     )

@@ -5,13 +5,14 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from sitegauge.folders import materialize, materialize_measuring
 from sitegauge.llm.ids import sample_per_class
-from sitegauge.llm.lexicon_matching import Matcher, fold
+from sitegauge.llm.lexicon_matching import Matcher, fold, spaced_words
 from sitegauge.llm.texts import with_text_columns
 from sitegauge.operators.frames import with_pinned_column
 from sitegauge.operators.joins import join_by_id
@@ -24,7 +25,12 @@ LENGTH_PADDING = 300
 
 # A lexicon is fitted on about this many toxic and as many clean documents, at most.
 EXAMPLES_PER_LABEL = 30_000
-MAX_ENTRIES = 20_000
+
+# Every task holds the whole lexicon. One of this measured size has about half a million entries.
+MAX_LEXICON_BYTES = 4 << 20
+
+# Examples that share this much of their shingles count as one. A sketch holds the least hashes.
+_MIN_SIMILARITY, _SHINGLE_WORDS, _SKETCH_SIZE = 0.8, 5, 64
 
 # A learnt entry is at least this many times as frequent in toxic text as in clean text.
 MIN_LIFT = 15
@@ -36,9 +42,6 @@ MIN_EXAMPLES = 2
 _EXPECTED_ENTRIES = 100
 _STEM_LENGTHS = range(3, 9)
 
-# Per term, the numbers of toxic and of clean examples that use it.
-_Counts = dict[str, tuple[int, int]]
-
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -51,6 +54,11 @@ class Lexicon:
     exceptions: Sequence[str] = ()
     borderline: float = 0.001
 
+    @cached_property
+    def matcher(self) -> Matcher:
+        """The automaton, which a task builds when it first needs it."""
+        return Matcher(self.weights, self.exceptions)
+
 
 # Common English abuse, and everyday phrases that contain an insult without being one.
 STARTER_LEXICON = Lexicon(
@@ -83,14 +91,14 @@ def score_toxicity(
     """Add each text's `score` from 0 to 1, `is_toxic`, its `density` and the `terms` found.
 
     The density is the weight of all hits per word. Every row is kept and scored on its own whole
-    text, so repeated rows score alike. A null or empty text scores 0. Input columns with one of
-    the new names are replaced.
+    text, so repeated rows score alike and an empty table stays empty. A null or empty text scores
+    0. Input columns with one of the new names are replaced.
     """
 
     def measure(texts: list[str]) -> list[tuple[float, list[str]]]:
-        matcher, measured = Matcher(lexicon.weights, lexicon.exceptions), []
+        measured = []
         for folded in map(fold, texts):
-            hits = matcher.find(folded)
+            hits = lexicon.matcher.find(folded)
             weight = max(0.0, sum(lexicon.weights[entry] for entry in hits))
             measured.append((weight / (folded.count(" ") - 1 + LENGTH_PADDING), sorted(set(hits))))
         return measured
@@ -114,7 +122,10 @@ def fit_lexicon(
 
     Entries of `start` that the labels contradict are dropped, and the borderline is moved to where
     it makes the fewest mistakes. Null ids, texts and labels teach nothing, and a document with
-    conflicting labels counts as toxic. Without examples of both labels, `start` is returned.
+    conflicting labels counts as toxic. Copies count once, and so do near copies that share their
+    least five-word shingle and an estimated 0.8 of all. Without examples of both labels, as in
+    empty tables, `start` is returned. Every term with enough evidence is taken; if they exceed
+    `MAX_LEXICON_BYTES`, that is an error.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     verdicts = (
@@ -123,28 +134,42 @@ def fit_lexicon(
         .dropna()
     )
     drawn = sample_per_class(verdicts, "toxic", F.col("id"), examples_per_label)
-    examples = materialize(_without_near_copies(join_by_id(texts.dropna(), drawn, "id", "inner")))
+    examples = _without_near_copies(join_by_id(texts.dropna(), drawn, "id", "inner"))
 
     sums = F.struct(F.count("*"), F.sum("toxic"), F.sum("clean"))
     words, (vocabulary, toxic, clean) = materialize_measuring(_word_counts(examples, start), sums)
     if not toxic or not clean:
         return start
     judge = _Judge(toxic, clean, max(1.0, math.log(vocabulary / _EXPECTED_ENTRIES)))
-    terms = words.unionByName(_stem_counts(words))
-    lexicon = _extended(start, judge.weights(terms, start.weights))
+    lexicon = _extended(start, judge.weights(words, start.weights))
     return replace(lexicon, borderline=_best_borderline(examples, lexicon))
 
 
 def _without_near_copies(examples: DataFrame) -> DataFrame:
-    """One example per smallest shingle hash; else all words of a much-copied text would count."""
+    """One example of each text, or else all words of a much-copied text would count.
+
+    Texts with the same least shingle are compared to the most copied one among them.
+    """
     hashes = F.transform(
-        "words", lambda _, at: F.xxhash64(*(F.get("words", at + n) for n in range(3)))
+        "words", lambda _, at: F.hash(*(F.get("words", at + n) for n in range(_SHINGLE_WORDS)))
     )
-    return (
-        with_pinned_column(examples, "words", F.split("text", " "))
-        .groupBy(F.array_min(hashes).alias("signature"), "toxic", "stands_for")
-        .agg(F.min("text").alias("text"))
+    sketch = F.slice(F.array_distinct(F.sort_array(hashes)), 1, _SKETCH_SIZE)
+    texts = materialize(
+        examples.groupBy(F.xxhash64("text").alias("digest"), "toxic", "stands_for")
+        .agg(F.min("text").alias("text"), F.count("*").alias("copies"))
+        .transform(with_pinned_column, "words", F.split("text", " "))
+        .withColumn("sketch", sketch)
+        .drop("words")
+    ).withColumn("group", F.xxhash64(F.col("sketch")[0], "toxic"))
+    leader = F.max(F.struct("copies", "digest", "sketch")).alias("leader")
+    leaders = texts.groupBy("group").agg(leader, F.count("*").alias("texts")).where("texts > 1")
+    least = F.slice(F.sort_array(F.array_union("sketch", "leader.sketch")), 1, _SKETCH_SIZE)
+    shared = F.array_intersect(least, F.array_intersect("sketch", "leader.sketch"))
+    is_copy = (F.col("digest") != F.col("leader.digest")) & (
+        F.array_size(shared) >= _MIN_SIMILARITY * F.array_size(least)
     )
+    kept = join_by_id(texts, leaders, "group", "left").where(~is_copy.eqNullSafe(True))
+    return kept.select("text", "toxic", "stands_for")
 
 
 def _word_counts(examples: DataFrame, start: Lexicon) -> DataFrame:
@@ -152,7 +177,7 @@ def _word_counts(examples: DataFrame, start: Lexicon) -> DataFrame:
     harmless = [fold(phrase) for phrase in start.exceptions]
 
     def distinct_words(text: str) -> tuple[list[str]]:
-        folded = fold(text)
+        folded = spaced_words(fold(text))
         for phrase in harmless:
             folded = folded.replace(phrase, " ")
         return (list(set(folded.split())),)
@@ -167,17 +192,6 @@ def _word_counts(examples: DataFrame, start: Lexicon) -> DataFrame:
     )
 
 
-def _stem_counts(words: DataFrame) -> DataFrame:
-    """The counts summed over the words that go on from a stem, for entries such as "idiot*"."""
-    stem = F.concat(F.col("term").substr(F.lit(1), F.col("letters")), F.lit("*"))
-    return (
-        words.withColumn("letters", F.explode(F.lit(list(_STEM_LENGTHS))))
-        .where(F.length("term") > F.col("letters"))
-        .groupBy(stem.alias("term"))
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    )
-
-
 @dataclass(frozen=True)
 class _Judge:
     """Weighs terms by their counts, given those of all words and the log-odds against a term."""
@@ -186,52 +200,74 @@ class _Judge:
     all_clean: int
     doubt: float
 
-    def lift(self, toxic: Column | int, clean: Column | int) -> Column | float:
+    def lift(self, toxic: Column, clean: Column) -> Column:
         return (toxic / self.all_toxic) / ((clean + 0.5) / self.all_clean)
 
-    def log_odds(self, toxic: int, clean: int) -> float:
+    def log_odds(self, toxic: Column, clean: Column) -> Column:
         """How likely it is that a term with these counts marks toxic text, and is no accident."""
-        if toxic < MIN_EXAMPLES or self.lift(toxic, clean) < MIN_LIFT:
-            return -math.inf
         share = (toxic + clean) / (self.all_toxic + self.all_clean)
-        counts = [(toxic, self.all_toxic), (clean, self.all_clean)]
-        evidence = sum(seen * math.log(seen / (share * total)) for seen, total in counts if seen)
-        return evidence - self.doubt
-
-    def weight(self, toxic: int, clean: int) -> float:
-        """A tenth of the log lift, times the chance that it is no accident."""
-        chance = 1 / (1 + math.exp(-self.log_odds(toxic, clean)))
-        return math.log(self.lift(toxic, clean)) / 10 * chance
-
-    def weights(self, terms: DataFrame, known: Mapping[str, float]) -> dict[str, float]:
+        evidence = sum(
+            F.when(seen > 0, seen * F.log(seen / (share * total))).otherwise(0)
+            for seen, total in [(toxic, self.all_toxic), (clean, self.all_clean)]
+        )
+        stands_out = (toxic >= MIN_EXAMPLES) & (self.lift(toxic, clean) >= MIN_LIFT)
+        return F.when(stands_out, evidence - self.doubt).otherwise(-math.inf)
+
+    def weights(self, words: DataFrame, known: Mapping[str, float]) -> dict[str, float]:
         """The `known` weights without those that clean texts contradict, and the learnt ones."""
-        is_known = F.col("term").isin(list(known))
-        stands_out = self.lift(F.col("toxic"), F.col("clean")) >= MIN_LIFT
-        nominees = terms.where(is_known | stands_out).orderBy(~is_known, F.desc("toxic"), "term")
-        counts = {term: (toxic, clean) for term, toxic, clean in nominees.take(MAX_ENTRIES)}
-        weights = dict(known)
-        for term, (toxic, clean) in counts.items():
-            if clean > 1 and self.lift(toxic + 1, clean) < MIN_LIFT:
-                weights.pop(term, None)
-        likely = (term for term, seen in counts.items() if self.log_odds(*seen) >= 0)
-        words = {term: counts[term] for term in likely if term[-1] != "*"}
-        for term, seen in (words | self._stems(counts, words)).items():
-            weights[term] = max(self.weight(*seen), known.get(term, 0.0))
+        size = F.zeroifnull(F.sum(F.octet_length("term")))
+        verdicts, size = materialize_measuring(self._verdicts(words, known), size)
+        if size > MAX_LEXICON_BYTES:
+            raise ValueError(f"The labels mark {size} bytes of terms, too many for one lexicon.")
+        weights, taken, broader = dict(known), set(), set()
+        for term, odds, weight, is_contradicted in sorted(verdicts.collect(), key=_surest_first):
+            if is_contradicted:
+                del weights[term]
+            # Of stems that are nested in each other only the surest is taken.
+            nest = _stems_of(term[:-1]) if term[-1] == "*" else set()
+            if odds >= 0 and term not in broader and nest.isdisjoint(taken):
+                weights[term] = max(weight, known.get(term, 0.0))
+                taken.add(term)
+                broader |= nest
         return weights
 
-    def _stems(self, counts: _Counts, words: _Counts) -> _Counts:
-        """The stems that stand out even without the accepted `words`; of nested ones the surest."""
-        rest = {term: seen for term, seen in counts.items() if term[-1] == "*"}
-        for word, (toxic, clean) in words.items():
-            for stem in _stems_of(word[:-1]) & rest.keys():
-                rest[stem] = (rest[stem][0] - toxic, rest[stem][1] - clean)
-        chosen, broader = {}, set()
-        for stem in sorted(rest, key=lambda each: (-self.log_odds(*rest[each]), -len(each))):
-            is_nested = stem in broader or _stems_of(stem[:-1]) & chosen.keys()
-            if self.log_odds(*rest[stem]) >= 0 and not is_nested:
-                chosen[stem] = rest[stem]
-                broader |= _stems_of(stem[:-1])
-        return chosen
+    def _verdicts(self, words: DataFrame, known: Mapping[str, float]) -> DataFrame:
+        """The terms with enough evidence, and the `known` ones that clean texts contradict.
+
+        A weight is a tenth of the log lift, times the chance that it is no accident.
+        """
+        toxic, clean, own = F.col("toxic"), F.col("clean"), (F.col("own_toxic"), F.col("own_clean"))
+        terms = words.select("*", toxic, clean).toDF(*words.columns, "own_toxic", "own_clean")
+        log_odds = F.col("log_odds")
+        weight = F.log(self.lift(*own)) / 10 / (1 + F.exp(-log_odds))
+        is_everyday = (clean > 1) & (self.lift(toxic + 1, clean) < MIN_LIFT)
+        is_contradicted = F.col("term").isin(list(known)) & is_everyday
+        return (
+            terms.unionByName(self._stem_counts(words))
+            .withColumn("log_odds", self.log_odds(*own))
+            .where((log_odds >= 0) | is_contradicted)
+            .select("term", log_odds, weight, is_contradicted)
+        )
+
+    def _stem_counts(self, words: DataFrame) -> DataFrame:
+        """The counts summed over the words that go on from a stem, for entries such as "idiot*".
+
+        A stem's own counts leave out the words that are accepted by themselves.
+        """
+        stem = F.concat(F.col("term").substr(F.lit(1), F.col("letters")), F.lit("*"))
+        is_own = (self.log_odds(F.col("toxic"), F.col("clean")) < 0).cast("int")
+        labels = ("toxic", "clean")
+        return (
+            words.withColumns({f"own_{label}": F.col(label) * is_own for label in labels})
+            .withColumn("letters", F.explode(F.lit(list(_STEM_LENGTHS))))
+            .where(F.length("term") > F.col("letters"))
+            .groupBy(stem.alias("term"))
+            .agg(*(F.sum(name).alias(name) for own in labels for name in (own, f"own_{own}")))
+        )
+
+
+def _surest_first(verdict: Row) -> tuple:
+    return -verdict.log_odds, -len(verdict.term), verdict.term
 
 
 def _stems_of(word: str) -> set[str]:

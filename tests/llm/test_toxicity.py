@@ -1,6 +1,7 @@
 """Toxicity. The insults and their disguised spellings are made up for the tests."""
 
 import random
+import re
 
 import pytest
 
@@ -30,12 +31,67 @@ MATCHER = Matcher(
         ("dumbest dumb  luck", ["dumb*", "dumb luck"]),
         ("你是笨蛋吗", ["*笨蛋*"]),
         ("an idiot-proofed tr4sh can, you trash", ["trash"]),
+        ("you idiot!Go away", ["idiot"]),
+        ("loser!loser!loser idiot|trash", ["loser", "loser", "loser", "idiot", "trash"]),
+        ("@ss id!ot!|oser a$$$", ["ass", "idiot", "loser"]),
+        ("trash. Can it! trash! can trash?can trash | c@n", ["trash", "trash", "trash"]),
     ],
 )
 def test_disguises_are_seen_through_and_exceptions_spared(text, hits):
     assert MATCHER.find(fold(text)) == hits
 
 
+def test_random_texts_equal_a_matcher_without_an_automaton():
+    entries, exceptions = ["ass", "sail", "lit*", "*tol", "so ill"], ["ass list", "it sail*"]
+    spellings = {"a": "[a4@]", "i": "[i1!|]", "l": "[l1!|]", "o": "[o0]", "s": "[s5$]", "t": "[t7]"}
+
+    def pattern(phrase):
+        words = [
+            f"(?=.{{0,{len(word) - 1}}}[a-z]){''.join(map(spellings.get, word))}(?<!!)"
+            for word in phrase.strip("*").split()
+        ]
+        edges = ["" if end == "*" else "[ .@!|$]" for end in (phrase[0], phrase[-1])]
+        return re.compile(f"(?=({edges[0]}{'[ @|$]+'.join(words)}{edges[1]}))")
+
+    def naively(folded):
+        found = [
+            (*match.span(1), phrase in entries and phrase or "")
+            for phrase in entries + exceptions
+            for match in pattern(phrase).finditer(folded)
+        ]
+        found.sort(key=lambda hit: (hit[0], -hit[1], hit[2]))
+        outer = [hit for n, hit in enumerate(found) if all(hit[1] > old[1] for old in found[:n])]
+        return [entry for *_, entry in outer if entry]
+
+    def disguised(word):
+        return "".join(chance.choice(letter * 3 + spellings[letter][1:-1]) for letter in word)
+
+    chance, matcher, hits = random.Random(3), Matcher(entries, exceptions), 0
+    words, gaps = "ass sail lit tol so ill list it a".split(), ["", " ", " ", " ", *".,!|@$", "| "]
+    for _ in range(3000):
+        chosen = chance.choices(words, k=9)
+        folded = fold("".join(disguised(word) + chance.choice(gaps) for word in chosen))
+        assert matcher.find(folded) == naively(folded), folded
+        hits += len(naively(folded))
+    assert hits > 5000
+
+
+def test_thousands_of_abusive_words_are_all_learnt_despite_a_shared_phrase(spark, monkeypatch):
+    chance = random.Random(4)
+    words = sorted({"".join(chance.choices("bcdfghkmnpqrvwxz", k=10)) for _ in range(5400)})
+    chance.shuffle(words)
+    abusive, filler = words[:5000], words[5000:]
+    phrase = " ".join(filler[:30])
+    toxic = [abusive[start::step] for step in (199, 200, 201) for start in range(step)]
+    clean = [chance.choices(filler, k=60) for _ in range(3000)]
+    docs = numbered(spark, [" ".join([phrase, *own]) for own in toxic + clean])
+    labels = frame(spark, LABELS, enumerate([1] * len(toxic) + [0] * len(clean)))
+    assert len(fit_lexicon(docs, labels).matcher.find(fold(" ".join(words)))) == 5000
+    monkeypatch.setattr("sitegauge.llm.toxicity.MAX_LEXICON_BYTES", 40_000)
+    with pytest.raises(ValueError, match="too many"):
+        fit_lexicon(docs, labels)
+
+
 def test_weights_are_summed_per_padded_word_over_the_whole_text(spark):
     lexicon = Lexicon({"rude": 0.3, "vile": 1.0}, borderline=0.002)
     texts = ["rude vile vile" + " so" * 97, "vile" + " so" * 1699, f"{LONG_TEXT} vile"]
