@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitegauge.folders import materialize
@@ -24,8 +24,8 @@ from sitegauge.operators.ordering import OrderedGroups
 # In a weight or a budget: the tokens of all documents below the node.
 SUPPLY = "subtree_tokens"
 
-# Weights are summed as decimals, so that the order of the rows cannot change a result.
-_WEIGHT_TYPE = "decimal(28, 9)"
+# Weights are summed in whole billionths, so that the order of the rows cannot change a result.
+_WEIGHT_UNITS, _WEIGHT_TYPE = 1e9, "decimal(28, 0)"
 
 
 def weights_by_name(column: str, weights: Mapping[str, float], others: float = 0.0) -> Column:
@@ -54,8 +54,8 @@ def mix_to_weights(
     leaf's budget ends.
 
     Null is a node like any other value. Rows without an id or without tokens are never drawn, and
-    rows that share an id count once. Other columns are ignored. The result depends on the seed and
-    the rows, but not on their order or partitioning.
+    rows that share an id count once. An empty table gives no draws. Other columns are ignored. The
+    result depends on the seed and the rows, but not on their order or partitioning.
     """
     narrow = docs.select(
         F.col(id_column).alias("id"),
@@ -126,7 +126,7 @@ def _weighted(nodes: DataFrame, columns: list[str], weight: Column) -> DataFrame
     names = (F.col("path")[depth].alias(column) for depth, column in enumerate(columns))
     return (
         nodes.select(F.col("path").alias("subtree_path"), SUPPLY, *names)
-        .select("subtree_path", SUPPLY, weight.cast(_WEIGHT_TYPE))
+        .select("subtree_path", SUPPLY, (weight * _WEIGHT_UNITS).cast(_WEIGHT_TYPE))
         .toDF("path", SUPPLY, "weight")
         .where(F.col("weight") > 0)
         .withColumn("parent", F.slice("path", 1, len(columns) - 1))
@@ -137,25 +137,33 @@ def _share_among_siblings(nodes: DataFrame, max_epochs: int) -> DataFrame:
     """Water-filling in one sorted pass, with the children that run out soonest first.
 
     A child is short if its share of what those before it leave is at least its capacity. The rest
-    is divided among the others, rounded so that it adds up exactly.
+    is divided among the others, rounded so that it adds up exactly. Only running sums are needed,
+    and many tasks share those of one parent.
     """
-    weight, capacity = F.col("weight"), F.col(SUPPLY) * max_epochs
-    siblings = Window.partitionBy("parent").orderBy(capacity / weight.cast("double"), "path")
+    capacity = F.col(SUPPLY) * max_epochs
+    weight, so_far, all_weight = map(F.col, ("weight", "weight_so_far", "all_weight"))
+    timed = nodes.withColumn("lasts", capacity / weight.cast("double"))
+    summed = (
+        OrderedGroups(timed, ["parent"], ["lasts", "path"])
+        .with_running_sum("capacity_so_far", capacity)
+        .with_running_sum("weight_so_far", weight, total="all_weight")
+        .rows
+    )
 
-    def total(value: Column, first: int, last: int) -> Column:
-        return F.zeroifnull(F.sum(value).over(siblings.rowsBetween(first, last))).cast("double")
+    def ratio(part: Column, whole: Column) -> Column:
+        return F.try_divide(part.cast("double"), whole.cast("double"))
 
-    begin, end = Window.unboundedPreceding, Window.unboundedFollowing
-    offer = (F.col("to_share") - total(capacity, begin, -1)) * (weight / total(weight, 0, end))
-    open_weight = F.when(~F.col("is_short"), weight)
-    rest = F.col("to_share") - total(F.when(F.col("is_short"), capacity), begin, end)
+    left = F.col("to_share") - (F.col("capacity_so_far") - capacity)
+    short = summed.where(left * ratio(weight, all_weight - so_far + weight) >= capacity)
+    taken = short.groupBy("parent").agg(F.max(so_far), F.max("capacity_so_far"))
+    short_weight, short_tokens = map(F.zeroifnull, ("short_weight", "short_tokens"))
 
-    def handed_out(last: int) -> Column:
-        share = F.try_divide(total(open_weight, begin, last), total(open_weight, begin, end))
-        return F.round(rest * share).cast("long")
+    def handed_out(up_to: Column) -> Column:
+        share = ratio(up_to - short_weight, all_weight - short_weight)
+        return F.round((F.col("to_share") - short_tokens) * share).cast("long")
 
-    share = F.when(~F.col("is_short"), handed_out(0) - handed_out(-1))
-    return nodes.withColumn("is_short", offer >= capacity).select(
+    share = F.when(so_far > short_weight, handed_out(so_far) - handed_out(so_far - weight))
+    return lookup(summed, taken.toDF("parent", "short_weight", "short_tokens"), ["parent"]).select(
         "path", SUPPLY, F.least(share, capacity).alias("budget")
     )
 

@@ -1,11 +1,20 @@
 """Budgets over a tree of domains, languages and sources, and the draws that fill them."""
 
+import random
+import time
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from sitegauge.llm import queries, recipe
-from sitegauge.llm.mixing import SUPPLY, drawn_documents, mix_to_weights, weights_by_name
+from sitegauge.llm.mixing import (
+    SUPPLY,
+    drawn_documents,
+    leaf_budgets,
+    mix_to_weights,
+    weights_by_name,
+)
 from tests.llm.support import physical_plan
 from tests.support import frame
 
@@ -51,6 +60,49 @@ def test_epochs_repeat_a_small_leaf_up_to_the_limit_and_end_inside_a_document(sp
     assert len({(row.doc_id, row.epoch) for row in rows}) == len(rows)
 
 
+def plain_budgets(supply, budget, epochs, path=()):
+    """Each leaf's budget, where a node weighs the last digit of its name, by repeated sharing."""
+
+    def capacity(node):
+        below = [leaf for leaf in supply if leaf[: len(node)] == node]
+        return epochs * sum(supply[leaf] for leaf in below if all(n[-1] != "0" for n in leaf))
+
+    if path in supply:
+        return {path: budget}
+    children = {leaf[: len(path) + 1] for leaf in supply if leaf[: len(path)] == path}
+    weights, shares = {node: int(node[-1][-1]) for node in children if capacity(node)}, {}
+    while weights:
+        unit = (budget - sum(shares.values())) / sum(weights.values())
+        short = {node: capacity(node) for node in weights if unit * weights[node] >= capacity(node)}
+        shares |= short or {node: unit * weight for node, weight in weights.items()}
+        weights = {node: weight for node, weight in weights.items() if node not in shares}
+    below = (plain_budgets(supply, share, epochs, node) for node, share in shares.items())
+    return {leaf: tokens for budgets in below for leaf, tokens in budgets.items()}
+
+
+@pytest.mark.parametrize(("epochs", "share"), [(1, 0.4), (3, 1.5)])
+def test_random_trees_equal_a_plain_recursion(spark, cluster_like, epochs, share):
+    chance, levels = random.Random(epochs), ["domain", "lang", "source"]
+    paths = [tuple(str(chance.randrange(size)) for size in (30, 5, 12)) for _ in range(500)]
+    supply = {path: int(10 ** chance.uniform(1, 5)) for path in paths}
+    docs = frame(spark, SCHEMA, [(n, *path, supply[path]) for n, path in enumerate(supply)])
+    weights = {level: F.col(level).cast("int") % 10 for level in levels}
+    budget = int(share * sum(supply.values()))
+    taken = taken_by(mix_to_weights(docs, weights, budget, epochs).collect(), *levels)
+    expected = plain_budgets(supply, budget, epochs)
+    assert taken.total() == budget
+    assert all(abs(taken["/".join(path)] - expected.get(path, 0)) <= 3 for path in supply)
+    assert 50 < sum(tokens == epochs * supply[path] for path, tokens in expected.items()) < 300
+
+
+def test_a_parent_of_very_many_sources_takes_seconds(spark):
+    path, supply = F.array(F.col("id").cast("string")), 1 + F.col("id") % 1000
+    leaves, start = spark.range(200_000).select(path, supply).toDF("path", SUPPLY), time.monotonic()
+    budgets = leaf_budgets(leaves, {"source": F.lit(1)}, 75_050_000, max_epochs=1)
+    assert budgets.where(F.col("budget") == F.least(SUPPLY, F.lit(500))).count() == 200_000
+    assert time.monotonic() - start < 60
+
+
 def test_draws_are_a_prefix_that_only_the_seed_decides(spark, cluster_like):
     docs = corpus(spark, {"web/en/a": 3000})
 
