@@ -2,6 +2,26 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from functools import cache
+from importlib import resources
+from itertools import product
+from typing import NamedTuple
+
+# For each licence that is kept as a file, the opening words of a paragraph that no relative of it
+# has. That paragraph stands for the licence inside a longer document.
+_SIGNATURES = {
+    "Apache-2.0": '"License" shall mean the terms and conditions for use',
+    "CC0-1.0": "For these and/or other purposes and motivations",
+    "GPL-2.0": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "GPL-3.0": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "MPL-2.0": '1.12. "Secondary License" means',
+}
+
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without
 restriction, including without limitation the rights to use, copy, modify, merge, publish,
@@ -79,9 +99,17 @@ WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A
 See the {name} for more details. You should have received a copy of the {name} along with this
 program. If not, see"""
 
+_AGPL_PREAMBLE = """The GNU Affero General Public License is a free, copyleft license for software
+and other kinds of works, specifically designed to ensure cooperation with the community in the case
+of network server software."""
+
+_CC_ACCEPTANCE = """By exercising the Licensed Rights (defined below), You accept and agree to be
+bound by the terms and conditions of this {name} Public License ("Public License")."""
+
 # Abbreviation, full name and versions of each GNU licence.
 _GNU_LICENSES = [
     ("GPL", "GNU General Public License", ["2", "3"]),
+    ("LGPL", "GNU Library General Public License", ["2"]),
     ("LGPL", "GNU Lesser General Public License", ["2.1", "3"]),
     ("AGPL", "GNU Affero General Public License", ["3"]),
 ]
@@ -99,18 +127,57 @@ _NOTICES = [
 ]
 
 
-def default_templates() -> list[tuple[str, str]]:
-    """(licence id, text) pairs: whole texts, their telling paragraphs, and one-line notices."""
+class Template(NamedTuple):
+    """A `text` that shows a `license`. A passage must hold all its `names` word for word."""
+
+    license: str
+    text: str
+    names: tuple[str, ...] = ()
+
+
+@cache
+def default_templates() -> tuple[Template, ...]:
+    """Whole texts, their telling paragraphs, file headers and one-line notices."""
     texts = {
         "MIT": [MIT, _MIT_GRANT],
         "ISC": [ISC, _ISC_GRANT],
         "BSD-2-Clause": [BSD_2_CLAUSE, _BSD_GRANT],
         "BSD-3-Clause": [BSD_3_CLAUSE, f"{_BSD_GRANT}\n{_BSD_NO_ENDORSEMENT}", _BSD_NO_ENDORSEMENT],
-        "Apache-2.0": [APACHE_HEADER, _APACHE_OPENING],
-        "MPL-2.0": [_MPL_HEADER],
-        "Unlicense": ["This is free and unencumbered software released into the public domain."],
-        "LicenseRef-All-Rights-Reserved": ["All rights reserved."],
+        "AGPL-3.0": [_AGPL_PREAMBLE],
     }
+    whole = (Template(name, text) for name, variants in texts.items() for text in variants)
+    return (*whole, *_long_licenses(), *_headers(), *_notices())
+
+
+def long_texts() -> dict[str, str]:
+    """The full texts that are kept as files, by licence id."""
+    files = sorted((resources.files(__package__) / "license_texts").iterdir(), key=str)
+    return {file.name.removesuffix(".txt"): file.read_text("utf-8") for file in files}
+
+
+def _long_licenses() -> Iterator[Template]:
+    for license_id, text in long_texts().items():
+        signature = _SIGNATURES[license_id]
+        paragraphs = (" ".join(paragraph.split()) for paragraph in text.split("\n\n"))
+        for passage in (text, next(each for each in paragraphs if each.startswith(signature))):
+            yield Template(license_id, passage, (signature,))
+
+
+def _headers() -> Iterator[Template]:
+    for text in (APACHE_HEADER, _APACHE_OPENING):
+        yield Template("Apache-2.0", text, ("Apache License, Version 2.0",))
+    yield Template("MPL-2.0", _MPL_HEADER, ("Mozilla Public License, v. 2.0",))
+    unlicense = "This is free and unencumbered software released into the public domain."
+    yield Template("Unlicense", unlicense, ("public domain",))
+    yield Template("LicenseRef-All-Rights-Reserved", "All rights reserved.", ("rights reserved",))
+    for short, name, versions in _GNU_LICENSES:
+        for version in versions:
+            opening = _GNU_OPENING.format(name=name, version=version)
+            for text in (opening, f"{opening}\n\n{_GNU_DISCLAIMER.format(name=name)}"):
+                yield Template(f"{short}-{float(version)}", text, (name, f"version {version}"))
+
+
+def _notices() -> Iterator[Template]:
     names = {
         "MIT": ["the MIT License"],
         "ISC": ["the ISC License"],
@@ -122,16 +189,15 @@ def default_templates() -> list[tuple[str, str]]:
     }
     for short, name, versions in _GNU_LICENSES:
         for version in versions:
-            license_id = f"{short}-{float(version)}"
-            opening = _GNU_OPENING.format(name=name, version=version)
-            texts[license_id] = [f"{opening}\n\n{_GNU_DISCLAIMER.format(name=name)}", opening]
-            names[license_id] = [f"the {name}, version {version}", f"the GNU {short} v{version}"]
+            spellings = [f"the {name}, version {version}", f"the GNU {short} v{version}"]
+            names[f"{short}-{float(version)}"] = spellings
     for code in _CC_LICENSES:
         terms = "-".join(_CC_TERMS[term] for term in code.split("-"))
-        spelled_out = f"a Creative Commons {terms} 4.0 International License"
-        names[f"CC-{code}-4.0"] = [f"CC {code} 4.0", spelled_out]
+        name = f"Creative Commons {terms} 4.0 International"
+        names[f"CC-{code}-4.0"] = [f"CC {code} 4.0", f"a {name} License"]
+        yield Template(f"CC-{code}-4.0", _CC_ACCEPTANCE.format(name=name), (name,))
     for license_id, spellings in names.items():
-        notices = [notice.format(name) for name in spellings for notice in _NOTICES]
         tag = f"SPDX-License-Identifier: {license_id}"
-        texts[license_id] = [*texts.get(license_id, []), *notices, tag]
-    return [(license_id, text) for license_id, variants in texts.items() for text in variants]
+        yield Template(license_id, tag, (tag,))
+        for name, notice in product(spellings, _NOTICES):
+            yield Template(license_id, notice.format(name), (re.sub("^(the|a) ", "", name),))

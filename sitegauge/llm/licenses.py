@@ -10,6 +10,10 @@ templates of a passage through an equi-join on its size.
 The same bound says how many of a template's bigrams a match may lack. Of one more than that, it
 must have at least one. The longest are taken as these *telling* bigrams, since prose seldom holds
 them, and a text without any is not cut into passages at all. No text is ever shuffled.
+
+A short notice is mostly a carrier phrase, which alone can reach the threshold. So a template may
+list *names*, such as the licence's name and version. A passage must then share all their bigrams,
+and must not add a denial such as "not".
 """
 
 from __future__ import annotations
@@ -20,7 +24,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitegauge.llm.license_templates import default_templates
+from sitegauge.folders import materialize
+from sitegauge.llm.license_templates import Template, default_templates
 from sitegauge.operators.frames import with_pinned_column
 
 MIN_DICE = 0.8
@@ -36,6 +41,9 @@ _VARIABLE_PARTS = (
 )
 _WORD = r"[\p{L}\p{N}]+(?:\.\d+)?"
 
+# Words that turn a notice into its opposite. A word ends at an apostrophe.
+_DENIALS = ["not", "never", "no", "neither", "nor", "isn", "aren", "formerly", "previously"]
+
 # What separates paragraphs, lines and sentences.
 _BREAKS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"[.!?|]\s")
 
@@ -45,7 +53,7 @@ _TOLERANCE = 1e-9
 
 def scan_licenses(
     docs: DataFrame,
-    templates: Sequence[tuple[str, str]] | None = None,
+    templates: Sequence[Template | tuple[str, str]] | None = None,
     min_dice: float = MIN_DICE,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -59,13 +67,13 @@ def scan_licenses(
     ties go to the smaller licence id.
 
     A document without a match, also a null or empty one, has a null `license`, a `dice` of 0 and
-    no matches. Rows that share an id, or lack one, count as one document. Other columns are
-    ignored, and texts are read whole.
+    no matches. Rows that share an id, or lack one, count as one document, and an empty table gives
+    no rows. Other columns are ignored, and texts are read whole.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1.")
     size_ratio = min_dice / (2 - min_dice) - _TOLERANCE
-    templates = default_templates() if templates is None else templates
+    templates = default_templates() if templates is None else [Template(*t) for t in templates]
     known = _template_table(docs.sparkSession, templates, size_ratio)
     docs = docs.select(id_column, F.col(text_column).cast("string")).toDF("id", "text")
 
@@ -76,6 +84,8 @@ def scan_licenses(
         _passages(docs, known, size_ratio)
         .join(F.broadcast(by_size), "size")
         .join(F.broadcast(known), "template")
+        .where(F.size(F.array_except("required", "bigrams")) == 0)
+        .where((F.size("required") == 0) | (F.size(F.array_except("denials", "own_denials")) == 0))
         .withColumn("shared", F.size(F.array_intersect("bigrams", "template_bigrams")))
         .withColumn("dice", 2 * F.col("shared") / (F.col("size") + F.col("template_size")))
         .where(F.col("dice") >= min_dice - _TOLERANCE)
@@ -90,38 +100,54 @@ def normalise(text: Column) -> Column:
 
 
 def _with_words(rows: DataFrame, passage: Column) -> DataFrame:
-    return with_pinned_column(rows, "words", F.regexp_extract_all(passage, F.lit(_WORD), 0))
+    return with_pinned_column(rows, "words", _words(passage))
+
+
+def _words(passage: Column) -> Column:
+    return F.regexp_extract_all(passage, F.lit(_WORD), 0)
 
 
-def _each_bigram(value: Callable[[Column, Column], Column]) -> Column:
-    """The `value` of every two neighbours among `words`."""
-    words = F.col("words")
+def _denials() -> Column:
+    return F.array_intersect(F.lit(_DENIALS), "words")
+
+
+def _each_bigram(value: Callable[[Column, Column], Column], words: Column | None = None) -> Column:
+    """The `value` of every two neighbours among `words`, by default the column of that name."""
+    words = F.col("words") if words is None else words
     following = F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0)))
     return F.transform(following, lambda word, place: value(words[place], word))
 
 
 def _template_table(
-    spark: SparkSession, templates: Sequence[tuple[str, str]], size_ratio: float
+    spark: SparkSession, templates: Sequence[Template], size_ratio: float
 ) -> DataFrame:
-    """Each template's distinct bigrams as 64-bit hashes, and the `telling` ones among them."""
-    if sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARS:
+    """Each template's distinct bigrams as 64-bit hashes, and the `telling` and `required` ones."""
+    if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"The templates exceed {MAX_TEMPLATE_CHARS} characters.")
-    pairs = F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>")
-    rows = spark.range(1, numPartitions=1).select(F.posexplode(pairs).alias("template", "pair"))
+    listed = json.dumps([[license_id, text, *names] for license_id, text, names in templates])
+    parts = F.posexplode(F.from_json(F.lit(listed), "array<array<string>>"))
+    rows = spark.range(1, numPartitions=1).select(parts.alias("template", "parts"))
+    names = F.transform(F.slice("parts", 3, F.size("parts")), lambda name: _words(normalise(name)))
+    required = F.flatten(F.transform(names, lambda words: _each_bigram(F.xxhash64, words)))
     sized = _each_bigram(lambda a, b: F.struct(F.length(F.concat(a, b)), F.xxhash64(a, b)))
     longest_first = F.sort_array(F.array_distinct(sized), asc=False)["col2"]
     size = F.size("bigrams")
     may_lack = size - F.ceil(size * size_ratio).cast("int")
-    return (
-        _with_words(rows, normalise(F.col("pair")[1]))
+    surest = F.slice(F.array_intersect("bigrams", "required"), 1, 1)
+    telling = F.when(F.size(surest) > 0, surest).otherwise(F.slice("bigrams", 1, may_lack + 1))
+    return materialize(
+        _with_words(rows, normalise(F.col("parts")[1]))
         .transform(with_pinned_column, "bigrams", longest_first)
         .where(size > 0)
+        .withColumn("required", required)
         .select(
             "template",
-            F.col("pair")[0].alias("license"),
+            F.col("parts")[0].alias("license"),
             F.col("bigrams").alias("template_bigrams"),
             size.alias("template_size"),
-            F.slice("bigrams", 1, may_lack + 1).alias("telling"),
+            telling.alias("telling"),
+            "required",
+            _denials().alias("own_denials"),
         )
     )
 
@@ -144,7 +170,8 @@ def _passages(docs: DataFrame, known: DataFrame, size_ratio: float) -> DataFrame
         .withColumn("size", F.size("bigrams"))
         .transform(with_pinned_column, "bigrams", _bigrams_among(known, "template_bigrams"))
         .where(F.size("bigrams") >= F.col("size") * size_ratio)
-        .select("id", F.xxhash64("size", "bigrams").alias("passage"), "size", "bigrams")
+        .select("id", "size", "bigrams", _denials().alias("denials"))
+        .withColumn("passage", F.xxhash64("size", "bigrams", "denials"))
     )
 
 

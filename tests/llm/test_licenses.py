@@ -1,7 +1,9 @@
 """Licence scans. The documents and copyright holders are made up for the tests."""
 
 import random
+import re
 import textwrap
+from itertools import pairwise
 
 import pytest
 
@@ -31,6 +33,13 @@ CASES = [
     ("Home | About us | Licensed under CC BY-SA 4.0 | Contact the editors", "CC-BY-SA-4.0"),
     ("# SPDX-License-Identifier: LGPL-2.1", "LGPL-2.1"),
     ("This work is licensed under the Example Company License.", None),
+    ("This project is released under the terms of the EULA.", None),
+    ("This project is released under the terms of the Eclipse License.", None),
+    ("This work is licensed under CC BY-NC 3.0.", None),
+    ("Not licensed under the MIT License.", None),
+    ("This work isn't licensed under the GNU General Public License, version 3", None),
+    ("SPDX-License-Identifier: CC-BY-NC-SA-2.5", None),
+    (license_templates.APACHE_HEADER.replace("2.0", "1.1"), None),
     ("She studied at MIT and holds a license to drive.", None),
 ]
 
@@ -41,27 +50,48 @@ def test_texts_headers_and_notices_are_told_apart(spark):
     assert "LicenseRef-All-Rights-Reserved" in [match.license for match in found[3].matches]
 
 
-@pytest.mark.parametrize("min_dice", [0.5, 0.8])
-def test_size_bounds_lose_no_match_that_brute_force_finds(spark, min_dice):
+def test_full_texts_are_found_alone_and_inside_a_longer_text(spark):
+    texts = license_templates.long_texts() | {
+        "MIT": license_templates.MIT,
+        "ISC": license_templates.ISC,
+        "BSD-2-Clause": license_templates.BSD_2_CLAUSE,
+        "BSD-3-Clause": license_templates.BSD_3_CLAUSE,
+    }
+    inside = [f"{LONG_TEXT[:90_000]}\n\n{text}\n\n{SENTENCE}" for text in texts.values()]
+    found = scan_licenses(numbered(spark, [*texts.values(), *inside])).orderBy("doc_id").collect()
+    assert [(row.license, row.dice) for row in found] == [(name, 1) for name in texts] * 2
+
+
+@pytest.mark.parametrize(("min_dice", "passages"), [(0.5, 1), (0.8, 1), (0.8, 5)])
+def test_size_bounds_lose_no_match_that_brute_force_finds(spark, min_dice, passages):
     chance = random.Random(1)
 
     def phrase():
         return " ".join(chance.choices(["red", "green", "blue", "black"], k=chance.randint(1, 16)))
 
     def bigrams(text):
-        return set(zip(text.split(), text.split()[1:]))
+        return set(pairwise(re.findall("[a-z]+", text)))
 
     def dice(a, b):
         return 2 * len(bigrams(a) & bigrams(b)) / max(1, len(bigrams(a)) + len(bigrams(b)))
 
-    templates = [(f"L{number}", phrase()) for number in range(8)]
-    texts = [phrase() for _ in range(200)]
-    expected = []
-    for number, text in enumerate(texts):
-        least, name = min((-dice(text, template), name) for name, template in templates)
-        expected.append((number, name, -least) if -least >= min_dice else (number, None, 0.0))
-    found = scan_licenses(numbered(spark, texts), templates, min_dice).orderBy("doc_id")
-    assert [row[:3] for row in found.collect()] == expected
+    def matches(text):
+        best = {}
+        for passage in [text, *text.split("\n\n"), *text.split("\n"), *text.split(". ")]:
+            least, name = min((-dice(passage, own), name) for name, own in templates.items())
+            if -least >= min_dice:
+                figures = (len(bigrams(passage) & bigrams(templates[name])), -least)
+                best[name] = tuple(map(max, figures, best.get(name, figures)))
+        return [(name, best[name][1]) for name in sorted(best, key=lambda n: (-best[n][0], n))]
+
+    def document():
+        return "".join(chance.choice(["\n\n", "\n", ". "]) + phrase() for _ in range(passages))
+
+    templates = {f"L{number}": phrase() for number in range(8)}
+    texts = [document() for _ in range(200)]
+    expected = [(*(own[0] if own else (None, 0.0)), own) for own in map(matches, texts)]
+    found = scan_licenses(numbered(spark, texts), list(templates.items()), min_dice)
+    assert [row[1:] for row in found.orderBy("doc_id").collect()] == expected
 
 
 def test_a_match_may_lack_all_but_one_of_the_longest_bigrams(spark):
