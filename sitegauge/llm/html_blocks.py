@@ -1,7 +1,7 @@
 """Cutting a page into blocks of text, in one pass that takes linear time on any markup.
 
-What the markup itself declares to be page furniture, such as `<nav>` or `class="sidebar"`, is left
-out here. Everything else is for the block rules to judge.
+No block is left out here. What tags and names say about it, such as `<nav>` or `class="sidebar"`,
+is noted as evidence for the block rules.
 """
 
 from __future__ import annotations
@@ -10,11 +10,14 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from enum import IntEnum
+from functools import lru_cache
 
 # No alternative can fail once it has begun, so nothing is scanned twice.
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
-      | <(?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s>])(?![^>]*/>)
+      | <(?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s>])
+        (?![^>]*["'\s]/>(?![^<]*</(?P=raw)))
         .*?(?:</(?P=raw)(?=[\s>])[^>]*>?|\Z)
       | <(?P<closes>/?)(?P<tag>[a-z][^\s/>]*)
         (?P<attributes>(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?
@@ -29,6 +32,7 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_TITLE_RANKS = {"h1": 2, "main": 2, "h2": 1, "article": 1}
 _VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 _BLOCK_TAGS = HEADINGS | set(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset
@@ -41,30 +45,65 @@ _ENDED_BY = {"p": _BLOCK_TAGS, "li": {"li"}, "tr": {"tr"}}
 _ENDED_BY |= dict.fromkeys(["dd", "dt"], {"dd", "dt"}) | dict.fromkeys(HEADINGS, HEADINGS | {"p"})
 _ENDED_BY |= dict.fromkeys(["td", "th"], {"td", "th", "tr"})
 
-# Tags, and words in a class, id or role, that declare page furniture or the main content.
-_FURNITURE_TAGS = set("aside button dialog footer form header menu nav select svg template".split())
-_FURNITURE_WORDS = set(
-    """ad ads advert adverts advertisement advertising aside banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright dialog discussion foot
-    footer gdpr header login masthead menu modal nav navbar navigation newsletter notice pager
-    pagination popup promo recommended related replies reply share sharing side sidebar signup
-    social sponsor sponsored subscribe toolbar topbar widget""".split()
+# The tags and roles that declare page furniture.
+_FURNITURE_TAGS = set("aside button dialog footer header menu nav select svg template".split())
+_FURNITURE_ROLES = {"banner", "complementary", "contentinfo", "dialog", "navigation", "search"}
+
+# Words in a class or id: for reader comments, other furniture and the main content.
+_COMMENT_WORDS = {"comment", "commentlist", "comments", "disqus", "replies", "reply", "respond"}
+_FURNITURE_WORDS = _COMMENT_WORDS | set(
+    """ad ads advert adverts advertisement advertising aside banner breadcrumb breadcrumbs consent
+    cookie cookies copyright dialog foot footer gdpr header login masthead menu modal nav navbar
+    navigation newsletter notice pager pagination popup promo recommended related share sharing side
+    sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 _CONTENT_WORDS = {"article", "content", "entry", "main", "post", "story"}
 
+# Words that only say where or how something is laid out.
+_LAYOUT_WORDS = _CONTENT_WORDS | set(
+    """area articles bar block body bottom box buttons col column container form global inner item
+    left links list outer page panel posts primary right secondary section site slot stories text
+    thread top unit wrap wrapper""".split()
+)
+
+# A name with one of these tells a state or a topic, as "has-sidebar" and "tag-cookies" do.
+_STATE_WORDS = set("category closed free has is no not open tag topic with without".split())
+
+
+class Doubt(IntEnum):
+    """How strongly an element's own markup speaks against it."""
+
+    NONE = 0
+    # A furniture word among others that may change its sense, as in "side-effects".
+    HINTED = 1
+    # A form, or a name that can mean nothing but furniture, such as "left-sidebar".
+    NAMED = 2
+    # A tag or role for furniture, a hidden element, or an article inside another.
+    DECLARED = 3
+
 
 @dataclass(eq=False)
 class Element:
-    """An element of the page. `free_chars` is its text outside of links and inner furniture."""
+    """An element of the page.
+
+    `free_chars` is its text outside of links and inner furniture. `title_rank` is that of the best
+    title in it, `free_rank` the same outside of inner furniture. `suspect` is the nearest element
+    around it that is hinted to be furniture.
+    """
 
     tag: str
     parent: Element | None = None
-    is_furniture: bool = False
+    doubt: Doubt = Doubt.NONE
     is_inner_header: bool = False
     names_content: bool = False
-    holds_title: bool = False
+    is_furniture: bool = False
     free_chars: int = 0
 
+    @property
+    def holds_title(self) -> bool:
+        """Whether an `<h1>` or `<main>` lies in it."""
+        return self.title_rank == _TITLE_RANKS["h1"]
+
     def __post_init__(self):
         above = self.parent
         self.depth = above.depth + 1 if above else 0
@@ -72,6 +111,9 @@ class Element:
         self.in_link = bool(above) and above.in_link
         self.article = self if self.tag == "article" else above and above.article
         self.content = self if self.names_content else above and above.content
+        self.in_code = self.tag in ("code", "pre") or bool(above) and above.in_code
+        self.title_rank = self.free_rank = _TITLE_RANKS.get(self.tag, 0)
+        self.suspect: Element | None = None
 
 
 @dataclass(eq=False)
@@ -83,10 +125,11 @@ class Block:
     runs: list[tuple[Element, str]] = field(default_factory=list)
     text: str = ""
     link_chars: int = 0
+    is_furniture: bool = False
 
 
 def page_blocks(page: str) -> list[Block]:
-    """The page's blocks in order, decoded, with single spaces, and without furniture."""
+    """The page's blocks in order, decoded and with single spaces."""
     reader, position = _Reader(), 0
     for match in _MARKUP.finditer(page):
         reader.add_text(page[position : match.start()])
@@ -141,8 +184,10 @@ class _Reader:
         while 0 <= still_open < self._open_tags[tag]:
             closed, self._top = self._top, self._top.parent
             self._open_tags[closed.tag] -= 1
-            self._top.holds_title |= closed.holds_title
-            self._top.free_chars += 0 if closed.is_furniture else closed.free_chars
+            self._top.title_rank = max(self._top.title_rank, closed.title_rank)
+            if closed.doubt < Doubt.NAMED:
+                self._top.free_chars += closed.free_chars
+                self._top.free_rank = max(self._top.free_rank, closed.free_rank)
         if not self._blocks[-1].runs:
             self._blocks[-1].joint = min(self._blocks[-1].joint, self._top.depth)
 
@@ -150,13 +195,12 @@ class _Reader:
         while self._top.parent:
             self.close(self._top.tag)
         for element in self._elements:
-            # A form or a "with-sidebar" around the title and the bulk of the text is only layout.
-            is_layout = element.holds_title and element.free_chars > self._top.free_chars
-            is_own = element.is_furniture or (element.is_inner_header and not element.holds_title)
-            element.is_furniture = not is_layout and (is_own or element.parent.is_furniture)
+            self._weigh(element)
         kept, joint = [], 0
         for block in self._blocks:
             runs = [run for run in block.runs if not run[0].is_furniture]
+            block.is_furniture = not any(text.strip() for _, text in runs)
+            runs = block.runs if block.is_furniture else runs
             block.text = " ".join("".join(text for _, text in runs).split())
             block.link_chars = sum(len(text.strip()) for element, text in runs if element.in_link)
             joint = block.joint = min(joint, block.joint)
@@ -165,28 +209,64 @@ class _Reader:
                 joint = block.element.depth
         return kept
 
+    def _weigh(self, element: Element) -> None:
+        """Settle the doubt about an element, once that about its parent is settled."""
+        above, doubt = element.parent, element.doubt
+        if (doubt or above.is_furniture) and self._is_layout(element):
+            return
+        is_own = doubt >= Doubt.NAMED or (element.is_inner_header and not element.holds_title)
+        element.is_furniture = is_own or above.is_furniture
+        if not element.holds_title:
+            element.suspect = element if doubt == Doubt.HINTED else above.suspect
+
+    def _is_layout(self, element: Element) -> bool:
+        """Whether it has more text than the page has outside of furniture, and as good a title."""
+        page, is_named = self._top, element.doubt == Doubt.NAMED
+        may_wrap = is_named and not element.parent.is_furniture
+        least_rank = max(page.free_rank, element.tag != "form")
+        is_titled = element.holds_title or (may_wrap and element.title_rank >= least_rank)
+        return is_titled and element.free_chars > page.free_chars
+
     def _end_block(self) -> None:
         if self._blocks[-1].runs:
             self._blocks.append(Block(self._top, self._top.depth))
 
 
 def _element(tag: str, attributes: str, parent: Element) -> Element:
-    values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
+    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    words = set() if tag in ("html", "body") else set(map(str.lower, _NAME_PART.findall(names)))
-    furniture = (words & _FURNITURE_WORDS) | ({tag} & _FURNITURE_TAGS)
-    is_inner_header = bool(parent.content) and furniture == {"header"}
-    if is_inner_header or tag in HEADINGS:
-        furniture.clear()
+    is_plain = tag in ("html", "body") or tag in HEADINGS or parent.in_code
+    doubt, words, names_content = _read_names("" if is_plain else names)
+    names_content = (names_content or tag in _CONTENT_WORDS) and tag in _BLOCK_TAGS
+    if doubt == Doubt.HINTED and tag not in _BLOCK_TAGS:
+        doubt = Doubt.NONE
+    doubt = Doubt.NAMED if tag == "form" else Doubt.DECLARED if tag in _FURNITURE_TAGS else doubt
+    is_inner_header = bool(parent.content) and words | ({tag} & _FURNITURE_TAGS) == {"header"}
+    if is_inner_header:
+        doubt = Doubt.NONE
     is_hidden = "hidden" in values or _INVISIBLE.search(values.get("style", ""))
-    is_reader_comment = tag == "article" and parent.article
-    element = Element(
-        tag,
-        parent,
-        is_furniture=bool(furniture or is_hidden or is_reader_comment),
-        is_inner_header=is_inner_header and not parent.article and tag not in HEADINGS,
-        names_content=bool((words | {tag}) & _CONTENT_WORDS) and tag in _BLOCK_TAGS - HEADINGS,
-        holds_title=tag in ("h1", "main"),
-    )
-    element.in_link |= tag == "a" and "href" in values
+    if is_hidden or values.get("role") in _FURNITURE_ROLES or (tag == "article" and parent.article):
+        doubt = Doubt.DECLARED
+    element = Element(tag, parent, doubt, is_inner_header and not parent.article, names_content)
+    is_own_anchor = parent.block.tag in HEADINGS and values.get("href", "").startswith("#")
+    element.in_link |= tag == "a" and "href" in values and not is_own_anchor
     return element
+
+
+@lru_cache(maxsize=4096)
+def _read_names(names: str) -> tuple[Doubt, frozenset[str], bool]:
+    """The doubt that an element's names raise, their furniture words, and if one means content."""
+    doubt, found, names_content = Doubt.NONE, frozenset(), False
+    for name in names.split():
+        words = set(map(str.lower, _NAME_PART.findall(name)))
+        if words & _STATE_WORDS:
+            continue
+        if words & _FURNITURE_WORDS:
+            is_clear = words & _COMMENT_WORDS or words - _FURNITURE_WORDS <= _LAYOUT_WORDS
+            doubt = max(doubt, Doubt.NAMED if is_clear else Doubt.HINTED)
+            found |= words & _FURNITURE_WORDS
+        else:
+            names_content |= bool(words & _CONTENT_WORDS)
+    if names_content and not found & _COMMENT_WORDS:
+        doubt = min(doubt, Doubt.HINTED)
+    return doubt, found, names_content

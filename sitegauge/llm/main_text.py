@@ -3,11 +3,16 @@
 The first pass decides the clear cases by link density, length and stop-word density. In the second
 pass each ambiguous block inherits the label of its nearest decided neighbours. The approach is that
 of Pomikálek, "Removing Boilerplate and Duplicate Content from Web Corpora" (2011).
+
+Markup is evidence in both passes. Inside the part that a page marks as its content, less text is
+needed to count as running text. A name that merely hints at furniture is outweighed by running
+text, and otherwise keeps a block from inheriting from outside.
 """
 
 from __future__ import annotations
 
 import math
+import re
 import string
 from collections.abc import Iterable, Iterator, Set
 from enum import Enum
@@ -39,6 +44,14 @@ _MIN_CONTENT_SHARE = 0.25
 _TEXT_TAGS = HEADINGS | {"blockquote", "dd", "li", "p", "pre"}
 _PUNCTUATION = string.punctuation + "«»‘’“”„¡¿…"
 
+# The heading of the readers' part, such as "3 Comments". Group 1 is their number, if it is given.
+_COMMENTS_HEADING = re.compile(
+    r"(?:(\d+|no|one) (?:comments?|responses?|repl(?:y|ies)|thoughts?)(?: (?:on|to) .*)?"
+    r"|(?:reader )?comments|leave a (?:comment|reply)|(?:\d+ )?[ck]omm?enta(?:re|ires|rios))"
+    r"(?: \(\d+\))?:?",
+    re.IGNORECASE,
+)
+
 
 class Label(Enum):
     """What the first pass makes of a block. Only the first two are decided."""
@@ -55,8 +68,9 @@ def extract_main_text(
     """Add `text`: the page's article, its blocks in page order and joined by two line breaks.
 
     Markup is dropped, character references are decoded, and white space within a block becomes one
-    space. Every row is kept and its whole page is read, however broken. A page that is null, empty
-    or all boilerplate has an empty text. An input column named `text` is replaced.
+    space. Every row is kept and its whole page is read, however long or broken, so repeated rows
+    agree and an empty table stays empty. A page that is null, empty or all boilerplate has an empty
+    text. An input column named `text` is replaced.
     """
     return with_text_columns(
         pages,
@@ -68,45 +82,111 @@ def extract_main_text(
 
 def main_text(page: str, stop_words: Set[str] = STOP_WORDS) -> str:
     """The main text of one page."""
-    blocks, is_marked = _marked_content(page_blocks(page))
-    labels = [classify(block, stop_words, is_marked) for block in blocks]
-    if Label.GOOD not in labels:
-        _promote_longest(blocks, labels)
-    labels = _inherit(blocks, labels, edge=Label.GOOD if is_marked else Label.BAD)
+    blocks = page_blocks(page)
+    _mark_comments(blocks)
+    content = marked_content([block for block in blocks if not block.is_furniture], stop_words)
+    labels = second_pass(blocks, first_pass(blocks, content, stop_words), content)
     return "\n\n".join(block.text for block, label in zip(blocks, labels) if label is Label.GOOD)
 
 
-def classify(block: Block, stop_words: Set[str], is_marked: bool) -> Label:
-    """The first pass: a block's label from the block alone."""
-    length = len(block.text)
+def first_pass(blocks: list[Block], content: Set[Block], stop_words: Set[str]) -> list[Label]:
+    """Each block's label from the block alone, and from whether it lies in the marked `content`.
+
+    A short article, or one in a language without a stop list, has no sure running text. Then its
+    longest block is taken for it.
+    """
+    labels = [_classify(block, content, stop_words) for block in blocks]
+    if Label.GOOD not in labels:
+        eligible = [at for at, label in enumerate(labels) if label is not Label.BAD]
+        longest = max(eligible, key=lambda at: len(blocks[at].text), default=None)
+        if longest is not None and (content or len(blocks[longest].text) >= SHORT_BELOW_CHARS):
+            labels[longest] = Label.GOOD
+    return labels
+
+
+def _classify(block: Block, content: Set[Block], stop_words: Set[str]) -> Label:
+    length, is_marked = len(block.text), block in content
+    if block.is_furniture or (content and not is_marked):
+        return Label.BAD
     if is_marked and block.element.tag == "h1":
         return Label.GOOD
     if _is_mostly_links(block) or _is_imprint(block):
         return Label.BAD
     if length < SHORT_BELOW_CHARS:
         return Label.UNCLEAR
-    words = block.text.lower().split()
-    density = sum(word.strip(_PUNCTUATION) in stop_words for word in words) / len(words)
-    if density >= MIN_STOP_WORD_DENSITY:
-        return Label.GOOD if length >= LONG_FROM_CHARS else Label.FAIR
+    if _has_stop_words(block, stop_words):
+        return Label.GOOD if is_marked or length >= LONG_FROM_CHARS else Label.FAIR
     return Label.UNCLEAR if is_marked or block.element.tag in _TEXT_TAGS else Label.BAD
 
 
-def _marked_content(blocks: list[Block]) -> tuple[list[Block], bool]:
-    """The blocks that the page's structure sets apart as its content, if any; else all blocks."""
+def _has_stop_words(block: Block, stop_words: Set[str]) -> bool:
+    words = block.text.lower().split()
+    found = sum(word.strip(_PUNCTUATION) in stop_words for word in words)
+    return found >= MIN_STOP_WORD_DENSITY * len(words)
+
+
+def second_pass(blocks: list[Block], labels: list[Label], content: Set[Block]) -> list[Label]:
+    """The labels once every undecided block has inherited one from its nearest decided neighbours.
+
+    Furniture and what lies beside the marked `content` are passed over, as an advert says nothing
+    about the text around it. The edge of that content is a good neighbour, and that of a page a bad
+    one.
+    """
+    in_flow = [
+        (block, label)
+        for block, label in zip(blocks, labels)
+        if (block in content if content else not block.is_furniture)
+    ]
+    flow, decided = [block for block, _ in in_flow], [label for _, label in in_flow]
+    final = dict(zip(flow, _inherit(flow, decided, Label.GOOD if content else Label.BAD)))
+    cleared = {None} | {block.element.suspect for block, label in in_flow if label is Label.GOOD}
+    return [
+        final.get(block, label) if block.element.suspect in cleared else Label.BAD
+        for block, label in zip(blocks, labels)
+    ]
+
+
+def _mark_comments(blocks: list[Block]) -> None:
+    """Make furniture of what follows a heading such as "3 Comments", to the end of its element.
+
+    A heading without a number may also open a section of the article, if another follows it.
+    """
+    region, depth, has_number, has_text = [], 0, False, False
+    for block in [*blocks, None]:
+        tag = block.element.tag if block else "h0"
+        is_peer = bool(region) and tag in HEADINGS and tag <= region[0].element.tag
+        opening = tag in HEADINGS and has_text and _COMMENTS_HEADING.fullmatch(block.text)
+        depth = block.joint if block and len(region) == 1 else depth
+        if not block or is_peer or block.joint < depth:
+            is_section = is_peer and block.joint >= depth and not (has_number or opening)
+            for member in region:
+                member.is_furniture |= not is_section
+            region = []
+        if region or opening:
+            has_number = has_number if region else bool(opening[1])
+            region.append(block)
+        has_text |= bool(block) and not block.is_furniture and len(block.text) >= SHORT_BELOW_CHARS
+
+
+def marked_content(blocks: list[Block], stop_words: Set[str]) -> set[Block]:
+    """The blocks that the page's structure sets apart as its content; none if it does not."""
+    all_chars = _free_chars(blocks)
+    titled = [b for b in blocks if b.element.article and b.element.article.holds_title]
+    if titled:
+        # An article that is little more than its title is outweighed by the running text after it.
+        after = blocks[blocks.index(titled[-1]) + 1 :]
+        prose = _free_chars([block for block in after if _has_stop_words(block, stop_words)])
+        if _free_chars(titled) >= LONG_FROM_CHARS or prose < 2 * LONG_FROM_CHARS:
+            return set(titled)
     for marker in (attrgetter("element.article"), attrgetter("element.content")):
         marked = [block for block in blocks if marker(block)]
-        titled = [b for b in marked if b.element.article and b.element.article.holds_title]
-        if titled:
-            return titled, True
-        if marked and _free_chars(marked) >= _MIN_CONTENT_SHARE * _free_chars(blocks):
+        if marked and _free_chars(marked) >= _MIN_CONTENT_SHARE * all_chars:
             before = blocks[: blocks.index(marked[0])][-1:]
             has_title = any(block.element.tag == "h1" for block in marked)
-            return [b for b in before if b.element.tag == "h1" and not has_title] + marked, True
+            return {b for b in before if b.element.tag == "h1" and not has_title}.union(marked)
     section = _around_title(blocks)
-    if 1 < len(section) < len(blocks) and not any(map(_is_mostly_links, section)):
-        return section, True
-    return blocks, False
+    is_apart = 1 < len(section) < len(blocks) and not any(map(_is_mostly_links, section))
+    return set(section) if is_apart else set()
 
 
 def _around_title(blocks: list[Block]) -> list[Block]:
@@ -140,15 +220,8 @@ def _is_imprint(block: Block) -> bool:
     return len(block.text) < LONG_FROM_CHARS and "©" in block.text and not block.element.article
 
 
-def _promote_longest(blocks: list[Block], labels: list[Label]) -> None:
-    """Give a short article, or one in a language without a stop list, a block to grow from."""
-    lengths = [len(block.text) * (label is not Label.BAD) for block, label in zip(blocks, labels)]
-    if max(lengths, default=0) >= SHORT_BELOW_CHARS:
-        labels[lengths.index(max(lengths))] = Label.GOOD
-
-
 def _inherit(blocks: list[Block], labels: list[Label], edge: Label) -> Iterator[Label]:
-    """The second pass. Beyond the first and the last block lies a neighbour labelled `edge`.
+    """Beyond the first and the last block lies a neighbour labelled `edge`.
 
     Where the two nearest decided neighbours disagree, the one that shares a deeper element with
     the block wins. If that is a draw too, a heading goes with what follows it, a fair block is

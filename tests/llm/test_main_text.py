@@ -1,13 +1,14 @@
 """Main text extraction. All pages are made up for the tests."""
 
 import html
+import random
 import re
 import time
 
 import pytest
 
 from sitegauge.llm import queries
-from sitegauge.llm.main_text import extract_main_text, main_text
+from sitegauge.llm.main_text import STOP_WORDS, Label, extract_main_text, main_text
 from tests.llm.support import LONG_TEXT, SENTENCE, table_rows, with_clashing_columns
 from tests.support import frame
 
@@ -65,6 +66,55 @@ CASES = {
         "<span hidden>no</span><br> <br>next &am</ARTICLE><p",
         ["x <b> &amp; éé bold 1 < 2", "next &am"],
     ),
+    "a state is no name": (
+        f"<h1>Title</h1><div class='content has-sidebar'><p>{PROSE}<p>End.</div>",
+        ["Title", PROSE, "End."],
+    ),
+    "a topic is no name": (
+        f"{LINKS}<article class='post tag-cookies'><h2>Title</h2><p>{PROSE}</article>",
+        ["Title", PROSE],
+    ),
+    "a denial is no name": (
+        f"<article><h1>Title</h1><div class='article-body no-ads'><p>{PROSE}</div></article>",
+        ["Title", PROSE],
+    ),
+    "a form around the whole page": (
+        f"<form>{LINKS}<h2>Title</h2><p>{PROSE}<aside><h2>Us</h2>{OTHER_PROSE}</aside></form>",
+        ["Title", PROSE],
+    ),
+    "running text outweighs a hint, and other text does not": (
+        f"<article><h1>Title</h1><section id=side-effects><h2>Risks</h2><p>{PROSE}</section>"
+        f"<div class=share-this>Tell a friend</div><section id=related-work><p>{OTHER_PROSE[:80]}"
+        "</section></article>",
+        ["Title", "Risks", PROSE, OTHER_PROSE[:80].strip()],
+    ),
+    "anchors of headings and comments in code": (
+        f"<article><h1>Title</h1><h2><a href='#a'>Part</a></h2><p>{PROSE}"
+        "<pre>a = 1 <span class=hljs-comment># one</span></pre></article>",
+        ["Title", "Part", PROSE, "a = 1 # one"],
+    ),
+    "a list of comments": (
+        f"<main><h1>Title</h1><p>{PROSE}<ol class=commentlist><li>{OTHER_PROSE * 2}</ol></main>",
+        ["Title", PROSE],
+    ),
+    "comments under their heading": (
+        f"<main><h1>Title</h1><p>{PROSE}<h3>3 Comments</h3><div><h4>Ann</h4>{OTHER_PROSE}</div>"
+        f"<div>{OTHER_PROSE}</div></main>",
+        ["Title", PROSE],
+    ),
+    "a section about comments": (
+        f"<main><h1>Title</h1><p>{PROSE}<h2>Comments</h2><p>{PROSE}<h2>Loops</h2><p>{PROSE}</main>",
+        ["Title", PROSE, "Comments", PROSE, "Loops", PROSE],
+    ),
+    "scripts whose tag ends in a slash": (
+        "<article><script src=//a.b/>var x=1;</script><script src='a'/>var y;</script>"
+        f"<script src='b'/><p>{PROSE}</article>",
+        [PROSE],
+    ),
+    "an article element around the title alone": (
+        f"<article><h1>Title</h1></article><div><p>{PROSE}<p>{PROSE}</div>{LINKS}",
+        ["Title", PROSE, PROSE],
+    ),
     "nothing but boilerplate": (f"{LINKS}<p>© 2020 Example", []),
 }
 
@@ -74,6 +124,66 @@ def test_block_rules(page, blocks):
     assert main_text(page) == "\n\n".join(blocks)
 
 
+def plain_page(chance):
+    """A flat page without any telling markup, and its blocks as (tag, text, linked)."""
+    blocks = []
+    for _ in range(chance.randint(1, 12)):
+        words = chance.choice([SENTENCE, SENTENCE, "shoes bags hats"]).split()
+        text = " ".join(chance.choices(words, k=chance.choice([2, 8, 20, 30, 60])))
+        blocks.append((chance.choice(["div", "div", "p", "h3"]), text, chance.random() < 0.2))
+    link = {False: "{}", True: "<a href=x>{}</a>"}
+    return "".join(f"<{tag}>{link[a].format(text)}</{tag}>" for tag, text, a in blocks), blocks
+
+
+def by_both_passes(blocks):
+    labels = []
+    for tag, text, linked in blocks:
+        is_prose = sum(word in STOP_WORDS for word in text.split()) >= 0.15 * len(text.split())
+        if linked or (len(text) >= 70 and not is_prose and tag == "div"):
+            labels.append("bad")
+        elif is_prose and len(text) >= 70:
+            labels.append("good" if len(text) >= 180 else "fair")
+        else:
+            labels.append("unclear")
+    lengths = [len(text) * (label != "bad") for (_, text, _), label in zip(blocks, labels)]
+    if "good" not in labels and max(lengths) >= 70:
+        labels[lengths.index(max(lengths))] = "good"
+    kept = []
+    for at, (tag, text, _) in enumerate(blocks):
+        # Where the page ends on one side, the neighbour on the other side decides alone.
+        left, right = (
+            next((label for label in side if label in ("good", "bad")), "bad") == "good"
+            for side in (labels[at::-1] + labels[at:], labels[at:] + labels[at::-1])
+        )
+        if right if tag == "h3" else (left or right) if labels[at] == "fair" else (left and right):
+            kept.append(text)
+    return "\n\n".join(kept)
+
+
+def wrong_plain_pages():
+    pages = [plain_page(random.Random(seed)) for seed in range(1000)]
+    return sum(main_text(page) != by_both_passes(blocks) for page, blocks in pages)
+
+
+def test_plain_pages_equal_a_naive_version_of_both_passes():
+    assert wrong_plain_pages() == 0
+
+
+@pytest.mark.parametrize(
+    ("name", "stand_in"),
+    [
+        ("first_pass", lambda blocks, *_: [Label.GOOD] * len(blocks)),
+        ("second_pass", lambda _, labels, *rest: labels),
+    ],
+)
+def test_neither_pass_can_be_left_out(medium_data, monkeypatch, name, stand_in):
+    pages = [page["html"] for page in table_rows(medium_data, "pages")]
+    texts = list(map(main_text, pages))
+    monkeypatch.setattr(f"sitegauge.llm.main_text.{name}", stand_in)
+    assert wrong_plain_pages() > 300
+    assert sum(main_text(page) != text for page, text in zip(pages, texts)) > len(pages) / 2
+
+
 @pytest.mark.parametrize("junk", ["<a ", "<!--", '<a b="', "</x>", "<b><p>", "<script ", "&#99"])
 def test_broken_markup_takes_linear_time(junk):
     start = time.process_time()
