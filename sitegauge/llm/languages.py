@@ -145,8 +145,9 @@ def identify_languages(
 
     A text that is null or has no letter is `UNDETERMINED`, with score 0 and no spans, as is any
     text under a model without languages. A text only in scripts that the model never saw gets the
-    commonest language and score 0. Every row is kept and labelled on its own whole text. Input
-    columns with one of the new names are replaced.
+    commonest language and score 0. Every row is kept and labelled on its own whole text, so
+    repeated rows agree and an empty table stays empty. Input columns with one of the new names are
+    replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return with_text_columns(

@@ -40,7 +40,8 @@ def cut_pieces(
 
     Only a document longer than `capacity` is cut, and all its pieces but the first are full. `ids`
     holds little-endian unsigned 32-bit integers. A null or empty text is just `end_id`. Every row
-    is a document, even if its id is null or repeated. Other columns are ignored.
+    is a document, even if its id is null or repeated, and an empty table gives no pieces. Other
+    columns are ignored.
     """
     vocabulary = shared_vocabulary(docs.sparkSession, tokenizer)
     ending, width = np.array([end_id], ID_TYPE).tobytes(), ID_TYPE.itemsize
@@ -73,7 +74,8 @@ def pack_pieces(
     by `key`, which makes the packing independent of how the input is partitioned.
 
     Every row is kept and placed, repeated ones too. A row whose length is null or not from 1 to
-    `capacity` cannot be placed and gets nulls. Input columns with the new names are replaced.
+    `capacity` cannot be placed and gets nulls. An empty table stays empty. Input columns with the
+    new names are replaced.
     """
     expose_library(pieces.sparkSession)
     row = spare_name("row")

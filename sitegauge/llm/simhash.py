@@ -60,7 +60,8 @@ def simhash_components(
     Fingerprints are linked if at most `max_distance` bits differ, and `component_id` is the
     smallest id that can be reached over links. Null and empty texts have the fingerprint 0, which
     is linked like any other. Repeated rows are all returned. A row without an id links others but
-    never names a component. Other columns are ignored, and texts are read whole.
+    never names a component. An empty table gives no rows. Other columns are ignored, and texts are
+    read whole.
     """
     hashed = with_text_columns(
         docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")),
@@ -92,7 +93,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document with the smallest id of each component, with all its columns.
 
-    Rows without an id are dropped, and rows that share an id count once.
+    Rows without an id are dropped, rows that share an id count once, and no rows give no rows.
     """
     docs = one_row_per_id(docs, id_column)
     components = simhash_components(docs, shingle_words, max_distance, id_column, text_column)

@@ -190,8 +190,8 @@ def count_tokens(
     """Add `n_tokens`, the exact count by the file `tokenizer`, and the `n_chunks` spliced for it.
 
     No special tokens are added, and their strings in a text are read as the library's default has
-    it. Every row is kept, and a null or empty text has 0 tokens. Input columns with one of the new
-    names are replaced.
+    it. Every row is kept, and a null or empty text has 0 tokens. Repeated rows agree, and an empty
+    table stays empty. Input columns with one of the new names are replaced.
     """
     vocabulary = shared_vocabulary(docs.sparkSession, tokenizer)
 
