@@ -26,24 +26,41 @@ MIN_LANGUAGE_SCORE = 0.4
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that score as toxic. Null and empty texts stay."""
+    """Drop the documents that score as toxic, each by its whole text, however long.
+
+    Null and empty texts stay, as do nulls elsewhere. Repeated rows stay or go together. An empty
+    table stays empty, and extra columns are dropped.
+    """
     scored = score_toxicity(docs, recipe.corpus_lexicon(spark, sf_dir))
     return scored.where(~F.col("is_toxic")).select(*DOCUMENT_COLUMNS)
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without a clear main language, which includes those without letters."""
+    """Drop the documents without a clear main language, which includes those without letters.
+
+    So null and empty texts go, while nulls elsewhere stay. Texts are read whole, however long, and
+    repeated rows stay or go together. An empty table stays empty, and extra columns are dropped.
+    """
     labelled = identify_languages(docs, recipe.corpus_languages(spark, sf_dir))
     return labelled.where(F.col("score") >= MIN_LANGUAGE_SCORE).select(*DOCUMENT_COLUMNS)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies, once. Rows without an id go."""
+    """Keep the smallest id of each group of near copies, once. Rows without an id go.
+
+    Null and empty texts are copies of each other. Texts are read whole, however long. An empty
+    table stays empty, and extra columns are dropped.
+    """
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the mix draws, whole. One epoch, so that no copies come back."""
+    """Keep the documents that the mix draws, whole. One epoch, so that no copies come back.
+
+    Rows whose text is null or empty, or that have no id, go, and a repeated id counts once. A null
+    language or source is a value like any other. Texts are counted whole, however long. An empty
+    table stays empty, and extra columns are dropped.
+    """
     docs = one_row_per_id(docs.select(*DOCUMENT_COLUMNS), "doc_id").where(F.col("text") != "")
     draws = recipe.corpus_mix(docs, max_epochs=1)
     drawn = drawn_documents(recipe.with_domain(docs), draws, recipe.mix_levels(), recipe.MIX_SEED)
@@ -51,7 +68,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence."""
+    """One row per piece of a document, with its token ids and its place in a sequence.
+
+    Every row is packed, also if its id is null or repeated. A null or empty text is just the end
+    token, and a long one is cut into as many pieces as it needs. Equal lengths go in order of id.
+    An empty table gives no pieces, and all input columns but `doc_id` are dropped.
+    """
     pieces = cut_pieces(docs, tokenizer_path(recipe.TOKENIZER_FILE))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
