@@ -29,6 +29,12 @@ BLOCK_ROWS = 8192
 # The least factor by which a radius grows from one rehashing to the next.
 _MIN_GROWTH = 1.1
 
+# The first windows hold about this share of a block.
+_FIRST_SHARE = 1 / 8
+
+# Queries advance together, in groups whose collision counts fit into a processor's cache.
+_COUNTS_AT_A_TIME = 1 << 18
+
 
 @dataclass(frozen=True)
 class Hashing:
@@ -96,17 +102,20 @@ def _search_block(
     queries: Block, candidates: Block, k: int, skip_own_id: bool, hashing: Hashing
 ) -> Hits:
     index = CollisionIndex(candidates.vectors, hashing)
-    found = []
-    for query_id, query in zip(queries.ids, queries.vectors):
-        places, distances = index.verified(query, k, (candidates.ids == query_id) & skip_own_id)
-        nearest = np.lexsort((places, distances))[:k]
-        ids = candidates.ids[places[nearest]]
-        found.append((np.full(len(ids), query_id), ids, distances[nearest]))
+    found, step = [], max(1, _COUNTS_AT_A_TIME // len(candidates.ids))
+    for start in range(0, len(queries.ids), step):
+        ids, group = queries.ids[start : start + step], queries.vectors[start : start + step]
+        distances = index.verified(group, k, (candidates.ids == ids[:, None]) & skip_own_id)
+        rows, places = np.nonzero(distances <= _kth_least(distances, k)[:, None])
+        places = places[np.lexsort((places, distances[rows, places], rows))]
+        is_near = np.arange(len(rows)) - np.searchsorted(rows, rows) < k
+        rows, places = rows[is_near], places[is_near]
+        found.append((ids[rows], candidates.ids[places], distances[rows, places]))
     return tuple(map(np.concatenate, zip(*found)))
 
 
 class CollisionIndex:
-    """The sorted projections of one block of vectors."""
+    """The sorted projections of one block of vectors, and each vector's rank on every line."""
 
     def __init__(self, points: np.ndarray, hashing: Hashing):
         self._points = points
@@ -115,50 +124,60 @@ class CollisionIndex:
         self._threshold = hashing.threshold(len(self._directions))
         projections = self._directions @ points.T
         order = np.argsort(projections, axis=1)
-        # The arrays lie end to end. Complex numbers sort by their real part first, so with the
-        # line's number there, one binary search serves all lines.
-        self._lines = np.arange(len(self._directions))
-        self._keys = (self._lines[:, None] + 1j * np.take_along_axis(projections, order, 1)).ravel()
-        self._places = order.ravel()
-
-    def verified(
-        self, query: np.ndarray, k: int, skipped: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The places and distances of all vectors verified in the search for the `k` nearest."""
-        pending = ~skipped
-        k = min(k, int(pending.sum()))
-        places, distances = np.empty(0, np.int64), np.empty(0)
-        collisions = np.zeros(len(self._points), np.int64)
-        centres = self._directions @ query
-        low = high = self._positions(centres, "left")
-        radius = self._first_radius(centres, low, k)
-        while k:
-            reach = self._half_width * radius
-            lower = self._positions(centres - reach, "left")
-            higher = self._positions(centres + reach, "right")
-            gained = zip([*lower.tolist(), *high.tolist()], [*low.tolist(), *higher.tolist()])
-            newly_inside = np.concatenate([self._places[start:end] for start, end in gained])
-            collisions += np.bincount(newly_inside, minlength=len(collisions))
-            low, high = lower, higher
-
-            frequent = np.flatnonzero(pending & (collisions >= self._threshold))
-            pending[frequent] = False
-            places = np.append(places, frequent)
-            distances = np.append(distances, np.linalg.norm(self._points[frequent] - query, axis=1))
-            kth = np.partition(distances, k - 1)[k - 1] if len(distances) >= k else math.inf
-            if not kth > radius:
-                break
+        self._lines = np.take_along_axis(projections, order, 1)
+        self._ranks = np.empty(order.shape, np.min_scalar_type(len(points)))
+        np.put_along_axis(self._ranks, order, np.arange(len(points)), 1)
+
+    def verified(self, queries: np.ndarray, k: int, skipped: np.ndarray) -> np.ndarray:
+        """Each query's distance to the vectors verified in its search for `k`; NaN for the rest."""
+        distances, pending = np.full(skipped.shape, np.nan), ~skipped
+        centres = self._directions @ queries.T
+        searching, radii = np.arange(len(queries)), self._first_radii(centres)
+        while len(searching):
+            collisions = self._collisions(centres[:, searching], self._half_width * radii)
+            is_frequent = (collisions >= self._threshold) | ~np.isfinite(radii)[:, None]
+            for query, frequent in zip(searching, map(np.flatnonzero, is_frequent & pending)):
+                differences = self._points.take(frequent, 0)
+                differences -= queries[query]
+                distances[query, frequent] = np.einsum("ij,ij->i", differences, differences) ** 0.5
+            pending &= ~is_frequent
+
+            kth = _kth_least(distances[searching], k)
             # Collisions grow more slowly than the radius, so this step is not too long.
-            lacking = self._threshold / max(1, np.partition(collisions[~skipped], -k)[-k])
-            radius = min(kth, radius * max(_MIN_GROWTH, lacking))
-        return places, distances
-
-    def _positions(self, values: np.ndarray, side: str) -> np.ndarray:
-        return np.searchsorted(self._keys, self._lines + 1j * values, side)
-
-    def _first_radius(self, centres: np.ndarray, positions: np.ndarray, k: int) -> float:
-        """A radius at which a typical window holds about `k` vectors. It is never zero."""
-        last = (self._lines + 1) * len(self._points) - 1
-        gaps = np.abs(self._keys[np.minimum(positions + k // 2, last)].imag - centres)
-        least = max(1e-12 * np.abs(centres).max(), np.finfo(np.float64).tiny)
-        return max(float(np.median(gaps)) / self._half_width, least)
+            kth_most = -_kth_least(-collisions.astype(np.int32) * ~skipped[searching], k)
+            growth = np.maximum(_MIN_GROWTH, self._threshold / np.maximum(1, kth_most))
+            goes_on = (kth > radii) & pending.any(axis=1)
+            radii = np.minimum(kth, radii * growth)[goes_on]
+            searching, pending = searching[goes_on], pending[goes_on]
+        return distances
+
+    def _collisions(self, centres: np.ndarray, reaches: np.ndarray) -> np.ndarray:
+        """Per query and vector, the number of the query's windows that hold the vector."""
+        shape, kind = (len(reaches), len(self._points)), self._ranks.dtype
+        counts = np.zeros(shape, np.min_scalar_type(len(self._lines)))
+        offsets, is_inside = np.empty(shape, kind), np.empty(shape, bool)
+        for line, ranks, own in zip(self._lines, self._ranks, centres):
+            low = line.searchsorted(own - reaches, "left").astype(kind)[:, None]
+            high = line.searchsorted(own + reaches, "right").astype(kind)[:, None]
+            # A rank below the window wraps around, so one comparison tests both ends.
+            np.less(np.subtract(ranks, low, out=offsets), high - low, out=is_inside)
+            counts += is_inside.view(np.uint8)
+        return counts
+
+    def _first_radii(self, centres: np.ndarray) -> np.ndarray:
+        """The radii at which a typical window holds `_FIRST_SHARE` of the block. None is zero."""
+        places = np.array([line.searchsorted(own) for line, own in zip(self._lines, centres)])
+        side, last = int(len(self._points) * _FIRST_SHARE / 2), len(self._points) - 1
+        gaps = [
+            np.abs(np.take_along_axis(self._lines, np.clip(edge, 0, last), 1) - centres)
+            for edge in (places - side - 1, places + side)
+        ]
+        least = np.maximum(1e-12 * np.abs(centres).max(axis=0), np.finfo(np.float64).tiny)
+        return np.maximum(np.median(np.minimum(*gaps), axis=0) / self._half_width, least)
+
+
+def _kth_least(values: np.ndarray, k: int) -> np.ndarray:
+    """The k-th least number of each row; infinite if it has fewer, not counting NaN."""
+    if k > values.shape[1]:
+        return np.full(len(values), np.inf)
+    return np.fmin(np.partition(values, k - 1, axis=1)[:, k - 1], np.inf)

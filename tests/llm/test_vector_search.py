@@ -178,9 +178,9 @@ def test_neighbours_over_many_blocks_rank_copies_by_id_in_any_partitioning(spark
 def test_collision_counting_verifies_a_small_share_at_any_scale(width, scale):
     points = np.random.default_rng(5).normal(size=(4000, width))
     points *= scale / np.linalg.norm(points, axis=1, keepdims=True)
-    index, recalled, verified = CollisionIndex(points, Hashing()), 0, 0
-    for query in range(30):
-        places, _ = index.verified(points[query], 10, np.arange(4000) == query)
+    own, recalled, verified = np.eye(30, 4000, dtype=bool), 0, 0
+    for query, found in enumerate(CollisionIndex(points, Hashing()).verified(points[:30], 10, own)):
+        places = np.flatnonzero(~np.isnan(found))
         nearest = np.argsort(np.linalg.norm(points - points[query], axis=1))[1:11]
         recalled, verified = recalled + np.isin(nearest, places).sum(), verified + len(places)
     assert recalled >= 0.9 * 300 and verified < 0.5 * 30 * 4000
