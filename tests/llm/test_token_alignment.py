@@ -23,7 +23,8 @@ from tests.llm.support import ODD_DOCUMENTS, SENTENCE, numbered, physical_plan,
 # Made up for the tests: special strings, white space, rare bytes, and a sign that one side loses.
 HOSTILE = [
     None, "", " ", "a", "  two  spaces ", "<|endoftext|> <s></s><unk> <0x41>", "a\x00b\r\n\t\n",
-    "日本語のテキスト 🙂🙂 ﬁ①", "lower▁block", "=" * 999, "ab" * 700, "1234567 3.14", SENTENCE, SENTENCE,
+    "日本語のテキスト 🙂🙂 ﬁ①", "lower▁block", "=" * 999, "ab" * 700, "1234567 3.14",
+    SENTENCE, SENTENCE,
 ]
 
 

@@ -52,7 +52,7 @@ def model(spark):
 
 def test_hosts_paths_and_the_longest_rule(spark):
     expected = {
-        "HTTPS://WWW.Example.NET/en/A?x#y": ("www.example.net", "/en/A", "example.net/en/", "allow"),
+        "HTTPS://M.Example.NET/en/A?x#y": ("m.example.net", "/en/A", "example.net/en/", "allow"),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "http://myexample.net/en/": ("myexample.net", "/en/", "net/", "block"),
         "http://net/": ("net", "/", "net/", "block"),
