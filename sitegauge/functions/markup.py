@@ -79,9 +79,10 @@ def root_children(column: str, name: str) -> Column:
             spans = F.filter(_outermost(tokens), lambda at: tokens[at["first"]].rlike(is_wanted))
             return F.transform(spans, text)
 
-        is_nested = F.exists(tokens, lambda token: _depth_change(token) > 0)
-        whole = F.filter(tokens, lambda token: ~token.startswith("</"))
-        return F.when(is_nested, let(with_fillers, texts)).otherwise(whole)
+        has_start = F.exists(tokens, lambda token: _depth_change(token) > 0)
+        has_end = F.exists(tokens, lambda token: token.startswith("</"))
+        whole = F.filter(tokens, lambda token: _depth_change(token) == 0)
+        return F.when(has_start & has_end, let(with_fillers, texts)).otherwise(whole)
 
     return let(tokens, children)
 

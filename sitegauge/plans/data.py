@@ -108,7 +108,8 @@ class AuditData:
         """Each readable report once, flattened to `columns`, or to all if none is named."""
         columns = columns or REPORT_FIELDS
         if stored := self.spark.conf.get(RESULTS_SETTING, None):
-            return load(self.spark, stored).drop(*set(REPORT_FIELDS).difference(columns))
+            check_version(results := load(self.spark, stored))
+            return results.drop(*set(REPORT_FIELDS).difference(columns))
         return unique_results(self.reports, columns)
 
     @cached_property

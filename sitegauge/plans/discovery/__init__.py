@@ -74,6 +74,19 @@ def sitemap_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return sitemaps.count_entries(sitemaps.current_sitemaps(AuditData(spark, data_dir).responses))
 
 
+def sitemap_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages that each current URL set lists, without assets, and when each last changed."""
+    current = sitemaps.current_sitemaps(AuditData(spark, data_dir).responses)
+    pages = sitemaps.with_modified_on(sitemaps.sitemap_page_urls(current))
+    return pages.groupBy("sitemap_url", "url").agg(F.max("modified_on").alias("modified_on"))
+
+
+def sitemap_index_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links from each current sitemap index to the sitemaps that it lists."""
+    edges = sitemaps.sitemap_index_edges(AuditData(spark, data_dir).responses)
+    return edges.toDF("parent_url", "child_url")
+
+
 def sitemap_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sitemap that a scan reaches through nested indexes, once, with its depth."""
     data = AuditData(spark, data_dir)

@@ -102,13 +102,13 @@ def url_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaned_url_lists(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each scan's list for its next launch: redirects followed, repeats merged, dead pages gone.
 
-    Returns what became of every URL, and writes the lists to a new folder in `cleaned_url_lists`.
+    Returns what became of every URL, and writes the lists to a new folder in `next_url_lists`.
     """
     data = AuditData(spark, data_dir)
     results = data.results("url", "requested_url", "fetch_time")
     judged = materialize(cleanup.clean_work_lists(data.selected_urls, results, data.failures))
     kept = judged.where(F.col("action") == cleanup.KEPT).select("scan_id", "new_pos", "target")
-    root = output_folder(spark, out_dir, "cleaned_url_lists")
+    root = output_folder(spark, out_dir, "next_url_lists")
     write_url_lists(kept.toDF("scan_id", "pos", "url"), root)
     return judged
 

@@ -44,7 +44,7 @@ def read_pieces(files: DataFrame, root: str, piece_bytes: int = PIECE_BYTES) ->
             with system.open_input_file(posixpath.join(top, row["file"])) as stream:
                 start, end = (line_start(stream, (row["piece"] + n) * piece_bytes) for n in (0, 1))
                 text = stream.read_at(end - start, start)
-            rows.append(row | {"text": text if start else text.removeprefix("﻿".encode())})
+            rows.append(row | {"text": text if start else text.removeprefix("\ufeff".encode())})
             if (held := held + len(text)) >= PIECE_BYTES:
                 yield pa.RecordBatch.from_pylist(rows)
                 rows, held = [], 0

@@ -52,7 +52,7 @@ def test_a_cleaned_list_serves_the_next_scan(spark, tmp_path):
     expected = [(1, pos, *row) for pos, row in enumerate(LISTED, 1)] + [(2, 1, *LISTED[0])]
     assert tuples(judged.drop("target")) == expected
 
-    folder = latest_url_lists(spark, f"{tmp_path}/cleaned_url_lists")
+    folder = latest_url_lists(spark, f"{tmp_path}/next_url_lists")
     assert [file.name for file in Path(folder).iterdir() if file.is_file()] == ["1.csv"]
     later = AuditData(spark, None, "list")
     later.use_table("scans", frame(spark, "scans", [scan(3, csv_input_file="1.csv")]))
