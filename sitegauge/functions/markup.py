@@ -58,14 +58,20 @@ def has_tag(document: Column, name: str) -> Column:
 
 
 @cache
-def root_children(column: str, name: str) -> Column:
-    """The root's children called `name`, with their own tags, as far as they are closed.
+def root_children(column: str, name_column: str) -> Column:
+    """The root's children of the name in `name_column`, with their own tags, if they are closed."""
+    return _children(column, F.col(name_column))
 
-    A token is a start tag, an end tag or a whole innermost `name`. In an ordinary sitemap no start
-    tag is left over, so all entries lie directly in the root and nothing needs pairing.
+
+def _children(column: str, name: Column) -> Column:
+    """A token is a start tag, an end tag or a whole innermost `name`.
+
+    In an ordinary sitemap no start tag is left over, so all entries lie directly in the root and
+    nothing needs pairing.
     """
-    token = f"({_innermost(name)}|{_START_TAG}|{_END_TAG}|\\z)"
-    pattern = F.lit(rf"(?s)(?>{_ROOT_START}|\A.*|){_filler(name)}{token}")
+    token = f"({_innermost('NAME')}|{_START_TAG}|{_END_TAG}|\\z)"
+    patterns = (rf"(?s)(?>{_ROOT_START}|\A.*|){_filler('NAME')}{token}", rf"\A<{_named('NAME')}")
+    pattern, is_wanted = (F.replace(F.lit(each), F.lit("NAME"), name) for each in patterns)
     tokens = F.array_remove(F.regexp_extract_all(column, pattern, 2), "")
     with_fillers = F.regexp_extract_all(column, pattern, 0)
 
@@ -75,8 +81,7 @@ def root_children(column: str, name: str) -> Column:
                 rest = F.slice(stretches, span["first"] + 2, span["last"] - span["first"])
                 return F.concat(tokens[span["first"]], F.array_join(rest, ""))
 
-            is_wanted = rf"\A<{_named(name)}"
-            spans = F.filter(_outermost(tokens), lambda at: tokens[at["first"]].rlike(is_wanted))
+            spans = F.filter(_outermost(tokens), lambda at: F.rlike(tokens[at["first"]], is_wanted))
             return F.transform(spans, text)
 
         has_start = F.exists(tokens, lambda token: _depth_change(token) > 0)
@@ -92,7 +97,7 @@ def first_child(column: str, name: str) -> Column:
     """The raw content of an element's first child called `name`; empty if there is none."""
     element, start = F.col(column), rf"(?s)\A{_START_TAG}"
     before_any_nesting = F.regexp_extract(element, start + _filler(name) + _innermost(name), 3)
-    child = F.when(element.contains(name), F.get(root_children(column, name), 0))
+    child = F.when(element.contains(name), F.get(_children(column, F.lit(name)), 0))
     anywhere = F.regexp_extract(F.coalesce(child, F.lit("")), f"{start}(.*)</", 1)
     return let(before_any_nesting, lambda found: F.when(found != "", found).otherwise(anywhere))
 

@@ -37,12 +37,10 @@ def parse_sitemaps(documents: DataFrame) -> DataFrame:
     Other columns pass through. A broken document gives the entries that are complete, and one
     that is no XML gives none. Works on batches and streams.
     """
-    entries = (
-        F.when(~F.col("body").contains("loc"), None)
-        .when(F.col("kind") == INDEX, markup.root_children("body", "sitemap"))
-        .otherwise(markup.root_children("body", "url"))
-    )
-    raw = classify_sitemaps(documents).withColumn("entry", F.explode(entries)).drop("body")
+    tag = F.when(F.col("kind") == INDEX, "sitemap").otherwise("url")
+    entries = F.when(F.col("body").contains("loc"), markup.root_children("body", "entry_tag"))
+    named = classify_sitemaps(documents).withColumn("entry_tag", tag)
+    raw = named.withColumn("entry", F.explode(entries)).drop("body", "entry_tag")
     return _with_child_text(raw, "loc").where(F.col("loc") != "")
 
 

@@ -22,6 +22,9 @@ from sitegauge.stores.keyed import KeyedTable, part_of_site
 # Performance is left out: it differs a little in every run, while these change with the page.
 TRACKED = ("accessibility_score", "best_practices_score", "seo_score")
 
+# Up to this many old results per new one, redoing them all costs less than finding where to go on.
+_REDO_UP_TO = 2
+
 
 def score_versions(stretches: DataFrame) -> DataFrame:
     """One row per longest stretch of a page's results that agree in the tracked scores.
@@ -83,16 +86,20 @@ class ScoreHistory:
         results = flatten_reports(reports, ["requested_url", "fetch_time", *TRACKED])
         timed = with_fetched_at(of_known_pages(results))
         batch = materialize(timed.select(*self._observations.columns).distinct()).dropna()
-        seen, versions = side_by_side(
+        seen = self._observations.read_keys_of(batch)
+        (new, count), known = side_by_side(
             reports.sparkSession,
-            lambda: self._observations.read_keys_of(batch),
-            lambda: materialize(self._versions.read_keys_of(batch)),
+            lambda: materialize_measuring(batch.join(seen, "report_id", "left_anti"), F.count("*")),
+            seen.count,
         )
-        new, count = materialize_measuring(batch.join(seen, "report_id", "left_anti"), F.count("*"))
         if not count:
             return
+        if known <= _REDO_UP_TO * count:
+            stretches = _as_stretches(seen.unionByName(new))
+        else:
+            stretches = _stretches_to_redo(new, seen, self._versions.read_keys_of(new))
         # More results never make fewer versions, so no stored version has to be removed.
-        self._versions.replace_keys(score_versions(_stretches_to_redo(new, seen, versions)))
+        self._versions.replace_keys(score_versions(stretches))
         # Written last, so that a batch which a stop cut short is still new when it comes again.
         self._observations.append(new)
 
@@ -122,9 +129,13 @@ def _stretches_to_redo(new: DataFrame, seen: DataFrame, versions: DataFrame) ->
     )
     is_after = F.col("firm").isNull() | (_place() > F.col("firm.last"))
     again = lookup(seen, pages, PAGE_KEY, "inner").where(is_after).drop("firm")
-    alone = {"versions_before": F.lit(0), "results": F.lit(1), "last": _place()}
     starts = pages.where(F.col("firm").isNotNull()).select(*PAGE_KEY, "firm.*")
-    return again.unionByName(new).withColumns(alone).unionByName(starts)
+    return _as_stretches(again.unionByName(new)).unionByName(starts)
+
+
+def _as_stretches(results: DataFrame) -> DataFrame:
+    alone = {"versions_before": F.lit(0), "results": F.lit(1), "last": _place()}
+    return results.withColumns(alone)
 
 
 def _place() -> Column:

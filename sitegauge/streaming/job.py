@@ -9,7 +9,7 @@ from itertools import zip_longest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from sitegauge.folders import make_folder, materialize
+from sitegauge.folders import is_local, make_folder, materialize
 from sitegauge.operators.frames import no_rows
 from sitegauge.session import set_defaults, temporarily, tune
 from sitegauge.sources.tables import stream_folder
@@ -22,7 +22,14 @@ _PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
     _PROVIDER_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
+# On a local disk, Spark's default way to rename a checkpoint file starts several processes.
+_PLAIN_RENAMES = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    )
 }
 
 
@@ -46,6 +53,8 @@ class StreamJob(ABC):
         self.folder = folder
         if spark.conf.get(_PROVIDER_SETTING, None) is None:
             set_defaults(spark, _STATE_ON_DISK)
+        if is_local(spark):
+            set_defaults(spark, _PLAIN_RENAMES)
 
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:
