@@ -6,12 +6,13 @@ Each row is in exactly one batch, and nothing is shuffled.
 from __future__ import annotations
 
 import math
-import posixpath
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitegauge.folders import write_out
+from sitegauge.operators.frames import no_rows
 
 # A stop loses the batch in hand, so even a short history is loaded in a few steps.
 MIN_BATCHES = 3
@@ -19,6 +20,9 @@ MIN_BATCHES = 3
 BATCH_ROWS_SETTING = "spark.sitegauge.rowsPerBatch"
 DEFAULT_BATCH_ROWS = 1_000_000_000
 
+# The cuts between batches of files are chosen among this many names per batch.
+_NAMES_PER_BATCH = 100
+
 _BATCH = "batch_number"
 
 
@@ -49,13 +53,23 @@ def in_file_batches(rows: DataFrame, else_by: str) -> list[DataFrame]:
     A table with too few files is cut by the column `else_by` instead.
     """
     count = batch_count(rows)
-    names = sorted(set(map(posixpath.basename, rows.inputFiles())))
+    drawn = files_of(rows).select("name").distinct().orderBy(F.xxhash64("name"), "name")
+    names = sorted(row["name"] for row in drawn.take(_NAMES_PER_BATCH * count))
     if len(names) < count:
         return in_batches(rows, else_by, count)
     cuts = [F.lit(names[len(names) * place // count - 1]) for place in range(1, count)]
     return _between(rows, F.col("_metadata.file_name"), cuts)
 
 
+def files_of(rows: DataFrame) -> DataFrame:
+    """(path, name) of each file that holds some of `rows`; none if they do not come from files."""
+    try:
+        files = rows.select("_metadata.file_path", "_metadata.file_name")
+    except AnalysisException:
+        return no_rows(rows.sparkSession, "path string, name string")
+    return files.toDF("path", "name").distinct()
+
+
 def _quantiles(rows: DataFrame, order: str, count: int) -> list[Column]:
     if count < 2:
         return []

@@ -1,7 +1,7 @@
 """The records of CSV files of any size, in order.
 
 Spark's CSV reader gives a whole file to one task as soon as cells may span lines. Here files are
-read by byte ranges, whatever their names, and put together where a quoted cell was cut.
+read by byte ranges, whatever their names, and only the records that were cut are put together.
 """
 
 from __future__ import annotations
@@ -11,18 +11,22 @@ import re
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitegauge.folders import arrow_uri, materialize_measuring
 from sitegauge.functions.cells import ends_inside_quotes, split_records
 from sitegauge.functions.text import joined_texts
 from sitegauge.operators.frames import spread
+from sitegauge.operators.joins import join_by_id
 from sitegauge.sources.file_tree import Batches
 
 PIECE_BYTES = 1 << 20
 _LOOK_AHEAD_BYTES = 4096
 
+# A record is one value in one task. Only a quote that is never closed makes one this long.
+MAX_RECORD_BYTES = 128 << 20
+
 
 def read_pieces(files: DataFrame, root: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """(file, piece, text): the `files`, given by `path` below `root` and `size`, in whole lines.
@@ -57,51 +61,78 @@ def read_pieces(files: DataFrame, root: str, piece_bytes: int = PIECE_BYTES) ->
     return texts.withColumn("text", F.col("text").cast("string"))
 
 
-def csv_records(pieces: DataFrame) -> DataFrame:
-    """(file, record_no, record) from `read_pieces`. Each file's records are numbered from 1."""
-    pieces, is_cut = materialize_measuring(pieces, F.max("piece") > 0)
-    texts = pieces.withColumn("before", F.lit(0).cast("long"))
-    if is_cut:
-        text, before = joined_texts("text", "piece"), F.min("records_before")
-        parts = pieces.join(_parts(pieces), ["file", "piece"]).groupBy("file", "part")
-        texts = parts.agg(text.alias("text"), before.alias("before"))
-    records = F.posexplode(split_records("text")).alias("place", "record")
-    record_no = (F.col("before") + F.col("place") + 1).alias("record_no")
-    return texts.select("file", "before", records).select("file", record_no, "record")
+def csv_records(pieces: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
+    """(file, record_no, record) from `read_pieces`. Each file's records are numbered from 1.
+
+    Every piece is split on its own. At most its first and its last record are fragments, and only
+    those are shuffled to meet their other parts. A record that runs on through `max_record_bytes`
+    of whole pieces fails the job by name, before any task tries to hold it.
+    """
+    numbered = pieces.withColumn("piece_id", F.monotonically_increasing_id())
+    pieces, is_cut = materialize_measuring(numbered, F.max("piece") > 0)
+    columns = ["file", "record_no", "record"]
+    if not is_cut:
+        alone = {"before": F.lit(0).cast("long"), "starts_inside": F.lit(False)}
+        return _split(pieces.withColumns(alone)).select(*columns)
+
+    placed = join_by_id(pieces, _places(pieces, max_record_bytes), "piece_id", "inner")
+    record_no, ends_inside = F.col("record_no"), F.col("ends_inside")
+    is_fragment = (record_no == F.col("before")) | (ends_inside & (record_no == F.col("through")))
+    rejoined = (
+        _split(placed.where(F.col("starts_inside") | ends_inside))
+        .where(is_fragment)
+        .groupBy("file", "record_no")
+        .agg(joined_texts("record", "piece").alias("record"))
+    )
+    return _split(placed).where(~is_fragment).select(*columns).unionByName(rejoined)
+
 
+def _split(placed: DataFrame) -> DataFrame:
+    """One row per record that a piece holds all or a part of, with its `record_no` in the file."""
+    starts_inside, record = F.col("starts_inside"), F.col("record")
+    text = F.when(starts_inside, _reopened()).otherwise(F.col("text"))
+    record_no = F.col("before") + F.col("place") + (~starts_inside).cast("long")
+    as_written = F.when(record_no == F.col("before"), F.substr(record, F.lit(2))).otherwise(record)
+    records = placed.select("*", F.posexplode(split_records(text)).alias("place", "record"))
+    return records.withColumns({"record_no": record_no, "record": as_written})
 
-def _parts(pieces: DataFrame) -> DataFrame:
-    """Give each piece its `part`: a new one, unless the piece starts inside a quoted cell.
+
+def _reopened() -> Column:
+    """A piece's text, made to start inside a quoted cell."""
+    return F.concat(F.lit('"'), "text")
+
+
+def _places(pieces: DataFrame, max_record_bytes: int) -> DataFrame:
+    """Whether a piece starts and ends in quotes, and the records begun `before` and `through` it.
 
     Each piece is tried from outside and from inside quotes. Either it ends the same both ways,
     which settles the matter there, or it keeps or flips the state in which it starts. The windows
-    see just two flags and two counts per piece, not its text.
+    see just two flags and three counts per piece, not its text.
     """
     from_outside, from_inside = F.col("from_outside"), F.col("from_inside")
-    reopened = F.concat(F.lit('"'), "text")
     flags = pieces.select(
+        "piece_id",
         "file",
         "piece",
+        F.octet_length("text").alias("bytes"),
         ends_inside_quotes(F.col("text")).alias("from_outside"),
-        ends_inside_quotes(reopened).alias("from_inside"),
+        ends_inside_quotes(_reopened()).alias("from_inside"),
         F.array_size(split_records("text")).alias("begun_from_outside"),
-        (F.array_size(split_records(reopened)) - 1).alias("begun_from_inside"),
+        (F.array_size(split_records(_reopened())) - 1).alias("begun_from_inside"),
     )
-    so_far = Window.partitionBy("file").orderBy("piece")
+    so_far, starts_inside = Window.partitionBy("file").orderBy("piece"), F.col("starts_inside")
     flipped = F.count_if(from_outside & ~from_inside).over(so_far) % 2 == 1
     settled = F.when(from_outside == from_inside, from_outside != F.col("flipped"))
     last_settled = F.coalesce(F.last(settled, ignorenulls=True).over(so_far), F.lit(False))
-    begun = F.when(F.col("starts_outside"), F.col("begun_from_outside")).otherwise(
-        F.col("begun_from_inside")
-    )
+    begun = F.when(starts_inside, F.col("begun_from_inside")).otherwise(F.col("begun_from_outside"))
+    enclosed = F.sum(F.when(starts_inside & (begun == 0), F.col("bytes")))
+    is_endless = enclosed.over(Window.partitionBy("file", "through")) > max_record_bytes
+    refusal = F.format_string("Record %d of %s seems to lack a closing quote.", "through", "file")
+    before = F.when(is_endless, F.raise_error(refusal)).otherwise(F.col("through") - begun)
     return (
         flags.withColumn("flipped", flipped)
         .withColumn("ends_inside", last_settled != F.col("flipped"))
-        .withColumn("starts_outside", ~F.lag("ends_inside", default=False).over(so_far))
-        .select(
-            "file",
-            "piece",
-            F.count_if("starts_outside").over(so_far).alias("part"),
-            (F.sum(begun).over(so_far) - begun).alias("records_before"),
-        )
+        .withColumn("starts_inside", F.lag("ends_inside", default=False).over(so_far))
+        .withColumn("through", F.sum(begun).over(so_far))
+        .select("piece_id", "starts_inside", "ends_inside", before.alias("before"), "through")
     )
