@@ -7,19 +7,23 @@ import json
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sitegauge.operators.joins import lookup
-from sitegauge.operators.reports import flatten_reports, materialize_checking_version
+from sitegauge.operators.reports import flatten_reports, materialize_checking_version, version_key
 
 _SHAPES = """
-    report_id bigint, auditor_version string, shape binary,
+    report_id bigint, report_json string, shape binary,
     members array<struct<path: string, json_type: string>>"""
 _JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean"}
 
+# Spark's parser limits depths, keys and numbers, but no path or run of digits shorter than this.
+_SAFE_LENGTH = 300
+
 
 def key_census(reports: DataFrame) -> DataFrame:
     """Per auditor version, path and JSON type, the `reports` with such a value and their `share`.
@@ -28,8 +32,8 @@ def key_census(reports: DataFrame) -> DataFrame:
     *shapes*, which are sets of paths and types. So reports are counted by a digest of their shape,
     and paths are listed only once per shape.
     """
-    texts = reports.withColumn("text", F.col("report_json"))
-    shaped = materialize_checking_version(_with_shapes(flatten_reports(texts, ["auditor_version"])))
+    readable = flatten_reports(_with_shapes(reports), ["auditor_version"])
+    shaped = materialize_checking_version(readable)
     each_once = F.count_distinct("report_id").alias("n")
     counts = shaped.groupBy("auditor_version", "shape").agg(each_once)
     totals = counts.groupBy("auditor_version").agg(F.sum("n").alias("total"))
@@ -43,16 +47,25 @@ def key_census(reports: DataFrame) -> DataFrame:
     return lookup(found, totals, ["auditor_version"], "inner").select(*found.columns, share)
 
 
-def _with_shapes(readable: DataFrame) -> DataFrame:
-    """Each report's `shape`, with its `members` only where it first occurs in a batch.
+def _with_shapes(reports: DataFrame) -> DataFrame:
+    """Each JSON object's `shape`, with its `members` only where it first occurs in a batch.
 
-    Spark cannot walk JSON to an unknown depth, so this step runs in Python.
+    Spark cannot walk JSON to an unknown depth, so this step runs in Python. It cuts `report_json`
+    down to the version, so that the text is not parsed again. Only a report that Spark might
+    refuse, or whose version is no string, stays whole for Spark to decide.
     """
-    fields = StructType.fromDDL(_SHAPES)
+    fields, version_name = StructType.fromDDL(_SHAPES), version_key(reports.sparkSession)
     schema = to_arrow_schema(fields)
 
-    def members_of(text: str) -> list[tuple[bytes, str]]:
-        found, waiting = set(), [("", json.loads(text, parse_int=float))]
+    def parsed(text: str | None) -> object:
+        try:
+            # NaN and Infinity are not JSON, and `int` refuses them.
+            return json.loads(text or "", parse_int=float, parse_constant=int)
+        except (ValueError, RecursionError):
+            return None
+
+    def members_of(document: dict) -> list[tuple[bytes, str]]:
+        found, waiting = set(), [("", document)]
         while waiting:
             path, value = waiting.pop()
             found.add((path.encode(errors="replace"), _JSON_TYPES.get(type(value), "null")))
@@ -63,14 +76,26 @@ def _with_shapes(readable: DataFrame) -> DataFrame:
                 waiting += ((f"{path}/~*", element) for element in value)
         return sorted(found - {(b"", "object")})
 
+    def described(batch: pa.RecordBatch) -> Iterator[tuple]:
+        ids, texts, seen = batch["report_id"], batch["text"], set()
+        long_numbers = pc.match_substring_regex(texts, f"[0-9]{{{_SAFE_LENGTH}}}")
+        for report_id, text, is_odd in zip(*(c.to_pylist() for c in (ids, texts, long_numbers))):
+            if not isinstance(document := parsed(text), dict):
+                continue
+            members, version = members_of(document), document.get(version_name, "")
+            shape = hashlib.blake2b(repr(members).encode(), digest_size=16).digest()
+            is_odd = is_odd or any(len(path) >= _SAFE_LENGTH for path, _ in members)
+            if is_odd or not isinstance(version, str):
+                yield report_id, text, shape, members
+            else:
+                listed = None if shape in seen else members
+                yield report_id, json.dumps({version_name: version}), shape, listed
+                seen.add(shape)
+
     def shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            digests, listed, seen = [], [], set()
-            for members in map(members_of, batch["text"].to_pylist()):
-                digests.append(hashlib.blake2b(repr(members).encode(), digest_size=16).digest())
-                listed.append(None if digests[-1] in seen else members)
-                seen.add(digests[-1])
-            yield pa.record_batch([*batch.columns[:2], digests, listed], schema)
-
-    texts = readable.select("report_id", "auditor_version", F.make_valid_utf8("text").alias("text"))
+            if columns := list(zip(*described(batch))):
+                yield pa.record_batch(columns, schema)
+
+    texts = reports.select("report_id", F.make_valid_utf8("report_json").alias("text"))
     return texts.mapInArrow(shapes, fields)

@@ -3,7 +3,7 @@
 import logging
 
 from sitegauge.analytics.census import key_census
-from sitegauge.operators.reports import VERSION_KEY_SETTING
+from sitegauge.operators.reports import VERSION_KEY_SETTING, flatten_reports
 from tests.support import frame, report, tuples
 
 
@@ -35,6 +35,18 @@ def test_half_characters_and_deep_nesting_do_not_stop_the_census(spark):
     assert len(rows) == 401 and rows[0][1] == "/?"
 
 
+def test_the_census_covers_just_the_reports_that_give_results(spark):
+    values = ["1", "NaN", "-Infinity", "01", "1,", '"\t"', "9" * 400, "9" * 1100]
+    values += ["[" * depth + "]" * depth for depth in (500, 1100, 200_000)]
+    texts = [f'{{"auditorVersion": "v{n}", "x": {value}}}' for n, value in enumerate(values)]
+    texts += [f'{{"auditorVersion": {value}}}' for value in ("1.50", "null", "true", '["é"]')]
+    texts += [None, "", '\ufeff{"auditorVersion": "marked"}', '{"auditorVersion": "twice"} {}']
+    reports = frame(spark, "reports", [report(number, text) for number, text in enumerate(texts)])
+    counted = key_census(reports).where("path = '/auditorVersion'")
+    results = flatten_reports(reports, ["auditor_version"])
+    assert tuples(counted, "auditor_version") == tuples(results, "auditor_version")
+
+
 def test_a_version_key_that_no_report_has_is_warned_of(spark, settings, caplog):
     with caplog.at_level(logging.WARNING, "sitegauge"):
         assert census_of(spark) == [] and not caplog.text
