@@ -18,7 +18,8 @@ from sitegauge.llm.token_alignment import align_tokens
 from sitegauge.llm.token_links import SCORES, document_links, score_links
 from sitegauge.llm.tokens import count_tokens, tokenizer_path
 from sitegauge.llm.toxicity import score_toxicity
-from sitegauge.llm.url_filter import Rule, filter_urls, fit_url_model, label_by_host_words
+from sitegauge.llm.url_filter import filter_urls, fit_url_model, label_by_host_words
+from sitegauge.llm.url_rules import Rule
 from sitegauge.llm.vectors import is_finite
 
 QUANTIZATION_STEPS = 64

@@ -22,9 +22,9 @@ URL_RULES = [
     ("allow", "org", "/fr/"),
 ]
 
-# Words in the host names of gambling, drug, pornography, loan and piracy spam.
+# Words in the host names of gambling, drug, pornography, loan, piracy and advertising spam.
 SPAM_HOST_WORDS = """bet betting casino jackpot poker slots pharmacy pills viagra adult escort porn
-    xxx loans payday keygen torrent warez""".split()
+    xxx loans payday keygen torrent warez ads adserver popunder linkfarm spam""".split()
 
 # The domain of each named source. All other sources are crawled web text.
 DOMAIN_SOURCES = {

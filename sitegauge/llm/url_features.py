@@ -8,9 +8,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def ascii_lower(text: Column) -> Column:
+    """`text` with A to Z lower-cased, and every other letter as it is."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def url_host(url: Column) -> Column:
     """The text after the first "://" up to "/", "?" or "#", with A to Z lower-cased; else empty."""
-    return F.translate(_part(url, "://([^/?#]*)"), string.ascii_uppercase, string.ascii_lowercase)
+    return ascii_lower(_part(url, "://([^/?#]*)"))
 
 
 def url_path(url: Column) -> Column:

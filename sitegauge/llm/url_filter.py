@@ -1,8 +1,8 @@
 """Allowing or blocking pages by their address alone, before anything is downloaded or parsed.
 
-Hand-written rules come first. Every other URL is judged by gradient-boosted trees over its lexical
-features and over *suffix statistics*: how often the labelled hosts with its top-level domain, its
-domain or its file extension were blocked.
+Rules and block lists come first. Other URLs are judged by gradient-boosted trees over their lexical
+features and over *suffix statistics*: how often the labelled hosts with the same top-level domain,
+domain or file extension were blocked.
 
 Hosts are dealt into folds, and a URL's statistics come from the other folds only. So the trees
 never see a host's own label among its features, and rate known and new hosts alike.
@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import reduce
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -24,11 +24,10 @@ from sitegauge.folders import materialize, materialize_measuring
 from sitegauge.llm.ids import sample_per_class
 from sitegauge.llm.texts import spare_name
 from sitegauge.llm.url_features import lexical_features, suffixes, url_host, url_path
+from sitegauge.llm.url_rules import ALLOW, BLOCK, Rule, with_best_rule
 from sitegauge.operators.frames import with_pinned_column
 from sitegauge.operators.joins import MAX_BROADCAST_IDS
 
-ALLOW, BLOCK = "allow", "block"
-
 # The trees are fitted on about this many blocked and as many allowed URLs, at most.
 EXAMPLES_PER_LABEL = 20_000
 
@@ -39,14 +38,6 @@ _FOLDS = 4
 _EXAMPLES_PER_TASK = 10_000
 
 
-class Rule(NamedTuple):
-    """A `verdict` for `host` and its subdomains, on the paths that start with `path`."""
-
-    verdict: str
-    host: str
-    path: str = "/"
-
-
 @dataclass(frozen=True)
 class UrlModel:
     """What `fit_url_model` learnt. Without `trees`, every URL has a risk of 0."""
@@ -60,10 +51,10 @@ def label_by_host_words(
 ) -> DataFrame:
     """(url, blocked): first labels for a crawl that has none, from a list of unwanted words.
 
-    A URL is blocked if its host has one of the `words` between signs that are no letters.
+    A URL is blocked if its host has one of the `words`, or its plural in -s, between non-letters.
     """
     listed = "|".join(re.escape(word.lower()) for word in words) or "(?!)"
-    is_listed = url_host(F.col(url_column)).rlike(f"(?<![a-z])(?:{listed})(?![a-z])")
+    is_listed = url_host(F.col(url_column)).rlike(f"(?<![a-z])(?:{listed})s?(?![a-z])")
     return pages.select(F.col(url_column).alias("url"), is_listed.alias("blocked"))
 
 
@@ -110,40 +101,42 @@ def fit_url_model(
 def filter_urls(
     pages: DataFrame,
     model: UrlModel,
-    rules: Sequence[Rule] = (),
+    rules: Sequence[Rule] | DataFrame = (),
     block_from: float = BLOCK_FROM,
     url_column: str = "url",
 ) -> DataFrame:
     """Add each URL's `host`, `path`, the `rule` that fits, the model's `risk` and the `verdict`.
 
     The verdict is the rule's, or else "block" from a risk of `block_from` and "allow" below it. Of
-    the rules that fit, the longest wins, then the one with the longer host, then the first.
+    the rules that fit, the longest wins, then the one with the longer host, then one that blocks.
+    A table of rules is joined, which reads `pages` twice and shuffles them, so drop bulky columns.
 
     Every row is kept and judged on its own whole URL, so repeated rows agree and an empty table
     stays empty. A URL that is null or has no "://" has an empty host and path, and no rule. Input
     columns with one of the new names are replaced.
     """
-    if wrong := [rule for rule in rules if rule.verdict not in (ALLOW, BLOCK) or not rule.host]:
-        raise ValueError(f"A rule needs a host and the verdict {ALLOW} or {BLOCK}: {wrong[0]}")
     url, winner = F.col(url_column).cast("string"), spare_name("rule")
     parts = {"host": url_host(url), "path": url_path(url)}
     rated = _with_risk(pages, url, model).withColumns(parts)
     by_model = F.when(F.col("risk") >= block_from, BLOCK).otherwise(ALLOW)
     outcome = {"rule": F.col(winner)[0], "verdict": F.coalesce(F.col(winner)[1], by_model)}
-    return rated.withColumn(winner, _best_rule(rules)).withColumns(outcome).drop(winner)
-
-
-def _best_rule(rules: Sequence[Rule]) -> Column:
-    """The name and the verdict of the rule that wins for a row's `host` and `path`, else null."""
-    dotted = F.concat(F.lit("."), "host")
-    fitting = (
-        F.when(
-            dotted.endswith(f".{rule.host.lower()}") & F.col("path").startswith(rule.path),
-            F.lit([rule.host + rule.path, rule.verdict]),
-        )
-        for rule in sorted(rules, key=lambda rule: (-len(rule.host + rule.path), -len(rule.host)))
+    return with_best_rule(rated, rules, winner).withColumns(outcome).drop(winner)
+
+
+def risks_on_unseen_hosts(labelled: DataFrame, parts: int = 3, **fit_options: int) -> DataFrame:
+    """(url, blocked, risk): each labelled URL, rated by trees that saw no URL of its host.
+
+    Trees do well on the hosts that they learnt from, so choose `block_from` by these risks. Rows
+    without a URL or a label are left out, repeats stay, and an empty table stays empty.
+    """
+    url = F.col("url")
+    rows = materialize(labelled.select(url, F.col("blocked").cast("boolean")).dropna())
+    part = F.crc32(url_host(url)) % parts
+    rated = (
+        _with_risk(rows.where(part == n), url, fit_url_model(rows.where(part != n), **fit_options))
+        for n in range(parts)
     )
-    return F.coalesce(*fitting, F.lit(None).cast("array<string>"))
+    return reduce(DataFrame.unionByName, rated)
 
 
 def _with_risk(pages: DataFrame, url: Column, model: UrlModel) -> DataFrame:

@@ -12,16 +12,18 @@ from pyspark.sql import functions as F
 from sitegauge.llm import queries, recipe
 from sitegauge.llm.url_features import entropy, lexical_features, suffixes
 from sitegauge.llm.url_filter import (
-    Rule,
     UrlModel,
     filter_urls,
     fit_url_model,
     label_by_host_words,
+    risks_on_unseen_hosts,
 )
+from sitegauge.llm.url_rules import Rule
 from tests.llm.support import physical_plan, with_clashing_columns
 from tests.support import frame, tuples
 
 RULES = [Rule(*rule) for rule in recipe.URL_RULES]
+RULE_TABLE = "verdict string, host string, path string"
 LABELLED = "url string, blocked boolean"
 WORDS = "river mill town garden library museum bakery harbour school forest".split()
 
@@ -50,7 +52,8 @@ def model(spark):
     return fit_url_model(frame(spark, LABELLED, labelled_urls(0, 1500)), 600, trees=5)
 
 
-def test_hosts_paths_and_the_longest_rule(spark):
+@pytest.mark.parametrize("as_table", [False, True])
+def test_hosts_paths_and_the_longest_rule(spark, as_table):
     expected = {
         "HTTPS://M.Example.NET/en/A?x#y": ("m.example.net", "/en/A", "example.net/en/", "allow"),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
@@ -64,13 +67,61 @@ def test_hosts_paths_and_the_longest_rule(spark):
         "example.net/": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    judged = filter_urls(pages(spark, expected), UrlModel(), RULES)
+    rules = frame(spark, RULE_TABLE, RULES) if as_table else RULES
+    judged = filter_urls(pages(spark, expected), UrlModel(), rules)
     found = judged.select("url", "host", "path", "rule", "verdict").collect()
     assert {row.url: row[1:] for row in found} == expected
     with pytest.raises(ValueError, match="verdict"):
         filter_urls(judged, UrlModel(), [Rule("maybe", "net")])
 
 
+def test_lists_and_tables_of_rules_equal_a_trial_of_every_rule(spark, cluster_like):
+    chance = random.Random(5)
+
+    def address(labels, letters):
+        host = ".".join(chance.choices(["a", "b", "Ab", "c"], k=chance.randint(*labels)))
+        return host, ("/" + "".join(chance.choices("xé/", k=letters)))[: chance.randint(0, letters)]
+
+    def by_trial(host, path):
+        fitting = [
+            (len(domain + prefix), len(domain), verdict, domain.lower() + prefix)
+            for verdict, domain, prefix in rules
+            if f".{host}".lower().endswith(f".{domain}".lower()) and path.startswith(prefix)
+        ]
+        return max(fitting)[2:] if fitting else ("allow", None)
+
+    rules = [Rule(chance.choice(["allow", "block"]), *address((2, 3), 3)) for _ in range(60)]
+    rules += [Rule("allow", "a.a", "/x"), Rule("block", "A.a", "/x"), Rule("block", "c", "/x/")]
+    addresses = [address((1, 5), 5) for _ in range(1500)]
+    expected = [(number, *by_trial(*each)) for number, each in enumerate(addresses)]
+    urls = pages(spark, [f"http://{host}{path}" for host, path in addresses])
+    for given in (rules, frame(spark, RULE_TABLE, rules)):
+        judged = filter_urls(urls, UrlModel(), given)
+        assert tuples(judged, "page_id", "verdict", "rule") == expected
+
+
+def test_a_site_with_very_many_pages_and_rules_needs_no_pairs(spark, cluster_like):
+    numbers = spark.range(200_000)
+    urls = numbers.select(F.format_string("http://m.big.example/%d/x", "id").alias("url"))
+    rules = numbers.where("id % 2 = 0").selectExpr(
+        "'block' AS verdict", "'big.example' AS host", "format_string('/%d/', id) AS path"
+    )
+    judged = filter_urls(urls, UrlModel(), rules).groupBy("verdict").count()
+    assert tuples(judged) == [("allow", 100_000), ("block", 100_000)]
+
+
+def test_odd_rule_tables(spark, model):
+    odd = with_clashing_columns(pages(spark, [None, "http://a.org/", "http://a.org/"]))
+    rules = frame(spark, RULE_TABLE, [("block", "org", None)] * 2)
+    judged = filter_urls(odd, model, rules)
+    assert judged.columns == filter_urls(odd, model).columns
+    assert tuples(judged, "page_id", "rule") == [(0, None), (1, "org/"), (2, "org/")]
+    assert tuples(filter_urls(odd, UrlModel(), rules.limit(0)), "rule") == [(None,)] * 3
+    for wrong in [("maybe", "org", "/"), (None, "org", "/"), ("block", None, "/")]:
+        with pytest.raises(ValueError, match="verdict"):
+            filter_urls(odd, UrlModel(), frame(spark, RULE_TABLE, [wrong]))
+
+
 def test_features_equal_a_count_by_hand(spark):
     url = F.col("url")
     features = lexical_features(url) | suffixes(url)
@@ -127,6 +178,20 @@ def test_the_pages_follow_the_rules_and_else_their_labels(spark, medium_data):
     }
 
 
+def test_a_listed_word_counts_in_the_plural_but_not_inside_another(spark):
+    expected = {"x://top-bets.org": True, "x://bet9.org": True, "x://alphabets.org/bet": False}
+    assert dict(label_by_host_words(pages(spark, expected), ["bet"]).collect()) == expected
+
+
+def test_the_pages_of_held_out_hosts_get_their_labels(spark, medium_data):
+    labelled = label_by_host_words(recipe.read(spark, medium_data, "pages"), recipe.SPAM_HOST_WORDS)
+    rated = risks_on_unseen_hosts(labelled, trees=3).collect()
+    outcomes = Counter((row.blocked, row.risk >= 0.5) for row in rated)
+    assert len(rated) == labelled.count()
+    assert outcomes[True, True] > 9 * outcomes[True, False]
+    assert outcomes[False, False] > 99 * outcomes[False, True]
+
+
 def test_odd_rows_and_empty_inputs(spark, model):
     urls = [None, "", "://", *["http://a.org/" + "x9/" * 300_000] * 2]
     odd = with_clashing_columns(pages(spark, urls)).withColumnsRenamed(
