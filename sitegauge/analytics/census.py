@@ -84,11 +84,11 @@ def _with_shapes(reports: DataFrame) -> DataFrame:
                 continue
             members, version = members_of(document), document.get(version_name, "")
             shape = hashlib.blake2b(repr(members).encode(), digest_size=16).digest()
-            is_odd = is_odd or any(len(path) >= _SAFE_LENGTH for path, _ in members)
+            listed = None if shape in seen else members
+            is_odd = is_odd or any(len(path) >= _SAFE_LENGTH for path, _ in listed or ())
             if is_odd or not isinstance(version, str):
                 yield report_id, text, shape, members
             else:
-                listed = None if shape in seen else members
                 yield report_id, json.dumps({version_name: version}), shape, listed
                 seen.add(shape)
 
