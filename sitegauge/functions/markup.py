@@ -6,11 +6,13 @@ start and end tags among them are then paired by their depth, which has no limit
 no partner encloses nothing. Tag prefixes are ignored and tag case matters.
 
 Repeated groups are possessive, and no search runs past the next tag of its name. So the time is
-about linear for any text, and the stack does not grow with it.
+about linear for any text, and the stack does not grow with it. Runs of single signs are written as
+atomic groups, as Java has a tight loop for those and none for the possessive form.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cache
 
 import pandas as pd
@@ -22,8 +24,12 @@ from sitegauge.functions.arrays import let, running
 # The entities that XML defines itself. The ampersand is last, so that nothing is decoded twice.
 _ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'", "&amp;": "&"}
 
-_ANY_NAME = r"[^\s<>/!?]++"
-_ATTRIBUTES = r"""(?:[^<>"']++|"[^"<]*+"|'[^'<]*+')*+"""
+# ASCII white space. Spelled out, it lets Java test a whole class of signs in one look-up.
+_SPACE = r" \t\n\x0b\f\r"
+
+_TEXT = r"(?>[^<]*)"
+_ANY_NAME = rf"(?>[^{_SPACE}<>/!?]+)"
+_ATTRIBUTES = r"""(?:[^<>"']+|"(?>[^"<]*)"|'(?>[^'<]*)')*+"""
 _START_TAG = rf"<{_ANY_NAME}{_ATTRIBUTES}(?<!/)>"
 _END_TAG = rf"</{_ANY_NAME}\s*+>"
 
@@ -31,24 +37,24 @@ _END_TAG = rf"</{_ANY_NAME}\s*+>"
 _OPAQUE = r"<(?>!\[CDATA\[.*?(?:\]\]>|\z)|!--.*?(?:-->|\z)|\?.*?(?:\?>|\z))"
 
 # Everything up to the end of the root's start tag. Control characters mark binary data.
-_ROOT_START = rf"\A(?:[^<\x00-\x08\x0e-\x1f]++|{_OPAQUE}|<!)*+{_START_TAG}"
+_ROOT_START = rf"\A(?:[^<\x00-\x08\x0e-\x1f]+|{_OPAQUE}|<!)*+{_START_TAG}"
 
 
 def _named(name: str) -> str:
-    return rf"(?:[^\s<>/:!?]++:)??{name}(?=[>\s/])"
+    return rf"(?:(?>[^{_SPACE}<>/:!?]+):)??{name}(?=[>{_SPACE}/])"
 
 
 def _innermost(name: str) -> str:
     """An element `name` that holds no other, as two groups: its tag and its content."""
-    content = rf"(?:[^<]++|<(?![!?]|/?{_named(name)})|{_OPAQUE}|<!)*+"
+    content = rf"{_TEXT}(?:(?:<(?![!?]|/?+{_named(name)})|{_OPAQUE}|<!)[^<]*)*+"
     return rf"<(?<tag>{_named(name)}){_ATTRIBUTES}(?:(?<=/)>|>({content})</\k<tag>\s*+>)"
 
 
 def _filler(name: str) -> str:
     """What leaves the depth as it is: text, and childless elements other than `name`. One group."""
-    childless = rf"(?<leaf>{_ANY_NAME}){_ATTRIBUTES}(?:(?<=/)>|>[^<]*+</\k<leaf>\s*+>)"
+    childless = rf"(?<leaf>{_ANY_NAME}){_ATTRIBUTES}(?:(?<=/)>|>{_TEXT}</\k<leaf>\s*+>)"
     stray = rf"(?!<{_ANY_NAME}{_ATTRIBUTES}>|{_END_TAG})<"
-    return rf"(?:[^<]++|(?!<{name}>)(?:{_OPAQUE}|<(?!{_named(name)}){childless}|{stray}))*+"
+    return rf"(?:[^<]+|(?!<{name}>)(?:{_OPAQUE}|<(?!{_named(name)}){childless}|{stray}))*+"
 
 
 def has_tag(document: Column, name: str) -> Column:
@@ -58,20 +64,34 @@ def has_tag(document: Column, name: str) -> Column:
 
 
 @cache
-def root_children(column: str, name_column: str) -> Column:
-    """The root's children of the name in `name_column`, with their own tags, if they are closed."""
-    return _children(column, F.col(name_column))
+def root_children(column: str, name_column: str, names: tuple[str, ...]) -> Column:
+    """The root's children of the name in `name_column`, with their own tags, if they are closed.
+
+    `names` are all the names that the column can hold.
+    """
+
+    def for_name(pattern: Callable[[str], str]) -> Column:
+        return F.coalesce(*(F.when(F.col(name_column) == name, pattern(name)) for name in names))
+
+    return _children(column, for_name(_next_token), for_name(_opens))
+
+
+def _next_token(name: str) -> str:
+    """Filler, and as group 2 the token after it: a whole innermost `name`, or any other tag."""
+    token = rf"({_innermost(name)}|{_START_TAG}|{_END_TAG}|\z)"
+    return rf"(?s)(?>{_ROOT_START}|\A.*|){_filler(name)}{token}"
+
+
+def _opens(name: str) -> str:
+    return rf"\A<{_named(name)}"
 
 
-def _children(column: str, name: Column) -> Column:
-    """A token is a start tag, an end tag or a whole innermost `name`.
+def _children(column: str, pattern: Column, is_wanted: Column) -> Column:
+    """The outermost elements among the tokens of `pattern` whose first token `is_wanted`.
 
     In an ordinary sitemap no start tag is left over, so all entries lie directly in the root and
     nothing needs pairing.
     """
-    token = f"({_innermost('NAME')}|{_START_TAG}|{_END_TAG}|\\z)"
-    patterns = (rf"(?s)(?>{_ROOT_START}|\A.*|){_filler('NAME')}{token}", rf"\A<{_named('NAME')}")
-    pattern, is_wanted = (F.replace(F.lit(each), F.lit("NAME"), name) for each in patterns)
     tokens = F.array_remove(F.regexp_extract_all(column, pattern, 2), "")
     with_fillers = F.regexp_extract_all(column, pattern, 0)
 
@@ -97,7 +117,8 @@ def first_child(column: str, name: str) -> Column:
     """The raw content of an element's first child called `name`; empty if there is none."""
     element, start = F.col(column), rf"(?s)\A{_START_TAG}"
     before_any_nesting = F.regexp_extract(element, start + _filler(name) + _innermost(name), 3)
-    child = F.when(element.contains(name), F.get(_children(column, F.lit(name)), 0))
+    children = _children(column, F.lit(_next_token(name)), F.lit(_opens(name)))
+    child = F.when(element.contains(name), F.get(children, 0))
     anywhere = F.regexp_extract(F.coalesce(child, F.lit("")), f"{start}(.*)</", 1)
     return let(before_any_nesting, lambda found: F.when(found != "", found).otherwise(anywhere))
 

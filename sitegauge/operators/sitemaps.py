@@ -17,7 +17,7 @@ from sitegauge.operators.ordering import OrderedGroups
 from sitegauge.operators.responses import FETCH_ORDER, current_documents, is_usable
 
 INDEX, URLSET = "index", "urlset"
-_INDEX_TAG = "sitemapindex"
+_INDEX_TAG, _SITEMAP_TAG, _PAGE_TAG = "sitemapindex", "sitemap", "url"
 
 
 def current_sitemaps(responses: DataFrame) -> DataFrame:
@@ -37,8 +37,9 @@ def parse_sitemaps(documents: DataFrame) -> DataFrame:
     Other columns pass through. A broken document gives the entries that are complete, and one
     that is no XML gives none. Works on batches and streams.
     """
-    tag = F.when(F.col("kind") == INDEX, "sitemap").otherwise("url")
-    entries = F.when(F.col("body").contains("loc"), markup.root_children("body", "entry_tag"))
+    tag = F.when(F.col("kind") == INDEX, _SITEMAP_TAG).otherwise(_PAGE_TAG)
+    children = markup.root_children("body", "entry_tag", (_PAGE_TAG, _SITEMAP_TAG))
+    entries = F.when(F.col("body").contains("loc"), children)
     named = classify_sitemaps(documents).withColumn("entry_tag", tag)
     raw = named.withColumn("entry", F.explode(entries)).drop("body", "entry_tag")
     return _with_child_text(raw, "loc").where(F.col("loc") != "")
