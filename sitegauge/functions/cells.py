@@ -10,8 +10,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_IN_QUOTES = r'(?:[^"]++|"")*+'
-_UNQUOTED = r"[^,\r\n]*+"
+_IN_QUOTES = r'(?:[^"]+|"")*+'
+_UNQUOTED = r"(?>[^,\r\n]*)"
 _CELL = rf'(?:"{_IN_QUOTES}"?)?+{_UNQUOTED}'
 _CLOSED_CELL = rf'(?:"{_IN_QUOTES}"|(?!")){_UNQUOTED}'
 
@@ -26,7 +26,7 @@ def split_records(text: Column | str) -> Column:
 
 def ends_inside_quotes(text: Column) -> Column:
     """Whether CSV `text` breaks off in the middle of a quoted cell."""
-    return text.rlike(rf'\A(?:{_CLOSED_CELL}[,\r\n])*+"{_IN_QUOTES}\z')
+    return text.contains('"') & text.rlike(rf'\A(?:{_CLOSED_CELL}[,\r\n])*+"{_IN_QUOTES}\z')
 
 
 def first_cell(record: Column) -> Column:

@@ -110,15 +110,18 @@ def _places(pieces: DataFrame, max_record_bytes: int) -> DataFrame:
     see just two flags and three counts per piece, not its text.
     """
     from_outside, from_inside = F.col("from_outside"), F.col("from_inside")
+    # Without a quote of its own, a piece that starts inside a cell never leaves it.
+    is_plain = ~F.col("text").contains('"')
+    after_first = F.array_size(split_records(_reopened())) - 1
     flags = pieces.select(
         "piece_id",
         "file",
         "piece",
         F.octet_length("text").alias("bytes"),
         ends_inside_quotes(F.col("text")).alias("from_outside"),
-        ends_inside_quotes(_reopened()).alias("from_inside"),
+        (is_plain | ends_inside_quotes(_reopened())).alias("from_inside"),
         F.array_size(split_records("text")).alias("begun_from_outside"),
-        (F.array_size(split_records(_reopened())) - 1).alias("begun_from_inside"),
+        F.when(is_plain, 0).otherwise(after_first).alias("begun_from_inside"),
     )
     so_far, starts_inside = Window.partitionBy("file").orderBy("piece"), F.col("starts_inside")
     flipped = F.count_if(from_outside & ~from_inside).over(so_far) % 2 == 1
