@@ -17,7 +17,7 @@ from functools import reduce
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitegauge.folders import materialize, materialize_measuring
@@ -45,6 +45,23 @@ class UrlModel:
     trees: GBTClassificationModel | None = None
     suffix_counts: DataFrame | None = None
 
+    def save(self, folder: str) -> None:
+        """Write the model to a new `folder`, for later jobs and streams to `load`.
+
+        A model without trees is refused, as those jobs would let every URL through unnoticed.
+        """
+        if self.trees is None:
+            raise ValueError("The model has no trees. Fit it on blocked and allowed URLs.")
+        self.suffix_counts.write.parquet(f"{folder}/suffix_counts")
+        self.trees.save(f"{folder}/trees")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> UrlModel:
+        """The model that was saved in `folder`. It gives every URL the same risk as before."""
+        counts = spark.read.parquet(f"{folder}/suffix_counts")
+        trees = GBTClassificationModel.load(f"{folder}/trees")
+        return cls(trees, _broadcast_if_few(counts, counts.count()))
+
 
 def label_by_host_words(
     pages: DataFrame, words: Iterable[str], url_column: str = "url"
@@ -84,8 +101,7 @@ def fit_url_model(
     )
     if not 0 < blocked < count:
         return UrlModel()
-    counts, suffix_count = materialize_measuring(_suffix_counts(examples), F.count("*"))
-    counts = F.broadcast(counts) if suffix_count <= MAX_BROADCAST_IDS else counts
+    counts = _broadcast_if_few(*materialize_measuring(_suffix_counts(examples), F.count("*")))
     training = (
         _with_features(examples, url, counts, "features")
         .withColumn("label", F.col("blocked").cast("double"))
@@ -110,6 +126,7 @@ def filter_urls(
     The verdict is the rule's, or else "block" from a risk of `block_from` and "allow" below it. Of
     the rules that fit, the longest wins, then the one with the longer host, then one that blocks.
     A table of rules is joined, which reads `pages` twice and shuffles them, so drop bulky columns.
+    With a list of rules, `pages` may also be a stream, such as a crawler's queue.
 
     Every row is kept and judged on its own whole URL, so repeated rows agree and an empty table
     stays empty. A URL that is null or has no "://" has an empty host and path, and no rule. Input
@@ -149,6 +166,10 @@ def _with_risk(pages: DataFrame, url: Column, model: UrlModel) -> DataFrame:
     return rated.withColumn("risk", vector_to_array(chances)[1]).drop(features, chances)
 
 
+def _broadcast_if_few(suffix_counts: DataFrame, rows: int) -> DataFrame:
+    return F.broadcast(suffix_counts) if rows <= MAX_BROADCAST_IDS else suffix_counts
+
+
 def _fold(url: Column) -> Column:
     return F.pmod(F.xxhash64(url_host(url)), F.lit(_FOLDS)).cast("int")
 

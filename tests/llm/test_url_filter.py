@@ -145,6 +145,21 @@ def test_urls_of_hosts_never_seen_are_judged_well_without_a_shuffle(spark, model
     assert not any(word in physical_plan(judged) for word in ("hashpartitioning", "Python"))
 
 
+def test_a_saved_model_judges_a_stream_as_the_fitted_one_does_a_table(spark, model, tmp_path):
+    model.save(f"{tmp_path}/model")
+    queue = pages(spark, [None, "http://a.net/", *dict(labelled_urls(1, 50))])
+    queue.write.parquet(f"{tmp_path}/queue")
+    arriving = spark.readStream.schema(queue.schema).parquet(f"{tmp_path}/queue")
+    judged = filter_urls(arriving, UrlModel.load(spark, f"{tmp_path}/model"), RULES)
+    writer = judged.writeStream.option("checkpointLocation", f"{tmp_path}/progress")
+    writer.trigger(availableNow=True).start(f"{tmp_path}/out").awaitTermination()
+    assert tuples(spark.read.parquet(f"{tmp_path}/out")) == tuples(filter_urls(queue, model, RULES))
+    with pytest.raises(Exception, match="already exists"):
+        model.save(f"{tmp_path}/model")
+    with pytest.raises(ValueError, match="no trees"):
+        UrlModel().save(f"{tmp_path}/unfitted")
+
+
 def test_a_rule_outranks_the_trees(spark, model):
     urls = [url for url, _ in labelled_urls(1, 4)]
     rules = [Rule("allow", "biz"), Rule("block", urls[3].split("/")[2])]
