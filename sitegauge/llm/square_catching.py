@@ -16,6 +16,7 @@ they sleep under the last words of their blocks, so a word wakes only those that
 from __future__ import annotations
 
 from collections.abc import Hashable, Iterator, Sequence
+from functools import lru_cache
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -78,7 +79,7 @@ class _Squares:
         if end % size:
             return False
         start = end - size
-        if self._repeats(start, end, period) and not self._is_known(start, period):
+        if not self._is_known(start, period) and self._repeats(start, end, period):
             # If the block before repeats too, its own catcher has been here already.
             if not (start and self._repeats(start - size, start, period)):
                 while start and (size := size // 2):
@@ -96,18 +97,26 @@ class _Squares:
                     self.growing[period] = start
 
     def _is_known(self, start: int, period: int) -> bool:
-        return any(first <= start and not period % own for own, first in self.growing.items())
+        for own, first in self.growing.items():
+            if first <= start and not period % own:
+                return True
+        return False
 
     def _repeats(self, start: int, end: int, period: int) -> bool:
         """Whether the words from `start` to `end` come again `period` words later."""
         words, last = self._words, min(end, start + _DIRECT_WORDS)
         return words[start:last] == words[start + period : last + period] and (
-            last == end
-            or self._fingerprint(start, end) == self._fingerprint(start + period, end + period)
+            last == end or self._fingerprints_agree(start, end, period)
         )
 
-    def _fingerprint(self, start: int, end: int) -> int:
+    def _fingerprints_agree(self, start: int, end: int, period: int) -> bool:
         prefixes = self._prefixes
-        for word in self._words[len(prefixes) - 1 : end]:
+        for word in self._words[len(prefixes) - 1 : end + period]:
             prefixes.append((prefixes[-1] * _BASE + hash(word)) % _MODULUS)
-        return (prefixes[end] - prefixes[start] * pow(_BASE, end - start, _MODULUS)) % _MODULUS
+        before = (prefixes[start + period] - prefixes[start]) * _base_power(end - start)
+        return not (prefixes[end + period] - prefixes[end] - before) % _MODULUS
+
+
+@lru_cache
+def _base_power(exponent: int) -> int:
+    return pow(_BASE, exponent, _MODULUS)
