@@ -3,7 +3,8 @@
 import pytest
 
 from sitegauge.stores.details import ReportDetails
-from tests.support import frame, report, stop_once, tuples
+from sitegauge.stores.tables import save
+from tests.support import frame, plan_of, report, report_text, stop_once, tuples
 
 ODD = """{"audits": {"replaced": {}}, "requestedUrl": "page", "audits": {
     "twice": {"score": 0}, "Twice": {"score": true, "numericValue": "5", "numericUnit": 7},
@@ -49,3 +50,32 @@ def test_other_batches_after_a_stop_lose_and_double_nothing(spark, tmp_path, mon
         ReportDetails(spark, str(tmp_path)).merge(frame(spark, "reports", batch))
     assert tuples(details.read(), "report_id", "items") == [(1, 1), (2, 2), (3, 3)]
     assert details.quarantine.read().count() == 1
+
+
+def shuffled_rows(plan, column):
+    """How many rows with this column a finished plan has shuffled."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan(), column)
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_rows(plan.plan(), column)
+    children = (plan.children().apply(n) for n in range(plan.children().size()))
+    is_counted = plan.nodeName() == "Exchange" and column in plan.schema().simpleString()
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if is_counted else 0
+    return own + sum(shuffled_rows(child, column) for child in children)
+
+
+def test_audits_without_items_are_not_shuffled(spark, tmp_path, cluster_like):
+    audits = {f"bare{number}": {"details": {"items": []}} for number in range(20)}
+    audits |= {"plain": {}, "listing": {"details": {"items": [None, {}, {}]}}}
+    details = ReportDetails(spark, str(tmp_path))
+    details.merge(frame(spark, "reports", [report(1, report_text(audits=audits))]))
+    rows = details.read()
+    assert sorted(row["items"] for row in rows.collect()) == [0] * 21 + [2]
+    assert shuffled_rows(plan_of(rows), "requested_url") == 1
+
+
+def test_audits_stored_without_the_item_flag_keep_their_totals(spark, tmp_path):
+    details = ReportDetails(spark, str(tmp_path))
+    details.merge(frame(spark, "reports", [report(count, with_items(count)) for count in (0, 2)]))
+    save(details.audits.read().drop("lists_items"), details.audits.path)
+    assert tuples(details.read(), "report_id", "items") == [(0, 0), (2, 2)]
