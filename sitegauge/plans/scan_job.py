@@ -5,22 +5,25 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitegauge.analytics.planning import TIME_LIMIT, with_expected_time
 from sitegauge.folders import materialize, materialize_measuring
 from sitegauge.metrics import MODES, RESULT_COLUMNS, typed
 from sitegauge.operators import problems, scans
-from sitegauge.operators.joins import lookup
+from sitegauge.operators.joins import lookup, prefilter
 from sitegauge.operators.outcomes import planned_results
 from sitegauge.operators.queues import WORKERS, worker_queues
 from sitegauge.operators.reports import (
+    QUARANTINE,
+    check_version,
     drop_copies,
     materialize_checking_version,
     readable,
     triage_reports,
     unreadable,
+    version_key,
 )
 from sitegauge.operators.summary import SUMMARY_COLUMNS, summary_table
 from sitegauge.operators.tasks import TASK_ORDER, flag_collisions
@@ -38,6 +41,9 @@ LEDGER = """
     scan_id bigint, source string, outcome string, urls bigint, tasks bigint, results bigint,
     summary_path string, discovered bigint, revision int"""
 RUN_RANGES = "scan_id bigint, start_run bigint, end_run bigint"
+INPUT_DIGESTS = "scan_id bigint, digest decimal(38, 0)"
+
+_REPORT_CONTENT = ("report_id", "report_path", "run_iteration", "mode", "report_json")
 
 
 @dataclass(frozen=True)
@@ -144,25 +150,72 @@ def run_scans(data: AuditData, out_dir: str, database: SqlTable | None = None) -
     The job can be run again at any time. A scan that has gained results is published anew, whole
     and with a higher `revision`, and all other scans stay untouched. `summaries` is written first
     and `ledger` last, so a scan whose revisions differ between them is one that a stop cut short.
+
+    A finished run notes a digest of each scan's plan and reports in `input_digests`. The next run
+    parses and matches only the reports of the scans whose digest has changed.
     """
     log.info("Planning audits and reading reports")
     use_planned_runs(data, out_dir)
-    tasks, labelled, triaged = side_by_side(
+    (digests, tasks, triaged, quarantined), labelled = side_by_side(
         data.spark,
-        lambda: data.tasks,
+        lambda: _read_changed_scans(data, out_dir),
         lambda: materialize(scans.label_scans(data.validated, data.listed_urls)),
-        lambda: materialize_checking_version(drop_copies(triage_reports(data.own_reports))),
     )
     log.info("Writing summaries and recording bad input in %s", out_dir)
     results = planned_results(readable(triaged), tasks)
     output, _ = side_by_side(
         data.spark,
         lambda: _publish(results, labelled, data.url_counts, out_dir, database),
-        lambda: _record_bad_input(data, labelled, triaged, out_dir),
+        lambda: _record_bad_input(data, labelled, quarantined, out_dir),
     )
+    noted = StoredTable(data.spark, f"{out_dir}/input_digests", INPUT_DIGESTS)
+    noted.replace(digests, once=_output_state(data.spark, out_dir))
     return output
 
 
+def _read_changed_scans(data: AuditData, out_dir: str) -> tuple[DataFrame, ...]:
+    """All digests, the tasks and triaged reports of changed scans, and all unreadable reports."""
+    spark, reports = data.spark, data.own_reports
+    noted = StoredTable(spark, f"{out_dir}/input_digests", INPUT_DIGESTS)
+    if not noted.has_write(_output_state(spark, out_dir)):
+        digests, triaged = side_by_side(
+            spark,
+            lambda: _input_digests(data, reports),
+            lambda: materialize_checking_version(drop_copies(triage_reports(reports))),
+        )
+        return digests, data.task_files, triaged, unreadable(triaged)
+
+    digests, _ = side_by_side(
+        spark, lambda: _input_digests(data, reports), lambda: check_version(reports)
+    )
+    changed = materialize(digests.join(noted.read(), digests.columns, "left_anti"))
+    unchanged = digests.join(changed, "scan_id", "left_anti")
+    triaged = materialize(drop_copies(triage_reports(prefilter(reports, changed, "scan_id"))))
+    earlier = StoredTable(spark, f"{out_dir}/quarantine", QUARANTINE).read()
+    fresh = lookup(unreadable(triaged), changed, ["scan_id"], "left_semi")
+    quarantined = fresh.unionByName(lookup(earlier, unchanged, ["scan_id"], "left_semi"))
+    return digests, prefilter(data.task_files, changed, "scan_id"), triaged, quarantined
+
+
+def _input_digests(data: AuditData, reports: DataFrame) -> DataFrame:
+    """For each scan covered, the sum of the hashes of its tasks and of its whole raw reports."""
+
+    def hashed(rows: DataFrame, *content: Column | str) -> DataFrame:
+        return rows.select("scan_id", F.xxhash64(*content).cast("decimal(20, 0)").alias("hash"))
+
+    planned = hashed(data.task_files, "report_path", "pos")
+    arrived = hashed(reports, F.lit(version_key(data.spark)), *_REPORT_CONTENT)
+    digests = planned.union(arrived).groupBy("scan_id").agg(F.sum("hash").alias("digest"))
+    return materialize(digests.join(data.scans, "scan_id", "left_semi"))
+
+
+def _output_state(spark: SparkSession, out_dir: str) -> str:
+    """Labels the digests, so that they lapse once a run that stops has begun to change outputs."""
+    schemas = {"summaries": SUMMARIES, "quarantine": QUARANTINE}
+    tables = (StoredTable(spark, f"{out_dir}/{name}", each) for name, each in schemas.items())
+    return "_".join(str(table.last_number()) for table in tables)
+
+
 def _publish(
     results: DataFrame,
     labelled: DataFrame,
@@ -210,10 +263,10 @@ def _published(summary: DataFrame) -> DataFrame:
 
 
 def _record_bad_input(
-    data: AuditData, validated: DataFrame, triaged: DataFrame, out_dir: str
+    data: AuditData, validated: DataFrame, quarantined: DataFrame, out_dir: str
 ) -> None:
     save(scans.rejected(validated), f"{out_dir}/rejected_scans")
-    save(unreadable(triaged).join(data.scans, "scan_id", "left_semi"), f"{out_dir}/quarantine")
+    save(quarantined.join(data.scans, "scan_id", "left_semi"), f"{out_dir}/quarantine")
     if data.covers(scans.SITEMAP):
         record_discovery(data, out_dir)
     _warn_of_fallbacks(data)

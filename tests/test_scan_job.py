@@ -8,6 +8,8 @@ import os
 import pytest
 
 from sitegauge.cli import main, parse_options
+from sitegauge.plans import scan_job
+from sitegauge.plans.data import AuditData
 from sitegauge.plans.jobs import run_all_scans
 from sitegauge.sinks.summary_sql import SqlTable, embedded_database
 from sitegauge.stores.tables import load
@@ -112,6 +114,38 @@ def test_a_resumed_scan_is_replaced_whole_in_every_output(spark, tmp_path, monke
     assert files() == before
 
 
+def test_a_later_run_parses_only_scans_with_a_new_plan_or_report(spark, tmp_path, monkeypatch):
+    def arrived(report_id, scan_id, page, text):
+        path = f"out/run_1/{page}_desktop.json"
+        return report(report_id, text, scan_id=scan_id, report_path=path)
+
+    def noting_ids(reports, triage=scan_job.triage_reports):
+        parsed[:] = [report_id for (report_id,) in tuples(reports, "report_id")]
+        return triage(reports)
+
+    def summarize(cap, last_text, source=None):
+        scans = [scan(1, csv_input_file="list", max_urls=cap), scan(2, url_target="//z")]
+        lines = [(number, "list", page) for number, page in enumerate("ab")]
+        reports = [*listed, arrived(4, 2, "__z", last_text)]
+        folder = write_tables(tmp_path / "in", scans=scans, url_list_lines=lines, reports=reports)
+        ledger = scan_job.run_scans(AuditData(spark, folder, source), out).ledger
+        quarantine = tuples(load(spark, f"{out}/quarantine"), "report_id")
+        return parsed, dict(tuples(ledger, "scan_id", "results")), quarantine
+
+    out, parsed, good = str(tmp_path / "out"), [], report_text()
+    listed = [arrived(1, 1, "a", good), arrived(2, 1, "b", good), arrived(3, 1, "c", "{")]
+    monkeypatch.setattr(scan_job, "triage_reports", noting_ids)
+    assert summarize(1, "{") == ([1, 2, 3, 4], {1: 1, 2: 0}, [(3,), (4,)])
+    assert summarize(1, "{") == ([], {1: 1, 2: 0}, [(3,), (4,)])
+    assert summarize(1, good) == ([4], {1: 1, 2: 1}, [(3,)])
+    assert summarize(2, good) == ([1, 2, 3], {1: 2, 2: 1}, [(3,)])
+    # A stopped run over other scans has replaced the quarantine, so everything is read again.
+    stop_once(monkeypatch, scan_job, "_record_bad_input", after=True)
+    with pytest.raises(InterruptedError):
+        summarize(2, good, source="single")
+    assert summarize(2, good) == ([1, 2, 3, 4], {1: 2, 2: 1}, [(3,)])
+
+
 def test_two_scans_that_start_together_are_both_stored(spark, tmp_path):
     pages, address = ["a.example", "b.example"], embedded_database(spark)
     texts = {f"audits/run_1/{page}_desktop.json": report_text(page) for page in pages}
